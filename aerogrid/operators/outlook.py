@@ -85,10 +85,10 @@ def best_hours(
         .agg(F.max(F.col("value") / species.threshold(code, "medium")).alias("burden"))
     )
     in_step = Window.partitionBy(*POINT, time - hour_start(time)).orderBy(time)
-    stretch = in_step.rowsBetween(0, length_hours - 1)
-    stretches = burdens.withColumns(
-        {"burden": F.max("burden").over(stretch), "end": F.max(time).over(stretch)}
-    ).where(F.col("end") == time + hours(length_hours - 1))
+    later = length_hours - 1
+    worst, end = F.max("burden").over(in_step.rowsBetween(0, later)), F.lead(time, later)
+    spans = burdens.withColumns({"burden": worst, "end": end.over(in_step)})
+    stretches = spans.where(F.col("end") == time + hours(later))
 
     dated = localized(stretches, places).withColumn("local_date", F.col("valid_local").cast("date"))
     time_of_day = F.col("valid_local") - F.col("local_date").cast("timestamp_ntz")

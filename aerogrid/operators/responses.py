@@ -25,6 +25,8 @@ DOCUMENT_SCHEMA = """
         bands: array<struct<level: string, lower_edge: double, upper_edge: double>>,
         local_times: array<string>, values: array<double>>>"""
 
+_NO_DATA_ERRORS = {PANELS: "Error generating plots", CHART: "Error generating plot"}
+
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm"}
 
 
@@ -69,15 +71,21 @@ def trace_responses(
     )
 
 
-def panel_documents(
-    requests: DataFrame, cities: DataFrame, forecast: DataFrame, species: Catalog, now: datetime
+def documents(
+    requests: DataFrame,
+    cities: DataFrame,
+    forecast: DataFrame,
+    species: Catalog,
+    now: datetime,
+    endpoint: str = PANELS,
 ) -> DataFrame:
-    """One JSON ``document`` of :data:`DOCUMENT_SCHEMA` per panel request.
+    """One JSON ``document`` of :data:`DOCUMENT_SCHEMA` per request to a forecast endpoint.
 
-    The panels are nearly all of a document, so they are serialised once per clock and spliced
-    into the short head of each request.
+    The combined chart draws as traces of one figure what the other endpoint shows as panels.
+    These are nearly all of a document, so they are serialised once per clock and spliced into
+    the short head of each request.
     """
-    asked = _resolved(distinct_requests(requests, [PANELS]), cities)
+    asked = _resolved(distinct_requests(requests, [endpoint]), cities)
     panel = F.struct(
         F.col("display_label").alias("label"),
         "active",
@@ -97,7 +105,7 @@ def panel_documents(
     error = (
         F.when(status == "missing_city", "City parameter is required")
         .when(status == "not_found", F.format_string("City '%s' not found", "text"))
-        .otherwise("Error generating plots")
+        .otherwise(_NO_DATA_ERRORS[endpoint])
     )
     failure = F.struct("request_id", served.alias("success"), error.alias("error"))
     head = F.struct(

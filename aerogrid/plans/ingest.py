@@ -30,20 +30,25 @@ def empty_files(spark: SparkSession, landing: str) -> DataFrame:
     return local_table(spark, rows, "file_name string, content binary")
 
 
-def transform_files(
-    spark: SparkSession, landing: str, target: str, species: Catalog = STANDARD_SPECIES
-) -> PublishedTable:
-    """Decode all GRIB files in ``landing`` into the long table at ``target``, replacing it.
+def read_landed_messages(landing: str, table: PublishedTable) -> DataFrame:
+    """The still packed messages of the GRIB files in ``landing``, on their way into ``table``.
 
     A damaged, empty or foreign file does not stop the job. It gives the messages before the
-    damage, if any, and is listed among the rejects.
+    damage, if any, and is listed among the table's rejects.
     """
-    files = read_files(spark, landing).unionByName(empty_files(spark, landing))
+    files = read_files(table.spark, landing).unionByName(empty_files(table.spark, landing))
     messages = materialize(grib.split_messages(files))
-    table = PublishedTable(spark, target, layouts.DECODED_FORECAST)
     damaged = grib.file_status(messages).where(F.col("status") != "ok")
     rejects_of(table, layouts.DAMAGED_FILES).replace(damaged)
-    table.replace(grib.decode_messages(messages, species))
+    return messages
+
+
+def transform_files(
+    spark: SparkSession, landing: str, target: str, species: Catalog = STANDARD_SPECIES
+) -> PublishedTable:
+    """Decode all GRIB files in ``landing`` into the long table at ``target``, replacing it."""
+    table = PublishedTable(spark, target, layouts.DECODED_FORECAST)
+    table.replace(grib.decode_messages(read_landed_messages(landing, table), species))
     return table
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from aerogrid.functions.species import STANDARD_SPECIES, Catalog
 from aerogrid.operators.pages import chart_pages
-from aerogrid.operators.responses import DOCUMENT_SCHEMA, panel_documents
-from aerogrid.operators.search import prefix_index
+from aerogrid.operators.responses import DOCUMENT_SCHEMA, documents
+from aerogrid.operators.search import PANELS, prefix_index
 from aerogrid.operators.series import location_series
 from aerogrid.plans import layouts
 from aerogrid.session import fresh_folder
@@ -39,9 +39,10 @@ def write_documents(
     folder: str,
     now: datetime,
     species: Catalog = STANDARD_SPECIES,
+    endpoint: str = PANELS,
 ) -> None:
-    """Write the response to every panel request into a new ``folder``, one JSON line each."""
-    panel_documents(requests, cities, forecast, species, now).write.text(folder)
+    """Write the response to every request to ``endpoint`` into a new ``folder``, as JSON lines."""
+    documents(requests, cities, forecast, species, now, endpoint).write.text(folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerogrid.operators import city_series, responses
+from aerogrid.operators import city_series, responses, search
 from aerogrid.plans import publishing
 from aerogrid.queries import AS_OF
 from aerogrid.session import work_folder
@@ -49,10 +49,12 @@ def city_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_documents(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Write a JSON response for every panel request; return a summary of each as read back."""
-    folder = work_folder(spark, "documents")
-    tables = read_tables(spark, data_dir, *_REQUEST_TABLES)
-    publishing.write_documents(*tables, folder, now, read_species(spark, data_dir))
-    return responses.document_summaries(publishing.read_documents(spark, folder))
+    return _written_documents(spark, data_dir, now, search.PANELS)
+
+
+def chart_documents(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Write a JSON response for every combined-chart request; return a summary of each."""
+    return _written_documents(spark, data_dir, now, search.CHART)
 
 
 def render_forecast_pages(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -66,3 +68,12 @@ def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw UTC series of the named locations, and return them."""
     tables = read_tables(spark, data_dir, "named_locations", "live_forecast")
     return publishing.publish_location_report(*tables, work_folder(spark, "report")).read()
+
+
+def _written_documents(
+    spark: SparkSession, data_dir: str, now: datetime, endpoint: str
+) -> DataFrame:
+    folder = work_folder(spark, "documents")
+    tables = read_tables(spark, data_dir, *_REQUEST_TABLES)
+    publishing.write_documents(*tables, folder, now, read_species(spark, data_dir), endpoint)
+    return responses.document_summaries(publishing.read_documents(spark, folder))

@@ -8,6 +8,8 @@ WITH findings AS (
            round(abs(latitude), 6) >= 1000 OR round(abs(longitude), 6) >= 1000 AS coordinate_range,
            row_number() OVER (PARTITION BY geonameid) > 1 AS id_repeated
     FROM gazetteer
+    -- A row that breaks nothing, so that an empty gazetteer still lists every rule.
+    UNION ALL BY NAME SELECT NULL AS geonameid
 )
 SELECT rule, count(*) FILTER (broken) AS violations,
        min(geonameid) FILTER (broken) AS first_geonameid

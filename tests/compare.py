@@ -35,9 +35,9 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
         assert row == wanted or _close(row, wanted), f"{row} is not {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(got: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """A result must have the column names, types and rows that ``sql`` gives."""
-    got, expected = result.toArrow(), pa.table(connection.sql(sql))
+    expected = pa.table(connection.sql(sql))
     assert got.column_names == expected.column_names
     assert list(map(_kind, got.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(rows_of(got), rows_of(expected))
