@@ -132,7 +132,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    """A subcommand per job. A job's parameters are its arguments, optional if they have defaults."""
+    """A subcommand per job. Its parameters are its arguments, optional if they have defaults."""
     special = {
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "mode": {"choices": city_plans.MODES},

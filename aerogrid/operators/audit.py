@@ -47,15 +47,16 @@ def cardinalities(snapshots: DataFrame) -> DataFrame:
 
     The archive's figures come from merging the snapshots' sketches, not from a second scan.
     """
-    point = F.xxhash64(*MICRO_POINT)
-    cell = F.xxhash64(*MICRO_POINT, "constituent_type", valid_time())
+    point = F.xxhash64(*MICRO_POINT).alias("point")
+    cell = F.xxhash64(*MICRO_POINT, "constituent_type", valid_time()).alias("cell")
     sketches = (
         located(snapshots)
+        .select("run_id", point, cell)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.theta_sketch_agg(point, _SKETCH_BITS).alias("points"),
-            F.theta_sketch_agg(cell, _SKETCH_BITS).alias("cells"),
+            F.theta_sketch_agg("point", _SKETCH_BITS).alias("points"),
+            F.theta_sketch_agg("cell", _SKETCH_BITS).alias("cells"),
         )
     )
 
@@ -70,7 +71,9 @@ def cardinalities(snapshots: DataFrame) -> DataFrame:
     return totals.fillna({"run_id": WHOLE_ARCHIVE})
 
 
-def completeness(snapshots: DataFrame, species: Catalog, lead_hours: range = LEAD_HOURS) -> DataFrame:
+def completeness(
+    snapshots: DataFrame, species: Catalog, lead_hours: range = LEAD_HOURS
+) -> DataFrame:
     """Per snapshot and listed species: the cells expected, present and valued, and what is off.
 
     A snapshot should have every lead hour of every species at each of its points.

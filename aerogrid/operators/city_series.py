@@ -9,46 +9,49 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.functions.clock import clock_zone, hours, instant, local_time, utc_offset_label
+from aerogrid.functions.clock import clock_zone, instant, local_time, utc_offset_label
 from aerogrid.functions.species import Catalog
 from aerogrid.operators.forecast import timed_values, within_horizon
 from aerogrid.operators.geocoding import at_grid_point
-from aerogrid.operators.joins import broadcast_if_small, fan_out_join, lookup_join, prune_to_keys
-from aerogrid.operators.nearest import nearest_points
+from aerogrid.operators.joins import Audience, spread
 from aerogrid.operators.series import charted, ordered_points
 from aerogrid.schemas import POINT, SERIES
-from aerogrid.session import materialize, shuffle_width
 
 CLOCK = [*POINT, "zone"]
 
-# A city on a grid point is weighted as if it were this far away.
-_LEAST_DISTANCE_KM = 0.001
-
 
 def with_clock(cities: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of cities beside their clock: stored grid point and usable time zone."""
     return at_grid_point(cities, clock_zone().alias("zone"), *columns)
 
 
-def per_clock(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """``rows`` of grid points, once for each ``zone`` that a :func:`with_clock` city there uses."""
-    return rows.join(broadcast_if_small(cities.select(*CLOCK).distinct()), POINT)
+def city_audience(cities: DataFrame) -> Audience:
+    """Each ``geoname_id``, waiting for what is computed for its clock."""
+    return Audience(with_clock(cities, "geoname_id"), CLOCK, "geoname_id")
 
 
-def localized(values: DataFrame, cities: DataFrame) -> DataFrame:
-    """:func:`per_clock` with each ``valid_utc`` also given as ``valid_local``."""
+def localized(values: DataFrame, audience: Audience) -> DataFrame:
+    """The ``values`` of a grid point for each ``zone`` used there, with their ``valid_local``."""
     on_clock = local_time(F.col("valid_utc"), F.col("zone"))
-    return per_clock(values, cities).withColumn("valid_local", on_clock)
+    return audience.per_key(values).withColumn("valid_local", on_clock)
+
+
+def hand_out(values: DataFrame, audience: Audience) -> DataFrame:
+    """Give each row of the audience all the :func:`localized` values of its grid point.
+
+    The hours of a point go to different tasks, which shares out the work of a crowded one. The
+    shuffle also keeps Spark from redoing the conversion to local time for every row it emits.
+    """
+    return audience.multiply(spread(localized(values, audience), [*SERIES, "valid_utc"]))
 
 
 def city_values(cities: DataFrame, forecast: DataFrame, species: Catalog) -> DataFrame:
     """Every forecast row at each city's grid point: labelled, charted and rated, in local time."""
     code = F.col("constituent_type")
-    places = with_clock(cities, "geoname_id")
     rated = charted(timed_values(forecast)).withColumns(
         {"display_label": species.label(code), "level": species.level(code, F.col("value"))}
     )
-    return fan_out_join(places, localized(rated, places), CLOCK, "geoname_id").select(
+    return hand_out(rated, city_audience(cities)).select(
         "geoname_id", code, "display_label", "valid_utc", "valid_local", "value", "level"
     )
 
@@ -57,25 +60,21 @@ def upcoming_series(
     cities: DataFrame, forecast: DataFrame, now: datetime, horizon_hours: int | None = 24
 ) -> DataFrame:
     """Each city's series from ``now`` to the horizon, as ordered ``points``."""
-    places = with_clock(cities, "geoname_id")
+    audience = city_audience(cities)
     shown = charted(within_horizon(timed_values(forecast), now, horizon_hours))
     series = (
-        localized(shown, places)
+        localized(shown, audience)
         .groupBy(*CLOCK, "constituent_type")
         .agg(ordered_points("valid_utc", "valid_local", "value").alias("points"))
     )
-    served = fan_out_join(places, series, CLOCK, "geoname_id")
-    return served.select("geoname_id", "constituent_type", "points")
+    return audience.join(series).select("geoname_id", "constituent_type", "points")
 
 
 def coverage(cities: DataFrame, forecast: DataFrame, now: datetime) -> DataFrame:
     """The span of each city's series, and where on its clock the marker for ``now`` goes."""
-    zone = F.col("zone")
-    places = with_clock(cities, "geoname_id").withColumns(
-        {"now_local": local_time(instant(now), zone), "offset_label": utc_offset_label(zone, now)}
-    )
+    audience = city_audience(cities)
     spans = (
-        timed_values(prune_to_keys(forecast, places, POINT))
+        timed_values(audience.wanted(forecast))
         .groupBy(*SERIES)
         .agg(
             F.min("valid_utc").alias("first_utc"),
@@ -83,53 +82,12 @@ def coverage(cities: DataFrame, forecast: DataFrame, now: datetime) -> DataFrame
             F.count_distinct("valid_utc").alias("hour_count"),
         )
     )
-    covered = instant(now).between(F.col("first_utc"), F.col("last_utc"))
-    return lookup_join(places, spans, POINT, "geoname_id").select(
-        "geoname_id",
-        "constituent_type",
-        "first_utc",
-        "last_utc",
-        "hour_count",
-        covered.alias("covers_now"),
-        F.when(covered, F.col("now_local")).alias("now_local"),
-        "offset_label",
+    zone, covered = F.col("zone"), instant(now).between(F.col("first_utc"), F.col("last_utc"))
+    marked = audience.per_key(spans).withColumns(
+        {
+            "covers_now": covered,
+            "now_local": F.when(covered, local_time(instant(now), zone)),
+            "offset_label": utc_offset_label(zone, now),
+        }
     )
-
-
-def interpolate(cities: DataFrame, forecast: DataFrame, source_count: int = 4) -> DataFrame:
-    """Each city's charted values as the inverse-square weighted mean of its nearest grid points.
-
-    A point that lacks an hour is left out of that hour's mean. Values travel to the cities as
-    arrays of one day, which makes the shuffle a twenty-fourth as many rows.
-    """
-    nearest = nearest_points(cities.select("geoname_id", *POINT), "geoname_id", forecast, source_count)
-    weight = F.greatest("distance_km", F.lit(_LEAST_DISTANCE_KM)) ** -2
-    sources = materialize(at_grid_point(nearest, "geoname_id", "position", weight.alias("weight")))
-
-    hour, value = F.col("hour"), F.col("value")
-    values = charted(timed_values(prune_to_keys(forecast, sources, POINT)))
-    days = (
-        values.withColumn("hour", F.hour("valid_utc"))
-        .groupBy(*SERIES, (F.col("valid_utc") - hours(hour)).alias("day"))
-        .agg(F.array(*(F.max(F.when(hour == at, value)) for at in range(24))).alias("values"))
-    )
-    city_day = ["geoname_id", "constituent_type", "day"]
-    gathered = (
-        fan_out_join(sources, days, POINT, "geoname_id")
-        .repartition(shuffle_width(cities.sparkSession), *city_day)
-        .groupBy(*city_day)
-        .agg(ordered_points("position", "weight", "values").alias("sources"))
-    )
-
-    hourly = gathered.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    offers = [F.get("sources", at) for at in range(source_count)]
-    terms = [(offer["weight"], offer["values"][hour]) for offer in offers]
-    total = sum(F.zeroifnull(weight * value) for weight, value in terms)
-    weights = sum(F.when(value.isNotNull(), weight).otherwise(0.0) for weight, value in terms)
-    return hourly.select(
-        "geoname_id",
-        "constituent_type",
-        (F.col("day") + hours(hour)).alias("valid_utc"),
-        F.try_divide(total, weights).alias("value"),
-        sum(value.isNotNull().cast("int") for _, value in terms).alias("source_count"),
-    ).where(F.col("source_count") > 0)
+    return audience.join(marked).drop(*CLOCK)

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def label_locally(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes 0 to ``size`` - 1 and edges ``a``-``b``, the lowest node of each one's component."""
+    """For nodes 0 to ``size`` - 1 and edges ``a``-``b``, the lowest node connected to each."""
     label = np.arange(size)
     while (apart := label[a] != label[b]).any():
         a, b = label[a[apart]], label[b[apart]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerogrid.defaults import GLOBE
 from aerogrid.functions.clock import instant
 from aerogrid.operators.forecast import distinct_points, filter_box
+from aerogrid.operators.joins import look_up, spread
 from aerogrid.operators.nearest import EXACT, Tolerance, nearest_points
 from aerogrid.operators.places import CITY_FIELDS, as_city, distinct_places
 from aerogrid.operators.ranking import assign_ids, top_rows
@@ -69,7 +70,7 @@ def resnap(cities: DataFrame, forecast: DataFrame) -> DataFrame:
     grid = materialize(distinct_points(forecast))
     stored = ["stored_latitude", "stored_longitude"]
     detached = cities.withColumnsRenamed(dict(zip(GRID_POINT, stored)))
-    nearest = nearest_points(cities.select("id", *POINT), "id", grid)
+    nearest = nearest_points(spread(cities.select("id", *POINT), ["id"]), "id", grid)
     in_service = grid.toDF(*stored).withColumn("in_service", F.lit(True))
     status = (
         F.when(F.isnull("in_service"), "orphaned")
@@ -77,8 +78,8 @@ def resnap(cities: DataFrame, forecast: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        detached.join(in_service, stored, "left")
-        .join(nearest.select("id", *GRID_POINT, "distance_km"), "id", "left")
+        look_up(detached, in_service, stored, "id", grid.count())
+        .join(nearest.select("id", *GRID_POINT, "distance_km").hint("merge"), "id", "left")
         .select(*cities.columns, "distance_km", status.alias("status"))
     )
 
@@ -90,7 +91,7 @@ def at_grid_point(cities: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def residents(cities: DataFrame, *by: str | Column) -> DataFrame:
-    """The ``city_count`` and ``population`` at each stored grid point, split ``by`` more columns."""
+    """The ``city_count`` and ``population`` of each stored grid point and value of ``by``."""
     point = (F.col(stored).alias(name) for stored, name in zip(GRID_POINT, POINT))
     return cities.groupBy(*point, *by).agg(
         F.count("*").alias("city_count"), F.sum(F.zeroifnull("population")).alias("population")

@@ -1,17 +1,18 @@
 """Joins that stay balanced when one key, such as a capital's grid point, holds many of the rows.
 
 Adaptive execution splits a join partition only when its input is large and neither side was
-just aggregated by the same key. Here the right side usually is such an aggregate, or the input
-is modest and the output hundreds of times larger, so crowded keys are salted explicitly.
+just aggregated by the same key. Here one side usually is such an aggregate, or the input is
+modest and the output hundreds of times larger, so crowded keys are salted explicitly.
+
+Every broadcast hint in the library is set in this module, and only after a count.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.session import local_table, shuffle_width
+from aerogrid.session import materialize, shuffle_width
 
 # The most rows, of a few narrow columns, that are sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -22,81 +23,112 @@ MIN_SLICE_ROWS = 2_000
 _SLICES_PER_PARTITION = 4
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are few enough to broadcast. Runs a job to count them."""
-    return rows.count() <= BROADCAST_ROWS
+def hint_by_size(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table of at most ``row_count`` rows for broadcast, or for a shuffled join."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if it is small, and for a shuffled join if not."""
-    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
+    """:func:`hint_by_size` for a table of unknown size. Runs a job to count its rows."""
+    return hint_by_size(rows, rows.count())
 
 
-def prune_to_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, the rows that a later join with ``wanted`` would drop anyway.
+class Audience:
+    """Rows, such as cities or requests, that each want the facts of their key ``on``.
 
-    When too many keys are wanted to broadcast them, the rows are left to that later join.
+    The rows of each key are counted once, when the audience is made. That census tells whether
+    keys or rows may be broadcast, and which keys are crowded. The rows of a crowded key are dealt
+    to several tasks by the hash of their ``identity``, and each gets a copy of the key's facts.
     """
-    keys = wanted.select(*on).distinct()
-    return rows.join(F.broadcast(keys), list(on), "left_semi") if is_small(keys) else rows
-
 
-def lookup_join(
-    crowd: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    def __init__(self, rows: DataFrame, on: Sequence[str], identity: str):
+        self.rows, self.on, self.identity = rows, list(on), identity
+        self._width = shuffle_width(rows.sparkSession)
+        self._census = materialize(rows.groupBy(*on).count())
+        totals = self._census.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        self._key_count, self._row_count, self._largest = (total or 0 for total in totals)
+
+    def wanted(self, facts: DataFrame) -> DataFrame:
+        """Drop, without a shuffle, the ``facts`` whose key columns match no row of the audience.
+
+        When there are too many keys to broadcast, such facts are left to the join that follows.
+        """
+        if self._key_count > BROADCAST_ROWS:
+            return facts
+        return facts.join(self._keys(), self._shared_with(facts), "left_semi")
+
+    def per_key(self, facts: DataFrame) -> DataFrame:
+        """``facts`` that have only some of the key columns, once for each key that they match."""
+        return facts.join(self._keys(), self._shared_with(facts))
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Give each row the few, possibly large, ``facts`` of its key; an inner or a left join.
+
+        The output is the real work, so the join runs at the session's full width instead of at
+        one chosen from the size of its input.
+        """
+        rows, facts, on = self._salted(facts)
+        spread_facts = facts.repartition(self._width, *on).hint("merge")
+        return rows.repartition(self._width, *on).join(spread_facts, on, how).drop("_salt")
+
+    def multiply(self, facts: DataFrame) -> DataFrame:
+        """The inner join for when a key has many ``facts``, possibly most of them all.
+
+        A small audience is broadcast, and the facts stay where they are. A large one is salted
+        for its own crowded keys, which leaves adaptive execution to split those of the facts.
+        """
+        if self._row_count <= BROADCAST_ROWS:
+            return facts.join(F.broadcast(self.rows), self.on)
+        rows, facts, on = self._salted(facts)
+        return facts.join(rows.hint("merge"), on).drop("_salt")
+
+    def _keys(self) -> DataFrame:
+        return hint_by_size(self._census.select(*self.on), self._key_count)
+
+    def _shared_with(self, facts: DataFrame) -> list[str]:
+        return [name for name in self.on if name in facts.columns]
+
+    def _salted(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        fair_share = max(MIN_SLICE_ROWS, self._row_count / (_SLICES_PER_PARTITION * self._width))
+        if self._largest <= fair_share:
+            return self.rows, facts, self.on
+
+        # Keys are recognised by their hash, which also covers null keys. Fewer keys than there
+        # are shares can hold more than a share, which bounds the broadcast.
+        key_hash = F.xxhash64(*self.on)
+        crowded = (
+            self._census.where(F.col("count") > fair_share)
+            .groupBy(key_hash.alias("_key"))
+            .agg(F.ceil(F.sum("count") / fair_share).alias("_slices"))
+        )
+        slices = F.coalesce("_slices", F.lit(1))
+
+        def salt(side: DataFrame, value: Column) -> DataFrame:
+            marked = side.withColumn("_key", key_hash).join(F.broadcast(crowded), "_key", "left")
+            return marked.withColumn("_salt", value).drop("_key", "_slices")
+
+        same_types = {name: F.col(name).cast(self.rows.schema[name].dataType) for name in self.on}
+        return (
+            salt(self.rows, F.pmod(F.xxhash64(self.identity), slices)),
+            salt(facts.withColumns(same_types), F.explode(F.sequence(F.lit(0), slices - 1))),
+            [*self.on, "_salt"],
+        )
+
+
+def look_up(
+    rows: DataFrame, index: DataFrame, on: Sequence[str], identity: str, index_rows: int
 ) -> DataFrame:
-    """Give each row of ``crowd`` the few ``facts`` of its key; an inner or a left join.
+    """Left join ``rows`` to an ``index`` that has one row per key and at most ``index_rows``."""
+    if index_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(index), list(on), "left")
+    return Audience(rows, on, identity).join(index, "left")
 
-    The rows of a crowded key are dealt to several tasks by the hash of ``spread_by``, which
-    should identify a row, and each of those tasks gets a copy of the key's facts.
-    """
-    crowd, facts, keys = _salt_crowded_keys(crowd, facts, list(on), spread_by)
-    return crowd.join(facts, keys, how).drop("_salt")
 
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` evenly to the session's full width, ahead of work that dwarfs their size.
 
-def fan_out_join(
-    crowd: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """:func:`lookup_join` for when a key's facts are large, such as a whole forecast series.
-
-    The output is then the real work, so the join always runs at the session's full width
-    instead of at one chosen from the size of its input.
+    Rows that agree in ``by`` are parted by the partition they came from, which unlike a random
+    number is the same when a task is retried.
     """
-    crowd, facts, keys = _salt_crowded_keys(crowd, facts, list(on), spread_by)
-    width = shuffle_width(crowd.sparkSession)
-    spread_facts = facts.repartition(width, *keys).hint("merge")
-    return crowd.repartition(width, *keys).join(spread_facts, keys, how).drop("_salt")
-
-
-def _salt_crowded_keys(
-    crowd: DataFrame, facts: DataFrame, on: list[str], spread_by: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    # Keys are recognised by their hash, which also covers null keys. A collision merely
-    # splits a key that did not need it.
-    key_hash = F.xxhash64(*on)
-    slices = _slices_by_key(crowd.select(key_hash.alias("_key")))
-    if not slices:
-        return crowd, facts, on
-    crowded = local_table(crowd.sparkSession, slices.items(), "_key bigint, _slices bigint")
-    slice_count = F.coalesce("_slices", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key", key_hash).join(F.broadcast(crowded), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_slices")
-
-    same_types = {name: F.col(name).cast(crowd.schema[name].dataType) for name in on}
-    return (
-        salted(crowd, F.pmod(F.xxhash64(spread_by), slice_count)),
-        salted(facts.withColumns(same_types), F.explode(F.sequence(F.lit(0), slice_count - 1))),
-        [*on, "_salt"],
-    )
-
-
-def _slices_by_key(keys: DataFrame) -> dict[int, int]:
-    """How many slices each key above a fair share needs. There are fewer such keys than shares."""
-    shares = _SLICES_PER_PARTITION * shuffle_width(keys.sparkSession)
-    sizes = keys.groupBy("_key").count().where(F.col("count") > MIN_SLICE_ROWS)
-    largest = sizes.orderBy(F.desc("count")).take(shares)
-    if not largest:
-        return {}
-    fair_share = max(MIN_SLICE_ROWS, keys.count() / shares)
-    return {key: math.ceil(size / fair_share) for key, size in largest if size > fair_share}
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartition(shuffle_width(rows.sparkSession), *by, "_origin").drop("_origin")

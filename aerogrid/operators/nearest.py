@@ -15,8 +15,8 @@ from aerogrid.functions.geo import (
     in_box,
     unit_vector,
 )
-from aerogrid.operators import joins
 from aerogrid.operators.forecast import distinct_points
+from aerogrid.operators.joins import hint_by_size
 from aerogrid.operators.ranking import top_per_key
 from aerogrid.operators.sphere_index import AXIS_BITS, build_index, candidate_cells
 from aerogrid.schemas import GRID_POINT, POINT
@@ -62,13 +62,13 @@ def nearest_points(
     points = distinct_points(forecast).toDF(*GRID_POINT)
     grid = materialize(points.withColumns(unit_vector(*map(F.col, GRID_POINT))))
     cell, summary = _summarise_cells(grid)
-    members = grid.select(cell.alias("cell"), *GRID_POINT)
-    is_small = summary["count"].to_numpy().sum() <= joins.BROADCAST_ROWS
+    point_count = summary["count"].to_numpy().sum()
+    members = hint_by_size(grid.select(cell.alias("cell"), *GRID_POINT), point_count)
 
     cells_to_search = _cell_search(places, summary, count, tolerance)
     candidates = (
         places.withColumn("cell", F.explode(cells_to_search))
-        .join(F.broadcast(members) if is_small else members.hint("merge"), "cell")
+        .join(members, "cell")
         .withColumn("distance_km", haversine_km(*map(F.col, POINT + GRID_POINT)))
         .withColumn("rounded_km", F.round("distance_km", 6))
     )

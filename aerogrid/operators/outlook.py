@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from aerogrid.functions.clock import clock_zone, hour_start, hours, local_time
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import clip_floor
-from aerogrid.operators.city_series import CLOCK, localized, with_clock
+from aerogrid.operators.city_series import CLOCK, city_audience, localized, with_clock
 from aerogrid.operators.forecast import hourly_values, peak_time, timed_values, within_horizon
 from aerogrid.operators.geocoding import at_grid_point, residents
-from aerogrid.operators.joins import lookup_join, prune_to_keys
+from aerogrid.operators.joins import Audience
 from aerogrid.operators.nearest import nearest_points
 from aerogrid.operators.places import distinct_places
 from aerogrid.operators.ranking import first_per_key, top_per_key, weighted_summary
@@ -32,7 +32,7 @@ def species_outlook(places: DataFrame, forecast: DataFrame, species: Catalog) ->
     snapped = materialize(at_grid_point(nearest, "geonameid", "name"))
     summaries = panels(timed_values(forecast), species).drop("points")
     level = species.level(F.col("constituent_type"), F.col("peak"))
-    return lookup_join(snapped, summaries.withColumn("level", level), POINT, "geonameid").select(
+    return Audience(snapped, POINT, "geonameid").join(summaries.withColumn("level", level)).select(
         "geonameid",
         "constituent_type",
         "name",
@@ -47,10 +47,10 @@ def species_outlook(places: DataFrame, forecast: DataFrame, species: Catalog) ->
 def daily_outlook(cities: DataFrame, forecast: DataFrame, species: Catalog) -> DataFrame:
     """Each city's charted values summarised by local calendar day, partial days included."""
     code = F.col("constituent_type")
-    places = with_clock(cities, "geoname_id")
-    values = charted(hourly_values(prune_to_keys(forecast, places, POINT)))
+    audience = city_audience(cities)
+    values = charted(hourly_values(audience.wanted(forecast)))
     days = (
-        localized(values, places)
+        localized(values, audience)
         .groupBy(*CLOCK, code, F.col("valid_local").cast("date").alias("local_date"))
         .agg(
             F.count("*").alias("hour_count"),
@@ -60,7 +60,7 @@ def daily_outlook(cities: DataFrame, forecast: DataFrame, species: Catalog) -> D
         )
         .withColumn("level", species.level(code, F.col("peak")))
     )
-    return lookup_join(places, days, CLOCK, "geoname_id").drop(*CLOCK)
+    return audience.join(days).drop(*CLOCK)
 
 
 def best_hours(
@@ -77,8 +77,8 @@ def best_hours(
     stretch is as bad as its worst hour. It starts between ``earliest`` and ``latest`` local time.
     """
     code, time = F.col("constituent_type"), F.col("valid_utc")
-    places = with_clock(cities, "geoname_id")
-    listed = prune_to_keys(forecast.where(species.lists(code)), places, POINT)
+    audience = city_audience(cities)
+    listed = audience.wanted(forecast.where(species.lists(code)))
     burdens = (
         charted(timed_values(listed))
         .groupBy(*POINT, time)
@@ -90,16 +90,13 @@ def best_hours(
     spans = burdens.withColumns({"burden": worst, "end": end.over(in_step)})
     stretches = spans.where(F.col("end") == time + hours(later))
 
-    dated = localized(stretches, places).withColumn("local_date", F.col("valid_local").cast("date"))
-    time_of_day = F.col("valid_local") - F.col("local_date").cast("timestamp_ntz")
+    start = F.col("valid_local")
+    dated = localized(stretches, audience).withColumn("local_date", start.cast("date"))
+    time_of_day = start - F.col("local_date").cast("timestamp_ntz")
     daytime = dated.where(time_of_day.between(F.lit(earliest), F.lit(latest)))
     best = first_per_key(daytime, [*CLOCK, "local_date"], ["burden", time])
-    return lookup_join(places, best, CLOCK, "geoname_id").select(
-        "geoname_id",
-        "local_date",
-        time.alias("start_utc"),
-        F.col("valid_local").alias("start_local"),
-        "burden",
+    return audience.join(best).select(
+        "geoname_id", "local_date", time.alias("start_utc"), start.alias("start_local"), "burden"
     )
 
 
@@ -117,7 +114,7 @@ def alerts(
             F.max("value").alias("peak"),
         )
     )
-    return lookup_join(with_clock(cities, "geoname_id"), warnings, POINT, "geoname_id").select(
+    return Audience(with_clock(cities, "geoname_id"), POINT, "geoname_id").join(warnings).select(
         "geoname_id",
         "constituent_type",
         "first_utc",
@@ -131,11 +128,10 @@ def alerts(
 def exposure(cities: DataFrame, forecast: DataFrame, species: Catalog) -> DataFrame:
     """The cities and people at each severity level, per country, listed species and hour."""
     code = F.col("constituent_type")
-    people = materialize(residents(cities, "country_code"))
-    values = hourly_values(prune_to_keys(forecast.where(species.lists(code)), people, POINT))
+    people = Audience(residents(cities, "country_code"), POINT, "country_code")
+    values = hourly_values(people.wanted(forecast.where(species.lists(code))))
     return (
-        values.withColumn("level", species.level(code, F.col("value")))
-        .join(people, POINT)
+        people.multiply(values.withColumn("level", species.level(code, F.col("value"))))
         .groupBy("country_code", code, "valid_utc", "level")
         .agg(F.sum("city_count").alias("city_count"), F.sum("population").alias("population"))
     )
@@ -157,8 +153,9 @@ def worst_per_country(cities: DataFrame, forecast: DataFrame, count: int = 10) -
 
 def hour_profile(cities: DataFrame, forecast: DataFrame) -> DataFrame:
     """The charted values that a country's cities see at each local hour of the day, summarised."""
-    weights = materialize(residents(cities, clock_zone().alias("zone"), "country_code"))
-    values = charted(hourly_values(prune_to_keys(forecast, weights, POINT)))
+    counted = residents(cities, clock_zone().alias("zone"), "country_code")
+    weights = Audience(counted, CLOCK, "country_code")
+    values = charted(hourly_values(weights.wanted(forecast)))
     by_hour = localized(values, weights).withColumn("local_hour", F.hour("valid_local"))
     keys = ["country_code", "constituent_type", "local_hour"]
-    return weighted_summary(by_hour.join(weights, CLOCK), keys, "value", "city_count")
+    return weighted_summary(weights.multiply(by_hour), keys, "value", "city_count")

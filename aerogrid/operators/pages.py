@@ -9,14 +9,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerogrid.functions.clock import clock_zone, instant, local_time, utc_offset_label
+from aerogrid.functions.clock import instant, local_time, utc_offset_label
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.text import axis_label, escape_html, or_default
 from aerogrid.functions.values import CHART_FLOOR
-from aerogrid.operators.city_series import CLOCK, per_clock
+from aerogrid.operators.city_series import CLOCK, with_clock
 from aerogrid.operators.forecast import hourly_values
-from aerogrid.operators.geocoding import at_grid_point
-from aerogrid.operators.joins import fan_out_join, prune_to_keys
+from aerogrid.operators.joins import Audience
 from aerogrid.operators.series import location_points, ordered_points, panels
 from aerogrid.schemas import POINT
 
@@ -60,9 +59,10 @@ def chart_pages(
     bands. A place without forecast still gets a page, which says so.
     """
     places = _city_pages(cities).unionByName(_location_pages(locations))
-    curves = _curves(prune_to_keys(forecast, places, POINT), species, now)
+    audience = Audience(places, CLOCK, "file_name")
+    curves = _curves(audience.wanted(forecast), species, now)
     closing = F.concat(_time_axis(), F.lit(_PANEL_END))
-    bodies = per_clock(curves, places).select(
+    bodies = audience.per_key(curves).select(
         *CLOCK,
         F.size("drawings").alias("panel_count"),
         "point_count",
@@ -70,7 +70,7 @@ def chart_pages(
     )
     title = escape_html(F.col("title"))
     head = F.format_string(_PAGE, title, axis_label(title, utc_offset_label(F.col("zone"), now)))
-    return fan_out_join(places, bodies, CLOCK, "file_name", "left").select(
+    return audience.join(bodies, "left").select(
         "file_name",
         "kind",
         "geoname_id",
@@ -83,9 +83,8 @@ def chart_pages(
 
 def _city_pages(cities: DataFrame) -> DataFrame:
     unnamed = or_default(F.col("ascii_name"), F.format_string("Place %d", "geoname_id"))
-    return at_grid_point(
+    return with_clock(
         cities,
-        clock_zone().alias("zone"),
         F.format_string("city-%d.html", "geoname_id").alias("file_name"),
         F.lit("city").alias("kind"),
         "geoname_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerogrid.defaults import COUNTRIES, EXPORT_AREA, FORECAST_AREA, GLOBE, Box
 from aerogrid.functions.geo import as_coordinate, fits_coordinate, in_box
 from aerogrid.operators.forecast import distinct_points, filter_box
-from aerogrid.operators.joins import lookup_join
+from aerogrid.operators.joins import Audience
 from aerogrid.operators.proximity import link_nearby
 from aerogrid.operators.quality import first_broken
 from aerogrid.operators.ranking import top_rows
@@ -161,7 +161,6 @@ def duplicate_groups(gazetteer: DataFrame, radius_km: float = SAME_SETTLEMENT_KM
         F.count("*").alias("group_size"),
         F.max_by("geonameid", standing).alias("best"),
     )
-    shared = groups.where(F.col("group_size") > 1)
-    members = lookup_join(clustered, shared, ["cluster"], spread_by="geonameid")
+    members = Audience(clustered, ["cluster"], "geonameid").join(groups)
     preferred = F.col("geonameid") == F.col("best")
     return members.select("geonameid", "group_id", "group_size", preferred.alias("preferred"))

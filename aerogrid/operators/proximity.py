@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerogrid.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from aerogrid.operators.components import connected_components
-from aerogrid.operators.joins import lookup_join
+from aerogrid.operators.joins import Audience
 from aerogrid.schemas import POINT
 from aerogrid.session import materialize
 
@@ -30,22 +30,27 @@ _REACH_SIDES = math.sqrt(3) * (1 + 2e-9)
 def link_nearby(places: DataFrame, key: str, same: Sequence[str], radius_km: float) -> DataFrame:
     """Add a ``cluster`` shared by places that a chain of links of at most ``radius_km`` connects.
 
-    Only places that agree in the ``same`` columns are linked. Space is cut into cells so small
-    that all places in one are linked, so a crowd of any size is a single node. Two nearby cells
-    are linked by finding one close pair between them.
+    Only places that agree in the ``same`` columns are linked, and those without any link are left
+    out. Space is cut into cells so small that all places in one are linked, so a crowd of any
+    size is a single node. Two nearby cells are linked by finding one close pair between them.
     """
     side = 2 * math.sin(radius_km / (2 * EARTH_RADIUS_KM)) / _LINK_SIDES
     scaled = {axis: value / side for axis, value in unit_vector(*map(F.col, POINT)).items()}
-    placed = places.withColumns(scaled | {"kind": F.to_json(F.array(*same))})
-    placed = materialize(placed.withColumn("node", F.concat("kind", _cell(0).cast("string"))))
-    spots = placed.select("kind", "node", *POINT, *"xyz").distinct()
-
-    labels = materialize(connected_components(_cell_links(spots, radius_km)))
-    labelled = lookup_join(placed, labels, ["node"], spread_by=key, how="left")
-    return labelled.select(*places.columns, F.coalesce("component", "node").alias("cluster"))
+    placed = materialize(places.withColumns(scaled | {"kind": F.struct(*same)}))
+    spots = materialize(placed.groupBy("kind", *POINT, *"xyz").agg(F.count("*").alias("places")))
+    cells = materialize(_boxes(spots, 0).withColumn("node", F.monotonically_increasing_id()))
+
+    labels = connected_components(_cell_links(cells, spots, radius_km))
+    clusters = (
+        cells.join(labels.hint("merge"), "node", "left")
+        .where(F.isnotnull("component") | (F.col("places") > 1))
+        .select("kind", "cell", F.coalesce("component", "node").alias("cluster"))
+    )
+    in_cells = Audience(placed.withColumn("cell", _cell(0)), ["kind", "cell"], key)
+    return in_cells.join(clusters).select(*places.columns, "cluster")
 
 
-def _cell_links(spots: DataFrame, radius_km: float) -> DataFrame:
+def _cell_links(cells: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
     """Edges ``a``-``b`` between the cells that have a pair of spots within the radius.
 
     One sample from each side usually settles a pair of cells. If it does not, small cells are
@@ -53,18 +58,18 @@ def _cell_links(spots: DataFrame, radius_km: float) -> DataFrame:
     """
     close = haversine_km(*(F.col(f"{end}.{axis}") for end in "pq" for axis in POINT)) <= radius_km
     comparisons = F.col("p.count") * F.col("q.count")
-    pairs, links = _neighbouring_cells(_boxes(spots, 0)), []
+    pairs, links = _neighbouring_cells(cells), []
     for depth in range(_MAX_DEPTH):
         pairs = materialize(pairs.where(_in_reach()))
-        links.append(pairs.where(close).select("a", "b"))
+        settled = pairs.where(close).select("a", "b")
         unsettled = pairs.where(~close & (comparisons > 1))
         small = unsettled.where(comparisons <= DIRECT_COMPARISONS)
         members = spots.select("kind", _cell(depth).alias("parent"), F.struct(*POINT).alias("box"))
-        links.append(_split(small, members).where(close).select("a", "b"))
+        links += [settled, _split(small, members).where(close).select("a", "b")]
         crowded = unsettled.where(comparisons > DIRECT_COMPARISONS)
         if crowded.isEmpty():
             break
-        still_open = crowded.join(links[-2], ["a", "b"], "left_anti")
+        still_open = crowded.join(settled.hint("merge"), ["a", "b"], "left_anti")
         pairs = _split(still_open, _boxes(spots, depth + 1))
     return reduce(DataFrame.unionByName, links)
 
@@ -83,7 +88,8 @@ def _boxes(spots: DataFrame, depth: int) -> DataFrame:
         *(F.min(axis).alias(f"low_{axis}") for axis in "xyz"),
         *(F.max(axis).alias(f"high_{axis}") for axis in "xyz"),
     )
-    return cells.groupBy("kind", "node", "parent", "cell").agg(box.alias("box"))
+    places = F.sum("places").alias("places")
+    return cells.groupBy("kind", "parent", "cell").agg(box.alias("box"), places)
 
 
 def _neighbouring_cells(boxes: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def _neighbouring_cells(boxes: DataFrame) -> DataFrame:
         last = F.floor((F.col(f"p.high_{axis}") + _REACH_SIDES) / _CELLS_PER_BLOCK)
         visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
         hosts = hosts.withColumn(axis, F.floor(F.col(f"q.low_{axis}") / _CELLS_PER_BLOCK))
-    pairs = visitors.join(hosts, ["kind", *"xyz"]).where(F.col("a") < F.col("b"))
+    pairs = visitors.join(hosts.hint("merge"), ["kind", *"xyz"]).where(F.col("a") < F.col("b"))
     return pairs.drop(*"xyz")
 
 
@@ -104,7 +110,7 @@ def _split(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
     for end in "pq":
         parents = pairs.withColumn("parent", F.col(f"{end}.cell")).drop(end)
         children = pieces.select("kind", "parent", F.col("box").alias(end))
-        pairs = parents.join(children, ["kind", "parent"]).drop("parent")
+        pairs = parents.join(children.hint("merge"), ["kind", "parent"]).drop("parent")
     return pairs
 
 

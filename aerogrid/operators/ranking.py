@@ -12,6 +12,9 @@ from aerogrid.session import materialize
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
+# The most rows of one key that a single task is asked to sort.
+MAX_SORTED_ROWS = 1_000_000
+
 # Neighbouring bins of a median differ by about 3 percent.
 _BINS_PER_LOG_UNIT = 32
 
@@ -56,10 +59,17 @@ def assign_ids(rows: DataFrame, order_by: str, start: int = 1) -> DataFrame:
 def number_within(rows: DataFrame, keys: Sequence[str], major: str, minor: str) -> DataFrame:
     """Add a ``position`` that counts from 1 within each key, by ``major`` and then ``minor``.
 
-    Repeated rows travel as one row with a count, and each value of ``major`` is numbered on its
-    own and then offset, so a key that holds much of the table is still spread over many tasks.
-    Only the named columns are returned.
+    Only the named columns are returned. The keys are counted first: a plain window does unless
+    one of them is too large for a task.
     """
+    if rows.groupBy(*keys).count().where(F.col("count") > MAX_SORTED_ROWS).isEmpty():
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(major, minor))
+        return rows.select(*keys, major, minor, position.alias("position"))
+    return _number_in_blocks(rows, keys, major, minor)
+
+
+def _number_in_blocks(rows: DataFrame, keys: Sequence[str], major: str, minor: str) -> DataFrame:
+    """Number each ``major`` value on its own and offset it. Repeats travel as one counted row."""
     tallies = materialize(rows.groupBy(*keys, major, minor).agg(F.count("*").alias("copies")))
 
     def before(partition: Sequence[str], order: str) -> Column:
@@ -68,7 +78,7 @@ def number_within(rows: DataFrame, keys: Sequence[str], major: str, minor: str)
 
     blocks = tallies.groupBy(*keys, major).agg(F.sum("copies").alias("copies"))
     offsets = blocks.select(*keys, major, before(keys, major).alias("offset"))
-    placed = tallies.join(offsets, [*keys, major]).withColumn(
+    placed = tallies.join(offsets.hint("merge"), [*keys, major]).withColumn(
         "offset", F.col("offset") + before([*keys, major], minor)
     )
     positions = F.sequence(F.col("offset") + 1, F.col("offset") + F.col("copies"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from aerogrid.functions.clock import hour_start, local_time, utc_offset_label
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.text import axis_label
-from aerogrid.operators.city_series import CLOCK, localized, per_clock, with_clock
+from aerogrid.operators.city_series import CLOCK, hand_out, with_clock
 from aerogrid.operators.forecast import distinct_points, timed_values
-from aerogrid.operators.joins import fan_out_join, lookup_join, prune_to_keys
+from aerogrid.operators.joins import Audience
 from aerogrid.operators.ranking import first_per_key
 from aerogrid.operators.search import CHART, PANELS, distinct_requests, resolve
 from aerogrid.operators.series import charted, order_by_time, ordered_points, panels
@@ -35,10 +35,9 @@ def panel_responses(
 ) -> DataFrame:
     """One row per ranked panel of each panel request, or one with the ``status`` of its failure."""
     asked = _resolved(distinct_requests(requests, [PANELS]), cities)
-    titled = asked.withColumn("axis_label", _axis_label(now))
-    shown = _local_panels(asked, forecast, species)
+    audience = Audience(asked.withColumn("axis_label", _axis_label(now)), CLOCK, "request_id")
     served = F.isnotnull("position")
-    return fan_out_join(titled, shown, CLOCK, "request_id", "left").select(
+    return audience.join(_local_panels(audience, forecast, species), "left").select(
         "request_id",
         F.zeroifnull("position").alias("position"),
         _status(served).alias("status"),
@@ -57,9 +56,10 @@ def trace_responses(
 ) -> DataFrame:
     """The numbered points of every trace of each combined-chart request that can be served."""
     asked = _resolved(distinct_requests(requests, [CHART]), cities).dropna(subset="geoname_id")
-    numbered = order_by_time(charted(timed_values(prune_to_keys(forecast, asked, POINT))))
+    audience = Audience(asked.select("request_id", "geoname_id", *CLOCK), CLOCK, "request_id")
+    numbered = order_by_time(charted(timed_values(audience.wanted(forecast))))
     labelled = numbered.withColumn("display_label", species.label(F.col("constituent_type")))
-    return fan_out_join(asked, localized(labelled, asked), CLOCK, "request_id").select(
+    return hand_out(labelled, audience).select(
         "request_id",
         "constituent_type",
         "position",
@@ -86,6 +86,7 @@ def documents(
     the short head of each request.
     """
     asked = _resolved(distinct_requests(requests, [endpoint]), cities)
+    audience = Audience(asked, CLOCK, "request_id")
     panel = F.struct(
         F.col("display_label").alias("label"),
         "active",
@@ -95,7 +96,7 @@ def documents(
         F.col("points.value").alias("values"),
     )
     bodies = (
-        _local_panels(asked, forecast, species)
+        _local_panels(audience, forecast, species)
         .withColumn("json", F.to_json(panel, _JSON_OPTIONS))
         .groupBy(*CLOCK)
         .agg(F.array_join(ordered_points("position", "json")["json"], ",").alias("body"))
@@ -119,7 +120,7 @@ def documents(
     )
     unclosed_head = F.rtrim(F.to_json(head), F.lit("}"))
     success = F.concat(unclosed_head, F.lit(',"panels":['), "body", F.lit("]}"))
-    answered = fan_out_join(asked, bodies, CLOCK, "request_id", "left")
+    answered = audience.join(bodies, "left")
     return answered.select(F.when(served, success).otherwise(F.to_json(failure)).alias("document"))
 
 
@@ -136,16 +137,14 @@ def document_summaries(documents: DataFrame) -> DataFrame:
 def current_conditions(requests: DataFrame, cities: DataFrame, forecast: DataFrame) -> DataFrame:
     """For distinct requests, the species with the highest value in the city at the hour asked."""
     asked = _resolved(requests, cities).withColumn("valid_utc", hour_start(F.col("requested_at")))
-    nearby = prune_to_keys(forecast, asked, POINT)
-    in_service = distinct_points(nearby).withColumn("in_service", F.lit(True))
-    point_hour = [*POINT, "valid_utc"]
-    tops = first_per_key(timed_values(nearby), point_hour, [F.desc("value"), "constituent_type"])
-    conditions = (
-        asked.select(*point_hour).distinct().join(in_service, POINT).join(tops, point_hour, "left")
-    )
+    audience = Audience(asked, [*POINT, "valid_utc"], "request_id")
+    in_service = distinct_points(forecast).withColumn("in_service", F.lit(True))
+    values = audience.wanted(timed_values(forecast))
+    tops = first_per_key(values, audience.on, [F.desc("value"), "constituent_type"])
+    conditions = audience.per_key(in_service).join(tops.hint("merge"), audience.on, "left")
     uncovered = F.col("in_service") & F.isnull("value")
     status = F.when(uncovered, "not_covered").otherwise(_status(F.isnotnull("in_service")))
-    return lookup_join(asked, conditions, point_hour, "request_id", "left").select(
+    return audience.join(conditions, "left").select(
         "request_id",
         "requested_at",
         status.alias("status"),
@@ -160,14 +159,14 @@ def _resolved(requests: DataFrame, cities: DataFrame) -> DataFrame:
     return materialize(with_clock(resolved, *resolved.columns))
 
 
-def _local_panels(asked: DataFrame, forecast: DataFrame, species: Catalog) -> DataFrame:
+def _local_panels(audience: Audience, forecast: DataFrame, species: Catalog) -> DataFrame:
     def on_clock(point: Column) -> Column:
         local = local_time(point["valid_utc"], F.col("zone"))
         utc, value = point["valid_utc"].alias("valid_utc"), point["value"].alias("value")
         return F.struct(utc, local.alias("valid_local"), value)
 
-    in_utc = panels(timed_values(prune_to_keys(forecast, asked, POINT)), species)
-    return per_clock(in_utc, asked).withColumn("points", F.transform("points", on_clock))
+    in_utc = panels(timed_values(audience.wanted(forecast)), species)
+    return audience.per_key(in_utc).withColumn("points", F.transform("points", on_clock))
 
 
 def _axis_label(now: datetime) -> Column:

@@ -12,7 +12,7 @@ from aerogrid.functions.text import (
     search_key,
     suggestion_label,
 )
-from aerogrid.operators.joins import lookup_join
+from aerogrid.operators.joins import Audience, look_up, spread
 from aerogrid.operators.ranking import first_per_key, top_per_key
 from aerogrid.schemas import GRID_POINT
 from aerogrid.session import materialize
@@ -48,10 +48,10 @@ def name_index(cities: DataFrame) -> DataFrame:
 
 def resolve(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """Give :func:`distinct_requests` their city, or the ``status`` that says why there is none."""
-    index = name_index(cities).select("search_text", "geoname_id", "name", "timezone", *GRID_POINT)
+    winner = ("geoname_id", "name", "timezone", *GRID_POINT)
     found = F.isnotnull("geoname_id")
     status = F.when(found, "ok").when(F.isnull("text"), "missing_city").otherwise("not_found")
-    return lookup_join(requests, index, ["search_text"], "request_id", "left").select(
+    return _with_winner(requests, "request_id", cities, *winner).select(
         *requests.columns,
         status.alias("status"),
         "geoname_id",
@@ -67,13 +67,20 @@ def shadowed(cities: DataFrame) -> DataFrame:
     submitted = cities.select(
         "geoname_id", point.alias("own_point"), search_key(F.col("ascii_name")).alias("search_text")
     )
-    winners = name_index(cities).select(
-        "search_text", F.col("geoname_id").alias("resolved_geoname_id"), point.alias("point")
-    )
-    outcomes = lookup_join(submitted, winners, ["search_text"], "geoname_id", "left")
+    winner = F.col("geoname_id").alias("resolved_geoname_id"), point.alias("point")
+    outcomes = _with_winner(submitted, "geoname_id", cities, *winner)
     elsewhere = outcomes.where(~F.col("geoname_id").eqNullSafe(F.col("resolved_geoname_id")))
-    same_point = F.col("own_point") == F.col("point")
-    return elsewhere.select("geoname_id", "resolved_geoname_id", same_point.alias("same_grid_point"))
+    same_point = (F.col("own_point") == F.col("point")).alias("same_grid_point")
+    return elsewhere.select("geoname_id", "resolved_geoname_id", same_point)
+
+
+def _with_winner(
+    searches: DataFrame, identity: str, cities: DataFrame, *columns: str | Column
+) -> DataFrame:
+    """``searches`` with ``columns`` of the city that answers to their ``search_text``, if any."""
+    index = name_index(cities).select("search_text", *columns)
+    most_spellings = 2 * cities.count()
+    return look_up(searches, index, ["search_text"], identity, most_spellings)
 
 
 def prefix_index(cities: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
@@ -97,7 +104,7 @@ def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) ->
     typed = materialize(typed.select("request_id", pattern.alias("pattern")))
     matches = _matches(typed.select("pattern").distinct(), _spelled(cities), limit)
     best = top_per_key(matches, ["pattern"], by_population(), limit)
-    return lookup_join(typed, best, ["pattern"], "request_id").select(
+    return Audience(typed, ["pattern"], "request_id").join(best).select(
         "request_id",
         "position",
         "geoname_id",
@@ -109,8 +116,9 @@ def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) ->
 
 
 def _spelled(cities: DataFrame) -> DataFrame:
+    """Cities with their lower-case ``spelling``, spread out before it is cut into prefixes."""
     shown = ("geoname_id", "population", "name", "ascii_name", "country_code")
-    return cities.select(*shown, F.lower("ascii_name").alias("spelling"))
+    return spread(cities.select(*shown, F.lower("ascii_name").alias("spelling")), ["geoname_id"])
 
 
 def _prefixes(spelled: DataFrame, shortest: int) -> DataFrame:

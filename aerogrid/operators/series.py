@@ -10,7 +10,7 @@ from aerogrid.functions.geo import as_coordinate
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import clip_floor, is_active, log_axis_max
 from aerogrid.operators.forecast import hourly_values, peak_time, timed_values
-from aerogrid.operators.joins import prune_to_keys
+from aerogrid.operators.joins import Audience
 from aerogrid.operators.ranking import number_within
 from aerogrid.schemas import POINT, SERIES
 
@@ -70,10 +70,10 @@ def location_points(locations: DataFrame) -> DataFrame:
 
 def location_series(locations: DataFrame, forecast: DataFrame) -> DataFrame:
     """The numbered series at each named location, in UTC, without labels or clipping."""
-    points = location_points(locations)
-    numbered = order_by_time(timed_values(prune_to_keys(forecast, points, POINT)))
+    audience = Audience(location_points(locations), POINT, "name")
+    numbered = order_by_time(timed_values(audience.wanted(forecast)))
     value = F.col("value").alias("constituent_value")
-    return points.join(numbered, POINT).select(
+    return audience.multiply(numbered).select(
         "name", "constituent_type", "position", "valid_utc", value
     )
 
@@ -139,9 +139,10 @@ def daily_cycles(forecast: DataFrame) -> DataFrame:
         {"y": F.log("value"), "c": F.cos(angle), "s": F.sin(angle)}
     )
     products = ("cc", "ss", "cs", "cy", "sy")
+    distinct_hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour)))
     moments = terms.groupBy(*SERIES).agg(
         F.count("*").alias("value_count"),
-        (is_active(F.col("value")) & (F.size(F.collect_set(hour)) >= 3)).alias("fits"),
+        (is_active(F.col("value")) & (distinct_hours >= 3)).alias("fits"),
         *(F.avg(term).alias(term) for term in "ycs"),
         *(F.covar_pop(*pair).alias(pair) for pair in products),
     )

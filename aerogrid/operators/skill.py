@@ -5,12 +5,12 @@ species and a valid time. They are compared inside a window over the target, whi
 one row per lead hour, instead of by joining the archive to itself.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerogrid.functions.clock import instant, valid_time
@@ -23,8 +23,8 @@ TARGET = ["valid_utc", *MICRO_POINT, "constituent_type"]
 
 # The exceedance model sees a forecast's logarithm in steps of this size.
 _SIGNAL_STEP = 0.05
-_RIDGE_PENALTY = 1.0
-_NEWTON_STEPS = 50
+_RIDGE_PENALTY = 1e-3
+_WEIGHT_TOLERANCE = 1e-2
 
 
 def newest_first() -> WindowSpec:
@@ -66,7 +66,9 @@ def revisions(snapshots: DataFrame) -> DataFrame:
     # A target that the run before lacks was paired with an even older one, which does not count.
     starts = sorted(row.start_date for row in totals.select("start_date").distinct().collect())
     consecutive = local_table(
-        totals.sparkSession, pairwise(starts), "previous_start timestamp_ntz, start_date timestamp_ntz"
+        totals.sparkSession,
+        pairwise(starts),
+        "previous_start timestamp_ntz, start_date timestamp_ntz",
     )
     return totals.join(consecutive, consecutive.columns, "left_semi").select(*totals.columns)
 
@@ -133,51 +135,48 @@ def exceedance_odds(snapshots: DataFrame, species: Catalog, test_from: datetime)
     """The ``probability`` that each of tomorrow's hours turns out High or worse, and if it did.
 
     A logistic model of the forecast's logarithm, relative to the threshold, is fitted to the
-    hours before ``test_from``; the later ones are returned. Spark reduces the training examples
-    to counts per species and step of that signal, so the fit itself is tiny.
+    hours before ``test_from``; the later ones are returned. The archive is split by hour before
+    anything is shuffled, so each row is paired once and no example has to be stored.
     """
+    trains = valid_time() < instant(test_from)
+    log_odds = _fit_log_odds(_examples(snapshots.where(trains), species), species)
+    return _examples(snapshots.where(~trains), species).select(
+        *decimal_point(),
+        *("constituent_type", "start_date", "forecast_time", "exceeded"),
+        (1 / (1 + F.exp(-log_odds))).alias("probability"),
+    )
+
+
+def _examples(snapshots: DataFrame, species: Catalog) -> DataFrame:
+    """Second-day forecasts with their ``signal``, and whether the next day's run ``exceeded``."""
     code, lead = F.col("constituent_type"), F.col("forecast_time")
     values = run_values(usable(snapshots.where(species.lists(code) & lead.between(0, 47))))
     limit = species.threshold(code, "medium")
     outcome = F.max("value").over(newest_first().rangeBetween(-24, -24))
     signal = F.rint(F.log(clip_floor(F.col("value")) / limit) / _SIGNAL_STEP) * _SIGNAL_STEP
-    examples = materialize(
-        values.select(
-            *MICRO_POINT,
-            code,
-            "start_date",
-            lead,
-            (outcome > limit).alias("exceeded"),
-            signal.alias("signal"),
-            (F.col("valid_utc") < instant(test_from)).alias("trains"),
-        ).dropna(subset="exceeded")
-    )
-    tallies = (
-        examples.where("trains")
-        .groupBy(code, "signal")
-        .agg(F.count("*").alias("cases"), F.count_if("exceeded").alias("hits"))
-    )
-    log_odds = _fit_log_odds(sorted(tallies.collect()), species.codes)
-    probability = 1 / (1 + F.exp(-log_odds))
-    return examples.where(~F.col("trains")).select(
-        *decimal_point(), code, "start_date", lead, "exceeded", probability.alias("probability")
-    )
+    examples = values.withColumns({"exceeded": outcome > limit, "signal": signal})
+    return examples.dropna(subset="exceeded")
+
 
+def _fit_log_odds(examples: DataFrame, species: Catalog) -> Column:
+    """Ridge logistic regression with a shared line and an offset per species; 0 without data.
 
-def _fit_log_odds(tallies: Sequence[Row], codes: Sequence[str]) -> Column:
-    """Ridge logistic regression with a shared line and an offset per species; 0 without data."""
-    features = np.array(
-        [(1, row.signal, *(row.constituent_type == code for code in codes)) for row in tallies]
-    ).reshape(len(tallies), 2 + len(codes))
-    cases, hits = (np.array([row[name] for row in tallies]) for name in ("cases", "hits"))
-    weights = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        expected = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (hits - cases * expected) - _RIDGE_PENALTY * weights
-        curvature = (features.T * (cases * expected * (1 - expected))) @ features
-        step = np.linalg.solve(curvature + _RIDGE_PENALTY * np.eye(len(weights)), gradient)
-        weights += step / max(1.0, np.abs(step).max())
-
-    intercept, slope, *offsets = weights.tolist()
-    own = (F.when(F.col("constituent_type") == code, at) for code, at in zip(codes, offsets))
-    return intercept + slope * F.col("signal") + F.coalesce(*own, F.lit(0.0))
+    Equal examples are counted first, so however large the archive, the model's iterations run
+    over a few thousand weighted rows.
+    """
+    code = F.col("constituent_type")
+    features = [F.col("signal"), *((code == one).cast("double") for one in species.codes)]
+    kinds = ["constituent_type", "signal", "exceeded"]
+    tallies = examples.groupBy(*kinds).count().repartition(1).sortWithinPartitions(*kinds)
+    training = materialize(tallies).select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("exceeded").cast("double").alias("label"),
+        "count",
+    )
+    if training.isEmpty():
+        return F.lit(0.0)
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_RIDGE_PENALTY, tol=_WEIGHT_TOLERANCE
+    ).fit(training)
+    weights = model.coefficients.toArray().tolist()
+    return model.intercept + sum(weight * feature for weight, feature in zip(weights, features))

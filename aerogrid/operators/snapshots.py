@@ -16,7 +16,7 @@ from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
 from aerogrid.operators import lattice
 from aerogrid.operators.forecast import filter_box
-from aerogrid.operators.joins import broadcast_if_small, prune_to_keys
+from aerogrid.operators.joins import Audience, broadcast_if_small
 from aerogrid.operators.quality import first_broken, has_long_species, has_storable_point
 from aerogrid.operators.ranking import first_per_key
 from aerogrid.schemas import POINT, SERIES
@@ -24,8 +24,9 @@ from aerogrid.session import materialize
 
 MICRO_POINT = ["lat_micro", "lon_micro"]
 
-# One species at one lead hour in one snapshot.
-FIELD = ["run_id", "start_date", "constituent_type", "forecast_time"]
+# One species in one snapshot, and that species at one lead hour.
+RUN_SPECIES = ["run_id", "start_date", "constituent_type"]
+FIELD = [*RUN_SPECIES, "forecast_time"]
 
 
 def run_ids(rows: DataFrame) -> list[str]:
@@ -74,10 +75,11 @@ def select_slice(
     )
     # The box applies to rounded coordinates; a slightly wider one on the raw ones reaches the scan.
     nearly_inside = filter_box(wanted, area.widened(1e-6), ("lat", "lon"))
-    rounded = located(nearly_inside).select(
-        *FIELD[:3], *decimal_point(), "forecast_time", "constituent_value"
-    )
-    return filter_box(rounded, area)
+    return filter_box(located(nearly_inside).select(*_cell_columns()), area)
+
+
+def _cell_columns() -> list[Column | str]:
+    return [*RUN_SPECIES, *decimal_point(), "forecast_time", "constituent_value"]
 
 
 def unusable_rows(snapshots: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def compact(snapshots: DataFrame) -> DataFrame:
         .groupBy(*FIELD, *MICRO_POINT)
         .agg(F.max("constituent_value").alias("constituent_value"), F.count("*").alias("copies"))
     )
-    return cells.select(*FIELD[:3], *decimal_point(), "forecast_time", "constituent_value", "copies")
+    return cells.select(*_cell_columns(), "copies")
 
 
 def as_history(snapshots: DataFrame) -> DataFrame:
@@ -130,20 +132,20 @@ def fill_holes(snapshots: DataFrame) -> DataFrame:
 
     def sited(rows: DataFrame) -> DataFrame:
         point = map(F.col, MICRO_POINT)
-        return lattice.on_lattice(located(rows), FIELD[:3], F.col("forecast_time"), *point)
+        return lattice.on_lattice(located(rows), RUN_SPECIES, F.col("forecast_time"), *point)
 
     value, place = F.col("constituent_value"), ["lattice", "site"]
     gaps = materialize(sited(snapshots.where(~is_finite(value))).select(*FIELD, *place).distinct())
     beside = F.array(*(F.col("site") + step for step in (0, *lattice.SIDEWAYS)))
     wanted = gaps.select("lattice", F.explode(beside).alias("site"))
     sites = (
-        sited(prune_to_keys(snapshots, gaps, FIELD))
+        sited(Audience(gaps, FIELD, "site").wanted(snapshots))
         .join(broadcast_if_small(wanted), place, "left_semi")
         .groupBy(*place, "forecast_time", *MICRO_POINT)
         .agg(F.max(F.when(is_finite(value), value)).alias("value"))
     )
     return lattice.grow_values(sites).select(
-        *(f"lattice.{name}" for name in FIELD[:3]),
+        *(f"lattice.{name}" for name in RUN_SPECIES),
         "forecast_time",
         *decimal_point(),
         F.col("value").alias("filled_value"),

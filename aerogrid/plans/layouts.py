@@ -2,7 +2,7 @@
 
 from aerogrid import schemas
 from aerogrid.schemas import COORDINATE, GRID_POINT, SERIES
-from aerogrid.sources.published import Layout
+from aerogrid.sources.parquet import Layout
 
 # Read by grid point. The further keys let one crowded point span several files.
 SERVED_FORECAST = Layout(schemas.LIVE_FORECAST, cluster_by=(*SERIES, "forecast_time"))
@@ -14,7 +14,8 @@ CITIES = Layout(
     bloom_filters=("id", "geoname_id", "name", "ascii_name"),
 )
 
-SNAPSHOTS = Layout(schemas.FORECAST_SNAPSHOTS, part_by="run_id")
+# Deliveries come one after the other, so the long rows need no shuffle to reach their folder.
+SNAPSHOTS = Layout(schemas.FORECAST_SNAPSHOTS, part_by="run_id", arrive_in_parts=True)
 
 SNAPSHOT_SIZES = Layout(
     "run_id string, row_count bigint, file_count bigint, total_mib double, mean_kib double"

@@ -48,7 +48,7 @@ def nearest_grid_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_grid_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every place, a forecast point within 5 percent plus 1 km of the nearest one's distance."""
+    """For every place, a forecast point at most 5 percent plus 1 km farther than the nearest."""
     forecast = _forecast(spark, data_dir)
     return geocoding.snap_places(_gazetteer(spark, data_dir), forecast, NEAR_ENOUGH)
 

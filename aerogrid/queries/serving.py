@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerogrid.operators import city_series, responses, search
+from aerogrid.operators import city_series, interpolation, responses, search
 from aerogrid.plans import publishing
 from aerogrid.queries import AS_OF
 from aerogrid.session import work_folder
@@ -32,7 +32,7 @@ def series_coverage(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
 
 def interpolate_city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's forecast at its own coordinates, from its four nearest grid points."""
-    return city_series.interpolate(*read_tables(spark, data_dir, *_CITY_TABLES))
+    return interpolation.interpolate(*read_tables(spark, data_dir, *_CITY_TABLES))
 
 
 def city_panels(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -21,6 +21,7 @@ from aerogrid.session import shuffle_width
 _MESSAGE_FIELDS = [
     ("file_name", "string", pa.string()),
     ("byte_count", "bigint", pa.int64()),
+    ("offset", "bigint", pa.int64()),
     ("message_bytes", "bigint", pa.int64()),
     ("start_date", "timestamp_ntz", pa.timestamp("us")),
     ("grib_code", "int", pa.int32()),
@@ -81,7 +82,7 @@ def decode_messages(messages: DataFrame, species: Catalog) -> DataFrame:
     """Unpack messages into one row per grid point, with a null value where it is missing."""
     spread = (
         messages.where(F.col("point_count") > 0)
-        .drop("byte_count", "message_bytes")
+        .drop("byte_count", "offset", "message_bytes")
         .withColumn("constituent_type", species.code_of(F.col("grib_code")))
         .repartition(shuffle_width(messages.sparkSession))
     )
@@ -122,14 +123,15 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _messages(data: memoryview) -> Iterator[dict]:
-    while data:
+    offset = 0
+    while rest := data[offset:]:
         try:
-            message = _describe(_sections(data))
+            message = _describe(_sections(rest))
         except (ValueError, OverflowError):
             return
-        length = _unsigned(data, 9, 16)
-        yield message | {"message_bytes": length}
-        data = data[length:]
+        length = _unsigned(rest, 9, 16)
+        yield message | {"offset": offset, "message_bytes": length}
+        offset += length
 
 
 def _sections(data: memoryview) -> list[memoryview]:

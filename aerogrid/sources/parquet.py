@@ -1,14 +1,40 @@
 """Writing Parquet so that lookups skip most of it, and measuring what was written."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerogrid.session import local_table
 
 FILE_STATS = "folder string, file_count bigint, total_mib double, mean_kib double"
 
+# The partition column that names the folders of a table with parts.
+PART = "part"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns of a table and how its rows are arranged in files, in place of indexes.
+
+    Rows that share the value of the SQL expression ``part_by`` get a folder of their own. They
+    are shuffled together first, unless the rows are known to ``arrive_in_parts``. Sorting by
+    ``cluster_by`` gives each file and page a narrow range of those columns, and ``bloom_filters``
+    let equality lookups on other columns skip row groups.
+    """
+
+    schema: str
+    part_by: str | None = None
+    arrive_in_parts: bool = False
+    cluster_by: tuple[str, ...] = ()
+    bloom_filters: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
 
 def sort_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` in ascending order across partitions, with a very common key split over several.
@@ -20,26 +46,17 @@ def sort_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tagged.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
 
 
-def write_clustered(
-    rows: DataFrame,
-    path: str,
-    cluster_by: Sequence[str] = (),
-    bloom_filters: Sequence[str] = (),
-    partition_by: str | None = None,
-) -> None:
-    """Write a new Parquet folder with the equivalent of a database's indexes.
-
-    Sorting by ``cluster_by`` gives each file and page a narrow range of those columns, and
-    ``bloom_filters`` let equality lookups on other columns skip row groups.
-    """
-    partitions = [partition_by] if partition_by else []
-    if cluster_by:
-        rows = sort_evenly(rows, [*partitions, *cluster_by])
-    elif partitions:
-        # Splits a large partition between tasks and saves a small one from many tiny files.
-        rows = rows.hint("rebalance", *partitions)
+def write_arranged(rows: DataFrame, path: str, layout: Layout) -> None:
+    """Write the columns of ``layout`` to a new Parquet folder, arranged as it says."""
+    partitions = {PART: F.expr(layout.part_by)} if layout.part_by else {}
+    rows = rows.withColumns(partitions).select(*layout.columns, *partitions)
+    if layout.cluster_by:
+        rows = sort_evenly(rows, [*partitions, *layout.cluster_by])
+    elif partitions and not layout.arrive_in_parts:
+        # Splits a large part between tasks and saves a small one from many tiny files.
+        rows = rows.hint("rebalance", PART)
     writer = rows.write.partitionBy(*partitions)
-    for column in bloom_filters:
+    for column in layout.bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
     writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(path)
 

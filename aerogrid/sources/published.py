@@ -8,16 +8,15 @@ and is never read. One job at a time may write a table.
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aerogrid.session import fresh_folder, local_table
 from aerogrid.sources.files import Storage
-from aerogrid.sources.parquet import write_clustered
+from aerogrid.sources.parquet import PART, Layout, write_arranged
 
 # The folders of a table, by the name of the part they belong to.
 Parts = dict[str, list[str]]
@@ -29,20 +28,6 @@ WHOLE = ""
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The columns of a table and how its rows are arranged in files.
-
-    ``part_by`` is a SQL expression; rows that share its value get a folder of their own, which
-    can be read and replaced alone. For the other two see :func:`write_clustered`.
-    """
-
-    schema: str
-    part_by: str | None = None
-    cluster_by: tuple[str, ...] = ()
-    bloom_filters: tuple[str, ...] = ()
-
-
 @dataclass(frozen=True)
 class Version:
     """What a table held at one time. ``notes`` is where a job records how far it has come."""
@@ -102,16 +87,12 @@ class PublishedTable:
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
     def stage(self, rows: DataFrame, part_by: str | None = None) -> Parts:
-        """Write ``rows`` to fresh folders that no reader sees yet."""
-        layout, part_by = self.layout, part_by or self.layout.part_by
+        """Write ``rows`` to fresh folders that no reader sees yet, one for each part."""
+        layout = replace(self.layout, part_by=part_by or self.layout.part_by)
         folder = fresh_folder(self.path, "data")
-        columns = StructType.fromDDL(layout.schema).names
-        if part_by is None:
-            write_clustered(rows.select(*columns), folder, layout.cluster_by, layout.bloom_filters)
-            staged = {WHOLE: [folder]}
-        else:
-            rows = rows.select(*columns, F.expr(part_by).alias("part"))
-            write_clustered(rows, folder, layout.cluster_by, layout.bloom_filters, "part")
+        write_arranged(rows, folder, layout)
+        staged = {WHOLE: [folder]}
+        if layout.part_by:
             staged = {_part_name(at): [f"{folder}/{at}"] for at in self._storage.names(folder)}
         self._written.update(folders_of(staged))
         return staged
@@ -145,11 +126,16 @@ class PublishedTable:
 
     def replace_parts(
         self, rows: DataFrame, emptied: Iterable[str] = (), notes: Mapping | None = None
-    ) -> None:
-        """Replace the parts that ``rows`` fall in, and those in ``emptied``; keep the rest."""
+    ) -> list[str]:
+        """Replace the parts that ``rows`` fall in, and return their names.
+
+        Other parts stay as they are, unless they are among the ``emptied``.
+        """
         base, emptied = self.current(), set(emptied)
         kept = {name: folders for name, folders in base.parts.items() if name not in emptied}
-        self._succeed(base, kept | self.stage(rows), notes)
+        staged = self.stage(rows)
+        self._succeed(base, kept | staged, notes)
+        return list(staged)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier runs that neither the current version nor the one before needs."""
@@ -180,5 +166,5 @@ class PublishedTable:
 
 
 def _part_name(folder_name: str) -> str:
-    name = unquote(folder_name.removeprefix("part="))
+    name = unquote(folder_name.removeprefix(f"{PART}="))
     return WHOLE if name == _UNNAMED_FOLDER else name

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from aerogrid import schemas
 from aerogrid.functions.species import Catalog, Species
-from aerogrid.sources.published import Layout, PublishedTable
+from aerogrid.sources.parquet import Layout
+from aerogrid.sources.published import PublishedTable
 
 TABLES = {
     "allowed_countries": schemas.ALLOWED_COUNTRIES,

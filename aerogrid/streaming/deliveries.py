@@ -18,7 +18,8 @@ from aerogrid.plans.ingest import empty_files
 from aerogrid.session import materialize
 from aerogrid.sources import grib
 from aerogrid.sources.files import BINARY_FILE_SCHEMA, named_contents
-from aerogrid.sources.published import WHOLE, Layout, PublishedTable, folders_of
+from aerogrid.sources.parquet import Layout
+from aerogrid.sources.published import WHOLE, PublishedTable, folders_of
 from aerogrid.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -48,13 +49,14 @@ def decode_landed_files(
     It is published first, naming the folders that the rows table must then be brought up to, so
     a stop between the two swaps neither loses nor doubles a row.
     """
+    rows = PublishedTable(spark, f"{target}/rows", layouts.DECODED_FORECAST)
+    ledger = PublishedTable(spark, f"{target}/ledger", LEDGER)
 
     def take(batch: DataFrame) -> None:
-        rows = PublishedTable(batch.sparkSession, f"{target}/rows", layouts.DECODED_FORECAST)
-        ledger = PublishedTable(batch.sparkSession, f"{target}/ledger", LEDGER)
-        files = named_contents(batch).unionByName(empty_files(batch.sparkSession, landing))
+        files = named_contents(batch).unionByName(empty_files(spark, landing))
         unseen = grib.split_messages(files).join(ledger.read(), "file_name", "left_anti")
-        messages = materialize(unseen)
+        # One name with a wildcard character makes the source list a batch's files repeatedly.
+        messages = materialize(unseen.dropDuplicates(["file_name", "offset"]))
         staged = rows.stage(grib.decode_messages(messages, species))
         folders = ledger.current().notes.get("row_folders", []) + folders_of(staged)
         entries = _ledger_entries(messages, rows.read_folders(staged))
@@ -88,9 +90,9 @@ def serve_newest_run(
     Each delivery is validated on its own. It goes into service only if it holds a newer run than
     the served one, or is a later delivery of the same run; the table's notes name it.
     """
+    table = PublishedTable(messages.sparkSession, served, layouts.SERVED_FORECAST)
 
     def consider(batch: DataFrame) -> None:
-        table = PublishedTable(batch.sparkSession, served, layouts.SERVED_FORECAST)
         newest = F.max("start_date").alias("start_date")
         report = release_report(flatten_messages(batch), ["run_id"], gate=gate, also=[newest])
         verdicts = report.withColumn("outcome", load_outcome()).collect()
@@ -125,6 +127,7 @@ def track_progress(
 
     The stream's state is two counters per field of a delivery, whatever the size of the grids.
     """
+    table = PublishedTable(messages.sparkSession, target, PROGRESS)
     fields = messages.groupBy("run_id", "constituent_type", "forecast_time").agg(
         F.count("*").alias("message_count"), F.sum(cell_count()).alias("cell_count")
     )
@@ -143,7 +146,6 @@ def track_progress(
             "complete": F.col("field_count") == len(LEAD_HOURS) * len(species.codes),
             "large_enough": varied & (F.col("cell_count") >= gate.min_rows),
         }
-        table = PublishedTable(state.sparkSession, target, PROGRESS)
         table.replace(deliveries.withColumns(verdicts))
 
     return start(fields, checkpoint, report, every, output_mode="complete")

@@ -6,18 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerogrid.functions.clock import valid_time
 from aerogrid.functions.species import STANDARD_SPECIES, Catalog
-from aerogrid.operators.skill import TARGET, newest_first, run_values
+from aerogrid.operators.skill import newest_first, run_values
 from aerogrid.operators.snapshots import MICRO_POINT, decimal_point, usable
 from aerogrid.schemas import COORDINATE
-from aerogrid.sources.published import Layout, PublishedTable
+from aerogrid.sources.parquet import Layout
+from aerogrid.sources.published import PublishedTable
 from aerogrid.streaming.runner import start
 
-_RUN = """struct<
-    start_date: timestamp_ntz, forecast_time: int, run_id: string, constituent_value: double>"""
+# What is remembered of a run. The run before it has the same columns, marked ``previous``.
+_RUN = ("start_date", "forecast_time", "run_id", "value")
 
 LAST_TWO_RUNS = Layout(
-    f"""valid_utc timestamp_ntz, lat_micro int, lon_micro int, constituent_type string,
-    newer {_RUN}, older {_RUN}""",
+    """valid_utc timestamp_ntz, lat_micro int, lon_micro int, constituent_type string,
+    start_date timestamp_ntz, forecast_time int, run_id string, value double,
+    previous_start_date timestamp_ntz, previous_forecast_time int, previous_run_id string,
+    previous_value double""",
     part_by="date(valid_utc)",
 )
 
@@ -26,6 +29,7 @@ CHANGES = Layout(
     valid_utc timestamp_ntz, start_date timestamp_ntz, level string,
     previous_start timestamp_ntz, previous_level string""",
     part_by="date(valid_utc)",
+    arrive_in_parts=True,
 )
 
 
@@ -42,12 +46,12 @@ def track_level_changes(
     again. They are kept in a table with a folder per day, not in executor state, because late
     rows always count. A batch rewrites only its own days, which withdraws undone changes too.
     """
+    runs = PublishedTable(snapshots.sparkSession, f"{target}/_runs", LAST_TWO_RUNS)
+    changes = PublishedTable(snapshots.sparkSession, target, CHANGES)
 
     def merge(batch: DataFrame) -> None:
-        runs = PublishedTable(batch.sparkSession, f"{target}/_runs", LAST_TWO_RUNS)
-        days = runs.parts_of(batch.withColumn("valid_utc", valid_time()))
-        runs.replace_parts(_last_two_runs(batch.unionByName(_as_rows(runs.read(days)))))
-        changes = PublishedTable(batch.sparkSession, target, CHANGES)
+        known = runs.read_overlapping(batch.withColumn("valid_utc", valid_time()))
+        days = runs.replace_parts(_last_two_runs(batch.unionByName(_as_rows(known))))
         changes.replace_parts(_changes(runs.read(days), species), emptied=days)
 
     listed = snapshots.where(species.lists(F.col("constituent_type")))
@@ -55,20 +59,18 @@ def track_level_changes(
 
 
 def _last_two_runs(rows: DataFrame) -> DataFrame:
-    value = F.col("value").alias("constituent_value")
-    run = F.struct("start_date", "forecast_time", "run_id", value)
-    paired = run_values(rows).select(
-        *TARGET,
-        run.alias("newer"),
-        F.lead(run).over(newest_first()).alias("older"),
-        F.row_number().over(newest_first()).alias("age"),
-    )
-    return paired.where(F.col("age") == 1)
+    previous = {f"previous_{name}": F.lead(name).over(newest_first()) for name in _RUN}
+    newer_run = F.lag("run_id").over(newest_first())
+    paired = run_values(rows).withColumns(previous | {"newer_run": newer_run})
+    return paired.where(F.isnull("newer_run"))
 
 
 def _as_rows(pairs: DataFrame) -> DataFrame:
-    both = pairs.select(*MICRO_POINT, "constituent_type", F.inline(F.array("newer", "older")))
-    return both.dropna(subset="run_id")
+    """Stored pairs of runs as the usable snapshot rows that they were made from."""
+    previous = F.struct(*(F.col(f"previous_{name}").alias(name) for name in _RUN))
+    both = F.inline(F.array(F.struct(*_RUN), previous))
+    rows = pairs.select(*MICRO_POINT, "constituent_type", both).dropna(subset="run_id")
+    return rows.withColumnRenamed("value", "constituent_value")
 
 
 def _changes(pairs: DataFrame, species: Catalog) -> DataFrame:
@@ -77,8 +79,8 @@ def _changes(pairs: DataFrame, species: Catalog) -> DataFrame:
         *decimal_point(),
         code,
         "valid_utc",
-        "newer.start_date",
-        species.level(code, F.col("newer.constituent_value")).alias("level"),
-        F.col("older.start_date").alias("previous_start"),
-        species.level(code, F.col("older.constituent_value")).alias("previous_level"),
+        "start_date",
+        species.level(code, F.col("value")).alias("level"),
+        F.col("previous_start_date").alias("previous_start"),
+        species.level(code, F.col("previous_value")).alias("previous_level"),
     ).where(F.col("level") != F.col("previous_level"))

@@ -14,7 +14,8 @@ from aerogrid.operators.responses import current_conditions
 from aerogrid.operators.search import FORECAST_ENDPOINTS, distinct_requests, resolve
 from aerogrid.schemas import CITIES, LIVE_FORECAST
 from aerogrid.session import materialize
-from aerogrid.sources.published import Layout, PublishedTable
+from aerogrid.sources.parquet import Layout
+from aerogrid.sources.published import PublishedTable
 from aerogrid.sources.tables import read_rows
 from aerogrid.streaming.runner import start
 
@@ -48,10 +49,10 @@ def answer_requests(
 
     The cities and the forecast are read anew for each batch, so a refresh takes effect at once.
     """
+    spark = requests.sparkSession
+    answers = PublishedTable(spark, target, ANSWERS)
 
     def answer(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        answers = PublishedTable(spark, target, ANSWERS)
         cities = read_rows(spark, cities_path, CITIES)
         forecast = read_rows(spark, forecast_path, LIVE_FORECAST)
         answers.append(current_conditions(_unseen(batch, answers), cities, forecast))
@@ -67,17 +68,18 @@ def count_demand(
     The counts of the days that a batch touches are taken afresh from the stored requests, so a
     late row corrects its hour and a repeated batch changes nothing.
     """
+    spark = requests.sparkSession
+    counted = PublishedTable(spark, f"{target}/_requests", COUNTED_REQUESTS)
+    counts = PublishedTable(spark, target, DEMAND)
 
     def count(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        counted = PublishedTable(spark, f"{target}/_requests", COUNTED_REQUESTS)
         counted.append(resolve(_unseen(batch, counted), read_rows(spark, cities_path, CITIES)))
         matched = counted.read_overlapping(batch).dropna(subset="geoname_id")
         hour = hour_start(F.col("requested_at")).alias("window_start")
         demand = matched.groupBy(hour, "geoname_id").agg(
             F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at")
         )
-        PublishedTable(spark, target, DEMAND).replace_parts(demand)
+        counts.replace_parts(demand)
 
     return start(requests, checkpoint, count, every)
 

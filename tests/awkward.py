@@ -79,7 +79,11 @@ def _live_forecast(rng: random.Random) -> list[dict]:
     starts = [build.START] * 4 + [datetime(2026, 3, 27, 6), datetime(2026, 3, 27, 0, 30)]
     rows = [
         build.live_row(
-            *_point(rng), _value(rng), rng.randrange(28, 64), rng.choice(SPECIES), rng.choice(starts)
+            *_point(rng),
+            value=_value(rng),
+            lead=rng.randrange(28, 64),
+            code=rng.choice(SPECIES),
+            start=rng.choice(starts),
         )
         for _ in range(5000)
     ]

@@ -140,7 +140,8 @@ def grib_message(
         return (abs(value) | (value < 0) << (8 * size - 1)).to_bytes(size)
 
     def octets(bit_text: str) -> bytes:
-        return bytes(int(bit_text[at : at + 8].ljust(8, "0"), 2) for at in range(0, len(bit_text), 8))
+        starts = range(0, len(bit_text), 8)
+        return bytes(int(bit_text[at : at + 8].ljust(8, "0"), 2) for at in starts)
 
     def section(number: int, length: int, fields: dict[int, bytes], tail: bytes = b"") -> bytes:
         body = bytearray((length + len(tail)).to_bytes(4) + bytes([number]) + bytes(length - 5))

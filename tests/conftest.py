@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from aerogrid.operators import components, joins, nearest, proximity
+from aerogrid.operators import components, joins, nearest, proximity, ranking
 from aerogrid.session import build_session
 
 
@@ -31,12 +31,13 @@ def sample_dir():
 
 
 def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
-    """Make a handful of rows count as too many to broadcast, to index finely or to keep together."""
+    """Make a handful of rows count as too many to broadcast, index finely or keep together."""
     patch.setattr(joins, "BROADCAST_ROWS", 0)
     patch.setattr(joins, "MIN_SLICE_ROWS", 1)
     patch.setattr(nearest, "MAX_INDEX_CELLS", 0)
     patch.setattr(components, "LOCAL_EDGES", 10)
     patch.setattr(proximity, "DIRECT_COMPARISONS", 40)
+    patch.setattr(ranking, "MAX_SORTED_ROWS", 1)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -72,7 +72,8 @@ def test_upserting_twice_changes_no_stored_row(spark, forecast, stored):
     stored.replace(table(spark, "cities", [city(1, "Kept"), city(2, "Old name"), city(3, "Safe")]))
     places = [place(2, name="New name"), place(3, name=None), place(4, name="Added")]
     batch = cities.prepare_batch(table(spark, "gazetteer", places * 2), forecast, stored.path)
-    assert rows_of(cities.upsert(batch, stored.path, NOW), "id", "name", "created_at", "action") == [
+    merged = cities.upsert(batch, stored.path, NOW)
+    assert rows_of(merged, "id", "name", "created_at", "action") == [
         (1, "Kept", START, "kept"),
         (2, "New name", START, "updated"),
         (3, "Safe", START, "kept"),
@@ -88,7 +89,8 @@ def test_upserting_twice_changes_no_stored_row(spark, forecast, stored):
 def test_a_second_reattachment_finds_every_city_unchanged(spark, forecast, stored):
     rows = [city(1), city(2, stored_at=(65.05, 25.05)), city(3, stored_at=(1.05, 1.05))]
     first = cities.reattach(table(spark, "cities", rows), forecast, stored.path)
-    assert rows_of(first, "geoname_id", "status") == [(1, "unchanged"), (2, "moved"), (3, "orphaned")]
+    statuses = rows_of(first, "geoname_id", "status")
+    assert statuses == [(1, "unchanged"), (2, "moved"), (3, "orphaned")]
     second = cities.reattach(stored.read(), forecast, stored.path)
     assert rows_of(second, "status") == [("unchanged",)] * 3
 

@@ -89,7 +89,9 @@ def test_plumes_equal_flood_fill(spark, either_size):
 def test_holes_fill_as_they_would_on_one_machine(spark, either_size):
     rng = random.Random(5)
     field = {
-        (lead, lat, lon): None if math.hypot(lat, lon) < radius or rng.random() < 0.1 else rng.random()
+        (lead, lat, lon): (
+            None if math.hypot(lat, lon) < radius or rng.random() < 0.1 else rng.random()
+        )
         for lead, radius in ((0, 250), (1, 30))
         for lat in range(-275, 276, 10)
         for lon in range(-275, 276, 10)
@@ -150,11 +152,13 @@ def test_duplicate_places_equal_all_pairs(spark, either_size):
 
     def linked(at):
         def describe(row):
-            return (row["asciiname"].lower(), row["country_code"]), (row["latitude"], row["longitude"])
+            position = row["latitude"], row["longitude"]
+            return (row["asciiname"].lower(), row["country_code"]), position
 
         kind, where = describe(rows[at])
         others = enumerate(map(describe, rows))
-        return [to for to, (same, there) in others if same == kind and distance_km(where, there) <= 5]
+        namesakes = ((to, there) for to, (same, there) in others if same == kind)
+        return [to for to, there in namesakes if distance_km(where, there) <= 5]
 
     def standing(at):
         return rows[at]["population"] is not None, rows[at]["population"], -at
@@ -166,6 +170,10 @@ def test_duplicate_places_equal_all_pairs(spark, either_size):
         for at in group
     ]
     numbered = [row | {"geonameid": at} for at, row in enumerate(rows)]
-    unusable = [place(-1, 45.0, 7.0, None), place(-2, 45.0, 7.0, None), place(-3, None, 7.0, "crowd")]
+    unusable = [
+        place(-1, 45.0, 7.0, None),
+        place(-2, 45.0, 7.0, None),
+        place(-3, None, 7.0, "crowd"),
+    ]
     gazetteer = table(spark, "gazetteer", numbered + numbered[:20] + unusable)
     assert_same_rows(duplicate_groups(gazetteer), expected)

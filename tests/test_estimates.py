@@ -19,9 +19,11 @@ from tests.compare import assert_same_rows, connect, rows_of
 
 def test_quantiles_are_values_within_a_thousandth_of_their_rank(spark):
     rng = random.Random(9)
-    values = {"Betula": [rng.lognormvariate(0, 2) for _ in range(60_000)] + [0.0] * 999, "x": [-1.0]}
+    birch = [rng.lognormvariate(0, 2) for _ in range(60_000)] + [0.0] * 999
+    values = {"Betula": birch, "x": [-1.0]}
     rows = [snapshot_row(value=value, code=code) for code in values for value in values[code]]
-    rows += [snapshot_row(value=bad, code=code) for bad in (None, math.nan, math.inf) for code in "xy"]
+    unusable = (None, math.nan, math.inf)
+    rows += [snapshot_row(value=bad, code=code) for bad in unusable for code in "xy"]
     found = rows_of(audit.value_quantiles(table(spark, "forecast_snapshots", rows).repartition(40)))
     assert [row[0] for row in found] == ["Betula", "x"]
     for code, count, *estimates, peak in found:
@@ -72,7 +74,9 @@ def test_daily_cycles_equal_least_squares(spark):
     fitted = {
         "full": {lead: rng.uniform(0, 90) for lead in range(97)},
         "gappy": {lead: rng.uniform(2, 90) for lead in rng.sample(range(97), 12)},
-        "three hours": {24 * day + hour: rng.uniform(2, 9) for day in range(4) for hour in (1, 2, 3)},
+        "three hours": {
+            24 * day + hour: rng.uniform(2, 9) for day in range(4) for hour in (1, 2, 3)
+        },
     }
     others = {
         "flat": dict.fromkeys(range(30), 7.0),
@@ -141,7 +145,8 @@ def test_exceedance_model_beats_the_base_rate_on_later_days(spark, sample_dir):
 def test_exceedance_odds_do_not_see_the_outcome(spark, sample_dir):
     snapshots = read_table(spark, sample_dir, "forecast_snapshots")
     value, is_outcome = F.col("constituent_value"), F.col("start_date") >= "2026-03-26"
-    altered = snapshots.withColumn("constituent_value", F.when(is_outcome, value * 9).otherwise(value))
+    raised = F.when(is_outcome, value * 9).otherwise(value)
+    altered = snapshots.withColumn("constituent_value", raised)
 
     def odds(rows):
         found = skill.exceedance_odds(rows, STANDARD_SPECIES, archive.TEST_FROM)

@@ -63,7 +63,8 @@ def test_release_checks_at_their_edges(snapshots, species_count, row_count, faul
 
 def test_a_rejected_load_changes_nothing_and_leaves_no_staging(snapshots, served_values, tmp_path):
     def load(value):
-        return loading.load_snapshot(snapshots(snapshot_row(value=value)), str(tmp_path), NOW, ANY_SIZE)
+        snapshot = snapshots(snapshot_row(value=value))
+        return loading.load_snapshot(snapshot, str(tmp_path), NOW, ANY_SIZE)
 
     assert load(1.0).published
     assert not load(None).published
@@ -147,7 +148,8 @@ def test_the_daily_run_restarts_cleanly_and_stops_at_a_rejection(spark, served_v
 def test_a_replay_resumes_with_the_same_log(snapshots, served_values, tmp_path, monkeypatch):
     monkeypatch.setattr(loading, "SNAPSHOTS_PER_WRITE", 4)
     values = [None, 1.0, None, 3.0, 4.0, 5.0, None]
-    rows = snapshots(*(snapshot_row(value=value, run_id=f"r{at}") for at, value in enumerate(values)))
+    runs = (snapshot_row(value=value, run_id=f"r{at}") for at, value in enumerate(values))
+    rows = snapshots(*runs)
     whole = loading.replay_loads(rows, str(tmp_path / "whole"), NOW, ANY_SIZE)
     assert [step[4] for step in rows_of(whole)] == [None, "r1", "r1", "r3", "r4", "r5", "r5"]
     assert sorted(path.name for path in tmp_path.glob("whole/*/part=*")) == ["part=r4", "part=r5"]
@@ -185,7 +187,8 @@ def test_compaction_accounts_for_every_row(snapshots, tmp_path):
         compacted = archive.compact_archive(rows, str(tmp_path))
     assert rows_of(compacted.read(), "constituent_value", "copies") == [(2.0, 2)]
     rejects = ingest.rejects_of(compacted, layouts.REJECTED_ROWS).read()
-    assert rows_of(rejects, "reason") == [("bad_coordinate",), ("long_species",), ("missing_value",)]
+    reasons = [reason for (reason,) in rows_of(rejects, "reason")]
+    assert reasons == ["bad_coordinate", "long_species", "missing_value"]
 
 
 def test_sync_empties_the_forecast_but_never_the_cities(spark, served_values, tmp_path):
@@ -221,5 +224,6 @@ def test_database_loads_replace_reject_and_survive_a_doubled_task(spark, snapsho
     assert not target.has_table(database.FORECAST_TABLE.staging)
 
     with pytest.raises(Py4JJavaError):
-        target.execute("DROP TABLE live_forecast", target.rename_statement("absent", "live_forecast"))
+        failing = target.rename_statement("absent", "live_forecast")
+        target.execute("DROP TABLE live_forecast", failing)
     assert_same_rows(database.served_grid(target), [(*point, 2.0)])

@@ -92,7 +92,8 @@ def test_local_time_follows_daylight_saving_and_falls_back_to_utc(check):
         (autumn, "Europe/Helsinki"): autumn + 3 * hour,
         (autumn + hour, "Europe/Helsinki"): autumn + 3 * hour,
         (spring, "ROC"): spring + 8 * hour,
-        **{(spring, zone): spring for zone in (None, "", "Bad/Zone", "+02:00", "PST", "europe/oslo")},
+        **{(spring, zone): spring for zone in (None, "", "Bad/Zone")},
+        **{(spring, zone): spring for zone in ("+02:00", "PST", "europe/oslo")},
     }
     check(lambda a, b: clock.local_time(a, clock.clock_zone("b")), "timestamp_ntz string", cases)
 
@@ -100,7 +101,8 @@ def test_local_time_follows_daylight_saving_and_falls_back_to_utc(check):
 def test_no_zone_name_can_fail_a_job(evaluate):
     names = sorted(available_timezones())
     now = datetime(2026, 1, 15)
-    assert all(evaluate(lambda a: clock.utc_offset_label(clock.clock_zone("a"), now), "string", names))
+    label = clock.utc_offset_label(clock.clock_zone("a"), now)
+    assert all(evaluate(lambda a: label, "string", names))
 
 
 def test_offset_label_truncates_toward_zero(check):

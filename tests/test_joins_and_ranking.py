@@ -23,17 +23,43 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("join", [joins.lookup_join, joins.fan_out_join])
+def facts_of(spark, per_key):
+    keys = spark.range(300 * per_key).withColumn("key", (F.col("id") % 300).cast("int"))
+    return keys.withColumnRenamed("id", "fact")
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_joins_equal_the_plain_join(spark, join, how):
-    crowd = crowd_of(spark, 30_000)
-    facts = spark.range(600).select((F.col("id") % 300).cast("int").alias("key"), F.hash("id"))
-    assert_same_rows(join(crowd, facts, ["key"], "id", how), rows_of(crowd.join(facts, "key", how)))
+def test_salted_joins_equal_the_plain_join(spark, either_size, how):
+    crowd, facts = crowd_of(spark, 30_000), facts_of(spark, per_key=2)
+    salted = joins.Audience(crowd, ["key"], "id").join(facts, how)
+    assert_same_rows(salted, rows_of(crowd.join(facts, "key", how)))
+
+
+def test_multiplying_and_looking_up_equal_the_plain_join(spark, either_size):
+    crowd, many, one = crowd_of(spark, 9000), facts_of(spark, per_key=5), facts_of(spark, per_key=1)
+    columns = ("id", "key", "fact")
+    multiplied = joins.Audience(crowd, ["key"], "id").multiply(many)
+    assert rows_of(multiplied, *columns) == rows_of(crowd.join(many, "key"), *columns)
+    found = joins.look_up(crowd, one, ["key"], "id", index_rows=300)
+    assert rows_of(found, *columns) == rows_of(crowd.join(one, "key", "left"), *columns)
+
+
+def test_facts_are_matched_on_the_key_columns_that_they_have(spark):
+    members = [(1, 7, "a"), (2, 7, "a"), (3, 7, "b")]
+    rows = local_table(spark, members, "id int, key int, zone string")
+    audience, facts = joins.Audience(rows, ["key", "zone"], "id"), facts_of(spark, per_key=1)
+    assert rows_of(audience.wanted(facts), "fact") == [(7,)]
+    assert rows_of(audience.per_key(facts), "fact", "zone") == [(7, "a"), (7, "b")]
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     facts = spark.range(500).withColumnRenamed("id", "key")
-    assert largest_share(joins.fan_out_join(crowd_of(spark, 90_000), facts, ["key"], "id")) < 0.22
+    assert largest_share(joins.Audience(crowd_of(spark, 90_000), ["key"], "id").join(facts)) < 0.22
+
+
+def test_spreading_parts_equal_rows(spark):
+    copies = spark.range(64_000, numPartitions=64).select(F.lit(0).alias("key"))
+    assert largest_share(joins.spread(copies, ["key"])) < 0.25
 
 
 def test_sorting_splits_a_key_with_a_third_of_the_rows(spark):
@@ -58,7 +84,7 @@ def test_ids_are_gapless_and_in_key_order(spark, size):
     assert ids == list(range(41, 41 + size))
 
 
-def test_numbering_counts_every_copy(spark):
+def test_numbering_counts_every_copy(spark, either_size):
     rng = random.Random(1)
     rows = [(rng.choice("aab"), rng.randrange(5), rng.randrange(3)) for _ in range(300)]
     expected = [

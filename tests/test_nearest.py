@@ -86,7 +86,8 @@ def test_the_index_never_drops_a_cell_that_holds_an_answer(grid, places, wanted,
         return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
     members = vectors(grid)
-    cell_of = (((members + 1) * resolution).astype(int) << [2 * AXIS_BITS, AXIS_BITS, 0]).sum(axis=1)
+    along_axes = ((members + 1) * resolution).astype(int)
+    cell_of = (along_axes << [2 * AXIS_BITS, AXIS_BITS, 0]).sum(axis=1)
     cells, counts = np.unique(cell_of, return_counts=True)
     low = np.array([members[cell_of == cell].min(axis=0) for cell in cells])
     high = np.array([members[cell_of == cell].max(axis=0) for cell in cells])
@@ -98,7 +99,8 @@ def test_the_index_never_drops_a_cell_that_holds_an_answer(grid, places, wanted,
 
 def test_distance_table_is_whole_across_blocks_of_locations(spark):
     grid, positions = scattered_world()
-    named = {f"site {at}": tuple(round(part, 6) for part in where) for at, where in enumerate(positions)}
+    rounded = (tuple(round(part, 6) for part in where) for where in positions)
+    named = {f"site {at}": where for at, where in enumerate(rounded)}
     rows = [{"name": name, "lat": lat, "lon": lon} for name, (lat, lon) in named.items()]
     locations = table(spark, "named_locations", [*rows, {"name": "off", "lat": 91.0, "lon": 0.0}])
     found = nearest.pair_distances(locations, frames(spark, grid[:9], [])[1])

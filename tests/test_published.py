@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerogrid.session import CHECKPOINT_SETTING, local_table, shared_folder, work_folder
-from aerogrid.sources.published import Layout, PublishedTable, folders_of
+from aerogrid.sources.parquet import Layout
+from aerogrid.sources.published import PublishedTable, folders_of
 from aerogrid.sources.tables import read_rows
 from tests.compare import rows_of
 
@@ -21,7 +22,8 @@ def rows(spark):
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Each call stands for another run of a job on the same table."""
-    return lambda **layout: PublishedTable(spark, str(tmp_path / "a table"), Layout(SCHEMA, **layout))
+    path = str(tmp_path / "a table")
+    return lambda **layout: PublishedTable(spark, path, Layout(SCHEMA, **layout))
 
 
 def local(folder):

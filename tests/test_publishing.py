@@ -55,7 +55,8 @@ def test_every_place_gets_a_well_formed_page(spark, cities, forecast, tmp_path):
     assert counts == {ODD_NAME: (3, 22), "../Pier": (3, 22), "Orphan": (0, 0)}
 
     def texts(title, path):
-        return [node.text for node in ElementTree.parse(folder / entries[title].file_name).findall(path)]
+        page = ElementTree.parse(folder / entries[title].file_name)
+        return [node.text for node in page.findall(path)]
 
     assert texts(ODD_NAME, ".//h1") == [ODD_NAME]
     assert texts(ODD_NAME, ".//h2") == ["Birch / Koivu", "64017", "Alder / Leppä"]

@@ -72,6 +72,8 @@ def test_near_misses_equal_a_comparison_with_every_name(spark):
         ranked = ((edit_distance(text, name), *standing) for name, *standing in similar)
         distance, _, geoname_id = min(ranked, default=(3, 0, 0))
         if distance:
-            expected.append((text, count, *((geoname_id, distance) if distance <= 2 else [None] * 2)))
+            proposal = (geoname_id, distance) if distance <= 2 else (None, None)
+            expected.append((text, count, *proposal))
     requests = table(spark, "city_requests", (request(*entry) for entry in enumerate(typed)))
-    assert_same_rows(near_misses(requests.union(requests), table(spark, "cities", cities)), expected)
+    found = near_misses(requests.union(requests), table(spark, "cities", cities))
+    assert_same_rows(found, expected)

@@ -15,14 +15,15 @@ from aerogrid.plans import layouts
 from aerogrid.session import local_table
 from aerogrid.sources import grib
 from aerogrid.sources.csv_dump import export_csv, import_csv
+from aerogrid.sources.files import FILE_CONTENTS
 from aerogrid.sources.gazetteer import read_gazetteer, read_zipped_gazetteer
-from aerogrid.sources.parquet import file_stats, write_clustered
+from aerogrid.sources.parquet import file_stats, write_arranged
 from tests.builders import city, gazetteer_line, grib_message, live_row, place, table, write_zip
 from tests.compare import assert_same_rows, rows_of
 
 
 def messages_of(spark, files):
-    return grib.split_messages(local_table(spark, files.items(), "file_name string, content binary"))
+    return grib.split_messages(local_table(spark, files.items(), FILE_CONTENTS))
 
 
 def test_grib_round_trip_at_every_width(spark):
@@ -52,7 +53,8 @@ def test_grib_reading_stops_at_the_first_damage(spark):
         "error page": b"<html>503</html>" + good,
     }
     files = {name: good + rest for name, rest in broken.items()} | {"empty": b"", "ok": good * 3}
-    found = rows_of(grib.file_status(messages_of(spark, files)), "file_name", "status", "message_count")
+    statuses = grib.file_status(messages_of(spark, files))
+    found = rows_of(statuses, "file_name", "status", "message_count")
     expected = [(name, "damaged", 1) for name in broken] + [("empty", "empty", 0), ("ok", "ok", 3)]
     assert_same_rows(found, expected)
 
@@ -108,7 +110,8 @@ def test_csv_round_trip_loses_no_character(spark, tmp_path):
 
 def test_csv_dump_is_headed_ordered_and_exact_to_the_bit(spark, tmp_path):
     values = [0.1 + 0.2, 5e-324, -0.0, 1.7976931348623157e308, math.pi, 2e23]
-    forecast = table(spark, "live_forecast", (live_row(value=v, lead=-at) for at, v in enumerate(values)))
+    rows = (live_row(value=value, lead=-at) for at, value in enumerate(values))
+    forecast = table(spark, "live_forecast", rows)
     export_csv(forecast, str(tmp_path / "dump"), ["forecast_time"])
     files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("dump/*.csv"))]
     assert {lines[0] for lines in files} == {",".join(forecast.columns)}
@@ -129,15 +132,17 @@ def test_malformed_dumps_fail(spark, tmp_path, content):
 def test_a_point_lookup_needs_a_small_share_of_a_clustered_table(spark, tmp_path):
     forecast = spark.range(600_000).selectExpr(
         "TIMESTAMP_NTZ '2026-03-27' AS start_date",
+        "TIMESTAMP_NTZ '2026-03-28' AS load_timestamp",
         "'Betula' AS constituent_type",
         "CAST(id % 300 / 10 + 40.05 AS DECIMAL(9,6)) AS latitude",
         "CAST(id % 7 / 10 + 10.05 AS DECIMAL(9,6)) AS longitude",
         "rand(1) AS constituent_value",
         "0 AS forecast_time",
     )
-    write_clustered(forecast, str(tmp_path / "t"), layouts.SERVED_FORECAST.cluster_by)
+    write_arranged(forecast, str(tmp_path / "t"), layouts.SERVED_FORECAST)
     files = list(tmp_path.glob("t/*.parquet"))
-    ranges = [pq.read_metadata(path).row_group(0).column(2).statistics for path in files]
+    latitude = layouts.SERVED_FORECAST.columns.index("latitude")
+    ranges = [pq.read_metadata(path).row_group(0).column(latitude).statistics for path in files]
     assert sum(found.min_raw <= 56_050_000 <= found.max_raw for found in ranges) <= 2 < len(files)
 
     lookup = forecast_at(spark.read.parquet(str(tmp_path / "t")), 56.05, 10.050000000000001)
@@ -151,5 +156,6 @@ def test_a_point_lookup_needs_a_small_share_of_a_clustered_table(spark, tmp_path
 
 def test_combined_batches_keep_their_repeats(spark):
     batch = table(spark, "live_forecast", [live_row()])
-    combined = combine_batches(batch, batch.select(*reversed(batch.columns)), batch.where(F.lit(False)))
+    reordered = batch.select(*reversed(batch.columns))
+    combined = combine_batches(batch, reordered, batch.where(F.lit(False)))
     assert rows_of(combined) == rows_of(batch) * 2
