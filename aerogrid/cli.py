@@ -1,157 +1,54 @@
-"""The command line: ``python -m aerogrid <job> ...``.
+"""Run a job: ``python -m aerogrid <job> ...``.
 
-An input path may be plain Parquet or a table that another job has published. A job prints its
-report, and exits with status 1 if its load was rejected, so that a scheduler stops there.
+A job prints its report, and exits with status 1 if its load was rejected, so that a scheduler
+stops there. The watch jobs catch up once and end, or go on if given ``--every "1 minute"``.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from aerogrid import schemas
-from aerogrid.operators.snapshots import one_run
-from aerogrid.plans import archive, ingest, loading, publishing, sync
-from aerogrid.plans import cities as city_plans
-from aerogrid.queries.catalog import named_queries
+from aerogrid import commands
+from aerogrid.plans.cities import MODES
+from aerogrid.plans.loading import LoadReport
+from aerogrid.queries.catalog import named_queries, public_functions
 from aerogrid.session import build_session
-from aerogrid.sources.tables import read_rows
-from aerogrid.streaming import deliveries
-from aerogrid.streaming.runner import watch_parquet
-
-
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a ready-made query; show its first rows, or write them all to a new Parquet folder."""
-    result = named_queries()[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
-
-
-def decode_files(spark: SparkSession, landing: str, target: str) -> None:
-    """Decode all landed GRIB files into one long table."""
-    ingest.transform_files(spark, landing, target)
-
-
-def refresh_from_files(spark: SparkSession, landing: str, root: str) -> loading.LoadReport:
-    """Put the newest run among the landed GRIB files into service."""
-    targets = f"{root}/snapshots", f"{root}/forecast"
-    return loading.refresh_from_files(spark, landing, *targets, _now())
-
-
-def refresh(
-    spark: SparkSession, messages: str, root: str, run_id: str | None = None
-) -> loading.LoadReport:
-    """Put a delivery of decoded messages, by default the latest, into service."""
-    delivered = read_rows(spark, messages, schemas.GRID_MESSAGES)
-    return loading.refresh(delivered, f"{root}/snapshots", f"{root}/forecast", _now(), run_id)
-
-
-def load(
-    spark: SparkSession, snapshots: str, served: str, run_id: str | None = None
-) -> loading.LoadReport:
-    """Put a stored snapshot, by default the latest, into service."""
-    snapshot = one_run(read_rows(spark, snapshots, schemas.FORECAST_SNAPSHOTS), run_id)
-    return loading.load_snapshot(snapshot, served, _now())
-
-
-def daily(
-    spark: SparkSession, messages: str, locations: str, root: str, run_date: date | None = None
-) -> loading.LoadReport:
-    """Extract, transform, load and report one day's run, by default today's."""
-    delivered = read_rows(spark, messages, schemas.GRID_MESSAGES)
-    named = read_rows(spark, locations, schemas.NAMED_LOCATIONS)
-    return loading.daily_run(delivered, named, root, run_date or _now().date(), _now())
-
-
-def watch_deliveries(
-    spark: SparkSession, landing: str, served: str, checkpoint: str, every: str | None = None
-) -> None:
-    """Keep the newest valid delivery in service; catch up once, or go on at an interval."""
-    arriving = watch_parquet(spark, landing, schemas.GRID_MESSAGES)
-    deliveries.serve_newest_run(arriving, served, checkpoint, every=every).awaitTermination()
-
-
-def build_cities(
-    spark: SparkSession, landing: str, forecast: str, target: str, mode: str = "replace"
-) -> city_plans.BuildReport:
-    """Build the cities table from the zipped gazetteer and the served forecast's grid."""
-    served = read_rows(spark, forecast, schemas.LIVE_FORECAST)
-    return city_plans.build(landing, served, target, _now(), mode)
-
-
-def update_history(spark: SparkSession, snapshots: str, target: str) -> None:
-    """Merge new snapshots into the history of the freshest values."""
-    archive.update_history(read_rows(spark, snapshots, schemas.FORECAST_SNAPSHOTS), target)
-
-
-def pages(spark: SparkSession, cities: str, locations: str, forecast: str, site: str) -> str:
-    """Publish a chart page for every city and named location, and print their folder."""
-    listing = publishing.publish_pages(
-        read_rows(spark, cities, schemas.CITIES),
-        read_rows(spark, locations, schemas.NAMED_LOCATIONS),
-        read_rows(spark, forecast, schemas.LIVE_FORECAST),
-        site,
-        _now(),
-    )
-    return listing.current().notes["folder"]
-
-
-def sync_region(spark: SparkSession, forecast: str, cities: str, store: str) -> sync.SyncReport:
-    """Copy the export area's forecast and all cities to another store."""
-    served = read_rows(spark, forecast, schemas.LIVE_FORECAST)
-    return sync.copy_region(served, read_rows(spark, cities, schemas.CITIES), store)
-
-
-JOBS = (
-    query,
-    decode_files,
-    refresh_from_files,
-    refresh,
-    load,
-    daily,
-    watch_deliveries,
-    build_cities,
-    update_history,
-    pages,
-    sync_region,
-)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("aerogrid").setLevel(logging.INFO)
     report = options.pop("job")(SparkSession.getActiveSession() or build_session(), **options)
     if report is not None:
         print(report)
-    return int(isinstance(report, loading.LoadReport) and not report.published)
+    return int(isinstance(report, LoadReport) and not report.published)
 
 
 def _parser() -> argparse.ArgumentParser:
     """A subcommand per job. Its parameters are its arguments, optional if they have defaults."""
     special = {
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
-        "mode": {"choices": city_plans.MODES},
+        "mode": {"choices": MODES},
         "run_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     }
     parser = argparse.ArgumentParser(prog="aerogrid", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    for name, job in public_functions(commands).items():
+        command = jobs.add_parser(_dashed(name), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for key, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(key, **special.get(key, {}))
             else:
-                flag = f"--{key.replace('_', '-')}"
+                flag = f"--{_dashed(key)}"
                 command.add_argument(flag, default=parameter.default, **special.get(key, {}))
     return parser
 
 
-def _now() -> datetime:
-    return datetime.now(UTC)
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")

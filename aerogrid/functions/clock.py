@@ -69,7 +69,9 @@ def epoch_micros(time: Column) -> Column:
 
 @cache
 def _runtime_zones() -> tuple[str, ...]:
-    listed = SparkSession.active()._jvm.java.time.ZoneId.getAvailableZoneIds().toString()
+    """The IANA names that Spark can convert to. Python's own list differs from Java's."""
+    available = F.java_method(F.lit("java.time.ZoneId"), F.lit("getAvailableZoneIds"))
+    (listed,) = SparkSession.active().range(1, numPartitions=1).select(available).first()
     names = listed.strip("[]").split(", ")
     return tuple(sorted(name for name in names if not name.startswith("SystemV/")))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerogrid.defaults import LEAD_HOURS
+from aerogrid.functions.bitset import BitSet
 from aerogrid.functions.clock import instant, run_id_time, valid_time, whole_hours
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
@@ -15,7 +16,7 @@ from aerogrid.operators.joins import broadcast_if_small
 from aerogrid.operators.quality import release_report
 from aerogrid.operators.snapshots import MICRO_POINT, decimal_point, located, run_ids
 from aerogrid.schemas import POINT
-from aerogrid.session import local_table
+from aerogrid.session import local_table, materialize
 
 WHOLE_ARCHIVE = "all"
 
@@ -76,37 +77,39 @@ def completeness(
 ) -> DataFrame:
     """Per snapshot and listed species: the cells expected, present and valued, and what is off.
 
-    A snapshot should have every lead hour of every species at each of its points.
+    A snapshot should have every lead hour of every species at each of its points. The lead hours
+    of a series are gathered as a set of bits, so only one short row per series is shuffled.
     """
-    first, last = lead_hours[0], lead_hours[-1]
-    rows = located(snapshots.where(F.col("forecast_time").between(first, last)))
+    lead, pair = F.col("forecast_time"), ["run_id", "constituent_type"]
+    leads = BitSet(lead_hours)
+    series = materialize(
+        located(snapshots.where(lead.between(lead_hours[0], lead_hours[-1])))
+        .groupBy(*pair, *MICRO_POINT)
+        .agg(
+            F.count("*").alias("row_count"),
+            leads.collect(lead).alias("present"),
+            leads.collect(F.when(is_finite(F.col("constituent_value")), lead)).alias("valued"),
+        )
+    )
     expected = (
-        rows.groupBy("run_id")
+        series.groupBy("run_id")
         .agg((F.count_distinct(*MICRO_POINT) * len(lead_hours)).alias("expected_cells"))
         .withColumn("constituent_type", F.explode(F.lit(species.codes).cast("array<string>")))
     )
-    pair = ["run_id", "constituent_type"]
-    cells = (
-        rows.where(species.lists(F.col("constituent_type")))
-        .groupBy(*pair, "forecast_time", *MICRO_POINT)
-        .agg(
-            F.count("*").alias("copies"),
-            F.bool_or(is_finite(F.col("constituent_value"))).alias("valued"),
-        )
-    )
-    counted = ("present_cells", "valued_cells", "surplus_rows")
-    tallies = (F.count("*"), F.count_if("valued"), F.sum(F.col("copies") - 1))
-    leads = cells.groupBy(*pair, "forecast_time").agg(*map(Column.alias, tallies, counted))
-    found = leads.groupBy(*pair).agg(
-        *(F.sum(name).alias(name) for name in counted),
-        F.collect_list("forecast_time").alias("leads"),
+    counts = {
+        "present_cells": leads.size(F.col("present")),
+        "valued_cells": leads.size(F.col("valued")),
+        "surplus_rows": F.col("row_count") - leads.size(F.col("present")),
+    }
+    found = series.groupBy(*pair).agg(
+        *(F.sum(count).alias(name) for name, count in counts.items()),
+        leads.union(F.col("present")).alias("anywhere"),
     )
-    every_lead = F.sequence(F.lit(first), F.lit(last))
     return expected.join(found, pair, "left").select(
         *pair,
         "expected_cells",
-        *(F.zeroifnull(name).alias(name) for name in counted),
-        F.coalesce(F.array_except(every_lead, "leads"), every_lead).alias("missing_leads"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        leads.absent(F.col("anywhere")).alias("missing_leads"),
     )
 
 

@@ -17,6 +17,9 @@ from aerogrid.session import materialize, shuffle_width
 # The most rows, of a few narrow columns, that are sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# Up to this many keys are spelled out in a filter, which lets a scan skip files and pages.
+LISTED_KEYS = 64
+
 # A key with fewer rows than this is never split.
 MIN_SLICE_ROWS = 2_000
 
@@ -46,20 +49,19 @@ class Audience:
         self._width = shuffle_width(rows.sparkSession)
         self._census = materialize(rows.groupBy(*on).count())
         totals = self._census.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-        self._key_count, self._row_count, self._largest = (total or 0 for total in totals)
+        self.key_count, self._row_count, self._largest = (total or 0 for total in totals)
+        self.keys = self._census.select(*on)
 
     def wanted(self, facts: DataFrame) -> DataFrame:
         """Drop, without a shuffle, the ``facts`` whose key columns match no row of the audience.
 
         When there are too many keys to broadcast, such facts are left to the join that follows.
         """
-        if self._key_count > BROADCAST_ROWS:
-            return facts
-        return facts.join(self._keys(), self._shared_with(facts), "left_semi")
+        return self._match(facts, "left_semi") if self.key_count <= BROADCAST_ROWS else facts
 
     def per_key(self, facts: DataFrame) -> DataFrame:
         """``facts`` that have only some of the key columns, once for each key that they match."""
-        return facts.join(self._keys(), self._shared_with(facts))
+        return self._match(facts, "inner")
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row the few, possibly large, ``facts`` of its key; an inner or a left join.
@@ -82,11 +84,15 @@ class Audience:
         rows, facts, on = self._salted(facts)
         return facts.join(rows.hint("merge"), on).drop("_salt")
 
-    def _keys(self) -> DataFrame:
-        return hint_by_size(self._census.select(*self.on), self._key_count)
-
-    def _shared_with(self, facts: DataFrame) -> list[str]:
-        return [name for name in self.on if name in facts.columns]
+    def _match(self, facts: DataFrame, how: str) -> DataFrame:
+        shared = [name for name in self.on if name in facts.columns]
+        if self.key_count <= LISTED_KEYS:
+            # As text, decimals and times come back exactly as the column's own type.
+            listed = self.keys.select(*(F.col(name).cast("string") for name in shared)).collect()
+            for name in shared:
+                kind, texts = facts.schema[name].dataType, {key[name] for key in listed} - {None}
+                facts = facts.where(F.col(name).isin([F.lit(text).cast(kind) for text in texts]))
+        return facts.join(hint_by_size(self.keys, self.key_count), shared, how)
 
     def _salted(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         fair_share = max(MIN_SLICE_ROWS, self._row_count / (_SLICES_PER_PARTITION * self._width))

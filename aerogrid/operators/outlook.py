@@ -21,6 +21,7 @@ from aerogrid.operators.places import distinct_places
 from aerogrid.operators.ranking import first_per_key, top_per_key, weighted_summary
 from aerogrid.operators.search import by_population
 from aerogrid.operators.series import above_threshold, charted, panels
+from aerogrid.operators.snapshots import as_history, freshest
 from aerogrid.schemas import POINT, SERIES
 from aerogrid.session import materialize
 
@@ -63,6 +64,30 @@ def daily_outlook(cities: DataFrame, forecast: DataFrame, species: Catalog) -> D
     return audience.join(days).drop(*CLOCK)
 
 
+def season_totals(cities: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each city's past by local day, from the freshest archived value of every hour.
+
+    ``season_total`` is the concentration summed over time up to the end of that day, in grains
+    times days per m³: the usual measure of how hard a season has been. Values are not charted,
+    but negative ones, which are noise, count as 0.
+    """
+    code, value = F.col("constituent_type"), clip_floor(F.col("constituent_value"), 0.0)
+    audience = city_audience(cities)
+    history = freshest(audience.wanted(as_history(snapshots)))
+    so_far = Window.partitionBy(*CLOCK, code).orderBy("local_date")
+    days = (
+        localized(history, audience)
+        .groupBy(*CLOCK, code, F.col("valid_local").cast("date").alias("local_date"))
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.avg(value).alias("mean_value"),
+            F.max(value).alias("peak"),
+        )
+    )
+    dose = F.col("mean_value") * F.col("hour_count") / 24
+    return audience.join(days.withColumn("season_total", F.sum(dose).over(so_far))).drop(*CLOCK)
+
+
 def best_hours(
     cities: DataFrame,
     forecast: DataFrame,

@@ -12,7 +12,7 @@ from aerogrid.functions.text import (
     search_key,
     suggestion_label,
 )
-from aerogrid.operators.joins import Audience, look_up, spread
+from aerogrid.operators.joins import Audience, hint_by_size, look_up, spread
 from aerogrid.operators.ranking import first_per_key, top_per_key
 from aerogrid.schemas import GRID_POINT
 from aerogrid.session import materialize
@@ -102,9 +102,10 @@ def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) ->
     typed = distinct_requests(requests, [AUTOCOMPLETE]).where(F.length("text") >= MIN_TYPED)
     pattern = F.rtrim(F.regexp_replace("search_text", "%+", "%"), F.lit("%"))
     typed = materialize(typed.select("request_id", pattern.alias("pattern")))
-    matches = _matches(typed.select("pattern").distinct(), _spelled(cities), limit)
+    audience = Audience(typed, ["pattern"], "request_id")
+    matches = _matches(audience, _spelled(cities), limit)
     best = top_per_key(matches, ["pattern"], by_population(), limit)
-    return Audience(typed, ["pattern"], "request_id").join(best).select(
+    return audience.join(best).select(
         "request_id",
         "position",
         "geoname_id",
@@ -129,7 +130,7 @@ def _prefixes(spelled: DataFrame, shortest: int) -> DataFrame:
     return ends.withColumn("prefix", F.left("spelling", F.col("end")))
 
 
-def _matches(patterns: DataFrame, spelled: DataFrame, limit: int) -> DataFrame:
+def _matches(patterns: Audience, spelled: DataFrame, limit: int) -> DataFrame:
     """Pair patterns with the cities they match, by equi-joins on their literal text.
 
     A pattern is keyed by its ``prefix`` before any wildcard and its longest literal ``piece``
@@ -139,7 +140,8 @@ def _matches(patterns: DataFrame, spelled: DataFrame, limit: int) -> DataFrame:
     literals = F.split("pattern", "[%_]")
     later = F.slice(F.array_append(literals, ""), 2, F.size(literals))
     by_length = F.transform(later, lambda piece: F.struct(F.length(piece), piece.alias("text")))
-    keyed = patterns.withColumns({"prefix": literals[0], "piece": F.array_max(by_length)["text"]})
+    key = {"prefix": literals[0], "piece": F.array_max(by_length)["text"]}
+    keyed = materialize(patterns.keys.withColumns(key))
     asked = keyed.select("prefix", F.length("piece").alias("size")).distinct()
     asked = asked.where((F.col("prefix") != "") | (F.col("size") > 0))
 
@@ -148,7 +150,7 @@ def _matches(patterns: DataFrame, spelled: DataFrame, limit: int) -> DataFrame:
     pieces = F.transform(F.sequence("end", last_start), lambda at: spelling.substr(at + 1, size))
     offered = (
         _prefixes(spelled, 0)
-        .join(materialize(asked), "prefix")
+        .join(hint_by_size(asked, patterns.key_count), "prefix")
         .where(F.col("end") <= last_start)
         .select(*spelled.columns, "prefix", F.explode(F.array_distinct(pieces)).alias("piece"))
     )
@@ -160,7 +162,8 @@ def _matches(patterns: DataFrame, spelled: DataFrame, limit: int) -> DataFrame:
         *spelled.columns, F.lit("").alias("prefix"), F.lit("").alias("piece")
     )
 
-    pairs = offered.unionByName(best_by_length).join(keyed, ["prefix", "piece"])
+    offers = offered.unionByName(best_by_length)
+    pairs = offers.join(hint_by_size(keyed, patterns.key_count), list(key))
     plain = F.col("pattern") == F.col("prefix")
     return pairs.where(plain | F.rlike(spelling, prefix_regex(F.col("pattern"))))
 

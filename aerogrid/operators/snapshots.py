@@ -15,7 +15,7 @@ from aerogrid.functions.geo import from_micro_degrees, micro_degrees
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
 from aerogrid.operators import lattice
-from aerogrid.operators.forecast import filter_box
+from aerogrid.operators.forecast import combine_batches, filter_box
 from aerogrid.operators.joins import Audience, broadcast_if_small
 from aerogrid.operators.quality import first_broken, has_long_species, has_storable_point
 from aerogrid.operators.ranking import first_per_key
@@ -151,3 +151,19 @@ def fill_holes(snapshots: DataFrame) -> DataFrame:
         F.col("value").alias("filled_value"),
         F.col("ring").alias("fill_round"),
     )
+
+
+def repaired(snapshots: DataFrame) -> DataFrame:
+    """The snapshots with the estimates of :func:`fill_holes` in place of their missing values.
+
+    A point that no known value reaches stays null, and a row whose coordinates cannot be stored
+    stays as it is, so the release checks still see what could not be mended.
+    """
+    untouched = snapshots.where(is_finite(F.col("constituent_value")) | ~has_storable_point())
+    estimates = fill_holes(snapshots).select(
+        *FIELD,
+        F.col("latitude").cast("double").alias("lat"),
+        F.col("longitude").cast("double").alias("lon"),
+        F.col("filled_value").alias("constituent_value"),
+    )
+    return combine_batches(untouched, estimates)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerogrid.operators.joins import spread
 from aerogrid.operators.ranking import first_per_key
 from aerogrid.operators.search import (
     FORECAST_ENDPOINTS,
@@ -27,13 +28,12 @@ def near_misses(requests: DataFrame, cities: DataFrame) -> DataFrame:
     names = materialize(name_index(cities).select("search_text", "geoname_id", "population"))
     asked = distinct_requests(requests, FORECAST_ENDPOINTS).dropna(subset="search_text")
     counted = asked.groupBy("search_text").agg(F.count("*").alias("request_count"))
-    missed = materialize(counted.join(names, "search_text", "left_anti"))
+    missed = materialize(counted.join(names.hint("merge"), "search_text", "left_anti"))
 
     # Both sides grow some fiftyfold into keys, which their size at this point does not show.
-    width = shuffle_width(cities.sparkSession)
-    spellings = names.withColumnRenamed("search_text", "spelling").repartition(width, "spelling")
-    texts = missed.select("search_text").repartition(width, "search_text")
-    pairs = _text_keys(texts).join(_name_keys(spellings).hint("merge"), "key")
+    spellings = spread(names.withColumnRenamed("search_text", "spelling"), ["spelling"])
+    texts = spread(missed.select("search_text"), ["search_text"])
+    pairs = _short_name_pairs(texts, spellings).unionByName(_long_name_pairs(texts, spellings))
 
     distance = F.levenshtein("search_text", "spelling", MAX_EDITS)
     close = pairs.withColumn("edit_distance", distance).where(F.col("edit_distance") >= 0)
@@ -42,26 +42,40 @@ def near_misses(requests: DataFrame, cities: DataFrame) -> DataFrame:
     return missed.join(proposals, "search_text", "left")
 
 
-def _name_keys(names: DataFrame) -> DataFrame:
-    name, length = F.col("spelling"), F.length("spelling")
-    long_names = names.where(length > _SHORT_NAME).withColumns({"size": length, "shift": F.lit(0)})
-    keys = _deletions(names.where(length <= _SHORT_NAME), name)
-    return keys.unionByName(_thirds(long_names, name))
+def _short_name_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Pair the texts and names that are equal once up to two characters are deleted from each.
 
-
-def _text_keys(texts: DataFrame) -> DataFrame:
-    text, length = F.col("search_text"), F.length("search_text")
+    Names that differ only at the deleted positions are reached by the same edits, so the most
+    populous stands for them all. A text thus meets few names however many resemble it.
+    """
+    text, name = F.col("search_text"), F.col("spelling")
+    text_keys = _deletions(texts.where(F.length(text) <= _SHORT_NAME + MAX_EDITS), text)
+    sized_names = names.withColumn("size", F.length(name))
+    name_keys = _deletions(sized_names.where(F.col("size") <= _SHORT_NAME), name)
+    # One shuffle serves both the choice of the name and the join.
+    by_key = name_keys.repartition(shuffle_width(names.sparkSession), "key")
+    stand_ins = first_per_key(by_key, ["key", "size", "first", "second"], by_population())
+    return text_keys.join(stand_ins.hint("merge"), "key").select(text, *names.columns)
+
+
+def _long_name_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Pair texts with the names of about their length of which they contain a whole third."""
+    text, name = F.col("search_text"), F.col("spelling")
+    leeway = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
     long_texts = (
-        texts.withColumn("size", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
+        texts.withColumn("longer_by", leeway)
+        .withColumn("size", F.length(text) + F.col("longer_by"))
         .where(F.col("size") > _SHORT_NAME)
-        .withColumn("shift", F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))))
+        .withColumn("shift", leeway)
     )
-    keys = _deletions(texts.where(length <= _SHORT_NAME + MAX_EDITS), text)
-    return keys.unionByName(_thirds(long_texts, text))
+    sized_names = names.withColumns({"size": F.length(name), "shift": F.lit(0)})
+    name_keys = _thirds(sized_names.where(F.col("size") > _SHORT_NAME), name)
+    pairs = _thirds(long_texts, text).join(name_keys.hint("merge"), "key")
+    return pairs.select(text, *names.columns)
 
 
 def _deletions(rows: DataFrame, text: Column) -> DataFrame:
-    """A ``key`` for each way to delete up to two characters. Close texts have one in common."""
+    """A ``key`` for what is left after deleting at the positions ``first`` and ``second``."""
     length, first, second = F.length(text), F.col("first"), F.col("second")
     # A position past the end deletes nothing.
     later = F.sequence(F.least(first + 1, length + 1), length + 1)
@@ -73,7 +87,7 @@ def _deletions(rows: DataFrame, text: Column) -> DataFrame:
     return (
         rows.withColumn("first", F.explode(F.sequence(F.lit(1), length + 1)))
         .withColumn("second", F.explode(later))
-        .select(*rows.columns, F.xxhash64(kept).alias("key"))
+        .withColumn("key", F.xxhash64(kept))
     )
 
 
@@ -86,4 +100,4 @@ def _thirds(rows: DataFrame, text: Column) -> DataFrame:
     start, end = ((size * edge / 3).cast("int") for edge in (third, third + 1))
     piece = text.substr(start + F.col("shift") + 1, end - start)
     keyed = rows.withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(2))))
-    return keyed.withColumn("key", F.xxhash64(size, third, piece)).drop("third", "size", "shift")
+    return keyed.withColumn("key", F.xxhash64(size, third, piece))

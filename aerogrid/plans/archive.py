@@ -1,4 +1,4 @@
-"""Upkeep of the snapshot archive: compacting it, and merging it into a history."""
+"""Upkeep of the snapshot archive: compacting it, repairing it, and merging it into a history."""
 
 import math
 from itertools import batched
@@ -6,7 +6,15 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.operators.snapshots import as_history, compact, freshest, run_ids, unusable_rows
+from aerogrid.functions.values import is_finite
+from aerogrid.operators.snapshots import (
+    as_history,
+    compact,
+    freshest,
+    repaired,
+    run_ids,
+    unusable_rows,
+)
 from aerogrid.plans import layouts
 from aerogrid.plans.ingest import rejects_of
 from aerogrid.sources.published import PublishedTable
@@ -22,6 +30,17 @@ def compact_archive(snapshots: DataFrame, target: str) -> PublishedTable:
     return table
 
 
+def repair_archive(snapshots: DataFrame, target: str) -> PublishedTable:
+    """Store in the archive at ``target`` a filled copy of each snapshot that has missing values.
+
+    A copy keeps its ``run_id`` and is loaded like any other snapshot. Whole ones are not copied.
+    """
+    holed = run_ids(snapshots.where(~is_finite(F.col("constituent_value"))))
+    table = PublishedTable(snapshots.sparkSession, target, layouts.SNAPSHOTS)
+    table.replace_parts(repaired(snapshots.where(F.col("run_id").isin(holed))))
+    return table
+
+
 def update_history(snapshots: DataFrame, target: str) -> PublishedTable:
     """Merge into the history at ``target`` the snapshots that it has not seen yet.
 

@@ -75,6 +75,12 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.fill_holes(_archive(spark, data_dir))
 
 
+def repair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store filled copies of the snapshots that have holes, and run the release checks on them."""
+    copies = archive.repair_archive(_archive(spark, data_dir), work_folder(spark, "repaired"))
+    return release_report(copies.read(), ["run_id"])
+
+
 def run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each run revised the one before for the same places and hours."""
     return skill.revisions(_archive(spark, data_dir))

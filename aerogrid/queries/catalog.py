@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,11 +27,16 @@ _SQL_FOLDER = resources.files("aerogrid.queries") / "sql"
 def named_queries() -> dict[str, Query]:
     """Every query, by its function's name."""
     modules = (archive, cities, gazetteer, grid, loading, outlook, search, serving, streams)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module itself defines, in the order in which it does."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
     }
 
 

@@ -25,6 +25,11 @@ def city_daily_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.daily_outlook(*read_tables(spark, data_dir, *_TABLES), species)
 
 
+def city_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's archived days, with a running total that tells how hard the season has been."""
+    return outlook.season_totals(*read_tables(spark, data_dir, "cities", "forecast_snapshots"))
+
+
 def city_best_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city and day, the three daytime hours with the least exposure."""
     species = read_species(spark, data_dir)

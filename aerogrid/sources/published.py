@@ -88,6 +88,7 @@ class PublishedTable:
 
     def stage(self, rows: DataFrame, part_by: str | None = None) -> Parts:
         """Write ``rows`` to fresh folders that no reader sees yet, one for each part."""
+        self._refuse_plain_parquet()
         layout = replace(self.layout, part_by=part_by or self.layout.part_by)
         folder = fresh_folder(self.path, "data")
         write_arranged(rows, folder, layout)
@@ -103,6 +104,7 @@ class PublishedTable:
 
     def publish(self, parts: Parts, notes: Mapping | None = None) -> None:
         """Swap in ``parts`` as the whole content of the table."""
+        self._refuse_plain_parquet()
         self._succeed(self.current(), parts, notes)
 
     def create(self, adopting: str | None = None) -> None:
@@ -145,6 +147,11 @@ class PublishedTable:
         unused = (name for name in self._storage.names(self.path) if name not in needed)
         return [f"{self.path}/{name}" for name in unused if name.startswith("data-")]
 
+    def _refuse_plain_parquet(self) -> None:
+        """A version published beside plain files or partitions would hide them from readers."""
+        if any(name.endswith(".parquet") or "=" in name for name in self._storage.names(self.path)):
+            raise FileExistsError(f"{self.path} holds plain Parquet; adopt it from a new table")
+
     def _succeed(self, base: Version, parts: Parts, notes: Mapping | None) -> None:
         version = Version(base.number + 1, parts, dict(notes or {}))
         self._storage.create_text(self._version_file(version.number), json.dumps(asdict(version)))

@@ -1,10 +1,13 @@
 """Comparing Spark results with expected rows or with SQL run in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aerogrid.sources.tables import TABLES, table_path
@@ -36,11 +39,35 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
 
 
 def assert_matches_sql(got: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """A result must have the column names, types and rows that ``sql`` gives."""
+    """A result must have the column names, types and rows that ``sql`` gives, in any order."""
     expected = pa.table(connection.sql(sql))
     assert got.column_names == expected.column_names
     assert list(map(_kind, got.schema.types)) == list(map(_kind, expected.schema.types))
-    assert_same_rows(rows_of(got), rows_of(expected))
+    assert got.num_rows == expected.num_rows
+    got, expected = _in_order(got.cast(expected.schema)), _in_order(expected)
+    for name in got.column_names:
+        if not got[name].equals(expected[name]):
+            for value, wanted in zip(got[name].to_pylist(), expected[name].to_pylist()):
+                assert _close(value, wanted), f"{name}: {value} is not {wanted}"
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it, with a paragraph per operator."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def _in_order(rows: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that float noise cannot change the order."""
+    exact, inexact = {}, {}
+    for name, column in zip(rows.column_names, rows.columns):
+        if pa.types.is_floating(column.type):
+            inexact[name] = pc.round(column, 6)
+        else:
+            exact[name] = pc.list_value_length(column) if pa.types.is_list(column.type) else column
+    keys = pa.table(exact | inexact)
+    return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def _kind(kind: pa.DataType) -> object:

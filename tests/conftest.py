@@ -8,9 +8,12 @@ from aerogrid.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose own time zone changes clocks during the test data, which must not matter."""
+    """A session that retries a failed task once.
+
+    Its own time zone changes clocks during the test data, which must not matter.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Helsinki",
@@ -33,6 +36,7 @@ def sample_dir():
 def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     """Make a handful of rows count as too many to broadcast, index finely or keep together."""
     patch.setattr(joins, "BROADCAST_ROWS", 0)
+    patch.setattr(joins, "LISTED_KEYS", 0)
     patch.setattr(joins, "MIN_SLICE_ROWS", 1)
     patch.setattr(nearest, "MAX_INDEX_CELLS", 0)
     patch.setattr(components, "LOCAL_EDGES", 10)

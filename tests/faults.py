@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen moment, as a lost machine would."""
+"""Stopping a job or its tasks at a chosen moment, as a lost machine would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from aerogrid.sources.files import Storage
 
@@ -26,3 +28,14 @@ def stopping_at_swap(table: str, after: int = 0) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Storage, "create_text", stop_or_create)
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """``rows`` from tasks whose first attempt hands on all of its rows and then fails."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("first attempt")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -72,6 +72,16 @@ def test_a_rejected_load_changes_nothing_and_leaves_no_staging(snapshots, served
     assert len(list(tmp_path.glob("data-*"))) == 1
 
 
+def test_a_snapshot_is_read_from_its_own_folder(spark, tmp_path):
+    messages = table(spark, "grid_messages", [message("b", value=9.0), message("a")])
+    ingest.transform_messages(messages, str(tmp_path))
+    for asked, found in ((None, "b"), ("a", "a")):
+        snapshot = loading.read_snapshot(spark, str(tmp_path), asked)
+        assert all(f"/part={found}/" in path for path in snapshot.inputFiles())
+        assert rows_of(snapshot, "run_id") == [(found,)] * 4
+    assert rows_of(loading.read_snapshot(spark, str(tmp_path), "absent")) == []
+
+
 def test_unsound_messages_are_set_aside_and_a_rerun_doubles_nothing(spark, tmp_path):
     messages = [
         message("a", value=math.nan),

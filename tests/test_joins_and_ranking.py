@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerogrid.operators import joins, ranking
 from aerogrid.session import local_table
 from aerogrid.sources.parquet import sort_evenly
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 
 def crowd_of(spark, size):
@@ -74,7 +74,16 @@ def test_only_tables_under_the_limit_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     for size, strategy in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
         joined = spark.range(99).join(joins.broadcast_if_small(spark.range(size)), "id")
-        assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+        assert strategy in plan_of(joined)
+
+
+def test_a_large_audience_is_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    rows, facts = spark.range(101).withColumn("key", F.col("id")), facts_of(spark, per_key=1)
+    audience = joins.Audience(rows, ["key"], "id")
+    for operation in (audience.wanted, audience.per_key, audience.join, audience.multiply):
+        assert "Broadcast" not in plan_of(operation(facts))
+    assert "Broadcast" not in plan_of(joins.look_up(rows, facts, ["key"], "id", index_rows=300))
 
 
 @pytest.mark.parametrize("size", [0, 1, 200_000])

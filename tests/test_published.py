@@ -64,6 +64,14 @@ def test_what_other_runs_wrote_is_listed_but_never_removed(spark, open_table, ro
     assert rows_of(read_rows(spark, table.path, SCHEMA)) == [("new", 2)]
 
 
+def test_a_table_is_never_started_on_top_of_plain_parquet(spark, open_table, rows):
+    table = open_table()
+    rows(("plain", 1)).write.parquet(table.path)
+    with pytest.raises(FileExistsError, match="plain Parquet"):
+        table.append(rows(("new", 2)))
+    assert rows_of(read_rows(spark, table.path, SCHEMA)) == [("plain", 1)]
+
+
 def test_parts_are_read_and_replaced_on_their_own(open_table, rows):
     odd_keys = ["", "a/b=c %41", "[x]*", "007"]
     table = open_table(part_by="key")

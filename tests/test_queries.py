@@ -6,7 +6,7 @@ import pytest
 
 from aerogrid.queries.catalog import has_sql, named_queries, sql_for
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.compare import assert_matches_sql, connect
+from tests.compare import assert_matches_sql, connect, plan_of
 from tests.conftest import lower_size_limits
 
 QUERIES = named_queries()
@@ -38,7 +38,7 @@ def results(request, spark, data_dir):
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result, result.toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in selected}
@@ -46,7 +46,8 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, results, connection):
-    rows, plan = results[name].result()
+    result, rows = results[name].result()
+    plan = plan_of(result)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
     if has_sql(name):

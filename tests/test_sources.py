@@ -19,7 +19,7 @@ from aerogrid.sources.files import FILE_CONTENTS
 from aerogrid.sources.gazetteer import read_gazetteer, read_zipped_gazetteer
 from aerogrid.sources.parquet import file_stats, write_arranged
 from tests.builders import city, gazetteer_line, grib_message, live_row, place, table, write_zip
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 
 def messages_of(spark, files):
@@ -146,7 +146,7 @@ def test_a_point_lookup_needs_a_small_share_of_a_clustered_table(spark, tmp_path
     assert sum(found.min_raw <= 56_050_000 <= found.max_raw for found in ranges) <= 2 < len(files)
 
     lookup = forecast_at(spark.read.parquet(str(tmp_path / "t")), 56.05, 10.050000000000001)
-    assert "EqualTo(latitude,56.050000)" in lookup._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(latitude,56.050000)" in plan_of(lookup)
     assert rows_of(lookup) == rows_of(forecast_at(forecast, 56.05, 10.05)) != []
 
     size = sum(Path.stat(path).st_size for path in files)

@@ -99,6 +99,13 @@ def test_only_a_newer_valid_run_replaces_the_served_one(spark, tmp_path, land, c
     assert deliver(message("e", run_date=20260328)) == (2, "e")
 
 
+def test_a_running_stream_drops_the_versions_it_has_superseded(tmp_path, land, catch_up):
+    for number in range(4):
+        land("grid_messages", [message(message_id=number)])
+    catch_up(deliveries.track_progress, "grid_messages")
+    assert len(list(tmp_path.glob("target/data-*"))) == 2
+
+
 def test_a_late_row_withdraws_a_level_change(spark, tmp_path, land, catch_up):
     changes = PublishedTable(spark, str(tmp_path / "target"), level_changes.CHANGES)
     older = snapshot_row(value=5.0, lead=24, start=datetime(2026, 3, 26), run_id="a")
