@@ -179,8 +179,9 @@ def worst_per_country(cities: DataFrame, forecast: DataFrame, count: int = 10) -
 def hour_profile(cities: DataFrame, forecast: DataFrame) -> DataFrame:
     """The charted values that a country's cities see at each local hour of the day, summarised."""
     counted = residents(cities, clock_zone().alias("zone"), "country_code")
-    weights = Audience(counted, CLOCK, "country_code")
+    weights = Audience(counted, POINT, "country_code")
     values = charted(hourly_values(weights.wanted(forecast)))
-    by_hour = localized(values, weights).withColumn("local_hour", F.hour("valid_local"))
+    local_hour = F.hour(local_time(F.col("valid_utc"), F.col("zone")))
+    samples = weights.multiply(values).withColumn("local_hour", local_hour)
     keys = ["country_code", "constituent_type", "local_hour"]
-    return weighted_summary(weights.multiply(by_hour), keys, "value", "city_count")
+    return weighted_summary(samples, keys, "value", "city_count")

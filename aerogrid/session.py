@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     # splitting between cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A batch of landed files is otherwise listed with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

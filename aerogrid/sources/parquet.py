@@ -55,7 +55,7 @@ def write_arranged(rows: DataFrame, path: str, layout: Layout) -> None:
     elif partitions and not layout.arrive_in_parts:
         # Splits a large part between tasks and saves a small one from many tiny files.
         rows = rows.hint("rebalance", PART)
-    writer = rows.write.partitionBy(*partitions)
+    writer = rows.write.partitionBy(*partitions).option("compression", "zstd")
     for column in layout.bloom_filters:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
     writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(path)

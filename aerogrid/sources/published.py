@@ -24,6 +24,9 @@ Parts = dict[str, list[str]]
 # The one part of a table that is not split.
 WHOLE = ""
 
+# A part that appends have cut into this many folders is rewritten into one by the next.
+MAX_FOLDERS_PER_PART = 32
+
 # The folder name that Spark gives to a null or empty partition value.
 _UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,6 +60,7 @@ class PublishedTable:
         self._written: set[str] = set()
 
     def current(self) -> Version:
+        """The version that readers now get; its number is 0 if there is none yet."""
         names = self._storage.names(f"{self.path}/_versions")
         return self._version(int(names[-1].removesuffix(".json")) if names else 0)
 
@@ -117,11 +121,15 @@ class PublishedTable:
             self.publish({WHOLE: [source]} if source else {})
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Make ``rows`` all that the table holds."""
         self.publish(self.stage(rows), notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add ``rows`` to what the table holds."""
         base = self.current()
-        parts = dict(base.parts)
+        parts = {name: at for name, at in base.parts.items() if len(at) < MAX_FOLDERS_PER_PART}
+        if fragmented := base.parts.keys() - parts.keys():
+            rows = rows.select(*self.layout.columns).unionByName(self.read(fragmented))
         for name, folders in self.stage(rows).items():
             parts[name] = parts.get(name, []) + folders
         self._succeed(base, parts, notes)

@@ -17,10 +17,9 @@ from aerogrid.plans import layouts
 from aerogrid.plans.ingest import empty_files
 from aerogrid.session import materialize
 from aerogrid.sources import grib
-from aerogrid.sources.files import BINARY_FILE_SCHEMA, named_contents
 from aerogrid.sources.parquet import Layout
 from aerogrid.sources.published import WHOLE, PublishedTable, folders_of
-from aerogrid.streaming.runner import start
+from aerogrid.streaming.runner import start, watch_files
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +52,7 @@ def decode_landed_files(
     ledger = PublishedTable(spark, f"{target}/ledger", LEDGER)
 
     def take(batch: DataFrame) -> None:
-        files = named_contents(batch).unionByName(empty_files(spark, landing))
+        files = batch.unionByName(empty_files(spark, landing))
         unseen = grib.split_messages(files).join(ledger.read(), "file_name", "left_anti")
         # One name with a wildcard character makes the source list a batch's files repeatedly.
         messages = materialize(unseen.dropDuplicates(["file_name", "offset"]))
@@ -63,9 +62,7 @@ def decode_landed_files(
         ledger.append(entries, {"row_folders": folders})
         rows.publish({WHOLE: folders})
 
-    # By default the source ignores files a week older than the newest, as copied ones can be.
-    source = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
-    return start(source.schema(BINARY_FILE_SCHEMA).load(landing), checkpoint, take, every)
+    return start(watch_files(spark, landing), checkpoint, take, every)
 
 
 def _ledger_entries(messages: DataFrame, rows: DataFrame) -> DataFrame:

@@ -3,9 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from aerogrid.sources.files import Storage
+from aerogrid.sources.files import BINARY_FILE_SCHEMA, Storage, named_contents
+
+# A backlog is worked off in batches of about this many bytes, so a stop loses only one of them.
+BYTES_PER_BATCH = 64 * 2**30
+
+
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``file_name`` and ``content`` of the files that land in ``folder``."""
+    return named_contents(_reader(spark, BINARY_FILE_SCHEMA).format("binaryFile").load(folder))
 
 
 def watch_parquet(
@@ -16,10 +24,17 @@ def watch_parquet(
         # The file source takes folders and patterns only.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    return _reader(spark, schema, files_per_batch).parquet(path)
+
+
+def _reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    # By default the source ignores files a week older than the newest, as copied ones can be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def start(

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerogrid.session import CHECKPOINT_SETTING, local_table, shared_folder, work_folder
+from aerogrid.sources import published
 from aerogrid.sources.parquet import Layout
 from aerogrid.sources.published import PublishedTable, folders_of
 from aerogrid.sources.tables import read_rows
@@ -83,6 +84,15 @@ def test_parts_are_read_and_replaced_on_their_own(open_table, rows):
     assert table.current().notes == {"done": 1}
 
 
+def test_many_appends_are_merged_into_few_folders(open_table, rows, monkeypatch):
+    monkeypatch.setattr(published, "MAX_FOLDERS_PER_PART", 2)
+    table, added = open_table(part_by="key"), [("rare", 0), *(("busy", at) for at in range(5))]
+    for row in added:
+        table.append(rows(row))
+    assert rows_of(table.read()) == sorted(added)
+    assert len(folders_of(table.current().parts)) == 2
+
+
 def test_an_overtaken_append_fails_instead_of_losing_rows(open_table, rows, monkeypatch):
     slow = open_table()
     stage = slow.stage

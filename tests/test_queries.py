@@ -1,6 +1,7 @@
 """Every query runs, and equals its SQL where it has one, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -33,7 +34,7 @@ def connection(data_dir):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, run a few at a time because small jobs leave most cores idle."""
-    tests = (item for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if item.function is test_query)
     selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
 
     def run(name):
@@ -52,3 +53,8 @@ def test_query(name, results, connection):
         assert unscalable not in plan
     if has_sql(name):
         assert_matches_sql(rows, connection, sql_for(name))
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
