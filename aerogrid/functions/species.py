@@ -88,6 +88,7 @@ def level_name(severity: Column) -> Column:
 
 
 def _look_up(entries: Mapping[str, object], value_type: str, key: Column) -> Column:
+    """The entry for ``key``, or null. The optimizer folds the JSON into a constant typed map."""
     literal = F.from_json(F.lit(json.dumps(entries)), f"map<string,{value_type}>")
     return F.try_element_at(literal, key)
 

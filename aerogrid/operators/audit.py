@@ -12,7 +12,7 @@ from aerogrid.functions.clock import instant, run_id_time, valid_time, whole_hou
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
 from aerogrid.operators.geocoding import residents
-from aerogrid.operators.joins import broadcast_if_small
+from aerogrid.operators.joins import broadcast_if_small, hint_by_size
 from aerogrid.operators.quality import release_report
 from aerogrid.operators.snapshots import MICRO_POINT, decimal_point, located, run_ids
 from aerogrid.schemas import POINT
@@ -116,20 +116,20 @@ def completeness(
 def grid_differences(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """The points that each snapshot adds or removes, with the cities stored at each.
 
-    A point votes once for its own snapshot and once against the next; what is left over changed.
+    A snapshot takes part in two comparisons. Its points count +1 in that with the snapshot before
+    it and -1 in that with the one after, so a point that both sides have cancels out.
     """
     succession = list(pairwise(run_ids(snapshots)))
-    ballots = local_table(
+    sides = local_table(
         snapshots.sparkSession,
-        [(new, old, new, 1) for old, new in succession]
-        + [(old, old, new, -1) for old, new in succession],
-        "voter string, previous_run_id string, run_id string, vote int",
+        [(old, new, *side) for old, new in succession for side in ((old, -1), (new, 1))],
+        "previous_run_id string, run_id string, side string, sign int",
     )
-    grids = located(snapshots).select(F.col("run_id").alias("voter"), *MICRO_POINT).distinct()
+    grids = located(snapshots).select(F.col("run_id").alias("side"), *MICRO_POINT).distinct()
     changed = (
-        grids.join(ballots, "voter")
+        grids.join(hint_by_size(sides, 2 * len(succession)), "side")
         .groupBy("run_id", *decimal_point(), "previous_run_id")
-        .agg(F.sum("vote").alias("balance"))
+        .agg(F.sum("sign").alias("balance"))
         .where(F.col("balance") != 0)
     )
     return changed.join(residents(cities), POINT, "left").select(
@@ -144,37 +144,45 @@ def grid_differences(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
 def age_at_request(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each request, the snapshot then in service, its age, and whether it covered that time.
 
-    A publishable snapshot enters service at the time its id spells. The as-of join is an
-    equi-join on the calendar day, to the one or two terms of service that touch it.
+    The as-of join is an equi-join on the calendar day, to the one or two terms of service that
+    touch it. The last term has no end, so later requests look it up under the day it began.
+    """
+    terms, last_entry = _terms_of_service(snapshots)
+    days = F.sequence(F.col("entered").cast("date"), F.coalesce("left", "entered").cast("date"))
+    by_day = broadcast_if_small(terms.withColumn("day", F.explode(days)))
+
+    asked = F.col("requested_at")
+    same_day = F.least(asked, instant(last_entry)).cast("date") == F.col("day")
+    during = (F.col("entered") <= asked) & (F.isnull("left") | (asked < F.col("left")))
+    covered = asked.between(F.col("first_utc"), F.col("last_utc"))
+    distinct = requests.select("request_id", "requested_at").distinct()
+    return distinct.join(by_day, same_day & during, "left").select(
+        "request_id",
+        "run_id",
+        "start_date",
+        whole_hours(F.col("start_date"), asked).alias("age_hours"),
+        covered.eqNullSafe(True).alias("covered"),
+    )
+
+
+def _terms_of_service(snapshots: DataFrame) -> tuple[DataFrame, datetime]:
+    """When each snapshot ``entered`` and ``left`` service, and the time of the last entry.
+
+    A publishable snapshot enters at the time its id spells, and stays until the next one does.
     """
     spans = (
         F.max("start_date").alias("start_date"),
         F.min(valid_time()).alias("first_utc"),
         F.max(valid_time()).alias("last_utc"),
     )
-    entered = run_id_time(F.col("run_id")).alias("entered")
     report = release_report(snapshots, ["run_id"], also=spans).where("publishable")
+    entered = run_id_time(F.col("run_id")).alias("entered")
     served = report.select(entered, "run_id", "start_date", "first_utc", "last_utc")
     history = sorted(served.dropna(subset="entered").collect())
     entries = [term.entered for term in history]
     terms = local_table(
-        requests.sparkSession,
+        snapshots.sparkSession,
         [(*term, left) for term, left in zip(history, [*entries[1:], None])],
         f"{served.schema.toNullable().toDDL()}, left timestamp_ntz",
     )
-    days = F.sequence(F.col("entered").cast("date"), F.coalesce("left", "entered").cast("date"))
-    terms = broadcast_if_small(terms.withColumn("day", F.explode(days)))
-
-    # The last term has no end, so later requests look it up under the day it began.
-    asked = F.col("requested_at")
-    day = F.least(asked, instant(max(entries, default=datetime.min))).cast("date")
-    during = (F.col("entered") <= asked) & (F.isnull("left") | (asked < F.col("left")))
-    distinct = requests.select("request_id", "requested_at").distinct()
-    covered = asked.between(F.col("first_utc"), F.col("last_utc"))
-    return distinct.join(terms, (day == F.col("day")) & during, "left").select(
-        "request_id",
-        "run_id",
-        "start_date",
-        whole_hours(F.col("start_date"), asked).alias("age_hours"),
-        covered.eqNullSafe(True).alias("covered"),
-    )
+    return terms, max(entries, default=datetime.min)

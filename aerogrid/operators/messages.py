@@ -1,5 +1,6 @@
 """Decoded grid messages: checking, selecting and flattening them into long rows."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,13 @@ from pyspark.sql import functions as F
 from aerogrid.defaults import LEAD_HOURS
 from aerogrid.functions.clock import run_start
 from aerogrid.functions.species import Catalog
+from aerogrid.session import shuffle_width
+
+_GRIDS = ("lats", "lons", "grid_values")
+
+# A message is dealt out in bands of this many grid rows.
+_ROWS_PER_BAND = 8
+_SLICES_PER_TASK = 16
 
 
 def select_run(
@@ -24,21 +32,20 @@ def select_run(
 
 def flatten_messages(messages: DataFrame) -> DataFrame:
     """One snapshot row per grid cell of every sound message. A NaN value becomes null."""
-    cells = F.arrays_zip(
-        F.flatten("lats").alias("lat"),
-        F.flatten("lons").alias("lon"),
-        F.flatten("grid_values").alias("value"),
-    )
-    sound = messages.where(_fault().isNull()).withColumn("start_date", _start())
-    return sound.select("*", F.inline(cells)).select(
-        "run_id",
-        "constituent_type",
-        "lat",
-        "lon",
-        F.when(~F.isnan("value"), F.col("value")).alias("constituent_value"),
-        "forecast_time",
-        "start_date",
-    )
+    return _cells(_grid_rows(messages))
+
+
+def flatten_evenly(messages: DataFrame, delivery_count: int) -> DataFrame:
+    """:func:`flatten_messages` with the work shared out, for writing a folder per delivery.
+
+    Grid rows are shuffled while they are still arrays. That spreads even one huge message over
+    many tasks, and of many deliveries each task gets only a few.
+    """
+    width = shuffle_width(messages.sparkSession)
+    slices = math.ceil(_SLICES_PER_TASK * width / max(delivery_count, 1))
+    band = F.floor(F.col("row") / _ROWS_PER_BAND)
+    own_slice = F.pmod(F.xxhash64("message_id", band), F.lit(slices))
+    return _cells(_grid_rows(messages).repartition(width, "run_id", own_slice))
 
 
 def unsound_messages(messages: DataFrame) -> DataFrame:
@@ -52,6 +59,26 @@ def cell_count() -> Column:
     return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
 
 
+def _grid_rows(messages: DataFrame) -> DataFrame:
+    """Each ``row`` of each sound message, as a ``line`` of three aligned arrays."""
+    sound = messages.where(_fault().isNull()).withColumn("start_date", _start())
+    lines = F.posexplode(F.arrays_zip(*_GRIDS)).alias("row", "line")
+    return sound.select("*", lines).drop(*_GRIDS)
+
+
+def _cells(grid_rows: DataFrame) -> DataFrame:
+    cells = F.inline(F.arrays_zip(*(f"line.{grid}" for grid in _GRIDS)))
+    return grid_rows.select("*", cells.alias("lat", "lon", "value")).select(
+        "run_id",
+        "constituent_type",
+        "lat",
+        "lon",
+        F.when(~F.isnan("value"), F.col("value")).alias("constituent_value"),
+        "forecast_time",
+        "start_date",
+    )
+
+
 def _start() -> Column:
     return run_start(F.col("run_date"), F.col("run_hour"))
 

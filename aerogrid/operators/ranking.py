@@ -1,13 +1,13 @@
 """Ranks, row numbers and medians that never need a whole table or a crowded key in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerogrid.session import materialize
+from aerogrid.operators.joins import hint_by_size
+from aerogrid.session import local_table, materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -51,9 +51,10 @@ def assign_ids(rows: DataFrame, order_by: str, start: int = 1) -> DataFrame:
     local_number = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
     ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "id": local_number}))
     sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
-    first_ids = json.dumps(dict(zip(sizes, accumulate(sizes.values(), initial=start))))
-    first_id = F.from_json(F.lit(first_ids), "map<string,bigint>")[F.col("_range").cast("string")]
-    return ranges.withColumn("id", first_id + F.col("id")).drop("_range")
+    first_ids = zip(sizes, accumulate(sizes.values(), initial=start))
+    offsets = local_table(rows.sparkSession, first_ids, "_range int, _first_id bigint")
+    placed = ranges.join(hint_by_size(offsets, len(sizes)), "_range")
+    return placed.withColumn("id", F.col("_first_id") + F.col("id")).drop("_range", "_first_id")
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], major: str, minor: str) -> DataFrame:
@@ -115,6 +116,7 @@ def weighted_summary(rows: DataFrame, keys: Sequence[str], value: str, weight: s
     )
 
     def touches_middle(samples: str) -> Column:
+        """Whether a stretch of ``samples``, after those ``below`` it, holds a middle one."""
         reach = F.col("below") + F.col(samples)
         return F.col("sample_count").between(2 * F.col("below"), 2 * reach)
 

@@ -5,25 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.functions.text import (
-    clean_query,
-    or_default,
-    prefix_regex,
-    search_key,
-    suggestion_label,
-)
-from aerogrid.operators.joins import Audience, hint_by_size, look_up, spread
-from aerogrid.operators.ranking import first_per_key, top_per_key
+from aerogrid.functions.text import clean_query, or_default, search_key
+from aerogrid.operators.joins import look_up
+from aerogrid.operators.ranking import first_per_key
 from aerogrid.schemas import GRID_POINT
-from aerogrid.session import materialize
 
 # The request log's endpoints: autocomplete, one panel per species, one combined chart.
 AUTOCOMPLETE, PANELS, CHART = "cities", "plots", "plot"
 FORECAST_ENDPOINTS = (PANELS, CHART)
 
-MIN_TYPED = 2
-SUGGESTIONS = 10
-
 
 def by_population() -> list[Column]:
     """The order in which matching cities are preferred."""
@@ -83,91 +73,6 @@ def _with_winner(
     return look_up(searches, index, ["search_text"], identity, most_spellings)
 
 
-def prefix_index(cities: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
-    """For every beginning of an ASCII name, how many cities match and the ids of the best."""
-    prefixes = _prefixes(_spelled(cities), MIN_TYPED)
-    counts = prefixes.groupBy("prefix").agg(F.count("*").alias("match_count"))
-    ranked = F.sort_array(F.collect_list(F.struct("position", "geoname_id")))
-    best = top_per_key(prefixes, ["prefix"], by_population(), limit)
-    lists = best.groupBy("prefix").agg(ranked["geoname_id"].alias("geoname_ids"))
-    return counts.join(lists.hint("merge"), "prefix")
-
-
-def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
-    """The most populous cities whose ASCII name starts with what each request has typed.
-
-    ``%`` stands for any run of characters and ``_`` for one. Each distinct text is matched
-    once, however many people typed it.
-    """
-    typed = distinct_requests(requests, [AUTOCOMPLETE]).where(F.length("text") >= MIN_TYPED)
-    pattern = F.rtrim(F.regexp_replace("search_text", "%+", "%"), F.lit("%"))
-    typed = materialize(typed.select("request_id", pattern.alias("pattern")))
-    audience = Audience(typed, ["pattern"], "request_id")
-    matches = _matches(audience, _spelled(cities), limit)
-    best = top_per_key(matches, ["pattern"], by_population(), limit)
-    return audience.join(best).select(
-        "request_id",
-        "position",
-        "geoname_id",
-        "name",
-        "ascii_name",
-        "country_code",
-        suggestion_label(F.col("name"), F.col("country_code")).alias("label"),
-    )
-
-
-def _spelled(cities: DataFrame) -> DataFrame:
-    """Cities with their lower-case ``spelling``, spread out before it is cut into prefixes."""
-    shown = ("geoname_id", "population", "name", "ascii_name", "country_code")
-    return spread(cities.select(*shown, F.lower("ascii_name").alias("spelling")), ["geoname_id"])
-
-
-def _prefixes(spelled: DataFrame, shortest: int) -> DataFrame:
-    length = F.length("spelling")
-    ends = spelled.where(length >= shortest).withColumn(
-        "end", F.explode(F.sequence(F.lit(shortest), length))
-    )
-    return ends.withColumn("prefix", F.left("spelling", F.col("end")))
-
-
-def _matches(patterns: Audience, spelled: DataFrame, limit: int) -> DataFrame:
-    """Pair patterns with the cities they match, by equi-joins on their literal text.
-
-    A pattern is keyed by its ``prefix`` before any wildcard and its longest literal ``piece``
-    after that. A name offers pieces only behind the prefixes, and of the lengths, that some
-    pattern asks for. For a plain prefix the piece is empty and the join alone decides.
-    """
-    literals = F.split("pattern", "[%_]")
-    later = F.slice(F.array_append(literals, ""), 2, F.size(literals))
-    by_length = F.transform(later, lambda piece: F.struct(F.length(piece), piece.alias("text")))
-    key = {"prefix": literals[0], "piece": F.array_max(by_length)["text"]}
-    keyed = materialize(patterns.keys.withColumns(key))
-    asked = keyed.select("prefix", F.length("piece").alias("size")).distinct()
-    asked = asked.where((F.col("prefix") != "") | (F.col("size") > 0))
-
-    size, spelling = F.col("size"), F.col("spelling")
-    last_start = F.when(size > 0, F.length(spelling) - size).otherwise(F.col("end"))
-    pieces = F.transform(F.sequence("end", last_start), lambda at: spelling.substr(at + 1, size))
-    offered = (
-        _prefixes(spelled, 0)
-        .join(hint_by_size(asked, patterns.key_count), "prefix")
-        .where(F.col("end") <= last_start)
-        .select(*spelled.columns, "prefix", F.explode(F.array_distinct(pieces)).alias("piece"))
-    )
-
-    # A pattern of wildcards alone asks only for a least length, so the best names of each length
-    # are all that it can ever return.
-    measured = spelled.withColumn("size", F.length(spelling))
-    best_by_length = top_per_key(measured, ["size"], by_population(), limit).select(
-        *spelled.columns, F.lit("").alias("prefix"), F.lit("").alias("piece")
-    )
-
-    offers = offered.unionByName(best_by_length)
-    pairs = offers.join(hint_by_size(keyed, patterns.key_count), list(key))
-    plain = F.col("pattern") == F.col("prefix")
-    return pairs.where(plain | F.rlike(spelling, prefix_regex(F.col("pattern"))))
-
-
 def frequent_searches(requests: DataFrame, share: float = 0.0015) -> DataFrame:
     """The city names that make up about ``share`` of the forecast requests or more.
 

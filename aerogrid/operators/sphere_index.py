@@ -1,18 +1,32 @@
 """A small tree of spherical caps that tells which cells of the grid can hold a nearest point.
 
 Space is cut into cubic cells, and the index has one leaf per cell that the grid occupies. It
-only narrows the search: distances and ties are settled by the join in :mod:`.nearest`.
+only narrows the search: distances and ties are settled by the join in :mod:`.nearest`. All
+distances here are angles on the unit sphere, in radians.
 """
 
+from typing import TypedDict
+
 import numpy as np
 
 # A cell's id packs its three integer coordinates, this many bits each.
 AXIS_BITS = 13
 
-# In radians, about 6 m: covers float error and distances that tie once they are rounded.
+# About 6 m: covers float error and distances that tie once they are rounded.
 _MARGIN = 1e-6
 
-Level = dict[str, np.ndarray]
+
+class Level(TypedDict):
+    """The cells of one size, as aligned arrays. A plain dictionary, so it can be broadcast."""
+
+    cell: np.ndarray
+    count: np.ndarray
+    # The cap that holds all points of each cell.
+    centre: np.ndarray
+    radius: np.ndarray
+    # The children of cell i of the level above are ``by_parent[starts[i] : starts[i + 1]]``.
+    by_parent: np.ndarray
+    starts: np.ndarray
 
 
 def build_index(
@@ -22,22 +36,21 @@ def build_index(
 
     ``low`` and ``high`` are the corners of the box around each cell's ``counts`` unit vectors.
     """
-    axes = np.array([2 * AXIS_BITS, AXIS_BITS, 0])
-    levels = []
-    while True:
-        halved = ((cells[:, None] >> axes) & ((1 << AXIS_BITS) - 1)) >> 1
-        parents, parent_of = np.unique((halved << axes).sum(axis=1), return_inverse=True)
-        by_parent = np.argsort(parent_of, kind="stable")
-        starts = np.searchsorted(parent_of[by_parent], np.arange(len(parents) + 1))
-        centre, radius = _enclosing_caps(low, high)
-        links = {"by_parent": by_parent, "starts": starts}
-        levels.append({"cell": cells, "count": counts, "centre": centre, "radius": radius} | links)
-        if len(parents) == 1:
-            return levels[::-1]
-        cells = parents
-        counts = np.add.reduceat(counts[by_parent], starts[:-1])
-        low = np.minimum.reduceat(low[by_parent], starts[:-1])
-        high = np.maximum.reduceat(high[by_parent], starts[:-1])
+    parents, parent_of = np.unique(_parent_ids(cells), return_inverse=True)
+    by_parent = np.argsort(parent_of, kind="stable")
+    starts = np.searchsorted(parent_of[by_parent], np.arange(len(parents) + 1))
+    centre, radius = _enclosing_caps(low, high)
+    level = Level(
+        cell=cells, count=counts, centre=centre, radius=radius, by_parent=by_parent, starts=starts
+    )
+    if len(parents) == 1:
+        return [level]
+
+    def merged(how: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return how.reduceat(values[by_parent], starts[:-1])
+
+    above = merged(np.add, counts), merged(np.minimum, low), merged(np.maximum, high)
+    return [*build_index(parents, *above), level]
 
 
 def candidate_cells(
@@ -46,21 +59,20 @@ def candidate_cells(
     """The cells to search for each place's ``wanted`` nearest points, as offsets and cell ids.
 
     On the way down, a cap is dropped when all of it lies beyond another cap that already holds
-    enough points. With ``stretch`` or ``slack`` (radians) it is also dropped when it could
-    improve on that cap by no more than this tolerance.
+    enough points. With ``stretch`` or ``slack`` it is also dropped when it could improve on that
+    cap by no more than this tolerance.
     """
+    # The pairs still in play, in the order of their places. Each place starts at the root.
     everyone = np.arange(len(places))
-    place, node = everyone, np.zeros_like(everyone)
-    farthest = reach = np.full(len(places), np.pi)
+    place, node, farthest = everyone, np.zeros_like(everyone), np.full(len(places), np.pi)
+    # Per place, a distance within which it is sure to find the points it wants.
+    reach = np.full(len(places), np.pi)
     for level in index:
-        first = level["starts"][node]
-        children = level["starts"][node + 1] - first
-        shift = np.repeat(first - (np.cumsum(children) - children), children)
-        node = level["by_parent"][shift + np.arange(len(shift))]
-        place = np.repeat(place, children)
-        to_centre = _arc(places[place] - level["centre"][node])
-        closest = to_centre - level["radius"][node]
-        farthest = np.minimum(np.repeat(farthest, children), to_centre + level["radius"][node])
+        origin, node = _children(level, node)
+        place = place[origin]
+        to_centre, radius = _arc(places[place] - level["centre"][node]), level["radius"][node]
+        closest, farthest = to_centre - radius, np.minimum(farthest[origin], to_centre + radius)
+
         assured = np.where(level["count"][node] >= wanted, farthest, np.pi)
         reach = np.minimum(reach, np.minimum.reduceat(assured, np.searchsorted(place, everyone)))
         limit = reach[place] + _MARGIN
@@ -69,6 +81,21 @@ def candidate_cells(
     return np.searchsorted(place, np.arange(len(places) + 1)), index[-1]["cell"][node]
 
 
+def _children(level: Level, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every child of ``parents``: its parent's position among them, and its own in ``level``."""
+    first = level["starts"][parents]
+    sizes = level["starts"][parents + 1] - first
+    origin = np.repeat(np.arange(len(parents)), sizes)
+    among_siblings = np.arange(len(origin)) - (np.cumsum(sizes) - sizes)[origin]
+    return origin, level["by_parent"][first[origin] + among_siblings]
+
+
+def _parent_ids(cells: np.ndarray) -> np.ndarray:
+    shifts = np.array([2 * AXIS_BITS, AXIS_BITS, 0])
+    coordinates = (cells[:, None] >> shifts) & ((1 << AXIS_BITS) - 1)
+    return ((coordinates // 2) << shifts).sum(axis=1)
+
+
 def _enclosing_caps(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     middle = (low + high) / 2
     centre = middle / np.linalg.norm(middle, axis=1, keepdims=True)

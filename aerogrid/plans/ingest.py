@@ -3,25 +3,21 @@
 What a job cannot use goes to a table of its own under ``<target>/_rejected``, with the reason.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerogrid.functions.species import STANDARD_SPECIES, Catalog
-from aerogrid.operators.messages import flatten_messages, unsound_messages
+from aerogrid.operators.messages import flatten_evenly, unsound_messages
 from aerogrid.operators.places import line_fault, required_rules
 from aerogrid.operators.snapshots import run_ids
 from aerogrid.plans import layouts
-from aerogrid.session import local_table, materialize, shuffle_width
+from aerogrid.session import local_table, materialize
 from aerogrid.sources import grib
 from aerogrid.sources.files import FILE_CONTENTS, empty_file_names, read_files
 from aerogrid.sources.gazetteer import read_zipped_gazetteer
 from aerogrid.sources.parquet import Layout, file_stats
 from aerogrid.sources.published import PublishedTable
 
-_SLICES_PER_TASK = 16
-
 
 def rejects_of(table: PublishedTable, layout: Layout) -> PublishedTable:
     """The table of what the job that writes ``table`` has set aside."""
@@ -65,17 +61,10 @@ def transform_messages(messages: DataFrame, target: str) -> PublishedTable:
     deliveries = run_ids(messages)
     rejects = rejects_of(archive, layouts.REJECTED_MESSAGES)
     rejects.replace_parts(unsound_messages(messages), deliveries)
-    archive.replace_parts(flatten_messages(_in_slices(messages, len(deliveries))), deliveries)
+    archive.replace_parts(flatten_evenly(messages, len(deliveries)), deliveries)
     return archive
 
 
-def _in_slices(messages: DataFrame, delivery_count: int) -> DataFrame:
-    """Deal messages out while still compact: every task gets work, each from few deliveries."""
-    width = shuffle_width(messages.sparkSession)
-    slices = math.ceil(_SLICES_PER_TASK * width / max(delivery_count, 1))
-    return messages.repartition(width, "run_id", F.pmod(F.xxhash64("message_id"), F.lit(slices)))
-
-
 def snapshot_sizes(archive: PublishedTable) -> DataFrame:
     """The rows of each stored snapshot, and the number and size of the files that hold them."""
     parts = archive.current().parts

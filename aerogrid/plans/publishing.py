@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerogrid.functions.species import STANDARD_SPECIES, Catalog
+from aerogrid.operators.autocomplete import prefix_index
 from aerogrid.operators.pages import chart_pages
 from aerogrid.operators.responses import DOCUMENT_SCHEMA, documents
-from aerogrid.operators.search import PANELS, prefix_index
+from aerogrid.operators.search import PANELS
 from aerogrid.operators.series import location_series
 from aerogrid.plans import layouts
 from aerogrid.session import fresh_folder

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerogrid.operators import search, spelling
+from aerogrid.operators import autocomplete, search, spelling
 from aerogrid.plans.publishing import publish_prefix_index
 from aerogrid.session import work_folder
 from aerogrid.sources.tables import read_table
@@ -10,7 +10,7 @@ from aerogrid.sources.tables import read_table
 
 def suggest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most populous matching cities for every autocomplete request."""
-    return search.suggest(_requests(spark, data_dir), _cities(spark, data_dir))
+    return autocomplete.suggest(_requests(spark, data_dir), _cities(spark, data_dir))
 
 
 def resolve_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from aerogrid.streaming.runner import watch_parquet
 def refresh_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest valid delivery in service as they arrive; return the one finally served."""
     target, checkpoint = _folders(spark)
-    messages = _watch(spark, data_dir, "grid_messages")
+    messages = deliveries.watch_whole_deliveries(spark, table_path(data_dir, "grid_messages"))
     deliveries.serve_newest_run(messages, target, checkpoint).awaitTermination()
     served = PublishedTable(spark, target, layouts.SERVED_FORECAST)
     run_id = F.lit(served.current().notes.get("run_id")).cast("string").alias("run_id")

@@ -15,11 +15,12 @@ from aerogrid.operators.quality import load_outcome, release_report
 from aerogrid.operators.snapshots import one_run
 from aerogrid.plans import layouts
 from aerogrid.plans.ingest import empty_files
+from aerogrid.schemas import GRID_MESSAGES
 from aerogrid.session import materialize
 from aerogrid.sources import grib
 from aerogrid.sources.parquet import Layout
 from aerogrid.sources.published import WHOLE, PublishedTable, folders_of
-from aerogrid.streaming.runner import start, watch_files
+from aerogrid.streaming.runner import UNSPLIT_BATCHES, start, watch_files, watch_parquet
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,11 @@ def _ledger_entries(messages: DataFrame, rows: DataFrame) -> DataFrame:
     return entries.fillna(0, ["row_count", "missing_count"])
 
 
+def watch_whole_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of messages whose batches take all that has landed, so none cuts a delivery."""
+    return watch_parquet(spark, path, GRID_MESSAGES, UNSPLIT_BATCHES)
+
+
 def serve_newest_run(
     messages: DataFrame,
     served: str,

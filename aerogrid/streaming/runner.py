@@ -1,40 +1,37 @@
 """What all the streams share: their file source and the way they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from aerogrid.sources.files import BINARY_FILE_SCHEMA, Storage, named_contents
 
-# A backlog is worked off in batches of about this many bytes, so a stop loses only one of them.
-BYTES_PER_BATCH = 64 * 2**30
+# How much a batch may hold. A bounded one works off a backlog in steps, of which a stop loses one.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": 64 * 2**30}
+UNSPLIT_BATCHES = {}
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the ``file_name`` and ``content`` of the files that land in ``folder``."""
-    return named_contents(_reader(spark, BINARY_FILE_SCHEMA).format("binaryFile").load(folder))
+    reader = _reader(spark, BINARY_FILE_SCHEMA, BOUNDED_BATCHES)
+    return named_contents(reader.format("binaryFile").load(folder))
 
 
 def watch_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, batching: Mapping[str, int] = BOUNDED_BATCHES
 ) -> DataFrame:
     """A stream of the Parquet files that land in the folder ``path``, or of that one file."""
     if not Storage(spark, path).is_folder(path):
         # The file source takes folders and patterns only.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return _reader(spark, schema, files_per_batch).parquet(path)
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return _reader(spark, schema, batching).parquet(path)
 
 
-def _reader(
-    spark: SparkSession, schema: str, files_per_batch: int | None = None
-) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: str, batching: Mapping[str, int]) -> DataStreamReader:
     # By default the source ignores files a week older than the newest, as copied ones can be.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **batching)
 
 
 def start(

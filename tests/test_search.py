@@ -1,7 +1,9 @@
 import random
+import re
 from collections import Counter
 
 from aerogrid.operators import search
+from aerogrid.operators.autocomplete import suggest
 from aerogrid.operators.spelling import near_misses
 from tests.brute_force import edit_distance
 from tests.builders import city, request, table
@@ -12,7 +14,7 @@ def test_suggestions_search_ascii_names_from_two_characters(spark):
     cities = [city(1, "Helsinki", population=9), city(2, "Hämeenlinna", ascii_name="Hameenlinna")]
     typed = ["h", " HE ", "hä", "h_", "%linn", "h%%", "%%"]
     requests = [request(at, text, "cities") for at, text in enumerate(typed)]
-    found = search.suggest(table(spark, "city_requests", requests), table(spark, "cities", cities))
+    found = suggest(table(spark, "city_requests", requests), table(spark, "cities", cities))
     both = ["Helsinki, FI", "Hämeenlinna, FI"]
     lists = [[], both[:1], [], both, both[1:], both, both]
     assert rows_of(found, "request_id", "position", "label") == [
@@ -20,6 +22,21 @@ def test_suggestions_search_ascii_names_from_two_characters(spark):
     ]
 
 
+def test_wildcard_suggestions_equal_a_comparison_with_every_name(spark, either_size):
+    rng = random.Random(11)
+    names = ["".join(rng.choices("aabö😀%", k=rng.randrange(9))) for _ in range(300)]
+    typed = ["".join(rng.choices("aabö😀%%_", k=rng.randrange(2, 7))) for _ in range(600)]
+    expected = []
+    for at, text in enumerate(typed):
+        regex = re.compile(text.replace("%", ".*").replace("_", "."))
+        matching = [number for number, name in enumerate(names) if regex.match(name)]
+        expected += [(at, *entry) for entry in enumerate(matching[:10], 1)]
+    requests = [request(at, text, "cities") for at, text in enumerate(typed)]
+    cities = [city(*entry) for entry in enumerate(names)]
+    found = suggest(table(spark, "city_requests", requests), table(spark, "cities", cities))
+    assert rows_of(found, "request_id", "position", "geoname_id") == expected
+
+
 def test_the_most_populous_namesake_answers_to_either_spelling(spark):
     cities = [
         city(1, "Ii", population=None),

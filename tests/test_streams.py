@@ -39,7 +39,8 @@ def catch_up(spark, tmp_path):
     """Start a job on the landing folder from its checkpoint, and wait until it has caught up."""
 
     def run(job, name, *inputs, **options):
-        stream = watch_parquet(spark, str(tmp_path / "landing"), TABLES[name], files_per_batch=1)
+        file_by_file = {"maxFilesPerTrigger": 1}
+        stream = watch_parquet(spark, str(tmp_path / "landing"), TABLES[name], file_by_file)
         folders = str(tmp_path / "target"), str(tmp_path / "checkpoint")
         job(stream, *inputs, *folders, **options).awaitTermination()
 
