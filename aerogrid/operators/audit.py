@@ -12,7 +12,7 @@ from aerogrid.functions.clock import instant, run_id_time, valid_time, whole_hou
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
 from aerogrid.operators.geocoding import residents
-from aerogrid.operators.joins import broadcast_if_small, hint_by_size
+from aerogrid.operators.joins import hint_by_size, look_up
 from aerogrid.operators.quality import release_report
 from aerogrid.operators.snapshots import MICRO_POINT, decimal_point, located, run_ids
 from aerogrid.schemas import POINT
@@ -144,23 +144,28 @@ def grid_differences(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
 def age_at_request(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each request, the snapshot then in service, its age, and whether it covered that time.
 
-    The as-of join is an equi-join on the calendar day, to the one or two terms of service that
-    touch it. The last term has no end, so later requests look it up under the day it began.
+    The as-of join is a lookup of the calendar day, which gives the one or two terms of service
+    that touch it. The last term has no end, so later requests find it under the day it began.
     """
     terms, last_entry = _terms_of_service(snapshots)
     days = F.sequence(F.col("entered").cast("date"), F.coalesce("left", "entered").cast("date"))
-    by_day = broadcast_if_small(terms.withColumn("day", F.explode(days)))
+    calendar = (
+        terms.withColumn("day", F.explode(days))
+        .groupBy("day")
+        .agg(F.sort_array(F.collect_list(F.struct(*terms.columns))).alias("terms"))
+    )
 
     asked = F.col("requested_at")
-    same_day = F.least(asked, instant(last_entry)).cast("date") == F.col("day")
-    during = (F.col("entered") <= asked) & (F.isnull("left") | (asked < F.col("left")))
-    covered = asked.between(F.col("first_utc"), F.col("last_utc"))
-    distinct = requests.select("request_id", "requested_at").distinct()
-    return distinct.join(by_day, same_day & during, "left").select(
+    day = F.least(asked, instant(last_entry)).cast("date")
+    dated = requests.select("request_id", asked).distinct().withColumn("day", day)
+    begun = F.filter("terms", lambda term: term["entered"] <= asked)
+    served = look_up(dated, calendar, ["day"], "request_id", calendar.count())
+    covered = asked.between(F.col("term.first_utc"), F.col("term.last_utc"))
+    return served.withColumn("term", F.try_element_at(begun, F.lit(-1))).select(
         "request_id",
-        "run_id",
-        "start_date",
-        whole_hours(F.col("start_date"), asked).alias("age_hours"),
+        "term.run_id",
+        "term.start_date",
+        whole_hours(F.col("term.start_date"), asked).alias("age_hours"),
         covered.eqNullSafe(True).alias("covered"),
     )
 

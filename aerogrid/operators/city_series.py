@@ -42,6 +42,7 @@ def hand_out(values: DataFrame, audience: Audience) -> DataFrame:
     The hours of a point go to different tasks, which shares out the work of a crowded one. The
     shuffle also keeps Spark from redoing the conversion to local time for every row it emits.
     """
+    audience, values = audience.in_lanes(values)
     return audience.multiply(spread(localized(values, audience), [*SERIES, "valid_utc"]))
 
 

@@ -4,18 +4,21 @@ Adaptive execution splits a join partition only when its input is large and neit
 just aggregated by the same key. Here one side usually is such an aggregate, or the input is
 modest and the output hundreds of times larger, so crowded keys are salted explicitly.
 
-Every broadcast hint in the library is set in this module, and only after a count.
+Every broadcast hint in the library is set in this module. A table gets one only after its rows
+were counted and found to fit ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
-from aerogrid.session import materialize, shuffle_width
+from aerogrid.session import broadcast_limit, materialize, shuffle_width
 
-# The most rows, of a few narrow columns, that are sent to every executor.
-BROADCAST_ROWS = 500_000
+# The bytes that a number or a time takes in a broadcast, and those allowed for a name.
+_FIXED_BYTES = 8
+_VARIABLE_BYTES = 24
 
 # Up to this many keys are spelled out in a filter, which lets a scan skip files and pages.
 LISTED_KEYS = 64
@@ -26,9 +29,16 @@ MIN_SLICE_ROWS = 2_000
 _SLICES_PER_PARTITION = 4
 
 
+def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Whether ``row_count`` rows with the columns of ``rows`` may be sent to every executor."""
+    fixed = [isinstance(field.dataType, (NumericType, DatetimeType)) for field in rows.schema]
+    row_bytes = sum(_FIXED_BYTES if is_fixed else _VARIABLE_BYTES for is_fixed in fixed)
+    return row_count * row_bytes <= broadcast_limit(rows.sparkSession)
+
+
 def hint_by_size(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table of at most ``row_count`` rows for broadcast, or for a shuffled join."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
+    """Mark a table of at most ``row_count`` rows for broadcast, or else for a shuffled join."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows.hint("merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -57,7 +67,9 @@ class Audience:
 
         When there are too many keys to broadcast, such facts are left to the join that follows.
         """
-        return self._match(facts, "left_semi") if self.key_count <= BROADCAST_ROWS else facts
+        if not fits_broadcast(self.keys, self.key_count):
+            return facts
+        return self._match(facts, "left_semi")
 
     def per_key(self, facts: DataFrame) -> DataFrame:
         """``facts`` that have only some of the key columns, once for each key that they match."""
@@ -69,23 +81,43 @@ class Audience:
         The output is the real work, so the join runs at the session's full width instead of at
         one chosen from the size of its input.
         """
-        rows, facts, on = self._salted(facts)
+        rows, facts, on = self._salted(facts, "_salt")
         spread_facts = facts.repartition(self._width, *on).hint("merge")
         return rows.repartition(self._width, *on).join(spread_facts, on, how).drop("_salt")
 
     def multiply(self, facts: DataFrame) -> DataFrame:
-        """The inner join for when a key has many ``facts``, possibly most of them all.
+        """The inner :meth:`join` for when each key has hundreds of ``facts``, spread over tasks.
 
-        A small audience is broadcast, and the facts stay where they are. A large one is salted
-        for its own crowded keys, which leaves adaptive execution to split those of the facts.
+        An audience that is small enough is broadcast, and the facts then stay where they are.
         """
-        if self._row_count <= BROADCAST_ROWS:
+        if self._is_small():
             return facts.join(F.broadcast(self.rows), self.on)
-        rows, facts, on = self._salted(facts)
-        return facts.join(rows.hint("merge"), on).drop("_salt")
+        return self.join(facts)
+
+    def in_lanes(self, facts: DataFrame) -> tuple["Audience", DataFrame]:
+        """This audience and ``facts``, prepared for when one key may hold most of the facts too.
+
+        The roles are turned around: such a key's facts are dealt into lanes, its rows are copied
+        to each lane, and the lane becomes part of the key. A broadcast audience needs none.
+        """
+        if self._is_small():
+            return self, facts
+        identified = facts.withColumn("_fact", F.xxhash64(F.spark_partition_id(), *facts.columns))
+        reverse = Audience(identified, self._shared_with(facts), "_fact")
+        facts_in_lanes, rows_in_lanes, on = reverse._salted(self.rows, "_lane")
+        if "_lane" not in on:
+            return self, facts
+        audience = Audience(rows_in_lanes, [*self.on, "_lane"], self.identity)
+        return audience, facts_in_lanes.drop("_fact")
+
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.rows, self._row_count)
+
+    def _shared_with(self, facts: DataFrame) -> list[str]:
+        return [name for name in self.on if name in facts.columns]
 
     def _match(self, facts: DataFrame, how: str) -> DataFrame:
-        shared = [name for name in self.on if name in facts.columns]
+        shared = self._shared_with(facts)
         if self.key_count <= LISTED_KEYS:
             # As text, decimals and times come back exactly as the column's own type.
             listed = self.keys.select(*(F.col(name).cast("string") for name in shared)).collect()
@@ -94,7 +126,8 @@ class Audience:
                 facts = facts.where(F.col(name).isin([F.lit(text).cast(kind) for text in texts]))
         return facts.join(hint_by_size(self.keys, self.key_count), shared, how)
 
-    def _salted(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    def _salted(self, facts: DataFrame, column: str) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The rows, the facts and their join key, with a salt ``column`` if any key is crowded."""
         fair_share = max(MIN_SLICE_ROWS, self._row_count / (_SLICES_PER_PARTITION * self._width))
         if self._largest <= fair_share:
             return self.rows, facts, self.on
@@ -111,13 +144,13 @@ class Audience:
 
         def salt(side: DataFrame, value: Column) -> DataFrame:
             marked = side.withColumn("_key", key_hash).join(F.broadcast(crowded), "_key", "left")
-            return marked.withColumn("_salt", value).drop("_key", "_slices")
+            return marked.withColumn(column, value).drop("_key", "_slices")
 
         same_types = {name: F.col(name).cast(self.rows.schema[name].dataType) for name in self.on}
         return (
             salt(self.rows, F.pmod(F.xxhash64(self.identity), slices)),
             salt(facts.withColumns(same_types), F.explode(F.sequence(F.lit(0), slices - 1))),
-            [*self.on, "_salt"],
+            [*self.on, column],
         )
 
 
@@ -125,7 +158,7 @@ def look_up(
     rows: DataFrame, index: DataFrame, on: Sequence[str], identity: str, index_rows: int
 ) -> DataFrame:
     """Left join ``rows`` to an ``index`` that has one row per key and at most ``index_rows``."""
-    if index_rows <= BROADCAST_ROWS:
+    if fits_broadcast(index, index_rows):
         return rows.join(F.broadcast(index), list(on), "left")
     return Audience(rows, on, identity).join(index, "left")
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerogrid.operators.joins import hint_by_size
+from aerogrid.operators.joins import hint_by_size, spread
 from aerogrid.session import local_table, materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
@@ -70,22 +70,26 @@ def number_within(rows: DataFrame, keys: Sequence[str], major: str, minor: str)
 
 
 def _number_in_blocks(rows: DataFrame, keys: Sequence[str], major: str, minor: str) -> DataFrame:
-    """Number each ``major`` value on its own and offset it. Repeats travel as one counted row."""
-    tallies = materialize(rows.groupBy(*keys, major, minor).agg(F.count("*").alias("copies")))
+    """Number each value of ``major`` on its own, and offset it by the sizes of those before.
 
-    def before(partition: Sequence[str], order: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(order)
+    The repeats in one input partition travel as one counted row, and are written out again last.
+    """
+    block = [*keys, major]
+    tagged = rows.withColumn("origin", F.spark_partition_id())
+    tallies = materialize(tagged.groupBy(*block, minor, "origin").agg(F.count("*").alias("copies")))
+
+    def copies_before(partition: Sequence[str], *order: str) -> Column:
+        frame = Window.partitionBy(*partition).orderBy(*order)
         return F.sum("copies").over(frame) - F.col("copies")
 
-    blocks = tallies.groupBy(*keys, major).agg(F.sum("copies").alias("copies"))
-    offsets = blocks.select(*keys, major, before(keys, major).alias("offset"))
-    placed = tallies.join(offsets.hint("merge"), [*keys, major]).withColumn(
-        "offset", F.col("offset") + before([*keys, major], minor)
+    sizes = tallies.groupBy(*block).agg(F.sum("copies").alias("copies"))
+    offsets = sizes.select(*block, copies_before(keys, major).alias("offset"))
+    placed = tallies.join(offsets.hint("merge"), block).withColumn(
+        "offset", F.col("offset") + copies_before(block, minor, "origin")
     )
     positions = F.sequence(F.col("offset") + 1, F.col("offset") + F.col("copies"))
-    return placed.select(
-        *keys, major, minor, F.explode(positions.cast("array<int>")).alias("position")
-    )
+    position = F.explode(positions.cast("array<int>")).alias("position")
+    return spread(placed, [*keys, "offset"]).select(*block, minor, position)
 
 
 def weighted_summary(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

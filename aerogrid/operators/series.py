@@ -71,7 +71,7 @@ def location_points(locations: DataFrame) -> DataFrame:
 def location_series(locations: DataFrame, forecast: DataFrame) -> DataFrame:
     """The numbered series at each named location, in UTC, without labels or clipping."""
     audience = Audience(location_points(locations), POINT, "name")
-    numbered = order_by_time(timed_values(audience.wanted(forecast)))
+    audience, numbered = audience.in_lanes(order_by_time(timed_values(audience.wanted(forecast))))
     value = F.col("value").alias("constituent_value")
     return audience.multiply(numbered).select(
         "name", "constituent_type", "position", "valid_utc", value

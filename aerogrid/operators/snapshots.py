@@ -127,7 +127,7 @@ def fill_holes(snapshots: DataFrame) -> DataFrame:
     """Estimate each missing value by growing its field's known values into the hole.
 
     Returns the missing points with a ``filled_value`` and the ``fill_round`` that reached them,
-    both null where no known value is connected. Only rows in or beside a hole are shuffled.
+    both null where no known value is connected. Only sites in or beside a hole are worked on.
     """
 
     def sited(rows: DataFrame) -> DataFrame:
@@ -137,12 +137,13 @@ def fill_holes(snapshots: DataFrame) -> DataFrame:
     value, place = F.col("constituent_value"), ["lattice", "site"]
     gaps = materialize(sited(snapshots.where(~is_finite(value))).select(*FIELD, *place).distinct())
     beside = F.array(*(F.col("site") + step for step in (0, *lattice.SIDEWAYS)))
-    wanted = gaps.select("lattice", F.explode(beside).alias("site"))
+    wanted = gaps.select("lattice", F.explode(beside).alias("site")).distinct()
+    # The optimizer moves a broadcast join below the aggregate. A shuffled one meets no repeats.
     sites = (
         sited(Audience(gaps, FIELD, "site").wanted(snapshots))
-        .join(broadcast_if_small(wanted), place, "left_semi")
         .groupBy(*place, "forecast_time", *MICRO_POINT)
         .agg(F.max(F.when(is_finite(value), value)).alias("value"))
+        .join(broadcast_if_small(wanted), place, "left_semi")
     )
     return lattice.grow_values(sites).select(
         *(f"lattice.{name}" for name in RUN_SPECIES),

@@ -62,4 +62,7 @@ DAMAGED_FILES = Layout(
 REJECTED_MESSAGES = Layout(f"{schemas.GRID_MESSAGES}, reason string", part_by="run_id")
 REJECTED_ROWS = Layout(f"{schemas.FORECAST_SNAPSHOTS}, reason string")
 REJECTED_LINES = Layout("line string, reason string")
-REJECTED_PLACES = Layout(f"{schemas.GAZETTEER}, reason string")
+REJECTED_PLACES = Layout(
+    """geonameid bigint, name string, asciiname string, country_code string, admin1_code string,
+    population bigint, timezone string, latitude double, longitude double, reason string"""
+)

@@ -1,5 +1,6 @@
 """Whole files on shared storage: landed inputs, published pages and small marker files."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -9,6 +10,8 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerogrid.session import fresh_folder
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_CONTENTS = "file_name string, content binary"
 
@@ -19,17 +22,18 @@ class Storage:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """``path`` made absolute, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder in ascending order; none if it does not exist."""
-        if not self.is_folder(folder):
+        if not self._fs.isDirectory(self._path(folder)):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(filter(_is_visible, names))
@@ -57,9 +61,16 @@ class Storage:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
-    def remove(self, path: str) -> None:
-        """Remove a file or folder that the caller itself created in this run."""
-        self._fs.delete(self._path(path), True)
+    def own_folder(self, parent: str, label: str) -> str:
+        """A fresh path under ``parent``, of the only kind that :meth:`remove_if_own` removes."""
+        folder = fresh_folder(parent, label)
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove one of this object's own folders, or a folder in one. Any other is left alone."""
+        if folder in self._own_folders or posixpath.dirname(folder) in self._own_folders:
+            self._fs.delete(self._path(folder), True)
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerogrid.session import fresh_folder, local_table
+from aerogrid.session import local_table
 from aerogrid.sources.files import Storage
 from aerogrid.sources.parquet import PART, Layout, write_arranged
 
@@ -57,7 +57,6 @@ class PublishedTable:
         self.layout = layout
         self._storage = Storage(spark, path)
         self.path = self._storage.qualified(path)
-        self._written: set[str] = set()
 
     def current(self) -> Version:
         """The version that readers now get; its number is 0 if there is none yet."""
@@ -94,13 +93,11 @@ class PublishedTable:
         """Write ``rows`` to fresh folders that no reader sees yet, one for each part."""
         self._refuse_plain_parquet()
         layout = replace(self.layout, part_by=part_by or self.layout.part_by)
-        folder = fresh_folder(self.path, "data")
+        folder = self._storage.own_folder(self.path, "data")
         write_arranged(rows, folder, layout)
-        staged = {WHOLE: [folder]}
-        if layout.part_by:
-            staged = {_part_name(at): [f"{folder}/{at}"] for at in self._storage.names(folder)}
-        self._written.update(folders_of(staged))
-        return staged
+        if not layout.part_by:
+            return {WHOLE: [folder]}
+        return {_part_name(name): [f"{folder}/{name}"] for name in self._storage.names(folder)}
 
     def discard(self, staged: Parts) -> None:
         """Give up staged folders that will not be published."""
@@ -167,9 +164,8 @@ class PublishedTable:
         self._drop_own(superseded.difference(folders_of(base.parts), folders_of(parts)))
 
     def _drop_own(self, folders: Iterable[str]) -> None:
-        for folder in self._written.intersection(folders):
-            self._storage.remove(folder)
-            self._written.remove(folder)
+        for folder in folders:
+            self._storage.remove_if_own(folder)
 
     def _version(self, number: int) -> Version:
         if number < 1:

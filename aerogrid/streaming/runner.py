@@ -22,7 +22,7 @@ def watch_parquet(
     spark: SparkSession, path: str, schema: str, batching: Mapping[str, int] = BOUNDED_BATCHES
 ) -> DataFrame:
     """A stream of the Parquet files that land in the folder ``path``, or of that one file."""
-    if not Storage(spark, path).is_folder(path):
+    if Storage(spark, path).is_file(path):
         # The file source takes folders and patterns only.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"

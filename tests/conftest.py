@@ -1,9 +1,10 @@
 import os
+from contextlib import nullcontext
 
 import pytest
 
-from aerogrid.operators import components, joins, nearest, proximity, ranking
 from aerogrid.session import build_session
+from tests.limits import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -33,19 +34,8 @@ def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
-def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
-    """Make a handful of rows count as too many to broadcast, index finely or keep together."""
-    patch.setattr(joins, "BROADCAST_ROWS", 0)
-    patch.setattr(joins, "LISTED_KEYS", 0)
-    patch.setattr(joins, "MIN_SLICE_ROWS", 1)
-    patch.setattr(nearest, "MAX_INDEX_CELLS", 0)
-    patch.setattr(components, "LOCAL_EDGES", 10)
-    patch.setattr(proximity, "DIRECT_COMPARISONS", 40)
-    patch.setattr(ranking, "MAX_SORTED_ROWS", 1)
-
-
 @pytest.fixture(params=["small", "large"])
-def either_size(request, monkeypatch):
+def either_size(request, spark):
     """Run a test both the way small inputs are handled and the way very large ones are."""
-    if request.param == "large":
-        lower_size_limits(monkeypatch)
+    with as_if_large(spark) if request.param == "large" else nullcontext():
+        yield

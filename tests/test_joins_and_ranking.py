@@ -9,6 +9,7 @@ from aerogrid.operators import joins, ranking
 from aerogrid.session import local_table
 from aerogrid.sources.parquet import sort_evenly
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.limits import broadcasting_up_to
 
 
 def crowd_of(spark, size):
@@ -57,6 +58,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert largest_share(joins.Audience(crowd_of(spark, 90_000), ["key"], "id").join(facts)) < 0.22
 
 
+def test_keys_crowded_on_either_side_are_spread_when_nothing_can_be_broadcast(spark):
+    number = F.col("id")
+    rows = spark.range(90_000).withColumn("key", F.when(number < 30_000, 0).otherwise(number))
+    facts = spark.range(180_000, numPartitions=64).select(
+        F.when(number % 3 == 1, 30_000).otherwise(number % 90_000).alias("key")
+    )
+    with broadcasting_up_to(spark, "-1"):
+        audience, in_lanes = joins.Audience(rows, ["key"], "id").in_lanes(facts)
+        joined = audience.multiply(in_lanes)
+        assert rows_of(joined, "id", "key") == rows_of(rows.join(facts, "key"), "id", "key")
+        assert largest_share(joined.where("key = 30000")) < 0.5
+        assert largest_share(joined) < 0.25
+
+
 def test_spreading_parts_equal_rows(spark):
     copies = spark.range(64_000, numPartitions=64).select(F.lit(0).alias("key"))
     assert largest_share(joins.spread(copies, ["key"])) < 0.25
@@ -70,20 +85,21 @@ def test_sorting_splits_a_key_with_a_third_of_the_rows(spark):
     assert largest_share(ordered) < 0.3
 
 
-def test_only_tables_under_the_limit_are_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
-    for size, strategy in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
-        joined = spark.range(99).join(joins.broadcast_if_small(spark.range(size)), "id")
-        assert strategy in plan_of(joined)
+@pytest.mark.parametrize("limit", ["1024", "1024b", "1k", "1KB"])
+def test_only_tables_under_the_limit_are_broadcast(spark, limit):
+    with broadcasting_up_to(spark, limit):
+        for size, strategy in ((128, "BroadcastHashJoin"), (129, "SortMergeJoin")):
+            joined = spark.range(99).join(joins.broadcast_if_small(spark.range(size)), "id")
+            assert strategy in plan_of(joined)
 
 
-def test_a_large_audience_is_never_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
-    rows, facts = spark.range(101).withColumn("key", F.col("id")), facts_of(spark, per_key=1)
-    audience = joins.Audience(rows, ["key"], "id")
-    for operation in (audience.wanted, audience.per_key, audience.join, audience.multiply):
-        assert "Broadcast" not in plan_of(operation(facts))
-    assert "Broadcast" not in plan_of(joins.look_up(rows, facts, ["key"], "id", index_rows=300))
+def test_a_large_audience_is_never_broadcast(spark):
+    rows, facts = spark.range(129).withColumn("key", F.col("id")), facts_of(spark, per_key=1)
+    with broadcasting_up_to(spark, "1k"):
+        audience = joins.Audience(rows, ["key"], "id")
+        for operation in (audience.wanted, audience.per_key, audience.join, audience.multiply):
+            assert "Broadcast" not in plan_of(operation(facts))
+        assert "Broadcast" not in plan_of(joins.look_up(rows, facts, ["key"], "id", index_rows=300))
 
 
 @pytest.mark.parametrize("size", [0, 1, 200_000])

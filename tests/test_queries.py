@@ -8,7 +8,7 @@ import pytest
 from aerogrid.queries.catalog import has_sql, named_queries, sql_for
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.compare import assert_matches_sql, connect, plan_of
-from tests.conftest import lower_size_limits
+from tests.limits import as_if_large
 
 QUERIES = named_queries()
 
@@ -21,8 +21,7 @@ def data_dir(request, spark, sample_dir, tmp_path_factory):
     elif request.param == "empty":
         yield write_empty_tables(tmp_path_factory.mktemp("empty"))
     else:
-        with pytest.MonkeyPatch.context() as patch:
-            lower_size_limits(patch)
+        with as_if_large(spark):
             yield write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from aerogrid.defaults import ReleaseGate
 from aerogrid.plans import layouts
@@ -100,6 +100,11 @@ def test_only_a_newer_valid_run_replaces_the_served_one(spark, tmp_path, land, c
     assert deliver(message("e", run_date=20260328)) == (2, "e")
 
 
+def test_a_mistyped_landing_folder_is_an_error_not_an_empty_stream(catch_up):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        catch_up(deliveries.track_progress, "grid_messages")
+
+
 def test_a_running_stream_drops_the_versions_it_has_superseded(tmp_path, land, catch_up):
     for number in range(4):
         land("grid_messages", [message(message_id=number)])
