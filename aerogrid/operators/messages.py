@@ -45,7 +45,7 @@ def flatten_evenly(messages: DataFrame, delivery_count: int) -> DataFrame:
     slices = math.ceil(_SLICES_PER_TASK * width / max(delivery_count, 1))
     band = F.floor(F.col("row") / _ROWS_PER_BAND)
     own_slice = F.pmod(F.xxhash64("message_id", band), F.lit(slices))
-    return _cells(_grid_rows(messages).repartition(width, "run_id", own_slice))
+    return _cells(_grid_rows(messages).repartition("run_id", own_slice))
 
 
 def unsound_messages(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from aerogrid import schemas
-from aerogrid.session import shuffle_width
 from aerogrid.sources.files import read_files
 
 # Spark's casts also accept edge spaces, "NaN" and suffixes such as "1d", which are not numbers.
@@ -33,7 +32,7 @@ def read_zipped_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     whole cluster shares the parsing.
     """
     lines = read_files(spark, folder, "*.zip").select("content").mapInArrow(_unzip, "line string")
-    return parse_lines(lines.repartition(shuffle_width(spark)))
+    return parse_lines(lines.hint("rebalance"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -53,6 +53,9 @@ _MAX_POINTS = 65_000_000
 # Bound the size of one Arrow batch, however large the messages are.
 _POINTS_PER_BATCH = 2_000_000
 
+# Keeps a small delivery from being written as many tiny files.
+_MIN_POINTS_PER_TASK = 50_000
+
 
 def split_messages(files: DataFrame) -> DataFrame:
     """Cut the ``content`` of each file into one row per message, with its values still packed.
@@ -79,12 +82,17 @@ def file_status(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, species: Catalog) -> DataFrame:
-    """Unpack messages into one row per grid point, with a null value where it is missing."""
+    """Unpack messages into one row per grid point, with a null value where it is missing.
+
+    The points are counted first, since the bytes say little: a field of zeros takes none.
+    """
+    points = messages.agg(F.sum("point_count")).first()[0] or 0
+    task_count = min(points // _MIN_POINTS_PER_TASK + 1, shuffle_width(messages.sparkSession))
     spread = (
         messages.where(F.col("point_count") > 0)
         .drop("byte_count", "offset", "message_bytes")
         .withColumn("constituent_type", species.code_of(F.col("grib_code")))
-        .repartition(shuffle_width(messages.sparkSession))
+        .repartition(task_count)
     )
     unpacked = spread.drop(*_PACKING).withColumn("values", F.lit(None).cast("array<double>"))
     cells = spread.mapInArrow(_unpack, unpacked.schema).select(
