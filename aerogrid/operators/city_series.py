@@ -37,13 +37,14 @@ def localized(values: DataFrame, audience: Audience) -> DataFrame:
 
 
 def hand_out(values: DataFrame, audience: Audience) -> DataFrame:
-    """Give each row of the audience all the :func:`localized` values of its grid point.
-
-    The hours of a point go to different tasks, which shares out the work of a crowded one. The
-    shuffle also keeps Spark from redoing the conversion to local time for every row it emits.
-    """
+    """Give each row of the audience all the :func:`localized` values of its grid point."""
     audience, values = audience.in_lanes(values)
-    return audience.multiply(spread(localized(values, audience), [*SERIES, "valid_utc"]))
+    values = localized(values, audience)
+    if audience.is_small:
+        # The hours of a point go to different tasks, which shares out the work of a crowded one.
+        # The shuffle also keeps Spark from converting to local time again for each row it emits.
+        values = spread(values, [*SERIES, "valid_utc"])
+    return audience.multiply(values)
 
 
 def city_values(cities: DataFrame, forecast: DataFrame, species: Catalog) -> DataFrame:

@@ -61,6 +61,7 @@ class Audience:
         totals = self._census.agg(F.count("*"), F.sum("count"), F.max("count")).first()
         self.key_count, self._row_count, self._largest = (total or 0 for total in totals)
         self.keys = self._census.select(*on)
+        self.is_small = fits_broadcast(rows, self._row_count)
 
     def wanted(self, facts: DataFrame) -> DataFrame:
         """Drop, without a shuffle, the ``facts`` whose key columns match no row of the audience.
@@ -90,7 +91,7 @@ class Audience:
 
         An audience that is small enough is broadcast, and the facts then stay where they are.
         """
-        if self._is_small():
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), self.on)
         return self.join(facts)
 
@@ -100,7 +101,7 @@ class Audience:
         The roles are turned around: such a key's facts are dealt into lanes, its rows are copied
         to each lane, and the lane becomes part of the key. A broadcast audience needs none.
         """
-        if self._is_small():
+        if self.is_small:
             return self, facts
         identified = facts.withColumn("_fact", F.xxhash64(F.spark_partition_id(), *facts.columns))
         reverse = Audience(identified, self._shared_with(facts), "_fact")
@@ -110,9 +111,6 @@ class Audience:
         audience = Audience(rows_in_lanes, [*self.on, "_lane"], self.identity)
         return audience, facts_in_lanes.drop("_fact")
 
-    def _is_small(self) -> bool:
-        return fits_broadcast(self.rows, self._row_count)
-
     def _shared_with(self, facts: DataFrame) -> list[str]:
         return [name for name in self.on if name in facts.columns]
 

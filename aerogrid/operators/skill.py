@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aerogrid.functions.clock import instant, valid_time
+from aerogrid.functions.clock import hours, instant, valid_time
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import clip_floor
 from aerogrid.operators.snapshots import MICRO_POINT, decimal_point, usable
@@ -21,6 +21,9 @@ from aerogrid.session import local_table, materialize
 
 TARGET = ["valid_utc", *MICRO_POINT, "constituent_type"]
 
+# The last lead hour of a run's second day.
+_LAST_LEAD = 47
+
 # The exceedance model sees a forecast's logarithm in steps of this size.
 _SIGNAL_STEP = 0.05
 _RIDGE_PENALTY = 1e-3
@@ -138,9 +141,12 @@ def exceedance_odds(snapshots: DataFrame, species: Catalog, test_from: datetime)
     hours before ``test_from``; the later ones are returned. The archive is split by hour before
     anything is shuffled, so each row is paired once and no example has to be stored.
     """
-    trains = valid_time() < instant(test_from)
-    log_odds = _fit_log_odds(_examples(snapshots.where(trains), species), species)
-    return _examples(snapshots.where(~trains), species).select(
+    split, start = instant(test_from), F.col("start_date")
+    # The bounds on the run's start follow from those on the hour, but only they reach the scan.
+    earlier = snapshots.where((valid_time() < split) & (start < split))
+    later = snapshots.where((valid_time() >= split) & (start >= split - hours(_LAST_LEAD)))
+    log_odds = _fit_log_odds(_examples(earlier, species), species)
+    return _examples(later, species).select(
         *decimal_point(),
         *("constituent_type", "start_date", "forecast_time", "exceeded"),
         (1 / (1 + F.exp(-log_odds))).alias("probability"),
@@ -150,7 +156,7 @@ def exceedance_odds(snapshots: DataFrame, species: Catalog, test_from: datetime)
 def _examples(snapshots: DataFrame, species: Catalog) -> DataFrame:
     """Second-day forecasts with their ``signal``, and whether the next day's run ``exceeded``."""
     code, lead = F.col("constituent_type"), F.col("forecast_time")
-    values = run_values(usable(snapshots.where(species.lists(code) & lead.between(0, 47))))
+    values = run_values(usable(snapshots.where(species.lists(code) & lead.between(0, _LAST_LEAD))))
     limit = species.threshold(code, "medium")
     outcome = F.max("value").over(newest_first().rangeBetween(-24, -24))
     signal = F.rint(F.log(clip_floor(F.col("value")) / limit) / _SIGNAL_STEP) * _SIGNAL_STEP

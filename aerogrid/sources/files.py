@@ -38,6 +38,11 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(filter(_is_visible, names))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name that matches ``pattern``, found without fetching all the others."""
+        in_order = self._fs.globStatus(self._path(f"{folder}/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

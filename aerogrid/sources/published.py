@@ -7,9 +7,9 @@ and is never read. One job at a time may write a table.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +60,8 @@ class PublishedTable:
 
     def current(self) -> Version:
         """The version that readers now get; its number is 0 if there is none yet."""
-        names = self._storage.names(f"{self.path}/_versions")
-        return self._version(int(names[-1].removesuffix(".json")) if names else 0)
+        name = self._storage.last_name(f"{self.path}/_versions", "*.json")
+        return self._version(int(name.removesuffix(".json")) if name else 0)
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -73,14 +73,12 @@ class PublishedTable:
             held = {name: held[name] for name in parts if name in held}
         return self.read_folders(held)
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The names of the parts that ``rows`` belong in."""
-        names = rows.select(F.expr(self.layout.part_by).cast("string")).distinct()
-        return [name for (name,) in names.collect()]
-
     def read_overlapping(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a part with ``rows``: all that a merge has to look at."""
-        return self.read(self.parts_of(rows) if self.current().parts else [])
+        if not self.current().parts:
+            return self.read_folders({})
+        names = rows.select(F.expr(self.layout.part_by).cast("string")).distinct()
+        return self.read(name for (name,) in names.collect())
 
     def read_folders(self, parts: Parts) -> DataFrame:
         """The rows in the given folders, published or not."""
@@ -154,11 +152,14 @@ class PublishedTable:
 
     def _refuse_plain_parquet(self) -> None:
         """A version published beside plain files or partitions would hide them from readers."""
-        if any(name.endswith(".parquet") or "=" in name for name in self._storage.names(self.path)):
+        names = [] if self.exists() else self._storage.names(self.path)
+        if any(name.endswith(".parquet") or "=" in name for name in names):
             raise FileExistsError(f"{self.path} holds plain Parquet; adopt it from a new table")
 
     def _succeed(self, base: Version, parts: Parts, notes: Mapping | None) -> None:
-        version = Version(base.number + 1, parts, dict(notes or {}))
+        # The table's own folders are noted relative to it, so that it can be moved or copied.
+        relative = _with_folders(parts, lambda folder: folder.removeprefix(f"{self.path}/"))
+        version = Version(base.number + 1, relative, dict(notes or {}))
         self._storage.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         superseded = set(folders_of(self._version(base.number - 1).parts))
         self._drop_own(superseded.difference(folders_of(base.parts), folders_of(parts)))
@@ -170,12 +171,20 @@ class PublishedTable:
     def _version(self, number: int) -> Version:
         if number < 1:
             return Version()
-        return Version(**json.loads(self._storage.read_text(self._version_file(number))))
+        stored = Version(**json.loads(self._storage.read_text(self._version_file(number))))
+        return replace(stored, parts=_with_folders(stored.parts, self._absolute))
+
+    def _absolute(self, folder: str) -> str:
+        return folder if urlsplit(folder).scheme else f"{self.path}/{folder}"
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
+def _with_folders(parts: Parts, change: Callable[[str], str]) -> Parts:
+    return {name: list(map(change, folders)) for name, folders in parts.items()}
+
+
 def _part_name(folder_name: str) -> str:
     name = unquote(folder_name.removeprefix(f"{PART}="))
     return WHOLE if name == _UNNAMED_FOLDER else name

@@ -1,6 +1,7 @@
 """Streams of incoming forecasts: landed files, and deliveries of decoded messages."""
 
 import logging
+import posixpath
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,11 @@ def decode_landed_files(
         # One name with a wildcard character makes the source list a batch's files repeatedly.
         messages = materialize(unseen.dropDuplicates(["file_name", "offset"]))
         staged = rows.stage(grib.decode_messages(messages, species))
-        folders = ledger.current().notes.get("row_folders", []) + folders_of(staged)
+        added = [posixpath.basename(folder) for folder in folders_of(staged)]
+        folders = ledger.current().notes.get("row_folders", []) + added
         entries = _ledger_entries(messages, rows.read_folders(staged))
         ledger.append(entries, {"row_folders": folders})
-        rows.publish({WHOLE: folders})
+        rows.publish({WHOLE: [f"{rows.path}/{name}" for name in folders]})
 
     return start(watch_files(spark, landing), checkpoint, take, every)
 

@@ -63,6 +63,9 @@ def test_append_continues_the_ids_and_refuses_a_known_key(spark, landing, foreca
     gazetteer = table(spark, "gazetteer", [place(9), place(10)])
     with pytest.raises(cities.DuplicateKeyError, match="9"):
         cities.append(cities.prepare_batch(gazetteer, forecast, stored.path), stored.path, NOW)
+    new = cities.prepare_batch(gazetteer.where("geonameid = 10"), forecast, stored.path)
+    with pytest.raises(cities.DuplicateKeyError, match="geoname_id 10"):
+        cities.append(new.union(new), stored.path, NOW)
     assert rows_of(stored.read(), "id", "geoname_id") == [(40, 40), (41, 4), (42, 9)]
     with pytest.raises(ValueError, match="mode"):
         cities.build(landing, forecast, stored.path, NOW, mode="merge")

@@ -155,6 +155,19 @@ def test_exceedance_odds_do_not_see_the_outcome(spark, sample_dir):
     assert odds(altered) == odds(snapshots) != []
 
 
+@pytest.mark.parametrize("later_values", [[5.0], [5.0] * 30, [500.0] * 30, [5.0, 500.0]])
+def test_one_sided_or_tiny_training_sets_still_give_odds(spark, later_values):
+    def example(day, lat, later_value):
+        yield snapshot_row(lat, lead=30, start=datetime(2026, 3, day))
+        yield snapshot_row(lat, value=later_value, lead=6, start=datetime(2026, 3, day + 1))
+
+    rows = [row for lat, value in enumerate(later_values) for row in example(20, lat, value)]
+    snapshots = table(spark, "forecast_snapshots", [*rows, *example(27, 0, 5.0)])
+    (found,) = skill.exceedance_odds(snapshots, STANDARD_SPECIES, archive.TEST_FROM).collect()
+    share = np.mean([value > 100 for value in later_values])
+    assert found.probability == pytest.approx(share, abs=0.01)
+
+
 def test_without_training_examples_the_odds_are_even(spark):
     first, second = datetime(2026, 3, 27), datetime(2026, 3, 28)
     rows = [snapshot_row(lead=30, start=first), snapshot_row(value=101.0, lead=6, start=second)]

@@ -201,6 +201,18 @@ def test_compaction_accounts_for_every_row(snapshots, tmp_path):
     assert reasons == ["bad_coordinate", "long_species", "missing_value"]
 
 
+def test_a_repaired_snapshot_can_be_loaded(spark, snapshots, served_values, tmp_path):
+    values = {20.05: 2.0, 20.15: None, 20.25: 6.0}
+    holed = [snapshot_row(lon=lon, value=value, run_id="holed") for lon, value in values.items()]
+    lost_repeat = holed[0] | {"constituent_value": math.nan}
+    rows = snapshots(*holed, lost_repeat, snapshot_row(run_id="whole"))
+    copies = archive.repair_archive(rows, str(tmp_path / "repaired"))
+    assert list(copies.current().parts) == ["holed"]
+    snapshot = loading.read_snapshot(spark, copies.path)
+    assert loading.load_snapshot(snapshot, str(tmp_path / "served"), NOW, ANY_SIZE).published
+    assert served_values(tmp_path / "served") == [2.0, 4.0, 6.0]
+
+
 def test_sync_empties_the_forecast_but_never_the_cities(spark, served_values, tmp_path):
     def copy(forecast, cities):
         tables = table(spark, "live_forecast", forecast), table(spark, "cities", cities)

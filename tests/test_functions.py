@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerogrid.defaults import FORECAST_AREA
 from aerogrid.functions import clock, geo, text, values
+from aerogrid.functions.bitset import BitSet
 from aerogrid.functions.species import STANDARD_SPECIES, Catalog
 from aerogrid.session import local_table
 
@@ -181,3 +182,13 @@ def test_unlisted_species_keep_their_codes_and_have_no_bands(check):
     edges = {"Poaceae": [3.0, 50.0, 100.0, 1e9], "64017": []}
     check(lambda a: STANDARD_SPECIES.bands(a)["upper_edge"], "string", edges)
     check(Catalog([]).lists, "string", {"Betula": False})
+
+
+def test_bit_sets_span_words_and_ignore_repeats_and_nulls(spark):
+    members, held = BitSet(range(-3, 130)), [-3, 28, 60, 61, 124, 129]
+    rows = [(at % 2, member) for at, member in enumerate([*held, *held, None])]
+    halves = local_table(spark, rows, "half int, member int").groupBy("half")
+    subsets = halves.agg(members.collect(F.col("member")).alias("subset"))
+    whole = subsets.agg(members.union(F.col("subset")).alias("all"))
+    size, absent = whole.select(members.size(F.col("all")), members.absent(F.col("all"))).first()
+    assert (size, absent) == (6, [member for member in range(-3, 130) if member not in held])

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -65,6 +66,14 @@ def test_what_other_runs_wrote_is_listed_but_never_removed(spark, open_table, ro
     assert rows_of(read_rows(spark, table.path, SCHEMA)) == [("new", 2)]
 
 
+def test_a_copied_table_reads_its_own_files(spark, open_table, rows, tmp_path):
+    table = open_table(part_by="key")
+    table.replace(rows(("a:b", 1)))
+    copy = read_rows(spark, str(shutil.copytree(local(table.path), tmp_path / "copy")), SCHEMA)
+    assert rows_of(copy) == [("a:b", 1)]
+    assert all("/copy/" in path for path in copy.inputFiles())
+
+
 def test_a_table_is_never_started_on_top_of_plain_parquet(spark, open_table, rows):
     table = open_table()
     rows(("plain", 1)).write.parquet(table.path)
