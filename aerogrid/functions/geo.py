@@ -11,6 +11,9 @@ from aerogrid.schemas import COORDINATE
 EARTH_RADIUS_KM = 6371.0
 MICRO_PER_DEGREE = 1_000_000
 
+# The columns of a :func:`unit_vector`.
+AXES = ("x", "y", "z")
+
 # The smallest size that no longer has three digits before the point at six decimal places.
 _COORDINATE_LIMIT = 999.9999995
 

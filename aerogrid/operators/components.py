@@ -12,6 +12,8 @@ from aerogrid.session import materialize
 # A graph with at most this many edges is finished by one task in a second or two.
 LOCAL_EDGES = 500_000
 
+_ENDS = ("a", "b")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge (``a``, ``b``) to another with its ``component``.
@@ -23,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = _simplify(edges), []
     while edges.count() > LOCAL_EDGES:
         leaders = materialize(_leaders(edges, seed=len(merges)))
-        for end in ("a", "b"):
+        for end in _ENDS:
             renamed = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = renamed.withColumn(end, F.col("leader")).drop("leader")
         edges = _simplify(edges)
@@ -48,12 +50,14 @@ def label_locally(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, with their lineage cut."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
+    """For each ``node``, the ``leader`` with the least hash among it and its neighbours."""
+    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in _ENDS]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
@@ -61,7 +65,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _label_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if batches:
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in batches])
         coded = ends.dictionary_encode()
         nodes = coded.dictionary
         label = label_locally(len(nodes), *np.split(coded.indices.to_numpy(), 2))

@@ -105,6 +105,8 @@ def grow_values(sites: DataFrame) -> DataFrame:
 
 
 def _grow_tiles(sites: DataFrame, rings_done: int) -> DataFrame:
+    """Grow the next rings in each tile, which borrows a halo of sites from the tiles around it."""
+
     def grow_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("site")
         site = tile["site"].to_numpy()

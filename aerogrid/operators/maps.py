@@ -147,6 +147,7 @@ def plumes(forecast: DataFrame, species: Catalog) -> DataFrame:
 
 
 def _regions(values: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """Label the connected ``values`` of each species, with an hour as a layer of the lattice."""
     micros = epoch_micros(F.col("valid_utc"))
     past_the_hour = F.pmod(micros, F.lit(MICROS_PER_HOUR))
     hour_number = F.call_function("div", micros - past_the_hour, F.lit(MICROS_PER_HOUR))

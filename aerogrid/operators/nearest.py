@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerogrid.defaults import GLOBE
 from aerogrid.functions.geo import (
+    AXES,
     EARTH_RADIUS_KM,
     as_coordinate,
     haversine_km,
@@ -79,12 +80,12 @@ def nearest_points(
 def _summarise_cells(grid: DataFrame) -> tuple[Column, pa.Table]:
     """The finest cells that keep the index small: their id, and the box and size of each."""
     for resolution in _RESOLUTIONS:
-        x, y, z = (F.floor((F.col(axis) + 1) * resolution) for axis in "xyz")
+        x, y, z = (F.floor((F.col(axis) + 1) * resolution) for axis in AXES)
         cell = F.shiftleft(x, 2 * AXIS_BITS) + F.shiftleft(y, AXIS_BITS) + z
         boxes = grid.groupBy(cell.alias("cell")).agg(
             F.count("*").alias("count"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in "xyz"),
-            *(F.max(axis).alias(f"high_{axis}") for axis in "xyz"),
+            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
         )
         if resolution == _RESOLUTIONS[-1]:
             break
@@ -100,7 +101,7 @@ def _cell_search(places: DataFrame, summary: pa.Table, count: int, tolerance: To
         return F.array().cast("array<bigint>")
 
     def corner(side: str) -> np.ndarray:
-        return np.column_stack([summary[f"{side}_{axis}"].to_numpy() for axis in "xyz"])
+        return np.column_stack([summary[f"{side}_{axis}"].to_numpy() for axis in AXES])
 
     cells, counts = summary["cell"].to_numpy(), summary["count"].to_numpy()
     index = places.sparkSession.sparkContext.broadcast(

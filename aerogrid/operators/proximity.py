@@ -1,4 +1,8 @@
-"""Groups of places linked by short distances, found without comparing every pair."""
+"""Groups of places linked by short distances, found without comparing every pair.
+
+A *kind* is what places must share to be linked, and a *spot* a distinct position of one kind.
+Positions are points on a sphere, scaled so that the cells of space have sides of 1.
+"""
 
 import math
 from collections.abc import Sequence
@@ -7,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from aerogrid.functions.geo import AXES, EARTH_RADIUS_KM, haversine_km, unit_vector
 from aerogrid.operators.components import connected_components
 from aerogrid.operators.joins import Audience
 from aerogrid.schemas import POINT
@@ -19,8 +23,12 @@ DIRECT_COMPARISONS = 1024
 # After this many halvings a cell is microns wide and its positions are as good as equal.
 _MAX_DEPTH = 30
 
+# Cells look for their neighbours in blocks of this many along each axis.
 _CELLS_PER_BLOCK = 8
 
+# A pair of cells ``a`` and ``b`` is examined through a box around some spots of each.
+_BOXES = ("p", "q")
+
 # The link distance in units of a cell's side, with a margin for float error on either side:
 # a cell's diagonal is just under it, and cells are ruled out only just beyond it.
 _LINK_SIDES = math.sqrt(3) * (1 + 1e-9)
@@ -37,7 +45,7 @@ def link_nearby(places: DataFrame, key: str, same: Sequence[str], radius_km: flo
     side = 2 * math.sin(radius_km / (2 * EARTH_RADIUS_KM)) / _LINK_SIDES
     scaled = {axis: value / side for axis, value in unit_vector(*map(F.col, POINT)).items()}
     placed = materialize(places.withColumns(scaled | {"kind": F.struct(*same)}))
-    spots = materialize(placed.groupBy("kind", *POINT, *"xyz").agg(F.count("*").alias("places")))
+    spots = materialize(placed.groupBy("kind", *POINT, *AXES).agg(F.count("*").alias("places")))
     cells = materialize(_boxes(spots, 0).withColumn("node", F.monotonically_increasing_id()))
 
     labels = connected_components(_cell_links(cells, spots, radius_km))
@@ -56,7 +64,7 @@ def _cell_links(cells: DataFrame, spots: DataFrame, radius_km: float) -> DataFra
     One sample from each side usually settles a pair of cells. If it does not, small cells are
     compared in full, and crowded ones are halved, keeping the halves whose boxes are in reach.
     """
-    close = haversine_km(*(F.col(f"{end}.{axis}") for end in "pq" for axis in POINT)) <= radius_km
+    close = haversine_km(*(F.col(f"{end}.{axis}") for end in _BOXES for axis in POINT)) <= radius_km
     comparisons = F.col("p.count") * F.col("q.count")
     pairs, links = _neighbouring_cells(cells), []
     for depth in range(_MAX_DEPTH):
@@ -75,7 +83,7 @@ def _cell_links(cells: DataFrame, spots: DataFrame, radius_km: float) -> DataFra
 
 
 def _cell(depth: int) -> Column:
-    return F.struct(*(F.floor(F.col(axis) * 2.0**depth).alias(axis) for axis in "xyz"))
+    return F.struct(*(F.floor(F.col(axis) * 2.0**depth).alias(axis) for axis in AXES))
 
 
 def _boxes(spots: DataFrame, depth: int) -> DataFrame:
@@ -85,8 +93,8 @@ def _boxes(spots: DataFrame, depth: int) -> DataFrame:
         "cell",
         F.count("*").alias("count"),
         *(F.min(F.struct(*POINT))[axis].alias(axis) for axis in POINT),
-        *(F.min(axis).alias(f"low_{axis}") for axis in "xyz"),
-        *(F.max(axis).alias(f"high_{axis}") for axis in "xyz"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
     places = F.sum("places").alias("places")
     return cells.groupBy("kind", "parent", "cell").agg(box.alias("box"), places)
@@ -96,18 +104,18 @@ def _neighbouring_cells(boxes: DataFrame) -> DataFrame:
     """Pair each cell with those in the blocks it can reach. A block holds few cells."""
     visitors = boxes.select("kind", F.col("node").alias("a"), F.col("box").alias("p"))
     hosts = boxes.select("kind", F.col("node").alias("b"), F.col("box").alias("q"))
-    for axis in "xyz":
+    for axis in AXES:
         first = F.floor((F.col(f"p.low_{axis}") - _REACH_SIDES) / _CELLS_PER_BLOCK)
         last = F.floor((F.col(f"p.high_{axis}") + _REACH_SIDES) / _CELLS_PER_BLOCK)
         visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
         hosts = hosts.withColumn(axis, F.floor(F.col(f"q.low_{axis}") / _CELLS_PER_BLOCK))
-    pairs = visitors.join(hosts.hint("merge"), ["kind", *"xyz"]).where(F.col("a") < F.col("b"))
-    return pairs.drop(*"xyz")
+    pairs = visitors.join(hosts.hint("merge"), ["kind", *AXES]).where(F.col("a") < F.col("b"))
+    return pairs.drop(*AXES)
 
 
 def _split(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Replace both cells of each pair by their ``pieces``."""
-    for end in "pq":
+    for end in _BOXES:
         parents = pairs.withColumn("parent", F.col(f"{end}.cell")).drop(end)
         children = pieces.select("kind", "parent", F.col("box").alias(end))
         pairs = parents.join(children.hint("merge"), ["kind", "parent"]).drop("parent")
@@ -122,6 +130,6 @@ def _in_reach() -> Column:
             F.col(f"q.low_{axis}") - F.col(f"p.high_{axis}"),
             F.lit(0.0),
         )
-        for axis in "xyz"
+        for axis in AXES
     )
     return sum(gap**2 for gap in gaps) <= _REACH_SIDES**2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerogrid.defaults import RELEASE_GATE, ReleaseGate
 from aerogrid.functions.geo import fits_coordinate
 from aerogrid.functions.values import is_missing
-from aerogrid.schemas import SPECIES_LENGTH
+from aerogrid.schemas import RAW_POINT, SPECIES_LENGTH
 
 PUBLISHED = "published"
 
@@ -42,7 +42,7 @@ def has_long_species() -> Column:
     return F.length("constituent_type") > SPECIES_LENGTH
 
 
-def has_storable_point(coordinates: Sequence[str] = ("lat", "lon")) -> Column:
+def has_storable_point(coordinates: Sequence[str] = RAW_POINT) -> Column:
     lat, lon = map(F.col, coordinates)
     return fits_coordinate(lat) & fits_coordinate(lon)
 
@@ -50,7 +50,7 @@ def has_storable_point(coordinates: Sequence[str] = ("lat", "lon")) -> Column:
 def release_report(
     forecast: DataFrame,
     by: Sequence[str] = (),
-    coordinates: Sequence[str] = ("lat", "lon"),
+    coordinates: Sequence[str] = RAW_POINT,
     gate: ReleaseGate = RELEASE_GATE,
     also: Sequence[Column] = (),
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from aerogrid.functions.values import clip_floor, is_active, log_axis_max
 from aerogrid.operators.forecast import hourly_values, peak_time, timed_values
 from aerogrid.operators.joins import Audience
 from aerogrid.operators.ranking import number_within
-from aerogrid.schemas import POINT, SERIES
+from aerogrid.schemas import POINT, RAW_POINT, SERIES
 
 # A fitted cycle weaker than this is float noise.
 _LEAST_AMPLITUDE = 1e-9
@@ -64,7 +64,7 @@ def order_by_time(values: DataFrame) -> DataFrame:
 
 def location_points(locations: DataFrame) -> DataFrame:
     """Named locations with their coordinates as exact grid keys; none is snapped to the grid."""
-    point = (as_coordinate(F.col(given)).alias(name) for given, name in zip(("lat", "lon"), POINT))
+    point = (as_coordinate(F.col(given)).alias(name) for given, name in zip(RAW_POINT, POINT))
     return locations.select("name", *point)
 
 

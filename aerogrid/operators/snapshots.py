@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerogrid.defaults import FORECAST_AREA, LEAD_HOURS, Box
 from aerogrid.functions.clock import instant, valid_time
-from aerogrid.functions.geo import from_micro_degrees, micro_degrees
+from aerogrid.functions.geo import MICRO_PER_DEGREE, from_micro_degrees, micro_degrees
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
 from aerogrid.operators import lattice
@@ -19,7 +19,7 @@ from aerogrid.operators.forecast import combine_batches, filter_box
 from aerogrid.operators.joins import Audience, broadcast_if_small
 from aerogrid.operators.quality import first_broken, has_long_species, has_storable_point
 from aerogrid.operators.ranking import first_per_key
-from aerogrid.schemas import POINT, SERIES
+from aerogrid.schemas import POINT, RAW_POINT, SERIES
 from aerogrid.session import materialize
 
 MICRO_POINT = ["lat_micro", "lon_micro"]
@@ -46,8 +46,8 @@ def one_run(rows: DataFrame, run_id: str | None = None) -> DataFrame:
 
 def located(snapshots: DataFrame) -> DataFrame:
     """The rows whose coordinates can be stored, with their point in millionths of a degree."""
-    point = {micro: micro_degrees(F.col(name)) for micro, name in zip(MICRO_POINT, ("lat", "lon"))}
-    return snapshots.where(has_storable_point()).withColumns(point).drop("lat", "lon")
+    point = {micro: micro_degrees(F.col(name)) for micro, name in zip(MICRO_POINT, RAW_POINT)}
+    return snapshots.where(has_storable_point()).withColumns(point).drop(*RAW_POINT)
 
 
 def usable(snapshots: DataFrame) -> DataFrame:
@@ -74,12 +74,14 @@ def select_slice(
         & F.col("forecast_time").between(lead_hours[0], lead_hours[-1])
     )
     # The box applies to rounded coordinates; a slightly wider one on the raw ones reaches the scan.
-    nearly_inside = filter_box(wanted, area.widened(1e-6), ("lat", "lon"))
-    return filter_box(located(nearly_inside).select(*_cell_columns()), area)
+    nearly_inside = filter_box(wanted, area.widened(1e-6), RAW_POINT)
+    return filter_box(as_cells(nearly_inside), area)
 
 
-def _cell_columns() -> list[Column | str]:
-    return [*RUN_SPECIES, *decimal_point(), "forecast_time", "constituent_value"]
+def as_cells(snapshots: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`located` rows with a decimal ``latitude`` and ``longitude``, and ``columns``."""
+    cell = [*RUN_SPECIES, *decimal_point(), "forecast_time", "constituent_value"]
+    return located(snapshots).select(*cell, *columns)
 
 
 def unusable_rows(snapshots: DataFrame) -> DataFrame:
@@ -93,13 +95,17 @@ def unusable_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def compact(snapshots: DataFrame) -> DataFrame:
-    """One row per cell of each snapshot, with its greatest value and its number of ``copies``."""
+    """One row per cell of each snapshot, with its greatest value and its number of ``copies``.
+
+    The rows keep the archive's columns, so they can be loaded and analysed like any others.
+    """
     cells = (
         usable(snapshots.where(~has_long_species()))
         .groupBy(*FIELD, *MICRO_POINT)
         .agg(F.max("constituent_value").alias("constituent_value"), F.count("*").alias("copies"))
     )
-    return cells.select(*_cell_columns(), "copies")
+    rounded = {name: F.col(micro) / MICRO_PER_DEGREE for name, micro in zip(RAW_POINT, MICRO_POINT)}
+    return cells.withColumns(rounded).drop(*MICRO_POINT)
 
 
 def as_history(snapshots: DataFrame) -> DataFrame:

@@ -21,12 +21,7 @@ SNAPSHOT_SIZES = Layout(
     "run_id string, row_count bigint, file_count bigint, total_mib double, mean_kib double"
 )
 
-COMPACT_SNAPSHOTS = Layout(
-    f"""run_id string, start_date timestamp_ntz, constituent_type string,
-    latitude {COORDINATE}, longitude {COORDINATE}, forecast_time int, constituent_value double,
-    copies bigint""",
-    part_by="run_id",
-)
+COMPACT_SNAPSHOTS = Layout(f"{schemas.FORECAST_SNAPSHOTS}, copies bigint", part_by="run_id")
 
 # A run covers five days, so merging one rewrites five folders and leaves the past alone.
 HISTORY = Layout(

@@ -62,7 +62,8 @@ def snapshot_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive with one clean row per cell, and return it."""
-    return archive.compact_archive(_archive(spark, data_dir), work_folder(spark, "compact")).read()
+    compacted = archive.compact_archive(_archive(spark, data_dir), work_folder(spark, "compact"))
+    return snapshots.as_cells(compacted.read(), "copies")
 
 
 def merge_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ COORDINATE = "decimal(9,6)"
 POINT = ["latitude", "longitude"]
 GRID_POINT = ["grid_latitude", "grid_longitude"]
 
+# A point as it arrives, in doubles that may carry float noise.
+RAW_POINT = ["lat", "lon"]
+
 # One species at one grid point.
 SERIES = [*POINT, "constituent_type"]
 

@@ -143,6 +143,7 @@ def _messages(data: memoryview) -> Iterator[dict]:
 
 
 def _sections(data: memoryview) -> list[memoryview]:
+    """The sections of the message at the start of ``data``; ``ValueError`` if it is not whole."""
     end = _unsigned(data, 9, 16) - len(_END_MARK)
     if data[:4] != b"GRIB" or _unsigned(data, 8) != 2 or end < _HEADER_LENGTH:
         raise ValueError("not a GRIB edition 2 message")
@@ -163,6 +164,7 @@ def _sections(data: memoryview) -> list[memoryview]:
 
 
 def _describe(sections: list[memoryview]) -> dict:
+    """The fields of a message; ``ValueError`` if it is of another kind or contradicts itself."""
     run, grid, product, packing, mask, values = sections
     templates = _unsigned(grid, 13, 14), _unsigned(product, 8, 9), _unsigned(packing, 10, 11)
     scanning_mode, bits, mask_kind = _unsigned(grid, 72), _unsigned(packing, 20), _unsigned(mask, 6)

@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     Its own time zone changes clocks during the test data, which must not matter.
     """
     session = build_session(
-        "local[*,2]",
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Helsinki",

@@ -201,6 +201,13 @@ def test_compaction_accounts_for_every_row(snapshots, tmp_path):
     assert reasons == ["bad_coordinate", "long_species", "missing_value"]
 
 
+def test_a_compacted_snapshot_can_be_loaded(spark, snapshots, served_values, tmp_path):
+    repeats = snapshots(*(snapshot_row(value=value) for value in (1.0, 2.0, 2.0)))
+    snapshot = loading.read_snapshot(spark, archive.compact_archive(repeats, str(tmp_path)).path)
+    assert loading.load_snapshot(snapshot, str(tmp_path / "served"), NOW, ANY_SIZE).published
+    assert served_values(tmp_path / "served") == [2.0]
+
+
 def test_a_repaired_snapshot_can_be_loaded(spark, snapshots, served_values, tmp_path):
     values = {20.05: 2.0, 20.15: None, 20.25: 6.0}
     holed = [snapshot_row(lon=lon, value=value, run_id="holed") for lon, value in values.items()]

@@ -1,4 +1,7 @@
-"""Every query runs, and equals its SQL where it has one, on ordinary, awkward and empty tables."""
+"""Every query on ordinary, awkward and empty tables.
+
+It must have its documented columns, avoid the plans that do not scale, and equal its SQL.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,6 +14,7 @@ from tests.compare import assert_matches_sql, connect, plan_of
 from tests.limits import as_if_large
 
 QUERIES = named_queries()
+GUIDE = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -44,16 +48,17 @@ def results(request, spark, data_dir):
         yield {name: pool.submit(run, name) for name in selected}
 
 
+def documented_columns(name):
+    (line,) = (line for line in GUIDE.splitlines() if line.startswith(f"| `{name}` |"))
+    return line.split("|")[-2].strip().split(", ")
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, results, connection):
     result, rows = results[name].result()
+    assert result.columns == documented_columns(name)
     plan = plan_of(result)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
     if has_sql(name):
         assert_matches_sql(rows, connection, sql_for(name))
-
-
-def test_every_query_is_documented():
-    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
-    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

@@ -150,3 +150,13 @@ def test_each_landed_file_is_taken_exactly_once(spark, tmp_path, stopped_table):
     assert rows_of(rows, "file_name", "constituent_type", "constituent_value") == [
         (name, "Betula", value) for name in ("a.grib", "b.grib") for value in (None, 7.0)
     ]
+
+
+def test_a_wildcard_in_one_file_name_doubles_no_other_file(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for value, name in enumerate(["plain.grib", "odd*.grib"]):
+        (tmp_path / "landing" / name).write_bytes(grib_message([[value]]))
+    folders = (str(tmp_path / name) for name in ("landing", "target", "checkpoint"))
+    deliveries.decode_landed_files(spark, *folders).awaitTermination()
+    rows = PublishedTable(spark, str(tmp_path / "target/rows"), layouts.DECODED_FORECAST).read()
+    assert rows_of(rows, "file_name", "constituent_value") == [("odd*.grib", 1), ("plain.grib", 0)]
