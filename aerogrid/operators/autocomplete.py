@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerogrid.functions.text import prefix_regex, suggestion_label
-from aerogrid.operators.joins import Audience, hint_by_size, spread
+from aerogrid.operators.joins import Audience, fits_broadcast, hint_by_size, screen, spread
 from aerogrid.operators.ranking import top_per_key
 from aerogrid.operators.search import AUTOCOMPLETE, by_population, distinct_requests
 from aerogrid.session import materialize
@@ -12,6 +12,8 @@ from aerogrid.session import materialize
 MIN_TYPED = 2
 SUGGESTIONS = 10
 
+_JOIN_KEY = ["prefix", "piece"]
+
 
 def prefix_index(cities: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
     """For every beginning of an ASCII name, how many cities match and the ids of the best."""
@@ -35,8 +37,10 @@ def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) ->
 
     patterns, spelled = materialize(_with_join_keys(audience.keys)), _spelled(cities)
     offers = _offers(spelled, patterns, audience.key_count)
+    if not fits_broadcast(patterns, audience.key_count):
+        offers = screen(offers, patterns, _JOIN_KEY)
     pairs = offers.unionByName(_offers_to_wildcards(spelled, limit)).join(
-        hint_by_size(patterns, audience.key_count), ["prefix", "piece"]
+        hint_by_size(patterns, audience.key_count), _JOIN_KEY
     )
     matches = pairs.where(F.isnull("regex") | F.rlike("spelling", F.col("regex")))
     return audience.join(top_per_key(matches, ["pattern"], by_population(), limit)).select(
@@ -80,7 +84,7 @@ def _offers(spelled: DataFrame, patterns: DataFrame, pattern_count: int) -> Data
         .withColumn("start", F.explode(F.sequence(end + 1, last_start)))
         .withColumn("piece", F.col("spelling").substr(start, size))
         .where(first_occurrence)
-        .select(*spelled.columns, "prefix", "piece")
+        .select(*spelled.columns, *_JOIN_KEY)
     )
 
 

@@ -4,8 +4,8 @@ Adaptive execution splits a join partition only when its input is large and neit
 just aggregated by the same key. Here one side usually is such an aggregate, or the input is
 modest and the output hundreds of times larger, so crowded keys are salted explicitly.
 
-Every broadcast hint in the library is set in this module. A table gets one only after its rows
-were counted and found to fit ``spark.sql.autoBroadcastJoinThreshold``.
+Every broadcast hint in the library is set in this module. A table gets one only if it is bounded
+by construction, or was counted and found to fit ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from collections.abc import Sequence
@@ -46,6 +46,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return hint_by_size(rows, rows.count())
 
 
+def screen(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most of the ``rows`` whose key is not among the ``others``.
+
+    Those keys are hashed into a bitmap that is sized to fit a broadcast however many they are, so
+    no match is lost and more keys only let more rows through to the join that follows.
+    """
+    most_words = broadcast_limit(rows.sparkSession) // (2 * _FIXED_BYTES)
+    if most_words < 1:
+        return rows
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    word = F.shiftright(key_hash, 6).bitwiseAND(2 ** (most_words.bit_length() - 1) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set).drop("_word", "_bits")
+
+
 class Audience:
     """Rows, such as cities or requests, that each want the facts of their key ``on``.
 
@@ -66,10 +83,10 @@ class Audience:
     def wanted(self, facts: DataFrame) -> DataFrame:
         """Drop, without a shuffle, the ``facts`` whose key columns match no row of the audience.
 
-        When there are too many keys to broadcast, such facts are left to the join that follows.
+        When there are too many keys to broadcast, some such facts are left to the later join.
         """
         if not fits_broadcast(self.keys, self.key_count):
-            return facts
+            return screen(facts, self.keys, self._shared_with(facts))
         return self._match(facts, "left_semi")
 
     def per_key(self, facts: DataFrame) -> DataFrame:
@@ -122,6 +139,8 @@ class Audience:
             for name in shared:
                 kind, texts = facts.schema[name].dataType, {key[name] for key in listed} - {None}
                 facts = facts.where(F.col(name).isin([F.lit(text).cast(kind) for text in texts]))
+        if not fits_broadcast(self.keys, self.key_count):
+            facts = screen(facts, self.keys, shared)
         return facts.join(hint_by_size(self.keys, self.key_count), shared, how)
 
     def _salted(self, facts: DataFrame, column: str) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.operators.joins import spread
+from aerogrid.operators.joins import screen, spread
 from aerogrid.operators.ranking import first_per_key
 from aerogrid.operators.search import (
     FORECAST_ENDPOINTS,
@@ -52,8 +52,9 @@ def _short_name_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
     text_keys = _deletions(texts.where(F.length(text) <= _SHORT_NAME + MAX_EDITS), text)
     sized_names = names.withColumn("size", F.length(name))
     name_keys = _deletions(sized_names.where(F.col("size") <= _SHORT_NAME), name)
+    asked_for = screen(name_keys, text_keys, ["key"])
     # One shuffle serves both the choice of the name and the join.
-    by_key = name_keys.repartition(shuffle_width(names.sparkSession), "key")
+    by_key = asked_for.repartition(shuffle_width(names.sparkSession), "key")
     stand_ins = first_per_key(by_key, ["key", "size", "first", "second"], by_population())
     return text_keys.join(stand_ins.hint("merge"), "key").select(text, *names.columns)
 

@@ -23,7 +23,7 @@ def broadcasting_up_to(spark: SparkSession, size: str) -> Iterator[None]:
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """A handful of rows count as too many to broadcast, index finely or keep together."""
-    with broadcasting_up_to(spark, "-1"), pytest.MonkeyPatch.context() as patch:
+    with broadcasting_up_to(spark, "64b"), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "LISTED_KEYS", 0)
         patch.setattr(joins, "MIN_SLICE_ROWS", 1)
         patch.setattr(nearest, "MAX_INDEX_CELLS", 0)

@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -93,15 +94,31 @@ def test_only_tables_under_the_limit_are_broadcast(spark, limit):
             assert strategy in plan_of(joined)
 
 
-def test_a_large_audience_is_never_broadcast(spark):
+def test_a_large_audience_is_never_broadcast_but_for_its_bitmap(spark):
+    def broadcast_columns(result):
+        exchanges = re.findall(r"\) BroadcastExchange\nInput.*", plan_of(result))
+        return [re.findall(r"(\w+)#", exchange) for exchange in exchanges]
+
     rows, facts = spark.range(129).withColumn("key", F.col("id")), facts_of(spark, per_key=1)
     with broadcasting_up_to(spark, "1k"):
         audience = joins.Audience(rows, ["key"], "id")
-        for operation in (audience.wanted, audience.per_key, audience.join, audience.multiply):
+        for operation in (audience.wanted, audience.per_key):
+            assert broadcast_columns(operation(facts)) == [["_word", "_bits"]]
+        for operation in (audience.join, audience.multiply):
             assert "Broadcast" not in plan_of(operation(facts))
         assert "Broadcast" not in plan_of(joins.look_up(rows, facts, ["key"], "id", index_rows=300))
 
 
+@pytest.mark.parametrize("limit, most_kept", [("-1", 20_000), ("16", 20_000), ("1k", 2000)])
+def test_screening_keeps_every_match_once_and_few_other_rows(spark, limit, most_kept):
+    rows = spark.range(20_000).withColumnRenamed("id", "key")
+    others = rows.where("key % 100 = 0").select(F.col("key").cast("int"))
+    with broadcasting_up_to(spark, limit):
+        kept = rows_of(joins.screen(rows, others.union(others), ["key"]))
+    assert set(rows_of(others)) <= set(kept)
+    assert len(kept) == len(set(kept)) <= most_kept
+
+
 @pytest.mark.parametrize("size", [0, 1, 200_000])
 def test_ids_are_gapless_and_in_key_order(spark, size):
     rows = spark.range(size).select(F.xxhash64("id").alias("key"))
