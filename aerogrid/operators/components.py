@@ -1,6 +1,7 @@
 """Connected components of a graph of any size and diameter."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,30 +10,29 @@ from pyspark.sql import functions as F
 
 from aerogrid.session import materialize
 
-# A graph with at most this many edges is finished by one task in a second or two.
-LOCAL_EDGES = 500_000
-
-_ENDS = ("a", "b")
+# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge (``a``, ``b``) to another with its ``component``.
 
-    The label is one of the component's nodes. While the graph is large, every node merges into
-    the neighbour with the least hash. That shrinks it by a constant factor per step whatever its
-    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The label is one of the component's nodes. In each step every task contracts the edges that
+    it happens to hold into stars around the nodes of least hash. A node that ends up in several
+    stars ties their centres together, and those ties are the edges of the next step. Hashes make
+    the graph shrink by a constant factor whatever its shape; steps go on until no edge is left.
     """
-    edges, merges = _simplify(edges), []
-    while edges.count() > LOCAL_EDGES:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        for end in _ENDS:
-            renamed = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = renamed.withColumn(end, F.col("leader")).drop("leader")
-        edges = _simplify(edges)
-        merges.append(leaders)
-
-    labels = edges.repartition(1).mapInArrow(_label_edges, edges.toDF("node", "component").schema)
-    for leaders in reversed(merges):
+    edges, steps = edges.select("a", "b").where(F.col("a") != F.col("b")), []
+    while True:
+        nodes = materialize(_centres(edges))
+        steps.append(nodes.select("node", "leader"))
+        ties = nodes.select(F.col("leader").alias("a"), F.explode("others").alias("b"))
+        if ties.isEmpty():
+            break
+        edges = ties.distinct()
+
+    labels = steps.pop().withColumnRenamed("leader", "component")
+    for leaders in reversed(steps):
         inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = inherited.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
@@ -40,7 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def label_locally(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``size`` - 1 and edges ``a``-``b``, the lowest node connected to each."""
-    label = np.arange(size)
+    return merge_labels(np.arange(size), a, b)
+
+
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The result ``label`` of :func:`label_locally` after adding more edges. Overwrites it."""
     while (apart := label[a] != label[b]).any():
         a, b = label[a[apart]], label[b[apart]]
         np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
@@ -49,24 +53,24 @@ def label_locally(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, with their lineage cut."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``leader`` with the least hash among it and its neighbours."""
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in _ENDS]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
-
-
-def _label_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if batches:
-        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in batches])
-        coded = ends.dictionary_encode()
-        nodes = coded.dictionary
-        label = label_locally(len(nodes), *np.split(coded.indices.to_numpy(), 2))
-        yield pa.record_batch({"node": nodes, "component": nodes.take(label)})
+def _centres(edges: DataFrame) -> DataFrame:
+    """The centres of each ``node``'s stars: the ``leader``, of least hash, and the ``others``."""
+    hashed = edges.select("*", F.xxhash64("a").alias("a_hash"), F.xxhash64("b").alias("b_hash"))
+    stars = hashed.mapInArrow(_stars, edges.toDF("node", "centre").schema)
+    ranked = F.collect_set(F.struct(F.xxhash64("centre").alias("hash"), "centre"))
+    centres = stars.groupBy("node").agg(F.sort_array(ranked)["centre"].alias("centres"))
+    others = F.slice("centres", 2, F.size("centres"))
+    return centres.select("node", F.col("centres")[0].alias("leader"), others.alias("others"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in batched(batches, _BATCHES_AT_ONCE):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held])
+        hashes = pa.concat_arrays([batch[f"{end}_hash"] for end in "ab" for batch in held])
+        # Nodes are numbered as they first appear, and so here in the order of their hashes.
+        order = np.argsort(hashes.to_numpy())
+        coded = ends.take(order).dictionary_encode()
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = coded.indices.to_numpy()
+        label = label_locally(len(coded.dictionary), *np.split(numbers, 2))
+        yield pa.record_batch({"node": coded.dictionary, "centre": coded.dictionary.take(label)})

@@ -5,20 +5,19 @@ just aggregated by the same key. Here one side usually is such an aggregate, or
 modest and the output hundreds of times larger, so crowded keys are salted explicitly.
 
 Every broadcast hint in the library is set in this module. A table gets one only if it is bounded
-by construction, or was counted and found to fit ``spark.sql.autoBroadcastJoinThreshold``.
+by construction, or was measured and found to fit ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DatetimeType, NumericType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from aerogrid.session import broadcast_limit, materialize, shuffle_width
 
-# The bytes that a number or a time takes in a broadcast, and those allowed for a name.
-_FIXED_BYTES = 8
-_VARIABLE_BYTES = 24
+# The bytes that every value takes in a broadcast, before those of a text's or array's content.
+_SLOT_BYTES = 8
 
 # Up to this many keys are spelled out in a filter, which lets a scan skip files and pages.
 LISTED_KEYS = 64
@@ -29,21 +28,28 @@ MIN_SLICE_ROWS = 2_000
 _SLICES_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
-    """Whether ``row_count`` rows with the columns of ``rows`` may be sent to every executor."""
-    fixed = [isinstance(field.dataType, (NumericType, DatetimeType)) for field in rows.schema]
-    row_bytes = sum(_FIXED_BYTES if is_fixed else _VARIABLE_BYTES for is_fixed in fixed)
-    return row_count * row_bytes <= broadcast_limit(rows.sparkSession)
+def row_bytes(rows: DataFrame) -> Column:
+    """The bytes that each of the ``rows`` takes in a broadcast, by its actual values."""
+    return _value_bytes(F.struct("*"), rows.schema) - _SLOT_BYTES
 
 
-def hint_by_size(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of at most ``row_count`` rows for broadcast, or else for a shuffled join."""
-    return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows.hint("merge")
+def fits_broadcast(rows: DataFrame, row_count: int = 0) -> bool:
+    """Whether ``rows`` may be sent to every executor.
 
+    A known ``row_count`` settles it if all columns have a fixed width, or if there are too many
+    rows even without their texts and arrays. Otherwise a job measures them.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if row_count * len(rows.columns) * _SLOT_BYTES > limit:
+        return False
+    if row_count and all(_is_fixed(field.dataType) for field in rows.schema):
+        return True
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """:func:`hint_by_size` for a table of unknown size. Runs a job to count its rows."""
-    return hint_by_size(rows, rows.count())
+
+def hint_by_size(rows: DataFrame, row_count: int = 0) -> DataFrame:
+    """Mark ``rows`` for broadcast if :func:`fits_broadcast`, or else for a shuffled join."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows.hint("merge")
 
 
 def screen(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -52,7 +58,7 @@ def screen(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     Those keys are hashed into a bitmap that is sized to fit a broadcast however many they are, so
     no match is lost and more keys only let more rows through to the join that follows.
     """
-    most_words = broadcast_limit(rows.sparkSession) // (2 * _FIXED_BYTES)
+    most_words = broadcast_limit(rows.sparkSession) // (2 * _SLOT_BYTES)
     if most_words < 1:
         return rows
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
@@ -74,18 +80,23 @@ class Audience:
     def __init__(self, rows: DataFrame, on: Sequence[str], identity: str):
         self.rows, self.on, self.identity = rows, list(on), identity
         self._width = shuffle_width(rows.sparkSession)
-        self._census = materialize(rows.groupBy(*on).count())
-        totals = self._census.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-        self.key_count, self._row_count, self._largest = (total or 0 for total in totals)
+        sizes = F.count("*").alias("count"), F.sum(row_bytes(rows)).alias("bytes")
+        self._census = materialize(rows.groupBy(*on).agg(*sizes))
         self.keys = self._census.select(*on)
-        self.is_small = fits_broadcast(rows, self._row_count)
+        key_bytes = _value_bytes(F.struct(*on), self.keys.schema) - _SLOT_BYTES
+        totals = self._census.agg(
+            F.count("*"), F.sum("count"), F.max("count"), F.sum("bytes"), F.sum(key_bytes)
+        ).first()
+        self.key_count, self._row_count, self._largest, *sizes = (total or 0 for total in totals)
+        limit = broadcast_limit(rows.sparkSession)
+        self.is_small, self._has_few_keys = (size <= limit for size in sizes)
 
     def wanted(self, facts: DataFrame) -> DataFrame:
         """Drop, without a shuffle, the ``facts`` whose key columns match no row of the audience.
 
         When there are too many keys to broadcast, some such facts are left to the later join.
         """
-        if not fits_broadcast(self.keys, self.key_count):
+        if not self._has_few_keys:
             return screen(facts, self.keys, self._shared_with(facts))
         return self._match(facts, "left_semi")
 
@@ -139,9 +150,9 @@ class Audience:
             for name in shared:
                 kind, texts = facts.schema[name].dataType, {key[name] for key in listed} - {None}
                 facts = facts.where(F.col(name).isin([F.lit(text).cast(kind) for text in texts]))
-        if not fits_broadcast(self.keys, self.key_count):
-            facts = screen(facts, self.keys, shared)
-        return facts.join(hint_by_size(self.keys, self.key_count), shared, how)
+        if self._has_few_keys:
+            return facts.join(F.broadcast(self.keys), shared, how)
+        return screen(facts, self.keys, shared).join(self.keys.hint("merge"), shared, how)
 
     def _salted(self, facts: DataFrame, column: str) -> tuple[DataFrame, DataFrame, list[str]]:
         """The rows, the facts and their join key, with a salt ``column`` if any key is crowded."""
@@ -188,3 +199,23 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartition(shuffle_width(rows.sparkSession), *by, "_origin").drop("_origin")
+
+
+def _is_fixed(kind: DataType) -> bool:
+    return not isinstance(kind, (StringType, BinaryType, ArrayType, StructType))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if _is_fixed(kind):
+        return F.lit(_SLOT_BYTES)
+    if isinstance(kind, StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value,
+            F.lit(0).cast("bigint"),
+            lambda total, element: total + _value_bytes(element, kind.elementType),
+        )
+    else:
+        content = F.octet_length(value).cast("bigint")
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES

@@ -16,7 +16,7 @@ from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
 from aerogrid.operators import lattice
 from aerogrid.operators.forecast import combine_batches, filter_box
-from aerogrid.operators.joins import Audience, broadcast_if_small
+from aerogrid.operators.joins import Audience, hint_by_size
 from aerogrid.operators.quality import first_broken, has_long_species, has_storable_point
 from aerogrid.operators.ranking import first_per_key
 from aerogrid.schemas import POINT, RAW_POINT, SERIES
@@ -149,7 +149,7 @@ def fill_holes(snapshots: DataFrame) -> DataFrame:
         sited(Audience(gaps, FIELD, "site").wanted(snapshots))
         .groupBy(*place, "forecast_time", *MICRO_POINT)
         .agg(F.max(F.when(is_finite(value), value)).alias("value"))
-        .join(broadcast_if_small(wanted), place, "left_semi")
+        .join(hint_by_size(wanted), place, "left_semi")
     )
     return lattice.grow_values(sites).select(
         *(f"lattice.{name}" for name in RUN_SPECIES),

@@ -90,7 +90,7 @@ def named_contents(binary_files: DataFrame) -> DataFrame:
 
 def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
     """The files of no bytes in a folder, for which Spark's file sources give no row."""
-    filesystem, path = _arrow_location(Storage(spark, folder).qualified(folder))
+    filesystem, path = arrow_location(Storage(spark, folder).qualified(folder))
     entries = filesystem.get_file_info(arrow_fs.FileSelector(path))
     empty = (entry.base_name for entry in entries if entry.is_file and entry.size == 0)
     return sorted(filter(_is_visible, empty))
@@ -107,7 +107,7 @@ def save_files(files: DataFrame, folder: str) -> DataFrame:
     location = storage.qualified(folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = _arrow_location(location)
+        filesystem, path = arrow_location(location)
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -121,13 +121,14 @@ def save_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(save, files.drop("content").schema)
 
 
-def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", "."))
-
-
-def _arrow_location(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
+def arrow_location(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path by which a task reaches a :meth:`Storage.qualified` path."""
     scheme = urlsplit(qualified).scheme
     rest = qualified.removeprefix(f"{scheme}:")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from aerogrid.operators import components, joins, nearest, proximity, ranking
+from aerogrid.operators import joins, nearest, proximity, ranking
 
 _THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -27,7 +27,6 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "LISTED_KEYS", 0)
         patch.setattr(joins, "MIN_SLICE_ROWS", 1)
         patch.setattr(nearest, "MAX_INDEX_CELLS", 0)
-        patch.setattr(components, "LOCAL_EDGES", 10)
         patch.setattr(proximity, "DIRECT_COMPARISONS", 40)
         patch.setattr(ranking, "MAX_SORTED_ROWS", 1)
         yield

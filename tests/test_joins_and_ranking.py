@@ -90,7 +90,7 @@ def test_sorting_splits_a_key_with_a_third_of_the_rows(spark):
 def test_only_tables_under_the_limit_are_broadcast(spark, limit):
     with broadcasting_up_to(spark, limit):
         for size, strategy in ((128, "BroadcastHashJoin"), (129, "SortMergeJoin")):
-            joined = spark.range(99).join(joins.broadcast_if_small(spark.range(size)), "id")
+            joined = spark.range(99).join(joins.hint_by_size(spark.range(size)), "id")
             assert strategy in plan_of(joined)
 
 
