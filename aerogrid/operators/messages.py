@@ -30,13 +30,14 @@ def select_run(
     )
 
 
-def flatten_messages(messages: DataFrame) -> DataFrame:
-    """One snapshot row per grid cell of every sound message. A NaN value becomes null."""
-    return _cells(_grid_rows(messages))
+def latest_starts(messages: DataFrame) -> DataFrame:
+    """The latest ``start_date`` that each ``run_id``'s messages name, without reading any grid."""
+    starts = messages.groupBy("run_id").agg(F.max(_start()).alias("start_date"))
+    return starts.select("start_date", "run_id").dropna()
 
 
 def flatten_evenly(messages: DataFrame, delivery_count: int) -> DataFrame:
-    """:func:`flatten_messages` with the work shared out, for writing a folder per delivery.
+    """One snapshot row per grid cell of every sound message. A NaN value becomes null.
 
     Grid rows are shuffled while they are still arrays. That spreads even one huge message over
     many tasks, and of many deliveries each task gets only a few.
@@ -49,7 +50,7 @@ def flatten_evenly(messages: DataFrame, delivery_count: int) -> DataFrame:
 
 
 def unsound_messages(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`flatten_messages` skips, each with the ``reason``."""
+    """The messages that :func:`flatten_evenly` skips, each with the ``reason``."""
     return messages.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 

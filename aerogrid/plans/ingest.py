@@ -13,7 +13,7 @@ from aerogrid.operators.snapshots import run_ids
 from aerogrid.plans import layouts
 from aerogrid.session import local_table, materialize
 from aerogrid.sources import grib
-from aerogrid.sources.files import FILE_CONTENTS, empty_file_names, read_files
+from aerogrid.sources.files import list_files
 from aerogrid.sources.gazetteer import read_zipped_gazetteer
 from aerogrid.sources.parquet import Layout, file_stats
 from aerogrid.sources.published import PublishedTable
@@ -24,31 +24,25 @@ def rejects_of(table: PublishedTable, layout: Layout) -> PublishedTable:
     return PublishedTable(table.spark, f"{table.path}/_rejected", layout)
 
 
-def empty_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The files of no bytes in ``landing``, as rows like those of :func:`read_files`."""
-    rows = [(name, b"") for name in empty_file_names(spark, landing)]
-    return local_table(spark, rows, FILE_CONTENTS)
-
-
-def read_landed_messages(landing: str, table: PublishedTable) -> DataFrame:
-    """The still packed messages of the GRIB files in ``landing``, on their way into ``table``.
+def index_files(files: DataFrame, table: PublishedTable) -> tuple[DataFrame, DataFrame]:
+    """The messages of the listed GRIB ``files`` on their way into ``table``, and the damaged files.
 
     A damaged, empty or foreign file does not stop the job. It gives the messages before the
     damage, if any, and is listed among the table's rejects.
     """
-    files = read_files(table.spark, landing).unionByName(empty_files(table.spark, landing))
-    messages = materialize(grib.split_messages(files))
-    damaged = grib.file_status(messages).where(F.col("status") != "ok")
-    rejects_of(table, layouts.DAMAGED_FILES).replace(damaged)
-    return messages
+    messages = materialize(grib.index_messages(files))
+    rejects = rejects_of(table, layouts.DAMAGED_FILES)
+    rejects.replace(grib.file_status(messages).where(F.col("status") != "ok"))
+    return messages, rejects.read()
 
 
 def transform_files(
     spark: SparkSession, landing: str, target: str, species: Catalog = STANDARD_SPECIES
 ) -> PublishedTable:
-    """Decode all GRIB files in ``landing`` into the long table at ``target``, replacing it."""
+    """Decode the GRIB file or folder ``landing`` into the table at ``target``, replacing it."""
     table = PublishedTable(spark, target, layouts.DECODED_FORECAST)
-    table.replace(grib.decode_messages(read_landed_messages(landing, table), species))
+    messages, _ = index_files(list_files(spark, landing), table)
+    table.replace(grib.decode_messages(messages, species))
     return table
 
 

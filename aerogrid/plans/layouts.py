@@ -7,11 +7,16 @@ from aerogrid.sources.parquet import Layout
 # Read by grid point. The further keys let one crowded point span several files.
 SERVED_FORECAST = Layout(schemas.LIVE_FORECAST, cluster_by=(*SERIES, "forecast_time"))
 
-# Sorted for lookups by country and grid point; names and ids are found through bloom filters.
+# Sorted for lookups by country and grid point; ids are found through bloom filters.
 CITIES = Layout(
     schemas.CITIES,
     cluster_by=("country_code", *GRID_POINT, "geoname_id"),
-    bloom_filters=("id", "geoname_id", "name", "ascii_name"),
+    bloom_filters=("id", "geoname_id"),
+)
+
+# Searches compare lower-case spellings, so that is what is stored and sorted.
+CITY_NAMES = Layout(
+    f"search_text string, {schemas.CITIES}", cluster_by=("search_text", "geoname_id")
 )
 
 # Deliveries come one after the other, so the long rows need no shuffle to reach their folder.
@@ -41,6 +46,13 @@ LOCATION_REPORT = Layout(
     constituent_value double"""
 )
 
+DAILY_JOURNAL = Layout(
+    """run_date int, outcome string, name string, constituent_type string, valid_utc timestamp_ntz,
+    constituent_value double""",
+    part_by="run_date",
+    arrive_in_parts=True,
+)
+
 PREFIX_INDEX = Layout(
     "prefix string, match_count bigint, geoname_ids array<bigint>", cluster_by=("prefix",)
 )

@@ -23,6 +23,9 @@ PLACE_TEXT_LENGTHS = {
     "timezone": 40,
 }
 
+FORECAST_DOWNLOADS = """
+    file_name string, run_date int, area_id bigint, landed_at timestamp_ntz, content binary"""
+
 FORECAST_FILES = "file_name string, landed_at timestamp_ntz, content binary"
 
 GRID_MESSAGES = """

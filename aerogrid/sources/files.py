@@ -1,20 +1,29 @@
 """Whole files on shared storage: landed inputs, published pages and small marker files."""
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aerogrid.session import fresh_folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_CONTENTS = "file_name string, content binary"
 
+_LISTING = pa.schema({"path": pa.string(), "file_name": pa.string(), "byte_count": pa.int64()})
+
+# The folders that this run of the program has made and not removed: all that it may ever remove.
+_own_folders: set[str] = set()
+
 
 class Storage:
     """The file system that holds ``path``, reached with the session's Hadoop settings."""
@@ -22,7 +31,6 @@ class Storage:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_folders: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """``path`` made absolute, with its scheme."""
@@ -69,31 +77,48 @@ class Storage:
     def own_folder(self, parent: str, label: str) -> str:
         """A fresh path under ``parent``, of the only kind that :meth:`remove_if_own` removes."""
         folder = fresh_folder(parent, label)
-        self._own_folders.add(folder)
+        _own_folders.add(folder)
         return folder
 
     def remove_if_own(self, folder: str) -> None:
-        """Remove one of this object's own folders, or a folder in one. Any other is left alone."""
-        if folder in self._own_folders or posixpath.dirname(folder) in self._own_folders:
+        """Remove a folder that this run has made, or a folder in one. Any other is left alone."""
+        if folder in _own_folders or posixpath.dirname(folder) in _own_folders:
             self._fs.delete(self._path(folder), True)
+            _own_folders.discard(folder)
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The ``path``, ``file_name`` and ``byte_count`` of one file, or of those in a folder.
 
+    A name is relative to the folder, and a ``pattern`` such as ``*/*`` reaches into subfolders.
+    An executor makes the list, which unlike those of Spark's file sources includes empty files.
+    """
+    location = Storage(spark, path).qualified(path)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, top = arrow_location(location)
+        if (only := filesystem.get_file_info(top)).is_file:
+            files = [(location, only.base_name, only.size)]
+        else:
+            entries = filesystem.get_file_info(arrow_fs.FileSelector(top, recursive="/" in pattern))
+            sizes = {posixpath.relpath(x.path, top): x.size for x in entries if x.is_file}
+            names = (name for name in sizes if _is_plain(name) and fnmatchcase(name, pattern))
+            files = [(f"{location}/{name}", name, sizes[name]) for name in names]
+        yield pa.RecordBatch.from_struct_array(pa.array(files, pa.struct(_LISTING)))
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` and ``content`` of the non-empty files in a folder."""
-    return named_contents(spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern))
+    return spark.range(1, numPartitions=1).mapInArrow(listing, from_arrow_schema(_LISTING))
 
 
-def named_contents(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as ``file_name`` and ``content``."""
-    return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+def as_listing(binary_files: DataFrame) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source like those of :func:`list_files`. No file is read."""
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return binary_files.select("path", name, F.col("length").alias("byte_count"))
 
 
-def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The files of no bytes in a folder, for which Spark's file sources give no row."""
-    filesystem, path = arrow_location(Storage(spark, folder).qualified(folder))
-    entries = filesystem.get_file_info(arrow_fs.FileSelector(path))
-    empty = (entry.base_name for entry in entries if entry.is_file and entry.size == 0)
-    return sorted(filter(_is_visible, empty))
+def open_file(path: str, buffer_bytes: int = io.DEFAULT_BUFFER_SIZE) -> BinaryIO:
+    """A listed file of any size, for a task to read and seek in."""
+    filesystem, location = arrow_location(path)
+    return io.BufferedReader(filesystem.open_input_file(location), buffer_bytes)
 
 
 def save_files(files: DataFrame, folder: str) -> DataFrame:
@@ -111,8 +136,10 @@ def save_files(files: DataFrame, folder: str) -> DataFrame:
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if "/" in name or not _is_visible(name):
+                if not _is_plain(name):
                     raise ValueError(f"not a plain file name: {name!r}")
+                if subfolder := posixpath.dirname(name):
+                    filesystem.create_dir(f"{path}/{subfolder}")
                 with filesystem.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 filesystem.move(draft, f"{path}/{name}")
@@ -132,3 +159,8 @@ def arrow_location(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))
+
+
+def _is_plain(name: str) -> bool:
+    """Whether a relative path stays inside its folder and has no hidden part."""
+    return all(part and _is_visible(part) for part in name.split("/"))

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from aerogrid import schemas
-from aerogrid.sources.files import read_files
+from aerogrid.session import shuffle_width
+from aerogrid.sources.files import list_files, open_file
 
 # Spark's casts also accept edge spaces, "NaN" and suffixes such as "1d", which are not numbers.
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _REAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _CHARACTERS_PER_BATCH = 4_000_000
+_BUFFER_BYTES = 1 << 20
 
 
 def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
@@ -25,14 +27,14 @@ def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
-def read_zipped_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every member of the zip archives in ``folder``; see :func:`parse_lines`.
+def read_zipped_gazetteer(spark: SparkSession, path: str) -> DataFrame:
+    """Parse every member of one zip archive, or of all in a folder; see :func:`parse_lines`.
 
     An archive cannot be split, so the task that inflates it only streams lines out, and the
     whole cluster shares the parsing.
     """
-    lines = read_files(spark, folder, "*.zip").select("content").mapInArrow(_unzip, "line string")
-    return parse_lines(lines.hint("rebalance"))
+    archives = list_files(spark, path, "*.zip").repartition(shuffle_width(spark), "path")
+    return parse_lines(archives.mapInArrow(_unzip, "line string").hint("rebalance"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -63,8 +65,8 @@ def _typed(text: Column, kind: DataType) -> Column:
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for content in batch["content"]:
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+        for path in batch["path"].to_pylist():
+            with open_file(path, _BUFFER_BYTES) as file, zipfile.ZipFile(file) as archive:
                 for member in archive.infolist():
                     yield from _line_batches(archive.open(member))
 

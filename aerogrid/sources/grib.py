@@ -1,45 +1,55 @@
 """Forecast files in GRIB edition 2: regular grids of one constituent, simply packed.
 
-Decoding has two steps. A cheap pass cuts each file into its messages, still packed; these are
-then spread over the cluster to be unpacked, so one very large file does not become one very
-long task. Octets are numbered from 1 within a section, as in the WMO Manual on Codes.
+Decoding has two steps. One pass over the headers notes where each message's values lie. Messages
+are then cut into bands of points, and tasks all over the cluster read and unpack just the bytes of
+their bands. So no task ever holds a whole file or field, and neither has a limit on its size.
+Octets are numbered from 1 within a section, as in the WMO Manual on Codes.
 """
 
 import struct
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
+from itertools import accumulate, batched, groupby, islice
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aerogrid.functions.geo import MICRO_PER_DEGREE
 from aerogrid.functions.species import Catalog
 from aerogrid.session import shuffle_width
-
-_MESSAGE_FIELDS = [
-    ("file_name", "string", pa.string()),
-    ("byte_count", "bigint", pa.int64()),
-    ("offset", "bigint", pa.int64()),
-    ("message_bytes", "bigint", pa.int64()),
-    ("start_date", "timestamp_ntz", pa.timestamp("us")),
-    ("grib_code", "int", pa.int32()),
-    ("forecast_time", "int", pa.int32()),
-    ("column_count", "bigint", pa.int64()),
-    ("point_count", "bigint", pa.int64()),
-    ("first_lat", "bigint", pa.int64()),
-    ("first_lon", "bigint", pa.int64()),
-    ("lon_step", "bigint", pa.int64()),
-    ("lat_step", "bigint", pa.int64()),
-    ("base", "double", pa.float64()),
-    ("unit", "double", pa.float64()),
-    ("divisor", "double", pa.float64()),
-    ("bits", "int", pa.int32()),
-    ("bitmap", "binary", pa.binary()),
-    ("packed", "binary", pa.binary()),
-]
-_PACKING = ("point_count", "base", "unit", "divisor", "bits", "bitmap", "packed")
+from aerogrid.sources.files import open_file
+
+# The columns that say which values a message holds: a species and hour on a grid.
+FIELD = (
+    "start_date",
+    "grib_code",
+    "forecast_time",
+    "column_count",
+    "point_count",
+    "first_lat",
+    "first_lon",
+    "lon_step",
+    "lat_step",
+)
+
+# The points of a band; a multiple of 8, so that its part of a bitmap is whole octets.
+BAND_POINTS = 1 << 18
+
+_MESSAGES = pa.schema(
+    {"path": pa.string(), "file_name": pa.string()}
+    | dict.fromkeys(("byte_count", "offset", "message_bytes", "points_before"), pa.int64())
+    | {"start_date": pa.timestamp("us"), "grib_code": pa.int32(), "forecast_time": pa.int32()}
+    | dict.fromkeys(FIELD[3:], pa.int64())
+    | dict.fromkeys(("base", "unit", "divisor"), pa.float64())
+    | dict.fromkeys(("bits", "bitmap_at", "values_at"), pa.int64())
+    | {"values_before_band": pa.list_(pa.int64())}
+)
+_PACKING = ("base", "unit", "divisor", "bits", "bitmap_at", "values_at")
 
 # The sections of a message in their order, each with the last octet that is read from it.
 _SECTION_LENGTHS = {1: 17, 3: 72, 4: 24, 5: 20, 6: 6, 7: 5}
@@ -47,29 +57,35 @@ _HEADER_LENGTH = 16
 _END_MARK = b"7777"
 _NO_BITMAP = 255
 
-# Ten times a global 0.1° grid. A header that claims more points is corrupt.
-_MAX_POINTS = 65_000_000
+_MESSAGES_PER_BATCH = 2048
+
+# Small messages that follow each other go to one task until they have this many points.
+_POINTS_PER_PORTION = 50_000
+
 
-# Bound the size of one Arrow batch, however large the messages are.
-_POINTS_PER_BATCH = 2_000_000
+class _Section(NamedTuple):
+    """The first octets of a section, and where and how long the ``rest`` of it is."""
 
-# Keeps a small delivery from being written as many tiny files.
-_MIN_POINTS_PER_TASK = 50_000
+    head: bytes
+    rest_at: int
+    rest: int
 
 
-def split_messages(files: DataFrame) -> DataFrame:
-    """Cut the ``content`` of each file into one row per message, with its values still packed.
+def index_messages(files: DataFrame, per_file: int | None = None) -> DataFrame:
+    """One row per message of the listed ``files``, or of only their first ones, without values.
 
     Reading stops at the first message that is cut off or unreadable. Every file also gets one
-    row with only ``file_name`` and ``byte_count``, so that a file without messages is seen too.
+    row with only its own columns, so that a file without messages is seen too.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind, _ in _MESSAGE_FIELDS)
-    return files.select("file_name", "content").mapInArrow(_split, schema)
+    listed = files.select("path", "file_name", "byte_count")
+    return listed.repartition(shuffle_width(files.sparkSession), "path").mapInArrow(
+        partial(_index, per_file), from_arrow_schema(_MESSAGES, prefer_timestamp_ntz=True)
+    )
 
 
 def file_status(messages: DataFrame) -> DataFrame:
     """Per file: ``empty``, ``damaged`` if bytes remain unread, or ``ok``; and what it held."""
-    totals = messages.groupBy("file_name", "byte_count").agg(
+    totals = messages.groupBy("path", "file_name", "byte_count").agg(
         F.count("message_bytes").alias("message_count"),
         F.coalesce(F.sum("message_bytes"), F.lit(0)).alias("bytes_read"),
     )
@@ -81,25 +97,37 @@ def file_status(messages: DataFrame) -> DataFrame:
     return totals.withColumn("status", status)
 
 
-def decode_messages(messages: DataFrame, species: Catalog) -> DataFrame:
-    """Unpack messages into one row per grid point, with a null value where it is missing.
-
-    The points are counted first, since the bytes say little: a field of zeros takes none.
-    """
+def bands_of(messages: DataFrame) -> DataFrame:
+    """The messages cut into bands, and dealt to tasks by their points rather than their bytes."""
     points = messages.agg(F.sum("point_count")).first()[0] or 0
-    task_count = min(points // _MIN_POINTS_PER_TASK + 1, shuffle_width(messages.sparkSession))
-    spread = (
-        messages.where(F.col("point_count") > 0)
-        .drop("byte_count", "offset", "message_bytes")
-        .withColumn("constituent_type", species.code_of(F.col("grib_code")))
-        .repartition(task_count)
+    task_count = min(points // _POINTS_PER_PORTION + 1, shuffle_width(messages.sparkSession))
+    first_point = F.col("band").cast("bigint") * BAND_POINTS
+    portion = F.floor((F.col("points_before") + F.col("first_point")) / _POINTS_PER_PORTION)
+    return (
+        messages.select("*", F.posexplode("values_before_band").alias("band", "first_value"))
+        .drop("values_before_band")
+        .withColumn("first_point", first_point)
+        .withColumn("size", F.least(F.col("point_count") - first_point, F.lit(BAND_POINTS)))
+        .repartition(task_count, "path", portion)
+    )
+
+
+def decode_messages(messages: DataFrame, species: Catalog) -> DataFrame:
+    """Unpack messages into one row per grid point, with a null value where it is missing."""
+    in_file_order = bands_of(messages).sortWithinPartitions("path", "offset", "band")
+    bands = in_file_order.select(
+        "file_name",
+        *FIELD,
+        "first_point",
+        species.code_of(F.col("grib_code")).alias("constituent_type"),
+        F.struct("path", "first_point", "first_value", "size", *_PACKING).alias("packing"),
     )
-    unpacked = spread.drop(*_PACKING).withColumn("values", F.lit(None).cast("array<double>"))
-    cells = spread.mapInArrow(_unpack, unpacked.schema).select(
-        "*", F.posexplode("values").alias("index", "constituent_value")
+    unpacked = bands.drop("packing").withColumn("values", F.lit(None).cast("array<double>"))
+    cells = bands.mapInArrow(_unpack, unpacked.schema).select(
+        "*", F.posexplode("values").alias("place", "constituent_value")
     )
-    lat = F.col("first_lat") - F.expr("index div column_count") * F.col("lat_step")
-    east = F.col("first_lon") + F.col("index") % F.col("column_count") * F.col("lon_step")
+    lat = F.col("first_lat") - F.expr("(first_point + place) div column_count") * F.col("lat_step")
+    east = F.col("first_lon") + F.expr("(first_point + place) % column_count") * F.col("lon_step")
     half_turn = 180 * MICRO_PER_DEGREE
     lon = F.pmod(east + half_turn, F.lit(2 * half_turn)) - half_turn
     return cells.select(
@@ -113,69 +141,75 @@ def decode_messages(messages: DataFrame, species: Catalog) -> DataFrame:
     )
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([(name, kind) for name, _, kind in _MESSAGE_FIELDS])
-    for batch in batches:
-        rows, points = [], 0
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            data = memoryview(content.as_buffer()).cast("B") if content.as_buffer() else b""
-            file = {"file_name": name, "byte_count": len(data)}
-            rows.append(file)
-            for message in _messages(data):
-                rows.append(file | message)
-                points += message["point_count"]
-                if points >= _POINTS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, points = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _messages(data: memoryview) -> Iterator[dict]:
-    offset = 0
-    while rest := data[offset:]:
+def _index(per_file: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[dict]:
+        for listed in (listed for batch in batches for listed in batch.to_pylist()):
+            yield listed
+            with open_file(listed["path"]) as file:
+                for message in islice(_messages(file, listed["byte_count"]), per_file):
+                    yield listed | message
+
+    for some in batched(rows(), _MESSAGES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, _MESSAGES)
+
+
+def _messages(file: BinaryIO, size: int) -> Iterator[dict]:
+    offset = points = 0
+    while offset < size:
         try:
-            message = _describe(_sections(rest))
+            sections, end = _sections(file, offset, size)
+            message = _describe(file, *sections)
         except (ValueError, OverflowError):
             return
-        length = _unsigned(rest, 9, 16)
-        yield message | {"offset": offset, "message_bytes": length}
-        offset += length
+        yield message | {"offset": offset, "message_bytes": end - offset, "points_before": points}
+        offset, points = end, points + message["point_count"]
 
 
-def _sections(data: memoryview) -> list[memoryview]:
-    """The sections of the message at the start of ``data``; ``ValueError`` if it is not whole."""
-    end = _unsigned(data, 9, 16) - len(_END_MARK)
-    if data[:4] != b"GRIB" or _unsigned(data, 8) != 2 or end < _HEADER_LENGTH:
-        raise ValueError("not a GRIB edition 2 message")
-    body, sections = data[_HEADER_LENGTH:end], []
+def _sections(file: BinaryIO, offset: int, size: int) -> tuple[list[_Section], int]:
+    """The sections and the end of the message at ``offset``; ``ValueError`` if it is not whole."""
+    header = _read(file, offset, _HEADER_LENGTH)
+    at, end = offset + _HEADER_LENGTH, offset + _unsigned(header, 9, 16)
+    if header[:4] != b"GRIB" or _unsigned(header, 8) != 2 or end > size:
+        raise ValueError("not a whole GRIB edition 2 message")
+    sections = []
     for number, least in _SECTION_LENGTHS.items():
-        length = _unsigned(body, 1, 4)
-        if number == 3 and _unsigned(body, 5) == 2:
+        head = _read(file, at, least)
+        if number == 3 and _unsigned(head, 5) == 2:
             # Section 2 is optional and private to the centre that made the file.
-            body = body[length:]
-            length = _unsigned(body, 1, 4)
-        if _unsigned(body, 5) != number or not least <= length <= len(body):
+            at = min(at + _unsigned(head, 1, 4), end)
+            head = _read(file, at, least)
+        length = _unsigned(head, 1, 4)
+        if _unsigned(head, 5) != number or not least <= length <= end - at:
             raise ValueError(f"section {number} is missing or cut off")
-        sections.append(body[:length])
-        body = body[length:]
-    if body or data[end : end + len(_END_MARK)] != _END_MARK:
+        sections.append(_Section(head, at + least, length - least))
+        at += length
+    if at + len(_END_MARK) != end or _read(file, at, len(_END_MARK)) != _END_MARK:
         raise ValueError("the message does not end where it says")
-    return sections
+    return sections, end
 
 
-def _describe(sections: list[memoryview]) -> dict:
+def _describe(file: BinaryIO, *sections: _Section) -> dict:
     """The fields of a message; ``ValueError`` if it is of another kind or contradicts itself."""
-    run, grid, product, packing, mask, values = sections
+    run, grid, product, packing = (section.head for section in sections[:4])
+    mask, values = sections[4:]
     templates = _unsigned(grid, 13, 14), _unsigned(product, 8, 9), _unsigned(packing, 10, 11)
-    scanning_mode, bits, mask_kind = _unsigned(grid, 72), _unsigned(packing, 20), _unsigned(mask, 6)
+    scanning_mode, bits, mask_kind = _unsigned(grid, 72), _unsigned(packing, 20), mask.head[-1]
     if templates != (0, 40, 0) or scanning_mode or bits > 64 or mask_kind not in (0, _NO_BITMAP):
         raise ValueError("unsupported kind of message")
     points = _unsigned(grid, 31, 34) * _unsigned(grid, 35, 38)
-    bitmap = None if mask_kind == _NO_BITMAP else bytes(mask[6:])
-    if points > (_MAX_POINTS if bitmap is None else 8 * len(bitmap)):
-        raise ValueError("more points than the message can hold")
-    valued = points if bitmap is None else _leading_ones(bitmap, points)
-    if valued * bits > 8 * len(values[5:]):
+    has_bitmap = mask_kind != _NO_BITMAP
+    # A constant field has no bytes that vouch for its size, but the format states it once more.
+    is_constant = not has_bitmap and not bits
+    if points >> 32 or is_constant and _unsigned(grid, 7, 10) not in (0, points):
+        raise ValueError("the grid's sides do not give its number of points")
+    if has_bitmap and points > 8 * mask.rest:
+        raise ValueError("more points than the bitmap has")
+
+    valued = [min(BAND_POINTS, points - first) for first in range(0, points, BAND_POINTS)]
+    if has_bitmap:
+        masks = (_bits(file, mask.rest_at, at * BAND_POINTS, n) for at, n in enumerate(valued))
+        valued = [int(np.count_nonzero(band)) for band in masks]
+    if sum(valued) * bits > 8 * values.rest:
         raise ValueError("fewer values than points")
     return {
         "start_date": datetime(_unsigned(run, 13, 14), *run[14:17]),
@@ -191,60 +225,75 @@ def _describe(sections: list[memoryview]) -> dict:
         "unit": 2.0 ** _signed(packing, 16, 17),
         "divisor": 10.0 ** _signed(packing, 18, 19),
         "bits": bits,
-        "bitmap": bitmap,
-        "packed": bytes(values[5:]),
+        "bitmap_at": mask.rest_at if has_bitmap else None,
+        "values_at": values.rest_at,
+        "values_before_band": list(accumulate(valued, initial=0))[:-1],
     }
 
 
-def _unsigned(section: memoryview, first: int, last: int | None = None) -> int:
+def _read(file: BinaryIO, offset: int, size: int) -> bytes:
+    file.seek(offset)
+    return file.read(size)
+
+
+def _unsigned(section: bytes, first: int, last: int | None = None) -> int:
     return int.from_bytes(section[first - 1 : last or first])
 
 
-def _signed(section: memoryview, first: int, last: int) -> int:
+def _signed(section: bytes, first: int, last: int) -> int:
     negative, size = divmod(_unsigned(section, first, last), 1 << (8 * (last - first) + 7))
     return -size if negative else size
 
 
-def _leading_ones(bitmap: bytes, count: int) -> int:
-    """How many of the first ``count`` bits are set."""
-    return (int.from_bytes(bitmap) >> (8 * len(bitmap) - count)).bit_count()
-
-
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        step = max(1, _POINTS_PER_BATCH // max(batch["point_count"].to_pylist(), default=1))
+        step = 4 * BAND_POINTS // max(batch["packing"].field("size").to_pylist(), default=1)
         for start in range(0, batch.num_rows, step):
-            piece = batch.slice(start, step)
-            fields = [_field(**packing) for packing in piece.select(_PACKING).to_pylist()]
-            offsets = np.cumsum([0, *map(len, fields)], dtype=np.int32)
-            values = pa.array(np.concatenate(fields), from_pandas=True)
+            piece, bands = batch.slice(start, step), []
+            for path, packings in groupby(piece["packing"].to_pylist(), lambda x: x.pop("path")):
+                with open_file(path) as file:
+                    bands += [_band(file, **packing) for packing in packings]
+            offsets = np.cumsum([0, *map(len, bands)], dtype=np.int32)
+            values = pa.array(np.concatenate(bands), from_pandas=True)
             lists = pa.ListArray.from_arrays(offsets, values)
-            yield piece.drop_columns(list(_PACKING)).append_column("values", lists)
+            yield piece.drop_columns("packing").append_column("values", lists)
 
 
-def _field(
-    point_count: int,
+def _band(
+    file: BinaryIO,
+    first_point: int,
+    first_value: int,
+    size: int,
     base: float,
     unit: float,
     divisor: float,
     bits: int,
-    bitmap: bytes | None,
-    packed: bytes,
+    bitmap_at: int | None,
+    values_at: int,
 ) -> np.ndarray:
-    """The values of one message, with NaN at the points that its bitmap leaves out."""
-    if bitmap is None:
-        return (base + _integers(packed, point_count, bits) * unit) / divisor
-    valued = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=point_count).view(bool)
-    field = np.full(point_count, np.nan)
-    field[valued] = (base + _integers(packed, int(valued.sum()), bits) * unit) / divisor
-    return field
+    """The values of ``size`` points, with NaN at those that the bitmap leaves out."""
+    if bitmap_at is None:
+        return (base + _integers(file, values_at, first_value, size, bits) * unit) / divisor
+    valued = _bits(file, bitmap_at, first_point, size).view(bool)
+    packed = _integers(file, values_at, first_value, int(valued.sum()), bits)
+    band = np.full(size, np.nan)
+    band[valued] = (base + packed * unit) / divisor
+    return band
+
+
+def _bits(file: BinaryIO, offset: int, first: int, count: int) -> np.ndarray:
+    """``count`` bits, high ones first, from bit number ``first`` of the bytes at ``offset``."""
+    skipped = first % 8
+    octets = _read(file, offset + first // 8, (skipped + count + 7) // 8)
+    return np.unpackbits(np.frombuffer(octets, np.uint8))[skipped : skipped + count]
 
 
-def _integers(packed: bytes, count: int, bits: int) -> np.ndarray:
+def _integers(file: BinaryIO, offset: int, first: int, count: int, bits: int) -> np.ndarray:
     """``count`` big-endian numbers of ``bits`` bits each, read by octet where they allow it."""
-    digits, digit_bits = np.frombuffer(packed, np.uint8), 8
     if bits % 8:
-        digits, digit_bits = np.unpackbits(digits), 1
-    width = bits // digit_bits
+        digits, digit_bits = _bits(file, offset, first * bits, count * bits), 1
+    else:
+        octets = _read(file, offset + first * bits // 8, count * bits // 8)
+        digits, digit_bits = np.frombuffer(octets, np.uint8), 8
     weights = np.uint64(1) << np.arange(0, bits, digit_bits, dtype=np.uint64)[::-1]
-    return digits[: count * width].reshape(count, width) @ weights
+    return digits.reshape(count, len(weights)) @ weights

@@ -47,9 +47,9 @@ def folders_of(parts: Parts) -> list[str]:
 class PublishedTable:
     """The table at ``path``, which is empty until something is published.
 
-    A handle cleans up after itself: folders that it wrote go once two newer versions exist,
-    which leaves running readers one swap to finish. It never removes what another run wrote;
-    :meth:`unused_folders` lists those for the storage's retention policy.
+    A run of the program cleans up after itself: folders that it wrote go once two newer versions
+    exist, which leaves running readers one swap to finish. It never removes what another run
+    wrote; :meth:`unused_folders` lists those for the storage's retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -101,6 +101,10 @@ class PublishedTable:
         """Give up staged folders that will not be published."""
         self._drop_own(folders_of(staged))
 
+    def discard_leftovers(self) -> None:
+        """Give up whatever this run has staged here for a change that was then stopped."""
+        self._drop_own(self.unused_folders())
+
     def publish(self, parts: Parts, notes: Mapping | None = None) -> None:
         """Swap in ``parts`` as the whole content of the table."""
         self._refuse_plain_parquet()

@@ -11,6 +11,7 @@ TABLES = {
     "allowed_countries": schemas.ALLOWED_COUNTRIES,
     "cities": schemas.CITIES,
     "city_requests": schemas.CITY_REQUESTS,
+    "forecast_downloads": schemas.FORECAST_DOWNLOADS,
     "forecast_files": schemas.FORECAST_FILES,
     "forecast_snapshots": schemas.FORECAST_SNAPSHOTS,
     "gazetteer": schemas.GAZETTEER,
@@ -21,7 +22,7 @@ TABLES = {
     "species": schemas.SPECIES,
 }
 
-# The species and country lists are settings. A longer table is taken for a wrong path.
+# The species and country lists are settings. By default, a longer table is taken for a wrong path.
 MAX_SETTING_ROWS = 10_000
 
 
@@ -44,18 +45,20 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
 
 
-def read_species(spark: SparkSession, data_dir: str) -> Catalog:
-    """The listed species of a data folder."""
-    return Catalog(Species(*row) for row in _read_setting(spark, data_dir, "species"))
+def read_species(spark: SparkSession, data_dir: str, max_rows: int = MAX_SETTING_ROWS) -> Catalog:
+    """The listed species of a data folder. More than ``max_rows`` raise; none is dropped."""
+    return Catalog(Species(*row) for row in _read_setting(spark, data_dir, "species", max_rows))
 
 
-def read_countries(spark: SparkSession, data_dir: str) -> list[str]:
-    """The codes of the countries whose places are loaded."""
-    return [row.country_code for row in _read_setting(spark, data_dir, "allowed_countries")]
+def read_countries(
+    spark: SparkSession, data_dir: str, max_rows: int = MAX_SETTING_ROWS
+) -> list[str]:
+    """The codes of the countries whose places are loaded. More than ``max_rows`` raise."""
+    return [code for (code,) in _read_setting(spark, data_dir, "allowed_countries", max_rows)]
 
 
-def _read_setting(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
-    rows = read_table(spark, data_dir, name).take(MAX_SETTING_ROWS + 1)
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError(f"{name} is a list of settings but has over {MAX_SETTING_ROWS} rows")
+def _read_setting(spark: SparkSession, data_dir: str, name: str, max_rows: int) -> list[Row]:
+    rows = read_table(spark, data_dir, name).take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"{name} is a list of settings but has over {max_rows} rows")
     return rows

@@ -2,6 +2,7 @@
 
 import logging
 import posixpath
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from aerogrid.defaults import LEAD_HOURS, RELEASE_GATE, ReleaseGate
 from aerogrid.functions.species import STANDARD_SPECIES, Catalog
 from aerogrid.operators.forecast import conform_forecast
-from aerogrid.operators.messages import cell_count, flatten_messages
+from aerogrid.operators.messages import cell_count, flatten_evenly, latest_starts
 from aerogrid.operators.quality import load_outcome, release_report
 from aerogrid.operators.snapshots import one_run
 from aerogrid.plans import layouts
-from aerogrid.plans.ingest import empty_files
-from aerogrid.schemas import GRID_MESSAGES
+from aerogrid.schemas import GRID_MESSAGES, POINT
 from aerogrid.session import materialize
 from aerogrid.sources import grib
+from aerogrid.sources.files import list_files
 from aerogrid.sources.parquet import Layout
-from aerogrid.sources.published import WHOLE, PublishedTable, folders_of
+from aerogrid.sources.published import WHOLE, Parts, PublishedTable, folders_of
 from aerogrid.streaming.runner import UNSPLIT_BATCHES, start, watch_files, watch_parquet
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,9 @@ PROGRESS = Layout(
     field_count bigint, complete boolean, large_enough boolean"""
 )
 
+# This many folders of decoded rows that hold equally many batches are rewritten into one.
+FOLDERS_PER_MERGE = 16
+
 
 def decode_landed_files(
     spark: SparkSession,
@@ -54,20 +58,38 @@ def decode_landed_files(
     ledger = PublishedTable(spark, f"{target}/ledger", LEDGER)
 
     def take(batch: DataFrame) -> None:
-        files = batch.unionByName(empty_files(spark, landing))
-        unseen = grib.split_messages(files).join(ledger.read(), "file_name", "left_anti")
-        # One name with a wildcard character makes the source list a batch's files repeatedly.
-        messages = materialize(unseen.dropDuplicates(["file_name", "offset"]))
+        # The source skips empty files, and repeats a batch in which a name has a wildcard.
+        files = batch.unionByName(list_files(spark, landing).where("byte_count = 0")).distinct()
+        messages = materialize(grib.index_messages(files.join(ledger.read(), "file_name", "anti")))
+        folders = _merge_folders(rows, ledger.current().notes.get("row_folders", {}))
         staged = rows.stage(grib.decode_messages(messages, species))
-        added = [posixpath.basename(folder) for folder in folders_of(staged)]
-        folders = ledger.current().notes.get("row_folders", []) + added
+        folders |= {posixpath.basename(folder): 1 for folder in folders_of(staged)}
         entries = _ledger_entries(messages, rows.read_folders(staged))
         ledger.append(entries, {"row_folders": folders})
-        rows.publish({WHOLE: [f"{rows.path}/{name}" for name in folders]})
+        rows.publish(_as_parts(rows, folders))
 
     return start(watch_files(spark, landing), checkpoint, take, every)
 
 
+def _merge_folders(rows: PublishedTable, batches_in: dict[str, int]) -> dict[str, int]:
+    """Rewrite folders that hold equally many batches into one, whenever there are enough of them.
+
+    The folders, and the times that a row is rewritten, both grow with the logarithm of the batches.
+    """
+    names = list(batches_in)
+    older, newest = names[:-FOLDERS_PER_MERGE], names[-FOLDERS_PER_MERGE:]
+    sizes = [batches_in[name] for name in newest]
+    if len(sizes) < FOLDERS_PER_MERGE or len(set(sizes)) > 1:
+        return batches_in
+    (merged,) = folders_of(rows.stage(rows.read_folders(_as_parts(rows, newest))))
+    kept = {name: batches_in[name] for name in older}
+    return _merge_folders(rows, kept | {posixpath.basename(merged): sum(sizes)})
+
+
+def _as_parts(rows: PublishedTable, names: Iterable[str]) -> Parts:
+    return {WHOLE: [f"{rows.path}/{name}" for name in names]}
+
+
 def _ledger_entries(messages: DataFrame, rows: DataFrame) -> DataFrame:
     held = rows.groupBy("file_name").agg(
         F.count("*").alias("row_count"),
@@ -92,23 +114,30 @@ def serve_newest_run(
 ) -> StreamingQuery:
     """Keep the newest valid run at ``served`` as whole deliveries arrive.
 
-    Each delivery is validated on its own. It goes into service only if it holds a newer run than
-    the served one, or is a later delivery of the same run; the table's notes name it.
+    A delivery goes into service only if it holds a newer run than the served one, or is a later
+    delivery of the same run; the table's notes name it. Deliveries are flattened and validated one
+    at a time, from the newest, so the grids of a backlog that is already superseded are never read.
     """
     table = PublishedTable(messages.sparkSession, served, layouts.SERVED_FORECAST)
 
     def consider(batch: DataFrame) -> None:
-        newest = F.max("start_date").alias("start_date")
-        report = release_report(flatten_messages(batch), ["run_id"], gate=gate, also=[newest])
-        verdicts = report.withColumn("outcome", load_outcome()).collect()
-        for verdict in verdicts:
+        best, winner = _run_in_service(table), None
+        for claimed in sorted(map(tuple, latest_starts(batch).collect()), reverse=True):
+            if claimed <= best:
+                break
+            run_id = claimed[1]
+            flat = flatten_evenly(one_run(batch, run_id), delivery_count=1)
+            rows = materialize(conform_forecast(flat, datetime.now(UTC)))
+            # The newest message may be unsound, which makes the run older than was claimed.
+            started = F.max("start_date").alias("start_date")
+            report = release_report(rows, coordinates=POINT, gate=gate, also=[started])
+            verdict = report.withColumn("outcome", load_outcome()).first()
             if not verdict.publishable:
-                log.warning("delivery %s rejected: %s", verdict.run_id, verdict.outcome)
-        passing = [(one.start_date, one.run_id) for one in verdicts if one.publishable]
-        if passing and max(passing) > _run_in_service(table):
-            _, run_id = max(passing)
-            rows = flatten_messages(one_run(batch, run_id))
-            table.replace(conform_forecast(rows, datetime.now(UTC)), {"run_id": run_id})
+                log.warning("delivery %s rejected: %s", run_id, verdict.outcome)
+            elif (verdict.start_date, run_id) > best:
+                best, winner = (verdict.start_date, run_id), rows
+        if winner is not None:
+            table.replace(winner, {"run_id": best[1]})
 
     return start(messages, checkpoint, consider, every)
 

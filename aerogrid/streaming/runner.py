@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from aerogrid.sources.files import BINARY_FILE_SCHEMA, Storage, named_contents
+from aerogrid.sources.files import BINARY_FILE_SCHEMA, Storage, as_listing
 
 # How much a batch may hold. A bounded one works off a backlog in steps, of which a stop loses one.
 BOUNDED_BATCHES = {"maxBytesPerTrigger": 64 * 2**30}
@@ -13,9 +13,9 @@ UNSPLIT_BATCHES = {}
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``file_name`` and ``content`` of the files that land in ``folder``."""
+    """A stream of the ``path``, ``file_name`` and ``byte_count`` of the files that land."""
     reader = _reader(spark, BINARY_FILE_SCHEMA, BOUNDED_BATCHES)
-    return named_contents(reader.format("binaryFile").load(folder))
+    return as_listing(reader.format("binaryFile").load(folder))
 
 
 def watch_parquet(

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from aerogrid.sources import files
 from aerogrid.sources.files import Storage
 
 
@@ -30,6 +31,11 @@ def stopping_at_swap(table: str, after: int = 0) -> Iterator[None]:
         yield
 
 
+def start_another_run() -> None:
+    """From here on, the folders written so far count as those of an earlier run of the program."""
+    files._own_folders.clear()
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """``rows`` from tasks whose first attempt hands on all of its rows and then fails."""
 

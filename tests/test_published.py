@@ -12,6 +12,7 @@ from aerogrid.sources.parquet import Layout
 from aerogrid.sources.published import PublishedTable, folders_of
 from aerogrid.sources.tables import read_rows
 from tests.compare import rows_of
+from tests.faults import start_another_run
 
 SCHEMA = "key string, value int"
 
@@ -25,7 +26,12 @@ def rows(spark):
 def open_table(spark, tmp_path):
     """Each call stands for another run of a job on the same table."""
     path = str(tmp_path / "a table")
-    return lambda **layout: PublishedTable(spark, path, Layout(SCHEMA, **layout))
+
+    def reopen(**layout):
+        start_another_run()
+        return PublishedTable(spark, path, Layout(SCHEMA, **layout))
+
+    return reopen
 
 
 def local(folder):

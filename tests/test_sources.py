@@ -1,5 +1,6 @@
 import math
 import random
+import struct
 from datetime import datetime
 from pathlib import Path
 
@@ -12,21 +13,29 @@ from aerogrid import schemas
 from aerogrid.functions.species import STANDARD_SPECIES
 from aerogrid.operators.forecast import combine_batches, forecast_at
 from aerogrid.plans import layouts
-from aerogrid.session import local_table
+from aerogrid.session import materialize
 from aerogrid.sources import grib
 from aerogrid.sources.csv_dump import export_csv, import_csv
-from aerogrid.sources.files import FILE_CONTENTS
+from aerogrid.sources.files import list_files
 from aerogrid.sources.gazetteer import read_gazetteer, read_zipped_gazetteer
 from aerogrid.sources.parquet import file_stats, write_arranged
 from tests.builders import city, gazetteer_line, grib_message, live_row, place, table, write_zip
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 
-def messages_of(spark, files):
-    return grib.split_messages(local_table(spark, files.items(), FILE_CONTENTS))
+@pytest.fixture
+def messages_of(spark, tmp_path):
+    def index(files):
+        for name, content in files.items():
+            (tmp_path / name).write_bytes(content)
+        return materialize(grib.index_messages(list_files(spark, str(tmp_path))))
 
+    return index
 
-def test_grib_round_trip_at_every_width(spark):
+
+@pytest.mark.parametrize("band_points", [8, grib.BAND_POINTS])
+def test_grib_round_trip_at_every_width(messages_of, monkeypatch, band_points):
+    monkeypatch.setattr(grib, "BAND_POINTS", band_points)
     rng, files, expected = random.Random(11), {}, []
     for bits in range(33):
         missing_share = rng.choice([0, 0.3, 1])
@@ -40,10 +49,10 @@ def test_grib_round_trip_at_every_width(spark):
             for lon, cell in zip((179.85, 179.95, -179.95, -179.85, -179.75), row):
                 value = None if cell is None else (base + cell * 2.0**binary) / 10.0**decimal
                 expected.append((f"{bits}", "Poaceae", lat, lon, value, bits, datetime(2026, 4, 1)))
-    assert_same_rows(grib.decode_messages(messages_of(spark, files), STANDARD_SPECIES), expected)
+    assert_same_rows(grib.decode_messages(messages_of(files), STANDARD_SPECIES), expected)
 
 
-def test_grib_reading_stops_at_the_first_damage(spark):
+def test_grib_reading_stops_at_the_first_damage(messages_of):
     # All of this damage is made up for the test.
     good = grib_message([[1, 2, None]])
     broken = {f"cut at {at}": good[:at] for at in range(1, len(good))} | {
@@ -53,20 +62,40 @@ def test_grib_reading_stops_at_the_first_damage(spark):
         "error page": b"<html>503</html>" + good,
     }
     files = {name: good + rest for name, rest in broken.items()} | {"empty": b"", "ok": good * 3}
-    statuses = grib.file_status(messages_of(spark, files))
+    statuses = grib.file_status(messages_of(files))
     found = rows_of(statuses, "file_name", "status", "message_count")
     expected = [(name, "damaged", 1) for name in broken] + [("empty", "empty", 0), ("ok", "ok", 3)]
     assert_same_rows(found, expected)
 
 
-def test_no_corrupt_octet_can_fail_the_job(spark):
+def test_a_huge_message_is_shared_by_many_tasks_and_later_ones_survive(messages_of):
+    def constant_field(stated_points):
+        message = bytearray(grib_message([[0]], bits=0, lead=1, scaling=(2.5, 0, 0)))
+        grid = message.index(b"\0\0\0\x48\3") - 1
+        message[grid + 7 : grid + 11] = stated_points.to_bytes(4)
+        message[grid + 31 : grid + 39] = struct.pack(">II", 9000, 8000)
+        return bytes(message)
+
+    small = grib_message([[1, 2]])
+    # The second file's header, made up for the test, contradicts itself.
+    files = {"huge": small + constant_field(72_000_000) + small, "corrupt": constant_field(1)}
+    messages = messages_of(files)
+    statuses = rows_of(grib.file_status(messages), "file_name", "status", "message_count")
+    assert statuses == [("corrupt", "damaged", 0), ("huge", "ok", 3)]
+    tasks = grib.bands_of(messages).groupBy(F.spark_partition_id()).sum("size").collect()
+    assert len(tasks) == 8 and max(points for _, points in tasks) < 15_000_000
+    rows = grib.decode_messages(messages, STANDARD_SPECIES)
+    assert rows.agg(F.count("*"), F.sum("constituent_value")).first() == (72_000_004, 180_000_006)
+
+
+def test_no_corrupt_octet_can_fail_the_job(messages_of):
     good = grib_message([[1, 2, None], [4, 5, 6]], bits=12)
     files = {
         f"{at} {octet}": good[:at] + bytes([octet]) + good[at + 1 :]
         for at in range(len(good))
         for octet in (0, 2, 127, 255)
     }
-    messages = messages_of(spark, files)
+    messages = messages_of(files)
     assert grib.file_status(messages).count() == len(files)
     assert grib.decode_messages(messages, STANDARD_SPECIES).toArrow().num_rows > 0
 

@@ -10,9 +10,9 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from aerogrid.defaults import ReleaseGate
 from aerogrid.plans import layouts
 from aerogrid.queries.catalog import sql_for
-from aerogrid.sources.published import PublishedTable
+from aerogrid.sources.published import PublishedTable, folders_of
 from aerogrid.sources.tables import TABLES, table_path
-from aerogrid.streaming import deliveries, level_changes, requests
+from aerogrid.streaming import deliveries, level_changes, requests, runner
 from aerogrid.streaming.runner import watch_parquet
 from tests.awkward import write_awkward_tables
 from tests.builders import grib_message, message, snapshot_row, write_table
@@ -160,3 +160,36 @@ def test_a_wildcard_in_one_file_name_doubles_no_other_file(spark, tmp_path):
     deliveries.decode_landed_files(spark, *folders).awaitTermination()
     rows = PublishedTable(spark, str(tmp_path / "target/rows"), layouts.DECODED_FORECAST).read()
     assert rows_of(rows, "file_name", "constituent_value") == [("odd*.grib", 1), ("plain.grib", 0)]
+
+
+def test_folders_of_decoded_rows_are_merged_as_batches_accumulate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(runner, "BOUNDED_BATCHES", {"maxFilesPerTrigger": 1})
+    (tmp_path / "landing").mkdir()
+    for value in range(5):
+        (tmp_path / "landing" / f"{value}.grib").write_bytes(grib_message([[value]]))
+    folders = (str(tmp_path / name) for name in ("landing", "target", "checkpoint"))
+    deliveries.decode_landed_files(spark, *folders).awaitTermination()
+    rows = PublishedTable(spark, str(tmp_path / "target/rows"), layouts.DECODED_FORECAST)
+    assert rows_of(rows.read(), "constituent_value") == [(value,) for value in range(5)]
+    assert len(folders_of(rows.current().parts)) == 2
+
+
+def test_of_a_backlog_only_the_newest_deliveries_are_flattened(spark, tmp_path, land, monkeypatch):
+    flatten, flattened = deliveries.flatten_evenly, []
+
+    def noting(messages, delivery_count):
+        flattened.append(messages.first().run_id)
+        return flatten(messages, delivery_count)
+
+    monkeypatch.setattr(deliveries, "flatten_evenly", noting)
+    backlog = [message(f"day {day}", run_date=20260300 + day) for day in range(1, 9)]
+    invalid = message("invalid", run_date=20260309, value=None)
+    older = [message("older", run_date=20260301), message("older", run_date=20260310, lats=[])]
+    land("grid_messages", [*backlog, invalid, *older])
+    stream = deliveries.watch_whole_deliveries(spark, str(tmp_path / "landing"))
+    served = PublishedTable(spark, str(tmp_path / "target"), layouts.SERVED_FORECAST)
+    job = deliveries.serve_newest_run(stream, served.path, str(tmp_path / "cp"), ReleaseGate(1, 1))
+    job.awaitTermination()
+    assert flattened == ["older", "invalid", "day 8"]
+    assert (served.current().number, served.current().notes) == (1, {"run_id": "day 8"})
