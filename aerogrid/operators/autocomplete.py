@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerogrid.functions.text import prefix_regex, suggestion_label
-from aerogrid.operators.joins import Audience, fits_broadcast, hint_by_size, screen, spread
-from aerogrid.operators.ranking import top_per_key
+from aerogrid.operators.joins import Audience, hint_by_size, screen, spread
+from aerogrid.operators.ranking import first_per_key, top_per_key
 from aerogrid.operators.search import AUTOCOMPLETE, by_population, distinct_requests
 from aerogrid.session import materialize
 
@@ -29,20 +29,15 @@ def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) ->
     """The most populous cities whose ASCII name starts with what each request has typed.
 
     ``%`` stands for any run of characters and ``_`` for one. Each distinct text is matched once,
-    however many people typed it, and only against the names that hold its literal parts.
+    however many people typed it, and only against the names that hold its rarest literal part.
     """
     typed = distinct_requests(requests, [AUTOCOMPLETE]).where(F.length("text") >= MIN_TYPED)
     pattern = F.rtrim(F.regexp_replace("search_text", "%+", "%"), F.lit("%")).alias("pattern")
     audience = Audience(materialize(typed.select("request_id", pattern)), ["pattern"], "request_id")
 
-    patterns, spelled = materialize(_with_join_keys(audience.keys)), _spelled(cities)
-    offers = _offers(spelled, patterns, audience.key_count)
-    if not fits_broadcast(patterns, audience.key_count):
-        offers = screen(offers, patterns, _JOIN_KEY)
-    pairs = offers.unionByName(_offers_to_wildcards(spelled, limit)).join(
-        hint_by_size(patterns, audience.key_count), _JOIN_KEY
-    )
-    matches = pairs.where(F.isnull("regex") | F.rlike("spelling", F.col("regex")))
+    pairs = candidates(audience.keys, cities, limit)
+    has_pieces = F.forall("pieces", lambda piece: F.contains("spelling", piece))
+    matches = pairs.where(F.isnull("regex") | has_pieces & F.rlike("spelling", F.col("regex")))
     return audience.join(top_per_key(matches, ["pattern"], by_population(), limit)).select(
         "request_id",
         "position",
@@ -54,20 +49,32 @@ def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) ->
     )
 
 
-def _with_join_keys(patterns: DataFrame) -> DataFrame:
-    """Add a pattern's ``prefix`` before any wildcard and its longest literal ``piece`` after it.
+def candidates(patterns: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
+    """Each ``pattern`` with the cities that have its prefix and the rarest of its later pieces."""
+    spelled = _spelled(cities)
+    choices = materialize(_with_pieces(patterns).withColumn("piece", F.explode("pieces")))
+    asked_for = screen(_offers(spelled, choices), choices, _JOIN_KEY)
+    offers = materialize(asked_for.unionByName(_offers_to_wildcards(spelled, limit)))
+    offered = Audience(offers, _JOIN_KEY, "geoname_id")
+    counted = choices.join(offered.counts, _JOIN_KEY, "left")
+    rarest = first_per_key(counted, ["pattern"], [F.asc_nulls_first("count"), "piece"])
+    return offered.join(rarest.drop("count"))
+
+
+def _with_pieces(patterns: DataFrame) -> DataFrame:
+    """Add a pattern's ``prefix`` before any wildcard and its literal ``pieces`` after it.
 
-    Where these two say all there is, the join alone decides. Other patterns get a ``regex``.
+    Where the prefix and one piece say all there is, the join decides. Others get a ``regex``.
     """
     pattern, literals = F.col("pattern"), F.split("pattern", "[%_]")
-    later = F.slice(F.array_append(literals, ""), 2, F.size(literals))
-    by_length = F.transform(later, lambda piece: F.struct(F.length(piece), piece.alias("text")))
-    keyed = patterns.withColumns({"prefix": literals[0], "piece": F.array_max(by_length)["text"]})
-    decided = pattern.isin(F.col("prefix"), F.concat_ws("%", "prefix", "piece"))
+    later = F.array_remove(F.array_distinct(F.slice(literals, 2, F.size(literals))), "")
+    pieces = F.when(F.size(later) > 0, later).otherwise(F.array(F.lit("")))
+    keyed = patterns.withColumns({"prefix": literals[0], "pieces": pieces})
+    decided = pattern.isin(F.col("prefix"), F.concat_ws("%", "prefix", F.col("pieces")[0]))
     return keyed.withColumn("regex", F.when(~decided, prefix_regex(pattern)))
 
 
-def _offers(spelled: DataFrame, patterns: DataFrame, pattern_count: int) -> DataFrame:
+def _offers(spelled: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each city under every ``prefix`` and later ``piece`` of its name that could be asked for.
 
     Pieces are cut only behind the prefixes, and in the sizes, that some pattern has.
@@ -79,7 +86,7 @@ def _offers(spelled: DataFrame, patterns: DataFrame, pattern_count: int) -> Data
     first_occurrence = (size == 0) | (F.position("piece", "spelling", end + 1) == start)
     return (
         _prefixes(spelled, 0)
-        .join(hint_by_size(literal_shapes, pattern_count), "prefix")
+        .join(hint_by_size(literal_shapes), "prefix")
         .where(end < last_start)
         .withColumn("start", F.explode(F.sequence(end + 1, last_start)))
         .withColumn("piece", F.col("spelling").substr(start, size))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerogrid.defaults import Box
 from aerogrid.functions.clock import hours, instant, valid_time
-from aerogrid.functions.geo import as_coordinate, in_box
+from aerogrid.functions.geo import as_coordinate, from_micro_degrees, in_box, micro_degrees
 from aerogrid.schemas import POINT, SERIES
 
 
@@ -18,8 +18,8 @@ def conform_forecast(snapshot: DataFrame, loaded_at: datetime) -> DataFrame:
     return snapshot.withColumns(
         {
             "load_timestamp": instant(loaded_at),
-            "latitude": as_coordinate(F.col("lat")),
-            "longitude": as_coordinate(F.col("lon")),
+            "latitude": from_micro_degrees(micro_degrees(F.col("lat"))),
+            "longitude": from_micro_degrees(micro_degrees(F.col("lon"))),
         }
     ).drop("lat", "lon")
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from aerogrid.session import broadcast_limit, materialize, shuffle_width
@@ -82,7 +83,7 @@ class Audience:
         self._width = shuffle_width(rows.sparkSession)
         sizes = F.count("*").alias("count"), F.sum(row_bytes(rows)).alias("bytes")
         self._census = materialize(rows.groupBy(*on).agg(*sizes))
-        self.keys = self._census.select(*on)
+        self.keys, self.counts = self._census.select(*on), self._census.select(*on, "count")
         key_bytes = _value_bytes(F.struct(*on), self.keys.schema) - _SLOT_BYTES
         totals = self._census.agg(
             F.count("*"), F.sum("count"), F.max("count"), F.sum("bytes"), F.sum(key_bytes)
@@ -114,6 +115,12 @@ class Audience:
         spread_facts = facts.repartition(self._width, *on).hint("merge")
         return rows.repartition(self._width, *on).join(spread_facts, on, how).drop("_salt")
 
+    def cogroup(self, facts: DataFrame) -> PandasCogroupedOps:
+        """The rows of each key, those of a crowded one in slices, grouped with its ``facts``."""
+        rows, facts, on = self._salted(facts, "_salt")
+        left, right = (side.repartition(self._width, *on).groupBy(*on) for side in (rows, facts))
+        return left.cogroup(right)
+
     def multiply(self, facts: DataFrame) -> DataFrame:
         """The inner :meth:`join` for when each key has hundreds of ``facts``, spread over tasks.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerogrid.defaults import GLOBE
 from aerogrid.functions.geo import (
@@ -17,18 +18,21 @@ from aerogrid.functions.geo import (
     unit_vector,
 )
 from aerogrid.operators.forecast import distinct_points
-from aerogrid.operators.joins import hint_by_size
+from aerogrid.operators.joins import Audience
 from aerogrid.operators.ranking import top_per_key
-from aerogrid.operators.sphere_index import AXIS_BITS, build_index, candidate_cells
+from aerogrid.operators.sphere_index import (
+    AXIS_BITS,
+    build_index,
+    candidate_cells,
+    candidate_points,
+)
 from aerogrid.schemas import GRID_POINT, POINT
 from aerogrid.session import materialize, shuffle_width
 
-# Cells per Earth radius, from about 3 km to about 50 km wide. The whole sphere passes through
-# some 310,000 of the coarsest, so the index stays under its limit for any grid.
-_RESOLUTIONS = (2048, 512, 128)
-MAX_INDEX_CELLS = 400_000
+# Regions per Earth radius. They are about 400 km wide, and the whole sphere passes through fewer
+# than 5,000 of them, which bounds their index for any grid.
+_REGIONS_PER_RADIUS = 16
 
-_PLACES_PER_SEARCH = 2048
 _LOCATIONS_PER_BLOCK = 64
 
 
@@ -56,70 +60,62 @@ def nearest_points(
     ``grid_latitude``, ``grid_longitude``, ``distance_km`` and a ``position`` from 1. Distances
     that agree to the millimetre tie, and the lowest latitude, then longitude, wins.
 
-    No place is compared with the whole grid. A bounded index of the occupied cells names the few
-    that can hold its answer, and an equi-join on the cell fetches their points. Holes in the
-    grid, remote places, the poles and the date line need no special case.
+    No place is compared with the whole grid. A small index of the regions that the grid occupies
+    sends it to the few that can hold its answer, and there an index of the region's own points
+    names the few to measure. A crowded region is split between tasks. Holes in the grid, remote
+    places, the poles and the date line need no special case.
     """
     points = distinct_points(forecast).toDF(*GRID_POINT)
-    grid = materialize(points.withColumns(unit_vector(*map(F.col, GRID_POINT))))
-    cell, summary = _summarise_cells(grid)
-    point_count = summary["count"].to_numpy().sum()
-    members = hint_by_size(grid.select(cell.alias("cell"), *GRID_POINT), point_count)
-
-    cells_to_search = _cell_search(places, summary, count, tolerance)
+    x, y, z = (F.floor((F.col(axis) + 1) * _REGIONS_PER_RADIUS) for axis in AXES)
+    region = F.shiftleft(x, 2 * AXIS_BITS) + F.shiftleft(y, AXIS_BITS) + z
+    located = points.withColumns(unit_vector(*map(F.col, GRID_POINT)))
+    grid = materialize(located.withColumn("region", region))
+
+    def pair_up(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        place, point = candidate_points(_vectors(members), _vectors(visitors), count)
+        pairs = visitors.select(columns).take(place)
+        for name in GRID_POINT:
+            pairs = pairs.append_column(members.field(name), members[name].take(point))
+        return pairs
+
+    columns, schema = places.columns, StructType([*places.schema, *points.schema])
+    visits = places.withColumns(unit_vector(*map(F.col, POINT))).withColumn(
+        "region", F.explode_outer(_regions_to_search(grid, count, tolerance))
+    )
     candidates = (
-        places.withColumn("cell", F.explode(cells_to_search))
-        .join(members, "cell")
+        Audience(materialize(visits), ["region"], key)
+        .cogroup(grid)
+        .applyInArrow(pair_up, schema)
         .withColumn("distance_km", haversine_km(*map(F.col, POINT + GRID_POINT)))
         .withColumn("rounded_km", F.round("distance_km", 6))
     )
-    nearest = top_per_key(candidates, [key], ["rounded_km", *GRID_POINT], count)
-    return nearest.drop("cell", "rounded_km")
-
-
-def _summarise_cells(grid: DataFrame) -> tuple[Column, pa.Table]:
-    """The finest cells that keep the index small: their id, and the box and size of each."""
-    for resolution in _RESOLUTIONS:
-        x, y, z = (F.floor((F.col(axis) + 1) * resolution) for axis in AXES)
-        cell = F.shiftleft(x, 2 * AXIS_BITS) + F.shiftleft(y, AXIS_BITS) + z
-        boxes = grid.groupBy(cell.alias("cell")).agg(
-            F.count("*").alias("count"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-        )
-        if resolution == _RESOLUTIONS[-1]:
-            break
-        summary = boxes.limit(MAX_INDEX_CELLS + 1).toArrow()
-        if summary.num_rows <= MAX_INDEX_CELLS:
-            return cell, summary
-    return cell, boxes.toArrow()
-
-
-def _cell_search(places: DataFrame, summary: pa.Table, count: int, tolerance: Tolerance) -> Column:
-    """The array of the cells that can hold the nearest points of a place."""
-    if not summary.num_rows:
-        return F.array().cast("array<bigint>")
+    return top_per_key(candidates, [key], ["rounded_km", *GRID_POINT], count).drop("rounded_km")
 
-    def corner(side: str) -> np.ndarray:
-        return np.column_stack([summary[f"{side}_{axis}"].to_numpy() for axis in AXES])
 
-    cells, counts = summary["cell"].to_numpy(), summary["count"].to_numpy()
-    index = places.sparkSession.sparkContext.broadcast(
-        build_index(cells, counts, corner("low"), corner("high"))
+def _vectors(rows: pa.Table, prefix: str = "") -> np.ndarray:
+    return np.column_stack([rows[prefix + axis].to_numpy() for axis in AXES])
+
+
+def _regions_to_search(grid: DataFrame, count: int, tolerance: Tolerance) -> Column:
+    """The array of the regions that can hold the nearest points of a place."""
+    boxes = grid.groupBy("region").agg(
+        F.count("*").alias("count"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
+    summary = boxes.toArrow()
+    if not summary.num_rows:
+        return F.array().cast("array<bigint>")
+    regions, counts = summary["region"].to_numpy(), summary["count"].to_numpy()
+    index = build_index(regions, counts, _vectors(summary, "low_"), _vectors(summary, "high_"))
     stretch, slack = tolerance.factor, tolerance.extra_km / EARTH_RADIUS_KM
 
     @F.arrow_udf("array<bigint>")
     def search(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
-        vectors = np.column_stack([x, y, z])
-        found = []
-        for start in range(0, len(vectors), _PLACES_PER_SEARCH):
-            some = vectors[start : start + _PLACES_PER_SEARCH]
-            offsets, ids = candidate_cells(index.value, some, count, stretch, slack)
-            found.append(pa.ListArray.from_arrays(offsets.astype(np.int32), ids))
-        return pa.concat_arrays(found)
-
-    return search(*unit_vector(*map(F.col, POINT)).values())
+        offsets, ids = candidate_cells(index, np.column_stack([x, y, z]), count, stretch, slack)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    return search(*AXES)
 
 
 def pair_distances(locations: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from aerogrid.session import materialize
 # Two cells are compared position by position only up to this many comparisons.
 DIRECT_COMPARISONS = 1024
 
-# After this many halvings a cell is microns wide and its positions are as good as equal.
-_MAX_DEPTH = 30
+# After this many halvings a cell is microns wide, and is compared directly whatever it holds.
+MAX_HALVINGS = 30
 
 # Cells look for their neighbours in blocks of this many along each axis.
 _CELLS_PER_BLOCK = 8
@@ -67,14 +67,15 @@ def _cell_links(cells: DataFrame, spots: DataFrame, radius_km: float) -> DataFra
     close = haversine_km(*(F.col(f"{end}.{axis}") for end in _BOXES for axis in POINT)) <= radius_km
     comparisons = F.col("p.count") * F.col("q.count")
     pairs, links = _neighbouring_cells(cells), []
-    for depth in range(_MAX_DEPTH):
+    for depth in range(MAX_HALVINGS + 1):
         pairs = materialize(pairs.where(_in_reach()))
         settled = pairs.where(close).select("a", "b")
         unsettled = pairs.where(~close & (comparisons > 1))
-        small = unsettled.where(comparisons <= DIRECT_COMPARISONS)
+        is_direct = (comparisons <= DIRECT_COMPARISONS) | F.lit(depth == MAX_HALVINGS)
+        small = unsettled.where(is_direct)
         members = spots.select("kind", _cell(depth).alias("parent"), F.struct(*POINT).alias("box"))
         links += [settled, _split(small, members).where(close).select("a", "b")]
-        crowded = unsettled.where(comparisons > DIRECT_COMPARISONS)
+        crowded = unsettled.where(~is_direct)
         if crowded.isEmpty():
             break
         still_open = crowded.join(settled.hint("merge"), ["a", "b"], "left_anti")

@@ -12,9 +12,6 @@ from aerogrid.session import local_table, materialize
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
-# The most rows of one key that a single task is asked to sort.
-MAX_SORTED_ROWS = 1_000_000
-
 # Neighbouring bins of a median differ by about 3 percent.
 _BINS_PER_LOG_UNIT = 32
 
@@ -60,19 +57,9 @@ def assign_ids(rows: DataFrame, order_by: str, start: int = 1) -> DataFrame:
 def number_within(rows: DataFrame, keys: Sequence[str], major: str, minor: str) -> DataFrame:
     """Add a ``position`` that counts from 1 within each key, by ``major`` and then ``minor``.
 
-    Only the named columns are returned. The keys are counted first: a plain window does unless
-    one of them is too large for a task.
-    """
-    if rows.groupBy(*keys).count().where(F.col("count") > MAX_SORTED_ROWS).isEmpty():
-        position = F.row_number().over(Window.partitionBy(*keys).orderBy(major, minor))
-        return rows.select(*keys, major, minor, position.alias("position"))
-    return _number_in_blocks(rows, keys, major, minor)
-
-
-def _number_in_blocks(rows: DataFrame, keys: Sequence[str], major: str, minor: str) -> DataFrame:
-    """Number each value of ``major`` on its own, and offset it by the sizes of those before.
-
-    The repeats in one input partition travel as one counted row, and are written out again last.
+    Only the named columns are returned. Each value of ``major`` is numbered on its own, and offset
+    by the sizes of those before. The repeats in one input partition travel as one counted row, and
+    are written out again last.
     """
     block = [*keys, major]
     tagged = rows.withColumn("origin", F.spark_partition_id())

@@ -18,6 +18,9 @@ MAX_EDITS = 2
 # Names up to this length are keyed by their deletions, which grow with its square.
 _SHORT_NAME = 32
 
+# Longer names are keyed by their thirds, but by no third that more names than this share.
+NAMES_PER_THIRD = 16
+
 
 def near_misses(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """For each requested name that no city has, the best city within two edits, if there is one.
@@ -30,11 +33,8 @@ def near_misses(requests: DataFrame, cities: DataFrame) -> DataFrame:
     counted = asked.groupBy("search_text").agg(F.count("*").alias("request_count"))
     missed = materialize(counted.join(names.hint("merge"), "search_text", "left_anti"))
 
-    # Both sides grow some fiftyfold into keys, which their size at this point does not show.
-    spellings = spread(names.withColumnRenamed("search_text", "spelling"), ["spelling"])
-    texts = spread(missed.select("search_text"), ["search_text"])
-    pairs = _short_name_pairs(texts, spellings).unionByName(_long_name_pairs(texts, spellings))
-
+    spellings = names.withColumnRenamed("search_text", "spelling")
+    pairs = candidates(missed.select("search_text"), spellings)
     distance = F.levenshtein("search_text", "spelling", MAX_EDITS)
     close = pairs.withColumn("edit_distance", distance).where(F.col("edit_distance") >= 0)
     best = first_per_key(close, ["search_text"], ["edit_distance", *by_population()])
@@ -42,16 +42,45 @@ def near_misses(requests: DataFrame, cities: DataFrame) -> DataFrame:
     return missed.join(proposals, "search_text", "left")
 
 
-def _short_name_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
+def candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each ``search_text`` with a few ``names`` that include its best ``spelling`` in reach.
+
+    A long name is found by a third that two edits have left whole. Where many names share that
+    third, as with a common beginning, they and the texts that hold it are treated like short ones.
+    """
+    text_thirds, name_thirds = _long_name_keys(texts, names)
+    holders = name_thirds.groupBy("key").count()
+    crowded = materialize(holders.where(F.col("count") > NAMES_PER_THIRD).select("key"))
+    by_third = text_thirds.join(name_thirds.join(crowded, "key", "left_anti").hint("merge"), "key")
+
+    def for_deletions(rows: DataFrame, thirds: DataFrame, text: str, longest: int) -> DataFrame:
+        in_crowd = thirds.join(crowded, "key", "left_semi").select(*rows.columns).distinct()
+        # These rows grow some fiftyfold into keys, which their size at this point does not show.
+        return spread(rows.where(F.length(text) <= longest).union(in_crowd), [text])
+
+    by_deletions = _pairs_by_deletions(
+        for_deletions(texts, text_thirds, "search_text", _SHORT_NAME + MAX_EDITS),
+        for_deletions(names, name_thirds, "spelling", _SHORT_NAME),
+    )
+    return by_deletions.union(by_third.select(*by_deletions.columns))
+
+
+def _pairs_by_deletions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Pair the texts and names that are equal once up to two characters are deleted from each.
 
     Names that differ only at the deleted positions are reached by the same edits, so the most
     populous stands for them all. A text thus meets few names however many resemble it.
     """
     text, name = F.col("search_text"), F.col("spelling")
-    text_keys = _deletions(texts.where(F.length(text) <= _SHORT_NAME + MAX_EDITS), text)
-    sized_names = names.withColumn("size", F.length(name))
-    name_keys = _deletions(sized_names.where(F.col("size") <= _SHORT_NAME), name)
+    first, second = F.col("first"), F.col("second")
+
+    def opens_run(at: Column) -> Column:
+        return (at == 1) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1))
+
+    # Deleting any one of a run of equal characters leaves the same text.
+    is_leftmost = opens_run(first) & (opens_run(second) | (second == first + 1))
+    text_keys = _deletions(texts, text).where(is_leftmost)
+    name_keys = _deletions(names.withColumn("size", F.length(name)), name)
     asked_for = screen(name_keys, text_keys, ["key"])
     # One shuffle serves both the choice of the name and the join.
     by_key = asked_for.repartition(shuffle_width(names.sparkSession), "key")
@@ -59,8 +88,8 @@ def _short_name_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
     return text_keys.join(stand_ins.hint("merge"), "key").select(text, *names.columns)
 
 
-def _long_name_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """Pair texts with the names of about their length of which they contain a whole third."""
+def _long_name_keys(texts: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keys on which texts meet the long names of about their length of which they hold a third."""
     text, name = F.col("search_text"), F.col("spelling")
     leeway = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
     long_texts = (
@@ -71,8 +100,7 @@ def _long_name_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
     )
     sized_names = names.withColumns({"size": F.length(name), "shift": F.lit(0)})
     name_keys = _thirds(sized_names.where(F.col("size") > _SHORT_NAME), name)
-    pairs = _thirds(long_texts, text).join(name_keys.hint("merge"), "key")
-    return pairs.select(text, *names.columns)
+    return _thirds(long_texts, text), name_keys
 
 
 def _deletions(rows: DataFrame, text: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """A small tree of spherical caps that tells which cells of the grid can hold a nearest point.
 
 Space is cut into cubic cells, and the index has one leaf per cell that the grid occupies. It
-only narrows the search: distances and ties are settled by the join in :mod:`.nearest`. All
+only narrows the search: distances and ties are settled in :mod:`.nearest`. All
 distances here are angles on the unit sphere, in radians.
 """
 
@@ -15,6 +15,12 @@ AXIS_BITS = 13
 # About 6 m: covers float error and distances that tie once they are rounded.
 _MARGIN = 1e-6
 
+# Cells per Earth radius in an index of points: they are about 3 km wide.
+_POINT_CELLS_PER_RADIUS = 2048
+
+# Places go down the tree this many at a time, which bounds the pairs that are in play.
+_PLACES_PER_DESCENT = 2048
+
 
 class Level(TypedDict):
     """The cells of one size, as aligned arrays. A plain dictionary, so it can be broadcast."""
@@ -53,6 +59,23 @@ def build_index(
     return [*build_index(parents, *above), level]
 
 
+def candidate_points(
+    points: np.ndarray, places: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``places`` and one of ``points`` that include its ``wanted`` nearest."""
+    if not len(points) or not len(places):
+        return np.empty(0, int), np.empty(0, int)
+    along_axes = np.floor((points + 1) * _POINT_CELLS_PER_RADIUS).astype(int)
+    cell_of = (along_axes << [2 * AXIS_BITS, AXIS_BITS, 0]).sum(axis=1)
+    by_cell = np.argsort(cell_of)
+    cells, starts, counts = np.unique(cell_of[by_cell], return_index=True, return_counts=True)
+    low, high = (how.reduceat(points[by_cell], starts) for how in (np.minimum, np.maximum))
+    offsets, found = candidate_cells(build_index(cells, counts, low, high), places, wanted)
+    leaves = {"by_parent": by_cell, "starts": np.append(starts, len(points))}
+    origin, point = _children(leaves, np.searchsorted(cells, found))
+    return np.repeat(np.arange(len(places)), np.diff(offsets))[origin], point
+
+
 def candidate_cells(
     index: list[Level], places: np.ndarray, wanted: int, stretch: float = 1.0, slack: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +85,14 @@ def candidate_cells(
     enough points. With ``stretch`` or ``slack`` it is also dropped when it could improve on that
     cap by no more than this tolerance.
     """
+    portions = np.split(places, range(_PLACES_PER_DESCENT, len(places), _PLACES_PER_DESCENT))
+    counts, cells = zip(*(_descend(index, some, wanted, stretch, slack) for some in portions))
+    return np.cumsum(np.concatenate([[0], *counts])), np.concatenate(cells)
+
+
+def _descend(
+    index: list[Level], places: np.ndarray, wanted: int, stretch: float, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
     # The pairs still in play, in the order of their places. Each place starts at the root.
     everyone = np.arange(len(places))
     place, node, farthest = everyone, np.zeros_like(everyone), np.full(len(places), np.pi)
@@ -78,7 +109,7 @@ def candidate_cells(
         limit = reach[place] + _MARGIN
         keep = (closest * stretch + slack <= limit) | (farthest <= limit)
         place, node, farthest = place[keep], node[keep], farthest[keep]
-    return np.searchsorted(place, np.arange(len(places) + 1)), index[-1]["cell"][node]
+    return np.bincount(place, minlength=len(places)), index[-1]["cell"][node]
 
 
 def _children(level: Level, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

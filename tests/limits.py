@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from aerogrid.operators import joins, nearest, proximity, ranking
+from aerogrid.operators import joins, proximity
 
 _THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -22,11 +22,9 @@ def broadcasting_up_to(spark: SparkSession, size: str) -> Iterator[None]:
 
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """A handful of rows count as too many to broadcast, index finely or keep together."""
+    """A handful of rows count as too many to broadcast or to keep together."""
     with broadcasting_up_to(spark, "64b"), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "LISTED_KEYS", 0)
         patch.setattr(joins, "MIN_SLICE_ROWS", 1)
-        patch.setattr(nearest, "MAX_INDEX_CELLS", 0)
         patch.setattr(proximity, "DIRECT_COMPARISONS", 40)
-        patch.setattr(ranking, "MAX_SORTED_ROWS", 1)
         yield

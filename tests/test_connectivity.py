@@ -6,7 +6,7 @@ import statistics
 from datetime import timedelta
 
 from aerogrid.functions.species import STANDARD_SPECIES
-from aerogrid.operators import maps
+from aerogrid.operators import maps, proximity
 from aerogrid.operators.components import connected_components
 from aerogrid.operators.places import duplicate_groups
 from aerogrid.operators.snapshots import fill_holes
@@ -127,7 +127,11 @@ def test_holes_fill_as_they_would_on_one_machine(spark, either_size):
     assert_same_rows(found.drop("run_id", "start_date", "constituent_type"), expected)
 
 
-def test_duplicate_places_equal_all_pairs(spark, either_size):
+@pytest.mark.parametrize(
+    "either_size, halvings", [("small", 30), ("large", 30), ("large", 0)], indirect=["either_size"]
+)
+def test_duplicate_places_equal_all_pairs(spark, either_size, monkeypatch, halvings):
+    monkeypatch.setattr(proximity, "MAX_HALVINGS", halvings)
     rng = random.Random(6)
 
     def blob(lat, lon, spread, size):

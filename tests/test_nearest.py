@@ -12,6 +12,7 @@ from aerogrid.queries.gazetteer import NEAR_ENOUGH
 from tests.brute_force import distance_km
 from tests.builders import degrees, live_row, place, table
 from tests.compare import assert_same_rows, rows_of
+from tests.limits import as_if_large
 
 
 def scattered_world():
@@ -60,6 +61,22 @@ def test_approximate_points_keep_their_promise(spark, either_size):
         assert distance <= 1.05 * min(distance_km(where, point) for point in grid) + 1
 
 
+def test_a_point_with_a_third_of_the_places_is_shared_by_tasks(spark, monkeypatch):
+    grid, positions = scattered_world()
+    crowd = [grid[0]] * (len(positions) // 2)
+    search = nearest.candidate_points
+
+    def refusing_crowds(points, places, wanted):
+        if len(places) > len(crowd) // 4:
+            raise ValueError("too many places in one group")
+        return search(points, places, wanted)
+
+    monkeypatch.setattr(nearest, "candidate_points", refusing_crowds)
+    with as_if_large(spark):
+        found = snap_places(*frames(spark, grid, positions + crowd))
+        assert len(rows_of(found)) == len(positions) + len(crowd)
+
+
 @pytest.mark.parametrize(
     "where, grid, winner",
     [
