@@ -64,12 +64,14 @@ def cardinalities(snapshots: DataFrame) -> DataFrame:
     def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS))
 
-    totals = sketches.rollup("run_id").agg(
-        F.sum("row_count").alias("row_count"),
+    totals = (
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         estimate("points").alias("approx_points"),
         estimate("cells").alias("approx_cells"),
     )
-    return totals.fillna({"run_id": WHOLE_ARCHIVE})
+    sketches = materialize(sketches)
+    whole = sketches.agg(*totals).withColumn("run_id", F.lit(WHOLE_ARCHIVE))
+    return sketches.groupBy("run_id").agg(*totals).unionByName(whole)
 
 
 def completeness(

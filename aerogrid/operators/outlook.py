@@ -64,17 +64,21 @@ def daily_outlook(cities: DataFrame, forecast: DataFrame, species: Catalog) -> D
     return audience.join(days).drop(*CLOCK)
 
 
-def season_totals(cities: DataFrame, snapshots: DataFrame) -> DataFrame:
+def season_totals(
+    cities: DataFrame, snapshots: DataFrame, season_start: tuple[int, int] = (1, 1)
+) -> DataFrame:
     """Each city's past by local day, from the freshest archived value of every hour.
 
-    ``season_total`` is the concentration summed over time up to the end of that day, in grains
-    times days per m³: the usual measure of how hard a season has been. Values are not charted,
-    but negative ones, which are noise, count as 0.
+    ``season_total`` is the concentration summed over time from the last ``season_start``, a month
+    and a day, to the end of that day, in grains times days per m³: the usual measure of how hard a
+    season has been. Values are not charted, but negative ones, which are noise, count as 0.
     """
     code, value = F.col("constituent_type"), clip_floor(F.col("constituent_value"), 0.0)
     audience = city_audience(cities)
     history = freshest(audience.wanted(as_history(snapshots)))
-    so_far = Window.partitionBy(*CLOCK, code).orderBy("local_date")
+    is_before_start = F.array(F.month("local_date"), F.day("local_date")) < F.lit([*season_start])
+    season = F.year("local_date") - is_before_start.cast("int")
+    so_far = Window.partitionBy(*CLOCK, code, season).orderBy("local_date")
     days = (
         localized(history, audience)
         .groupBy(*CLOCK, code, F.col("valid_local").cast("date").alias("local_date"))

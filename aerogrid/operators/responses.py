@@ -23,7 +23,11 @@ DOCUMENT_SCHEMA = """
     panels array<struct<
         label: string, active: boolean, log_axis_max: int,
         bands: array<struct<level: string, lower_edge: double, upper_edge: double>>,
-        local_times: array<string>, values: array<double>>>"""
+        local_times: array<string>, values: array<double>>>,
+    traces array<struct<label: string, local_times: array<string>, values: array<double>>>"""
+
+# What the series are called in each endpoint's documents.
+_SERIES_FIELDS = {PANELS: "panels", CHART: "traces"}
 
 _NO_DATA_ERRORS = {PANELS: "Error generating plots", CHART: "Error generating plot"}
 
@@ -81,25 +85,24 @@ def documents(
 ) -> DataFrame:
     """One JSON ``document`` of :data:`DOCUMENT_SCHEMA` per request to a forecast endpoint.
 
-    The combined chart draws as traces of one figure what the other endpoint shows as panels.
-    These are nearly all of a document, so they are serialised once per clock and spliced into
-    the short head of each request.
+    One endpoint gets ranked ``panels``, each with its own axis and severity bands. The combined
+    chart gets plain ``traces`` for one figure, in the order of their labels. These are nearly all
+    of a document, so they are serialised once per clock and spliced into each request's head.
     """
     asked = _resolved(distinct_requests(requests, [endpoint]), cities)
     audience = Audience(asked, CLOCK, "request_id")
-    panel = F.struct(
-        F.col("display_label").alias("label"),
-        "active",
-        "log_axis_max",
-        species.bands(F.col("constituent_type")).alias("bands"),
-        F.col("points.valid_local").alias("local_times"),
-        F.col("points.value").alias("values"),
-    )
+    label = F.col("display_label").alias("label")
+    points = F.col("points.valid_local").alias("local_times"), F.col("points.value").alias("values")
+    if endpoint == PANELS:
+        bands = species.bands(F.col("constituent_type")).alias("bands")
+        series, order = F.struct(label, "active", "log_axis_max", bands, *points), ["position"]
+    else:
+        series, order = F.struct(label, *points), ["display_label", "constituent_type"]
     bodies = (
         _local_panels(audience, forecast, species)
-        .withColumn("json", F.to_json(panel, _JSON_OPTIONS))
+        .withColumn("json", F.to_json(series, _JSON_OPTIONS))
         .groupBy(*CLOCK)
-        .agg(F.array_join(ordered_points("position", "json")["json"], ",").alias("body"))
+        .agg(F.array_join(ordered_points(*order, "json")["json"], ",").alias("body"))
     )
 
     status, served = F.col("status"), F.isnotnull("body")
@@ -119,17 +122,19 @@ def documents(
         _axis_label(now).alias("axis_label"),
     )
     unclosed_head = F.rtrim(F.to_json(head), F.lit("}"))
-    success = F.concat(unclosed_head, F.lit(',"panels":['), "body", F.lit("]}"))
+    opening = F.lit(f',"{_SERIES_FIELDS[endpoint]}":[')
+    success = F.concat(unclosed_head, opening, "body", F.lit("]}"))
     answered = audience.join(bodies, "left")
     return answered.select(F.when(served, success).otherwise(F.to_json(failure)).alias("document"))
 
 
-def document_summaries(documents: DataFrame) -> DataFrame:
-    """Parsed documents with their panels reduced to labels and a count of points."""
-    point_count = F.size(F.flatten("panels.values")).cast("bigint")
+def document_summaries(documents: DataFrame, endpoint: str = PANELS) -> DataFrame:
+    """Parsed documents with their panels or traces reduced to labels and a count of points."""
+    series = _SERIES_FIELDS[endpoint]
+    point_count = F.size(F.flatten(f"{series}.values")).cast("bigint")
     return documents.select(
         *("request_id", "success", "error", "city", "lat", "lon", "timezone"),
-        F.col("panels.label").alias("panels"),
+        F.col(f"{series}.label").alias(series),
         F.when(F.col("success"), point_count).alias("point_count"),
     )
 

@@ -120,13 +120,17 @@ def as_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def freshest(history: DataFrame) -> DataFrame:
+def freshest(history: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """For each series and hour, the newest run's latest delivery's greatest value.
 
-    The winner depends on the rows alone, so batches can be merged in any order and repeatedly.
+    The winner depends on the rows alone, so snapshots can be merged in any order and repeatedly.
+    Rows that are already ``stored`` compete too, but give way to new ones of the same delivery.
     """
-    newest_first = [F.desc(name) for name in ("start_date", "run_id", "constituent_value")]
-    return first_per_key(history, ["valid_utc", *SERIES], newest_first)
+    rows = history.withColumn("is_new", F.lit(True))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+    order = [F.desc(name) for name in ("start_date", "run_id", "is_new", "constituent_value")]
+    return first_per_key(rows, ["valid_utc", *SERIES], order).drop("is_new")
 
 
 def fill_holes(snapshots: DataFrame) -> DataFrame:

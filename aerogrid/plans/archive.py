@@ -1,6 +1,7 @@
 """Upkeep of the snapshot archive: compacting it, repairing it, and merging it into a history."""
 
 import math
+from collections.abc import Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -41,19 +42,34 @@ def repair_archive(snapshots: DataFrame, target: str) -> PublishedTable:
     return table
 
 
-def update_history(snapshots: DataFrame, target: str) -> PublishedTable:
-    """Merge into the history at ``target`` the snapshots that it has not seen yet.
+def update_history(
+    snapshots: DataFrame, target: str, versions: Mapping[str, str] | None = None
+) -> PublishedTable:
+    """Merge into the history at ``target`` the snapshots that are new or have changed.
 
-    A backlog is merged in increments of at most a month, and never all at once. Each is
-    published with the list of the snapshots merged so far, so a stop loses at most one.
+    A repaired or delivered-again snapshot keeps its ``run_id``, so each one's version is noted: a
+    checksum of its rows, or what ``versions`` gives, which saves reading them all. A backlog is
+    merged in increments of at most a month, and never all at once. Each is published with the
+    versions merged so far, so a stop loses at most one.
     """
     history = PublishedTable(snapshots.sparkSession, target, layouts.HISTORY)
-    merged = history.current().notes.get("merged", [])
-    backlog = sorted(set(run_ids(snapshots)).difference(merged))
+    versions = versions or _checksums(snapshots)
+    merged = history.current().notes.get("versions", {})
+    backlog = sorted(run_id for run_id in versions if merged.get(run_id) != versions[run_id])
     size = min(MAX_SNAPSHOTS_PER_MERGE, math.ceil(len(backlog) / 2))
     for increment in batched(backlog, max(size, 1)):
-        merged += increment
+        merged |= {run_id: versions[run_id] for run_id in increment}
         incoming = as_history(snapshots.where(F.col("run_id").isin(*increment)))
-        known = history.read_overlapping(incoming)
-        history.replace_parts(freshest(incoming.unionByName(known)), notes={"merged": merged})
+        rows = freshest(incoming, stored=history.read_overlapping(incoming))
+        history.replace_parts(rows, notes={"versions": merged})
     return history
+
+
+def snapshot_versions(archive: PublishedTable) -> dict[str, str]:
+    """For :func:`update_history`, the folders of each stored snapshot; a rewrite changes them."""
+    return {run_id: " ".join(folders) for run_id, folders in archive.current().parts.items()}
+
+
+def _checksums(snapshots: DataFrame) -> dict[str, str]:
+    checksum = F.sum(F.xxhash64(*snapshots.columns).cast("decimal(38, 0)")).cast("string")
+    return dict(snapshots.groupBy("run_id").agg(checksum).collect())

@@ -76,4 +76,4 @@ def _written_documents(
     folder = work_folder(spark, "documents")
     tables = read_tables(spark, data_dir, *_REQUEST_TABLES)
     publishing.write_documents(*tables, folder, now, read_species(spark, data_dir), endpoint)
-    return responses.document_summaries(publishing.read_documents(spark, folder))
+    return responses.document_summaries(publishing.read_documents(spark, folder), endpoint)

@@ -6,8 +6,8 @@ WITH history AS (
 )
 SELECT geoname_id, constituent_type, local_date,
        count(*) AS hour_count, avg(value) AS mean_value, max(value) AS peak,
-       sum(sum(value)) OVER (PARTITION BY geoname_id, constituent_type ORDER BY local_date) / 24
-           AS season_total
+       sum(sum(value)) OVER (PARTITION BY geoname_id, constituent_type, year(local_date)
+                             ORDER BY local_date) / 24 AS season_total
 FROM (SELECT *, timezone(tz, timezone('UTC', valid_utc))::DATE AS local_date
       FROM city_zones JOIN history USING (latitude, longitude))
 GROUP BY geoname_id, constituent_type, local_date

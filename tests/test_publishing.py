@@ -43,6 +43,17 @@ def test_documents_are_plain_json_in_local_time(spark, cities, forecast, tmp_pat
     assert (unlisted["label"], unlisted["bands"], alder["values"]) == ("64017", [], [1.0])
 
 
+def test_the_combined_chart_gets_plain_traces(spark, cities, forecast, tmp_path):
+    requests = table(spark, "city_requests", [request(1, ODD_NAME, "plot"), request(2, ODD_NAME)])
+    publishing.write_documents(requests, cities, forecast, f"{tmp_path}/out", NOW, endpoint="plot")
+    document = json.loads("".join(path.read_text() for path in tmp_path.glob("out/part-*")))
+    unlisted, alder, birch = document["traces"]
+    assert "panels" not in document
+    assert unlisted == {"label": "64017", "local_times": ["2026-03-29T04:00"], "values": [5.0]}
+    assert alder == {"label": "Alder / Leppä", "local_times": ["2026-03-29T02:00"], "values": [1.0]}
+    assert birch["values"] == [2.0] * 19 + [2000.0]
+
+
 def test_every_place_gets_a_well_formed_page(spark, cities, forecast, tmp_path):
     locations = table(spark, "named_locations", [{"name": "../Pier", "lat": 60.05, "lon": 20.05}])
     listing = publishing.publish_pages(cities, locations, forecast, str(tmp_path), NOW)
