@@ -28,11 +28,15 @@ def distinct_requests(requests: DataFrame, endpoints: Sequence[str], *columns: s
     return once.withColumn("search_text", F.lower("text"))
 
 
+def spellings(cities: DataFrame) -> DataFrame:
+    """Each city once for each of its distinct lower-case spellings, the ``search_text``."""
+    distinct = F.array_distinct(F.array(F.lower("name"), F.lower("ascii_name")))
+    return cities.withColumn("search_text", F.explode(distinct))
+
+
 def name_index(cities: DataFrame) -> DataFrame:
     """For each lower-case spelling, as ``search_text``, the city that answers to it."""
-    spellings = F.array_distinct(F.array(F.lower("name"), F.lower("ascii_name")))
-    spelled = cities.withColumn("search_text", F.explode(spellings))
-    named = spelled.where(F.col("search_text") != "")
+    named = spellings(cities).where(F.col("search_text") != "")
     return first_per_key(named, ["search_text"], by_population())
 
 

@@ -1,9 +1,15 @@
 """City search, over the whole request log."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerogrid.operators import autocomplete, search, spelling
+from aerogrid.plans.name_store import NameStore
 from aerogrid.plans.publishing import publish_prefix_index
+from aerogrid.schemas import GRID_POINT
 from aerogrid.session import work_folder
 from aerogrid.sources.tables import read_table
 
@@ -24,6 +30,25 @@ def autocomplete_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_prefix_index(_cities(spark, data_dir), work_folder(spark, "prefixes")).read()
 
 
+def city_name_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("VÄLMÖRSUND", "valmorsund"),
+    prefixes: Sequence[str] = ("Ka", "VALM"),
+) -> DataFrame:
+    """Store the cities sorted by spelling, and look up some names and prefixes one by one."""
+    store = NameStore(spark, work_folder(spark, "names"))
+    store.publish(_cities(spark, data_dir))
+    lookups = [("name", text, store.named(text)) for text in names]
+    lookups += [("prefix", text, store.starting_with(text)) for text in prefixes]
+    shown = "position", "geoname_id", "name", "ascii_name", "country_code", "timezone", *GRID_POINT
+    answers = (
+        found.select(F.lit(kind).alias("kind"), F.lit(text).alias("query_text"), *shown)
+        for kind, text, found in lookups
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def shadowed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities whose own suggestion leads to a larger namesake's forecast, or to none."""
     return search.shadowed(_cities(spark, data_dir))

@@ -5,10 +5,12 @@ from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from aerogrid.defaults import ReleaseGate
 from aerogrid.operators.forecast import conform_forecast
-from aerogrid.plans import archive, database, ingest, layouts, loading, sync
+from aerogrid.plans import archive, database, ingest, landed, layouts, loading, sync
+from aerogrid.plans.cities import DuplicateKeyError
 from aerogrid.sources.database import Database, embedded_database
 from aerogrid.sources.published import PublishedTable
 from tests.builders import (
@@ -23,7 +25,7 @@ from tests.builders import (
     table,
 )
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import Stop, stopping_at_swap
+from tests.faults import Stop, start_another_run, stopping_at_swap
 
 ANY_SIZE = ReleaseGate(min_species=1, min_rows=1)
 
@@ -72,6 +74,18 @@ def test_a_rejected_load_changes_nothing_and_leaves_no_staging(snapshots, served
     assert len(list(tmp_path.glob("data-*"))) == 1
 
 
+def test_leftovers_and_superseded_versions_do_not_pile_up(snapshots, served_values, tmp_path):
+    def load(value):
+        loading.load_snapshot(snapshots(snapshot_row(value=value)), str(tmp_path), NOW, ANY_SIZE)
+
+    with stopping_at_swap(tmp_path.name, after=1), pytest.raises(Stop):
+        load(0.0)
+    for value in (1.0, 2.0, 3.0, 4.0):
+        load(value)
+    assert served_values(tmp_path) == [4.0]
+    assert len(list(tmp_path.glob("data-*"))) == 2
+
+
 def test_a_snapshot_is_read_from_its_own_folder(spark, tmp_path):
     messages = table(spark, "grid_messages", [message("b", value=9.0), message("a")])
     ingest.transform_messages(messages, str(tmp_path))
@@ -124,8 +138,10 @@ def test_files_are_decoded_once_and_the_newest_run_is_served(spark, served_value
         "new run.grib": "damaged",
     }
 
-    paths = (str(tmp_path / name) for name in ("landing", "snapshots", "served"))
-    assert loading.refresh_from_files(spark, *paths, NOW, gate=ANY_SIZE).published
+    paths = [str(tmp_path / name) for name in ("landing", "snapshots", "served")]
+    assert landed.refresh_from_files(spark, *paths, NOW, gate=ANY_SIZE).outcome == "incomplete"
+    (landing / "new run again.grib").write_bytes(files["new run.grib"].removesuffix(b"GRIB"))
+    assert landed.refresh_from_files(spark, *paths, NOW, gate=ANY_SIZE).published
     assert served_values(tmp_path / "served") == [2.0, 3.0]
 
 
@@ -167,9 +183,12 @@ def test_a_replay_resumes_with_the_same_log(snapshots, served_values, tmp_path,
     with stopping_at_swap("/stopped", after=2), pytest.raises(Stop):
         loading.replay_loads(rows, str(tmp_path / "stopped"), NOW, ANY_SIZE)
     assert served_values(tmp_path / "stopped") == [3.0]
+    start_another_run()
     resumed = loading.replay_loads(rows, str(tmp_path / "stopped"), NOW, ANY_SIZE)
     assert rows_of(resumed) == rows_of(whole)
     assert served_values(tmp_path / "stopped") == [5.0]
+    staged = sorted(path.name for path in tmp_path.glob("stopped/*/part=*"))
+    assert staged == ["part=r1", "part=r3", "part=r4", "part=r5"]
 
 
 def test_history_ignores_order_repeats_and_stops(snapshots, tmp_path):
@@ -189,6 +208,22 @@ def test_history_ignores_order_repeats_and_stops(snapshots, tmp_path):
         assert rows_of(history.read(), "run_id", "constituent_value") == [("a", 1.0), ("b", 3.0)]
 
 
+@pytest.mark.parametrize("by_folder", [False, True])
+def test_a_mended_snapshot_reaches_the_history(spark, tmp_path, by_folder):
+    def deliver(values):
+        messages = table(spark, "grid_messages", [message("a", grid_values=values)])
+        return ingest.transform_messages(messages, str(tmp_path / "snapshots"))
+
+    def merge(stored):
+        versions = archive.snapshot_versions(stored) if by_folder else None
+        return archive.update_history(stored.read(), str(tmp_path / "history"), versions)
+
+    merge(deliver([[None, 9.0], [3.0, 4.0]]))
+    mended = deliver([[1.0, 2.0], [3.0, 4.0]])
+    assert rows_of(merge(mended).read(), "constituent_value") == [(1.0,), (2.0,), (3.0,), (4.0,)]
+    assert merge(mended).current().number == 2
+
+
 def test_compaction_accounts_for_every_row(snapshots, tmp_path):
     faults = [{"constituent_value": math.inf}, {"constituent_type": "x" * 51}, {"lat": math.nan}]
     cells = [snapshot_row(value=1.0), snapshot_row(value=2.0, lon=20.05 - 1e-12)]
@@ -256,3 +291,40 @@ def test_database_loads_replace_reject_and_survive_a_doubled_task(spark, snapsho
         failing = target.rename_statement("absent", "live_forecast")
         target.execute("DROP TABLE live_forecast", failing)
     assert_same_rows(database.served_grid(target), [(*point, 2.0)])
+
+
+def test_the_grid_is_read_from_a_database_in_bands(spark, snapshots):
+    target, lats = embedded_database(spark), [55.05 + step / 10 for step in range(9)]
+    rows = snapshots(*(snapshot_row(lat, value=lat) for lat in lats * 2))
+    database.load_forecast(rows, target, NOW, gate=ANY_SIZE)
+    grid = database.served_grid(target)
+    assert_same_rows(grid, [(degrees(lat), degrees(20.05), 2, 1, lat) for lat in lats])
+    assert rows_of(grid.groupBy(F.spark_partition_id()).count()) == [(0, 2), (1, 2), (2, 2), (3, 3)]
+
+
+def test_cities_are_appended_to_a_database_unless_one_is_known(spark):
+    target = embedded_database(spark)
+
+    def load(mode, *ids):
+        return database.load_cities(table(spark, "cities", map(city, ids)), target, mode)
+
+    assert (load("replace", 5, 7), load("append", 2, 1)) == (2, 2)
+    with pytest.raises(DuplicateKeyError):
+        load("append", 3, 7)
+    served = rows_of(database.served_cities(target), "id", "geoname_id")
+    assert served == [(5, 5), (7, 7), (8, 1), (9, 2)]
+
+
+def test_a_database_sync_empties_the_forecast_but_never_the_cities(spark, tmp_path):
+    target = embedded_database(spark)
+
+    def copy(forecast, cities):
+        tables = table(spark, "live_forecast", forecast), table(spark, "cities", cities)
+        return sync.copy_region_to_database(*tables, target, str(tmp_path))
+
+    at_city = (degrees(60.05), degrees(20.05), 0, 0, None, 1)
+    forecast = [live_row(56, 36, 0.1 + 0.2), live_row(55.95, 20)]
+    assert copy(forecast, [city(1)]) == sync.SyncReport(1, 1)
+    assert rows_of(database.served_points(target)) == [(56, 36, 1, 1, 0.1 + 0.2, 0), at_city]
+    assert copy([], []) == sync.SyncReport(0, 0)
+    assert rows_of(database.served_points(target)) == [at_city]

@@ -1,13 +1,16 @@
+import hashlib
 import random
 import re
 from collections import Counter
 
-from aerogrid.operators import search
+from aerogrid.operators import autocomplete, search, spelling
 from aerogrid.operators.autocomplete import suggest
 from aerogrid.operators.spelling import near_misses
+from aerogrid.plans.name_store import NameStore
+from aerogrid.session import local_table
 from tests.brute_force import edit_distance
 from tests.builders import city, request, table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 
 def test_suggestions_search_ascii_names_from_two_characters(spark):
@@ -94,3 +97,46 @@ def test_near_misses_equal_a_comparison_with_every_name(spark):
     requests = table(spark, "city_requests", (request(*entry) for entry in enumerate(typed)))
     found = near_misses(requests.union(requests), table(spark, "cities", cities))
     assert_same_rows(found, expected)
+
+
+def test_patterns_with_a_common_piece_meet_only_the_names_with_their_rare_one(spark, either_size):
+    cities = table(spark, "cities", (city(number, f"Ba{number:03d}a") for number in range(300)))
+    typed = [(f"%a%{number:03d}_",) for number in range(600)]
+    patterns = local_table(spark, typed, "pattern string")
+    assert autocomplete.candidates(patterns, cities).count() == 300
+
+
+def test_long_names_with_a_common_beginning_are_not_all_compared(spark):
+    def named(number):
+        return f"the free and most serene republic of {hashlib.md5(bytes(number)).hexdigest()[:8]}"
+
+    size = 150
+    cities = table(spark, "cities", (city(number, named(number)) for number in range(size)))
+    typed = [named(number).replace("free", "fre")[:-1] + "?" for number in range(size)]
+    requests = table(spark, "city_requests", (request(*entry) for entry in enumerate(typed)))
+    expected = [(text, 1, number, 2) for number, text in enumerate(typed)]
+    assert_same_rows(near_misses(requests, cities), expected)
+
+    names = cities.selectExpr("name AS spelling", "geoname_id", "population")
+    pairs = spelling.candidates(requests.selectExpr("query_text AS search_text"), names)
+    assert pairs.count() < 4 * size
+
+
+def test_a_stored_name_or_prefix_is_found_by_a_filter_in_the_scan(spark, tmp_path):
+    cities = [
+        city(1, "Åbo", ascii_name="Abo", population=5),
+        city(2, "ABO", ascii_name="Zabo", population=9),
+        city(3, "Aboa"),
+        city(4, "A%"),
+    ]
+    store = NameStore(spark, str(tmp_path))
+    store.publish(table(spark, "cities", cities))
+    lookups = [
+        (store.named("åBO"), [1], "EqualTo(search_text,åbo)"),
+        (store.named("abo"), [2], "EqualTo(search_text,abo)"),
+        (store.starting_with("AB"), [1, 3], "StringStartsWith(search_text,ab)"),
+        (store.starting_with("a%"), [4], "StringStartsWith(search_text,a%)"),
+    ]
+    for found, ids, pushed in lookups:
+        assert rows_of(found, "position", "geoname_id") == list(enumerate(ids, 1))
+        assert pushed in plan_of(found)
