@@ -56,7 +56,9 @@ def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _centres(edges: DataFrame) -> DataFrame:
     """The centres of each ``node``'s stars: the ``leader``, of least hash, and the ``others``."""
     hashed = edges.select("*", F.xxhash64("a").alias("a_hash"), F.xxhash64("b").alias("b_hash"))
-    stars = hashed.mapInArrow(_stars, edges.toDF("node", "centre").schema)
+    # In a fixed order, a retried task makes the same stars as its first attempt.
+    repeatable = hashed.sortWithinPartitions("a_hash", "b_hash")
+    stars = repeatable.mapInArrow(_stars, edges.toDF("node", "centre").schema)
     ranked = F.collect_set(F.struct(F.xxhash64("centre").alias("hash"), "centre"))
     centres = stars.groupBy("node").agg(F.sort_array(ranked)["centre"].alias("centres"))
     others = F.slice("centres", 2, F.size("centres"))
