@@ -194,7 +194,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Data
 
 
 def _summarize(hits: DataFrame) -> DataFrame:
-    """Per row, the occurrences merged into ``spans``, the words in them and the items behind them."""
+    """Per row, the occurrences merged into ``spans``, their number of words and their items."""
     in_order = Window.partitionBy(ROW_KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     item_ids = F.array_distinct(F.flatten(F.collect_set("item_ids")))

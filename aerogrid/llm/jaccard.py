@@ -88,7 +88,9 @@ def _classify(docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str) -
         profiles.where("size > 0")
         .groupBy(*_SET, "size", "needed")
         .agg(
-            F.min(ROW_KEY).alias("node"), F.min("id").alias("least_id"), F.count("*").alias("copies")
+            F.min(ROW_KEY).alias("node"),
+            F.min("id").alias("least_id"),
+            F.count("*").alias("copies"),
         )
     )
     cell_count = profiles.agg(F.sum("cells")).first()[0] or 0

@@ -47,7 +47,10 @@ _UNDER = (
     r"(?:licensed|released|distributed|available|published|provided|modify it) under"
     r"(?: the terms of)?(?: the| an?)?|subject to the terms of the|license(?: identifier)?)"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = (
+    r"(?: license)?(?: as published by the free software foundation)?"
+    r"(?: either)? ?(?:version |v ?)?"
+)
 _CC_BY = rf"{_UNDER} (?:cc by|creative commons attribution)"
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv(?:ative)?s)", "(?:sa|share ?alike)"
 _GPL = "general public license"
@@ -62,9 +65,15 @@ SENTENCES = {
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice shall be included",
     "isc_name": rf"{_UNDER} isc",
-    "isc_grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": (
+        r"permission to use copy modify and(?: or)? distribute this software for any purpose "
+        r"with or without fee"
+    ),
     "as_is": r"software is provided (?:by .{1,80} )?as is",
-    "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd_grant": (
+        r"redistribution and use in source and binary forms with or without modification "
+        r"are permitted"
+    ),
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd_endorse": r"be used to endorse or promote products derived from this software",

@@ -65,7 +65,7 @@ def _normalise(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    """The identifiers in a sentence, in its order; a list without stops may run several together."""
+    """The identifiers in a sentence, in its order; a list without stops may hold several."""
     places = F.array(
         *(
             F.struct(
@@ -77,9 +77,7 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
     )
     found = F.sort_array(F.filter(places, lambda known: known["place"] > 0))["name"]
     otherwise = F.when(sentence.contains("license"), F.array(F.lit(UNKNOWN))).otherwise(F.array())
-    return F.aggregate(
-        F.array(found), otherwise, lambda none, names: F.when(F.size(names) > 0, names).otherwise(none)
-    )
+    return F.when(F.size(found) > 0, found).otherwise(otherwise)
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:

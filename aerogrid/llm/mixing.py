@@ -159,12 +159,13 @@ def _plan_leaves(sizes: DataFrame, budgets: DataFrame, seed: int, most_docs: int
         .withColumn("range", F.shiftright("rank", 63 - math.ceil(math.log2(most_docs) / 2)))
     )
     ranges = materialize(_crossing(ranked, "range"))
-    cut_offs = _crossing(ranked.drop("wanted").join(hint_by_size(ranges), [ROW_KEY, "range"]), "rank")
-    return plans.join(cut_offs.select(ROW_KEY, F.col("rank").alias("cut_off")), ROW_KEY, "left")
+    in_range = ranked.drop("wanted").join(hint_by_size(ranges), [ROW_KEY, "range"])
+    cut_offs = _crossing(in_range, "rank").select(ROW_KEY, F.col("rank").alias("cut_off"))
+    return plans.join(cut_offs, ROW_KEY, "left")
 
 
 def _crossing(ranked: DataFrame, order: str) -> DataFrame:
-    """Per leaf, the ``order`` at which the tokens reach ``wanted``, and what is wanted from there."""
+    """Per leaf, the ``order`` at which the tokens reach ``wanted``, and what is wanted of it."""
     totals = ranked.groupBy(ROW_KEY, "wanted", order).agg(F.sum("n_tokens").alias("n_tokens"))
     before = F.sum("n_tokens").over(Window.partitionBy(ROW_KEY).orderBy(order)) - F.col("n_tokens")
     still = totals.withColumn("wanted", F.col("wanted") - before)

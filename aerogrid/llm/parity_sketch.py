@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aerogrid.llm.words import Words, enumerate_runs, mix, offsets_of, slices
+from aerogrid.llm.batching import slices
+from aerogrid.llm.words import Words, enumerate_runs, mix, offsets_of
 
 PROFILE = "size bigint, owner bigint, checksum bigint, needed array<bigint>, cells bigint"
 
@@ -84,7 +85,7 @@ class Sketcher:
     def compare(
         self, tile: pa.Table, first: range, second: range
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The linked pairs of a tile, but for those that also meet in one of their lower ``groups``.
+        """The linked pairs of a tile, but for those that also meet in lower ``groups``.
 
         Sketches with cells of one bit rule out most pairs; the rest are intersected exactly.
         """

@@ -15,7 +15,7 @@ from aerogrid.session import materialize
 _ANY_IDENTIFIER = (
     r"(?<![\w.%+@/-])(?:"
     r"[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"
-    r"|[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){5,}+(?![\w@])"
+    r"|[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){5,}+\w*+"
     r"|(?=[A-Za-z_.%+-]*+[0-9@])[\w@][\w.%+@-]{3,}\w)"
 )
 

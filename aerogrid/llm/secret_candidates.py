@@ -47,7 +47,8 @@ _NAME = r"(?i:passw(?:or)?d|pwd|secret|token|key|credentials?)"
 _SEARCHES = [
     re.compile(regex, re.ASCII)
     for regex in (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+(?P<private_key>[\w+/=]++(?:\s++[\w+/=]{16,}+)*+(?:\s++[\w+/=]++(?=\s++-----END))?)",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+"
+        r"(?P<private_key>[\w+/=]++(?:\s++[\w+/=]{16,}+)*+(?:\s++[\w+/=]++(?=\s++-----END))?)",
         r"(?<![\w-])(?:" + "|".join(f"(?P<{kind}>{how})" for kind, how in _ISSUED.items()) + r")\b",
         r"://[^\s:/@]{1,64}:(?P<url_password>[^\s/@]{4,256})@",
         rf"""{_NAME}["']?[ \t]{{0,4}}(?:=>|:=|[=:])[ \t]{{0,4}}["']?(?P<assigned>{_VALUE})""",

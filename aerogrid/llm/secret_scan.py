@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from aerogrid.llm.batching import slices
 from aerogrid.llm.rows import ROW_KEY, attach, content_key, free_name
 from aerogrid.llm.secret_candidates import COMMON_WORDS, WORTH_SEARCHING, features, find_candidates
-from aerogrid.llm.words import slices
 from aerogrid.session import materialize
 
 _CANDIDATES = pa.schema(
@@ -52,9 +52,9 @@ def train_filter(
 ) -> SecretFilter:
     """Fit the forest on at most ``sample_rows`` distinct labelled ``findings``, chosen by hash.
 
-    A finding is a ``text``, the ``start`` and ``end`` of a candidate in it, its ``path`` and whether
-    it ``is_secret``. Those with a null other than the path are ignored. Raises unless both secrets
-    and false positives are left.
+    A finding is a ``text``, the ``start`` and ``end`` of a candidate in it, its ``path`` and
+    whether it ``is_secret``. Those with a null other than the path are ignored. Raises unless both
+    secrets and false positives are left.
     """
     dictionary = frozenset(dictionary)
 

@@ -11,10 +11,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.llm.words import slices
+from aerogrid.llm.batching import groups_of, slices
 from aerogrid.session import shuffle_width
 
 # The entries that one bucket is meant to hold; a task keeps one bucket in memory.
@@ -60,12 +61,15 @@ def _deal(
         lone, contested, settled = _thin(held, SLICE_CROWD)
         # Left in their owners' order, the owners of an array compress to almost nothing.
         yield _pack(pd.concat([lone, contested]).sort_index(), settled=False)
-        yield _pack(settled.assign(bucket=(settled.owner + owner[:1].sum()) % buckets), settled=True)
+        # Settled entries only pass through, so any bucket that evens out the load will do.
+        anywhere = (settled.owner + TaskContext.get().partitionId()) % buckets
+        yield _pack(settled.assign(bucket=anywhere), settled=True)
 
 
 def _search_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lone = contested = None
-    for batch in batches:
+    sized = ((len(batch["key"].flatten()), batch) for batch in batches)
+    for batch in map(pa.concat_batches, groups_of(BUCKET_ENTRIES, sized)):
         is_settled = batch["settled"].to_numpy(zero_copy_only=False)
         held = pd.concat([lone, contested, _unpack(batch.filter(~is_settled))], ignore_index=True)
         lone, contested, settled = _thin(held, BUCKET_CROWD)

@@ -68,7 +68,7 @@ class SubspaceGrid:
     def compare(
         self, tile: pa.Table, first: range, second: range
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of a tile that reach the threshold, and are within no earlier block's budget."""
+        """The pairs of a tile that reach the threshold and keep to no earlier block's budget."""
         block = tile["group"][0].as_py() % len(self._budgets)
         vectors = rescaled(_matrix(tile["vector"].combine_chunks()))
         norms, rotated = np.linalg.norm(vectors, axis=1), self._rotate(vectors)
@@ -77,8 +77,8 @@ class SubspaceGrid:
         for pairs in _range_join(points, first, second, self._budgets[block] + _MARGIN):
             for start in range(0, pairs.shape[1], step):
                 a, b = pairs[:, start : start + step]
-                distances = np.add.reduceat((rotated[a] - rotated[b]) ** 2, self._edges[:-1], axis=1)
-                within = distances <= self._budgets
+                squares = (rotated[a] - rotated[b]) ** 2
+                within = np.add.reduceat(squares, self._edges[:-1], axis=1) <= self._budgets
                 is_first = within[:, block] & ~within[:, :block].any(axis=1)
                 a, b = a[is_first], b[is_first]
                 cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
@@ -122,10 +122,10 @@ def _range_join(
     points: np.ndarray, first: range, second: range, budget: float
 ) -> Iterator[np.ndarray]:
     """In portions, the pairs of a row of ``first`` and one of ``second`` that are within budget."""
-    half_squares = np.einsum("ij,ij->i", points, points) / 2
+    half_squares, ones = np.einsum("ij,ij->i", points, points) / 2, np.ones_like(points[:, 0])
     # With these two more columns, a product is not negative just if the pair is within budget.
-    left = np.column_stack([points, np.float32(budget / 2) - half_squares, np.ones_like(half_squares)])
-    right = np.column_stack([points, np.ones_like(half_squares), -half_squares])
+    left = np.column_stack([points, np.float32(budget / 2) - half_squares, ones])
+    right = np.column_stack([points, ones, -half_squares])
     is_done = np.zeros(len(points), bool)
     nothing_spent = np.zeros(len(second), np.float32)
     for box, near in _boxes(points, np.array(first), np.array(second), nothing_spent, budget):

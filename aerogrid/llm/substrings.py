@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerogrid.llm.batching import slices
 from aerogrid.llm.shared_keys import shared_keys
-from aerogrid.llm.words import SECOND_HASH, Words, enumerate_runs, mix, slices, utf8
+from aerogrid.llm.words import SECOND_HASH, Words, enumerate_runs, mix, utf8
 
 # The usual length of a word with its space. It only sizes the buckets of the shuffles.
 _WORD_BYTES = 6

@@ -1,9 +1,8 @@
 """Writing web pages to Zstandard WARC archives, and reading such archives."""
 
 import hashlib
-import io
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
@@ -14,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from aerogrid.llm.batching import groups_of
 from aerogrid.llm.warc_format import Record, decode_archive, encode_archive, encode_record
 from aerogrid.llm.words import utf8
 from aerogrid.operators.joins import hint_by_size
 from aerogrid.session import materialize
-from aerogrid.sources.files import arrow_location, save_files
+from aerogrid.sources.files import open_file, save_files
 
 _SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -122,6 +122,7 @@ def page_index(records: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("page_id", "bytes", "digest")).alias("response"))
     )
     is_revisit = F.col("record_type") == "revisit"
+    is_orphan = is_revisit & F.isnull("response")
 
     def of_payload(name: str) -> Column:
         value = F.when(is_revisit, F.col("response")[name]).otherwise(F.col(name))
@@ -133,7 +134,7 @@ def page_index(records: DataFrame) -> DataFrame:
         of_payload("digest"),
         "record_type",
         F.when(is_revisit, F.col("response.page_id")).alias("refers_to"),
-        F.coalesce("error", F.when(is_revisit & F.isnull("response"), "no_original")).alias("error"),
+        F.coalesce("error", F.when(is_orphan, "no_original")).alias("error"),
     )
 
 
@@ -149,7 +150,7 @@ def _archive(
     portions = (batch.slice(at, 64) for batch in batches for at in range(0, len(batch), 64))
     records = (_encode(date, page) for portion in portions for page in portion.to_pylist())
     sized = ((len(record), record) for record in records)
-    for number, held in enumerate(_groups_of(archive_bytes, sized)):
+    for number, held in enumerate(groups_of(archive_bytes, sized)):
         name = f"pages-{TaskContext.get().partitionId():05d}-{number:05d}{_SUFFIX}"
         content = b"".join(encode_archive(held))
         yield pa.record_batch({"file_name": [name], "n_records": [len(held)], "content": [content]})
@@ -183,11 +184,10 @@ def _uri(url: str | None) -> str:
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        filesystem, location = arrow_location(path)
-        with io.BufferedReader(filesystem.open_input_file(location), _BUFFER_BYTES) as file:
+        with open_file(path, _BUFFER_BYTES) as file:
             # The allowance for headers also bounds a batch of records that have no payload.
             sized = ((len(record.payload or b"") + 1024, record) for record in decode_archive(file))
-            for records in _groups_of(_BATCH_BYTES, sized):
+            for records in groups_of(_BATCH_BYTES, sized):
                 rows = [_as_row(path, record) for record in records]
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
@@ -195,15 +195,3 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _as_row(path: str, record: Record) -> dict:
     named = {column: (record.headers or {}).get(name) for column, name in _HEADER_COLUMNS.items()}
     return {"path": path, **named, **record._asdict()}
-
-
-def _groups_of[Item](limit: int, sized: Iterable[tuple[int, Item]]) -> Iterator[list[Item]]:
-    """Consecutive items in groups that end with the item that takes their size to ``limit``."""
-    group, total = [], 0
-    for size, item in sized:
-        group.append(item)
-        if (total := total + size) >= limit:
-            yield group
-            group, total = [], 0
-    if group:
-        yield group

@@ -1,8 +1,6 @@
 """The words of many texts at once, as arrays of offsets and hashes. Runs inside tasks."""
 
-from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Texts are worked on this many bytes at a time; a longer text makes a longer slice.
-SLICE_BYTES = 2 << 20
-
 # Odd multipliers, each of which gives an independent hash of a run of words.
 FIRST_HASH, SECOND_HASH = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -22,15 +17,6 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about :data:`SLICE_BYTES` of ``text`` at most."""
-    for batch in filter(len, batches):
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // SLICE_BYTES)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            yield batch.slice(start, end - start)
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -22,7 +22,8 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     dictionaries = language.fit_dictionaries(docs)
     if not dictionaries:
         return docs
-    judged = language.identify_language(docs.select(F.struct("*").alias("doc"), "text"), dictionaries)
+    wrapped = docs.select(F.struct("*").alias("doc"), "text")
+    judged = language.identify_language(wrapped, dictionaries)
     labelled = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))
     return judged.where(~F.col("rejected")).select(labelled.alias("doc")).select("doc.*")
 

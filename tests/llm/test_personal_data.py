@@ -91,7 +91,8 @@ def test_odd_rows(spark, either_size):
         (4, "call 555 010 1111", []),
         (5, "7" * 300_000 + " and 1.2.3.4 @", [("ip", 300_005, 300_012)]),
         (6, "a@b" + ".c" * 100_000, [("email", 0, 200_003)]),
-        (7, "1.1.1.1, " * 5_000, [("ip", at, at + 7) for at in range(0, 45_000, 9)]),
+        (7, "1 " * 200_000 + "1x", []),
+        (8, "1.1.1.1, " * 5_000, [("ip", at, at + 7) for at in range(0, 45_000, 9)]),
     ]
     found = find_personal_data(with_clashing_columns(table(spark, [case[:2] for case in cases])))
     assert spans_of(found, base=True) == [(doc_id, spans) for doc_id, _, spans in cases]

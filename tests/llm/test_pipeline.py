@@ -46,12 +46,10 @@ def test_every_stage_takes_effect_on_odd_rows(spark, sample_dir, tmp_path, texts
     assert ids == [[None, 1, 1, 2, 6, 7, 8], [None, 1, 6, 7, 8], [None, 1, 6, 8], [None, 1, 6, 8]]
 
     redacted = f"{more_english} password=<secret>"
-    assert_same_rows(
-        docs.select(columns[:5]),
-        [rows[0], rows[6], (6, long, "fr", "src4", len(long)), (8, redacted, "en", "src9", len(redacted))],
-    )
-    mixed = corpus_pipeline.mix_sources(spark, docs, sample_dir)
-    assert set(rows_of(mixed, "doc_id", "domain")) == {(None, "web"), (1, "web"), (6, "news"), (8, "forums")}
+    changed = [(6, long, "fr", "src4", len(long)), (8, redacted, "en", "src9", len(redacted))]
+    assert_same_rows(docs.select(columns[:5]), [rows[0], rows[6], *changed])
+    mixed = rows_of(corpus_pipeline.mix_sources(spark, docs, sample_dir), "doc_id", "domain")
+    assert set(mixed) == {(None, "web"), (1, "web"), (6, "news"), (8, "forums")}
 
 
 def test_no_rows_give_no_rows(spark, sample_dir, tmp_path):

@@ -28,7 +28,7 @@ def test_held_out_findings_are_judged_right(spark, model):
     docs = table(spark, [(at, row.text, row.path) for at, row in enumerate(findings)], DOCS)
     scanned = list(zip(findings, rows_of(scan_secrets(docs, model))))
     found = [bool(secrets) for row, (_, _, secrets) in scanned if row.is_secret]
-    mistaken = [bool(secrets) for row, (_, count, secrets) in scanned if count and not row.is_secret]
+    mistaken = [bool(secrets) for row, (_, n, secrets) in scanned if n and not row.is_secret]
     assert sum(found) >= 0.98 * len(found)
     assert len(mistaken) > 500 and sum(mistaken) <= 0.02 * len(mistaken)
 

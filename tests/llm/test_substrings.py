@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from aerogrid.llm import shared_keys, words
+from aerogrid.llm import batching, shared_keys
 from aerogrid.llm.substrings import difference_cover, remove_repeated_passages
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose, split_words, table, with_clashing_columns
@@ -19,7 +19,8 @@ def brute_force(rows, width):
             first[window] = min(first.get(window, doc_id), doc_id)
     expected = []
     for doc_id, text in rows:
-        starts = [at for at, window in windows(text) if doc_id is not None and first[window] < doc_id]
+        own = windows(text) if doc_id is not None else ()
+        starts = [at for at, window in own if first[window] < doc_id]
         removed = {at + step for at in starts for step in range(width)}
         kept = [word for at, word in enumerate(split_words(text)) if at not in removed]
         expected.append((doc_id, len(kept) + len(removed), len(removed), " ".join(kept)))
@@ -47,7 +48,7 @@ def test_a_window_is_found_at_every_pair_of_offsets_and_one_word_less_is_not(spa
 
 @pytest.mark.parametrize(("width", "period"), [(13, 7), (5, 5), (1, 1)])
 def test_dense_repeats_and_crowds_equal_brute_force(spark, monkeypatch, width, period):
-    monkeypatch.setattr(words, "SLICE_BYTES", 1500)
+    monkeypatch.setattr(batching, "SLICE_BYTES", 1500)
     monkeypatch.setattr(shared_keys, "BUCKET_CROWD", 5)
     monkeypatch.setattr(shared_keys, "BUCKET_ENTRIES", 300)
     draw, common = Random(width), prose(1, 30)
