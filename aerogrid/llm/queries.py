@@ -23,12 +23,12 @@ from aerogrid.sources.tables import table_path
 
 # The sources of each domain of the training mix; any other source is part of the web.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "books": ("src1", "src2", "src3"),
     "news": ("src4", "src5", "src6", "src7", "src8"),
     "forums": ("src9", "src10", "src11", "src12"),
 }
 MIX_LEVELS = (
-    mixing.Level("domain", {"web": 0.45, "news": 0.2, "reference": 0.2, "forums": 0.15}),
+    mixing.Level("domain", {"web": 0.45, "news": 0.2, "books": 0.2, "forums": 0.15}),
     mixing.Level("lang", {"en": 0.46, "de": 0.18, "es": 0.18, "fr": 0.18}, default=0.05),
     mixing.Level("source", {"src0": 5.0}),
 )

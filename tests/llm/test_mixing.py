@@ -67,7 +67,7 @@ def test_another_seed_takes_other_documents_in_the_same_proportions(spark):
     assert all(Counter(row[0] for row in mix) == {"big": 75, "small": 25} for mix in mixes)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, native_only):
     rows = [
         (1, None, "en", "a"),
         (2, " ", "en", "a"),

@@ -81,7 +81,7 @@ def test_discoveries_vouch_for_new_patterns_in_later_iterations(spark):
     assert discovered(spark, texts, seeds=seeds) == first | {("record", "QQ-7777")}
 
 
-def test_odd_rows(spark, either_size):
+def test_odd_rows(spark, either_size, native_only):
     phone = "call +1 555 010 9999"
     cases = [
         (None, "😀 A@b.cc", [("email", 2, 8)]),
