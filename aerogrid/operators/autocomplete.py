@@ -37,7 +37,9 @@ def suggest(requests: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS) ->
 
     pairs = candidates(audience.keys, cities, limit)
     has_pieces = F.forall("pieces", lambda piece: F.contains("spelling", piece))
-    matches = pairs.where(F.isnull("regex") | has_pieces & F.rlike("spelling", F.col("regex")))
+    # Unlike rlike, this compiles a regex again only when it differs from that of the last row.
+    fits = F.regexp_count("spelling", F.col("regex")) > 0
+    matches = pairs.where(F.isnull("regex") | has_pieces & fits)
     return audience.join(top_per_key(matches, ["pattern"], by_population(), limit)).select(
         "request_id",
         "position",
@@ -58,7 +60,7 @@ def candidates(patterns: DataFrame, cities: DataFrame, limit: int = SUGGESTIONS)
     offered = Audience(offers, _JOIN_KEY, "geoname_id")
     counted = choices.join(offered.counts, _JOIN_KEY, "left")
     rarest = first_per_key(counted, ["pattern"], [F.asc_nulls_first("count"), "piece"])
-    return offered.join(rarest.drop("count"))
+    return offered.join_by_fact(rarest.drop("count"))
 
 
 def _with_pieces(patterns: DataFrame) -> DataFrame:

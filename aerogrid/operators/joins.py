@@ -53,21 +53,25 @@ def hint_by_size(rows: DataFrame, row_count: int = 0) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows.hint("merge")
 
 
-def screen(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+def screen(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], inverse: bool = False
+) -> DataFrame:
     """Drop, without shuffling them, most of the ``rows`` whose key is not among the ``others``.
 
     Those keys are hashed into a bitmap that is sized to fit a broadcast however many they are, so
-    no match is lost and more keys only let more rows through to the join that follows.
+    no match is lost and more keys only let more rows through to the join that follows. The
+    ``inverse`` gives just the rows that would be dropped.
     """
     most_words = broadcast_limit(rows.sparkSession) // (2 * _SLOT_BYTES)
     if most_words < 1:
-        return rows
+        return rows.limit(0) if inverse else rows
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     word = F.shiftright(key_hash, 6).bitwiseAND(2 ** (most_words.bit_length() - 1) - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
     bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set).drop("_word", "_bits")
+    how = "left_anti" if inverse else "inner"
+    return rows.join(F.broadcast(bitmap), is_set, how).drop("_word", "_bits")
 
 
 class Audience:
@@ -111,15 +115,18 @@ class Audience:
         The output is the real work, so the join runs at the session's full width instead of at
         one chosen from the size of its input.
         """
-        rows, facts, on = self._salted(facts, "_salt")
-        spread_facts = facts.repartition(self._width, *on).hint("merge")
-        return rows.repartition(self._width, *on).join(spread_facts, on, how).drop("_salt")
+        rows, facts, on = self._side_by_side(facts)
+        return rows.join(facts.hint("merge"), on, how).drop("_salt")
+
+    def join_by_fact(self, facts: DataFrame) -> DataFrame:
+        """The inner :meth:`join`, in which a task meets all rows of one fact before the next."""
+        rows, facts, on = self._side_by_side(facts)
+        return facts.join(rows.hint("merge"), on).drop("_salt")
 
     def cogroup(self, facts: DataFrame) -> PandasCogroupedOps:
         """The rows of each key, those of a crowded one in slices, grouped with its ``facts``."""
-        rows, facts, on = self._salted(facts, "_salt")
-        left, right = (side.repartition(self._width, *on).groupBy(*on) for side in (rows, facts))
-        return left.cogroup(right)
+        rows, facts, on = self._side_by_side(facts)
+        return rows.groupBy(*on).cogroup(facts.groupBy(*on))
 
     def multiply(self, facts: DataFrame) -> DataFrame:
         """The inner :meth:`join` for when each key has hundreds of ``facts``, spread over tasks.
@@ -146,6 +153,10 @@ class Audience:
         audience = Audience(rows_in_lanes, [*self.on, "_lane"], self.identity)
         return audience, facts_in_lanes.drop("_fact")
 
+    def _side_by_side(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        rows, facts, on = self._salted(facts, "_salt")
+        return rows.repartition(self._width, *on), facts.repartition(self._width, *on), on
+
     def _shared_with(self, facts: DataFrame) -> list[str]:
         return [name for name in self.on if name in facts.columns]
 

@@ -90,7 +90,10 @@ def _shape(grid: str) -> Column:
 
 def _fault() -> Column:
     def has_null(grid: str) -> Column:
-        return F.exists(grid, lambda row: row.isNull() | F.exists(row, lambda at: at.isNull()))
+        # A search that fails gives false only if there is no null, and is far faster than lambdas.
+        is_suspect = ~F.array_contains(F.flatten(grid), math.inf).eqNullSafe(False)
+        exact = F.exists(grid, lambda row: row.isNull() | F.exists(row, lambda at: at.isNull()))
+        return is_suspect & exact
 
     aligned = (_shape("lats") == _shape("lons")) & (_shape("lats") == _shape("grid_values"))
     return (
