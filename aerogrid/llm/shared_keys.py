@@ -27,32 +27,39 @@ SLICE_CROWD, BUCKET_CROWD = 4, 1024
 # For a slice of rows: each entry's owner, its key, and a second hash that picks its bucket.
 Entries = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-_COLUMNS = {"owner": "bigint", "key": "bigint", "crowded": "boolean"}
-_PACKED = "bucket int, settled boolean, " + ", ".join(
-    f"{name} array<{kind}>" for name, kind in _COLUMNS.items()
-)
-_SHARED = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()) + ", least bigint"
+_COLUMNS = ("owner", "key", "crowded")
 
 
-def shared_keys(rows: DataFrame, entries: Entries, expected_entries: float) -> DataFrame:
+def shared_keys(
+    rows: DataFrame, entries: Entries, expected_entries: float, short_keys: bool = False
+) -> DataFrame:
     """Each ``owner`` of every ``key`` that has several, with the ``least`` of those owners.
 
     ``rows`` have a binary ``text``, and ``entries`` says which keys they hold. The owners of a
     ``crowded`` key never meet in one task: as soon as a crowd is seen, all but its least owner
     are settled, with a null ``least``, and that one goes on for them. An owner of a crowded key
     may be listed more than once. ``expected_entries`` only sets the number of buckets.
+
+    With ``short_keys`` only the lower 32 bits of a key travel and are returned. That halves the
+    shuffle and misses nothing, but lists about one key in 4,000 that is not shared.
     """
+    key, key_type = ("int", np.int32) if short_keys else ("bigint", np.int64)
+    arrays = f"owner array<bigint>, key array<{key}>, crowded array<boolean>"
     width = shuffle_width(rows.sparkSession)
     buckets = width * max(1, math.ceil(expected_entries / (width * BUCKET_ENTRIES)))
     # A retried task must see the same crowds as its first attempt, and so the same slices.
     repeatable = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    packed = repeatable.mapInArrow(partial(_deal, entries, buckets), _PACKED)
-    by_bucket = packed.repartitionById(width, "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(_search_bucket, _SHARED)
+    deal = partial(_deal, entries, buckets, key_type)
+    return (
+        repeatable.mapInArrow(deal, f"bucket int, settled boolean, {arrays}")
+        .repartitionById(width, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_search_bucket, f"owner bigint, key {key}, crowded boolean, least bigint")
+    )
 
 
 def _deal(
-    entries: Entries, buckets: int, batches: Iterator[pa.RecordBatch]
+    entries: Entries, buckets: int, key_type: type, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         owner, key, route = entries(batch)
@@ -60,10 +67,11 @@ def _deal(
         held["bucket"] = (route % buckets).astype(np.int32)
         lone, contested, settled = _thin(held, SLICE_CROWD)
         # Left in their owners' order, the owners of an array compress to almost nothing.
-        yield _pack(pd.concat([lone, contested]).sort_index(), settled=False)
+        going_on = pd.concat([lone, contested]).sort_index()
+        yield _pack(going_on.astype({"key": key_type}), settled=False)
         # Settled entries only pass through, so any bucket that evens out the load will do.
         anywhere = (settled.owner + TaskContext.get().partitionId()) % buckets
-        yield _pack(settled.assign(bucket=anywhere), settled=True)
+        yield _pack(settled.assign(bucket=anywhere).astype({"key": key_type}), settled=True)
 
 
 def _search_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

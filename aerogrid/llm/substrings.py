@@ -49,7 +49,9 @@ def remove_repeated_passages(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchor_count = text_bytes / _WORD_BYTES * len(search.cover) / period
 
-    anchors = shared_keys(texts.where(F.isnotnull("owner")), search.anchors, anchor_count)
+    # An anchor that only seems to be shared costs a few more windows, and changes no result.
+    identified = texts.where(F.isnotnull("owner"))
+    anchors = shared_keys(identified, search.anchors, anchor_count, short_keys=True)
     # Blanking the texts without anchors, unlike filtering them, lets both joins share a shuffle.
     anchored = _with_keys(texts, anchors).withColumn(
         "text", F.when(F.isnotnull("keys"), F.col("text")).otherwise(F.lit(b""))
@@ -97,7 +99,7 @@ class _Search:
         words = Words(batch["text"])
         text, starts = self._anchor_starts(words)
         keys = words.hash_runs(starts, self.anchor_words)
-        return batch["owner"].to_numpy()[text], keys, keys
+        return batch["owner"].to_numpy()[text], keys, keys >> 32
 
     def windows_around(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every window that holds one of its text's shared anchors, the ``keys``."""
@@ -143,12 +145,13 @@ def _run_starts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _listed(
     batch: pa.RecordBatch, words: Words, text: np.ndarray, starts: np.ndarray, width: int
 ) -> np.ndarray:
-    """The ``starts`` of the runs whose hash is among the ``keys`` of their own ``text``."""
-    salts = mix(np.arange(len(batch), dtype=np.uint64))
+    """The ``starts`` of the runs whose hash, long or short, is among their own text's ``keys``."""
+    salts = mix(np.arange(len(batch), dtype=np.uint64)).view(np.int64)
+    keys = batch["keys"].flatten().to_numpy()
     counts = pc.list_value_length(batch["keys"]).fill_null(0).to_numpy()
-    listed = batch["keys"].flatten().to_numpy().view(np.uint64) ^ np.repeat(salts, counts)
     text, starts = text[counts[text] > 0], starts[counts[text] > 0]
-    is_listed = pc.is_in(words.hash_runs(starts, width) ^ salts[text], pa.array(listed))
+    hashes = words.hash_runs(starts, width).astype(keys.dtype)
+    is_listed = pc.is_in(hashes ^ salts[text], pa.array(keys ^ np.repeat(salts, counts)))
     return starts[is_listed.to_numpy(zero_copy_only=False)]
 
 
