@@ -5,6 +5,8 @@ import random
 import statistics
 from datetime import timedelta
 
+import pytest
+
 from aerogrid.functions.species import STANDARD_SPECIES
 from aerogrid.operators import maps, proximity
 from aerogrid.operators.components import connected_components

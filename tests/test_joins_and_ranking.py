@@ -115,6 +115,8 @@ def test_screening_keeps_every_match_once_and_few_other_rows(spark, limit, most_
     others = rows.where("key % 100 = 0").select(F.col("key").cast("int"))
     with broadcasting_up_to(spark, limit):
         kept = rows_of(joins.screen(rows, others.union(others), ["key"]))
+        dropped = rows_of(joins.screen(rows, others, ["key"], inverse=True))
+    assert sorted(kept + dropped) == rows_of(rows)
     assert set(rows_of(others)) <= set(kept)
     assert len(kept) == len(set(kept)) <= most_kept
 
