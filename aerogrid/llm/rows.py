@@ -37,11 +37,15 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     return rows.drop(*added).join(found, joined_on, "left").drop(joined_on)
 
 
+def attach_few(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """:func:`attach` for large rows of which few have findings. Most others are not shuffled."""
+    added = [name for name in findings.columns if name != ROW_KEY]
+    return _join_suspects(rows.drop(*added), key, findings, "left")
+
+
 def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``key`` is not a ``row_key`` of ``keys``."""
-    rows = rows.withColumn(joined_on := free_name(rows, ROW_KEY), key)
-    unwanted = hint_by_size(materialize(keys.select(F.col(ROW_KEY).alias(joined_on))))
-    return rows.join(unwanted, joined_on, "left_anti").drop(joined_on)
+    """The ``rows`` whose ``key`` is not a ``row_key`` of ``keys``. Few of them are shuffled."""
+    return _join_suspects(rows, key, keys.select(ROW_KEY), "left_anti")
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -49,3 +53,13 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return screen(rows, keys, keys.columns).join(keys.hint("merge"), keys.columns, "left_semi")
+
+
+def _join_suspects(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
+    """Join only the rows that a bitmap of the findings lets through; the others stay in place."""
+    findings = materialize(findings)
+    keyed = rows.select(key.alias(ROW_KEY), F.struct("*").alias("row"))
+    suspects, others = (screen(keyed, findings, [ROW_KEY], inverse) for inverse in (False, True))
+    joined = suspects.join(findings.hint("merge"), ROW_KEY, how)
+    added = joined.drop(*keyed.columns).columns
+    return joined.unionByName(others, allowMissingColumns=True).select("row.*", *added)

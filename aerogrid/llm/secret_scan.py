@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aerogrid.llm.batching import slices
-from aerogrid.llm.rows import ROW_KEY, attach, content_key, free_name
+from aerogrid.llm.rows import ROW_KEY, attach, attach_few, content_key, free_name
 from aerogrid.llm.secret_candidates import COMMON_WORDS, WORTH_SEARCHING, features, find_candidates
 from aerogrid.session import materialize
 
@@ -128,7 +128,7 @@ def redact_secrets(
         F.array_append(secrets["start"], F.length(text)),
         lambda start, end: F.substring(text, start + 1, end - start),
     )
-    marked = attach(docs, content_key(id_col, text_col, path_col), found)
+    marked = attach_few(docs, content_key(id_col, text_col, path_col), found)
     return marked.withColumn(text_col, F.coalesce(F.array_join(gaps, replacement), text)).drop(name)
 
 
