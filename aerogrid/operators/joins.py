@@ -70,8 +70,8 @@ def screen(
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
     bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    how = "left_anti" if inverse else "inner"
-    return rows.join(F.broadcast(bitmap), is_set, how).drop("_word", "_bits")
+    # The optimizer would move a later semi or anti join below an inner one, shuffling all rows.
+    return rows.join(F.broadcast(bitmap), is_set, "left_anti" if inverse else "left_semi")
 
 
 class Audience:

@@ -153,3 +153,11 @@ def test_weighted_summary_equals_that_of_the_expanded_samples(spark):
     ]
     frame = local_table(spark, rows, "key int, value double, weight int")
     assert_same_rows(ranking.weighted_summary(frame, ["key"], "value", "weight"), expected)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_later_join_stays_behind_the_screen(spark, how):
+    rows, others = spark.range(1000), spark.range(0, 1000, 7)
+    joined = joins.screen(rows, others, ["id"]).join(others.hint("merge"), "id", how)
+    tree = plan_of(joined).partition("\n\n")[0]
+    assert tree.index("SortMergeJoin") < tree.index("BroadcastHashJoin")
