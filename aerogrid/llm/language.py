@@ -6,7 +6,7 @@ over the next smallest says how sure that is.
 """
 
 from collections.abc import Iterator, Mapping
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 import zstandard
@@ -113,7 +113,7 @@ def identify_language(
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._dictionaries = dictionaries
-        self._compressors = cache(self._make_compressors)
+        self._compressors = cache(partial(_compressors, dictionaries))
 
     def best(self, encoded: bytes) -> tuple[str, float] | None:
         """The language and its margin, or None if there is nothing to judge or to judge by."""
@@ -135,15 +135,18 @@ class _Classifier:
                 break
         return min(sizes, key=sizes.get), 1 - least / next_least
 
-    def _make_compressors(self, level: int) -> dict[str, zstandard.ZstdCompressor]:
-        compressors = {}
-        for lang, content in self._dictionaries.items():
-            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=level)
-            compressors[lang] = zstandard.ZstdCompressor(
-                level, dictionary, write_content_size=False, write_dict_id=False
-            )
-        return compressors
+
+def _compressors(
+    dictionaries: Mapping[str, bytes], level: int
+) -> dict[str, zstandard.ZstdCompressor]:
+    compressors = {}
+    for lang, content in dictionaries.items():
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=level)
+        compressors[lang] = zstandard.ZstdCompressor(
+            level, dictionary, write_content_size=False, write_dict_id=False
+        )
+    return compressors
 
 
 def _letters(text: str) -> bytes:
