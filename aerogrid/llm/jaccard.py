@@ -5,11 +5,15 @@ shares too few cells with the rest of the corpus is done at once. The others kee
 their rarest cells for every linked pair to have one in common, and meet those that hold the same.
 """
 
+from fractions import Fraction
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerogrid.llm import linkage
+from aerogrid.llm.crowds import compare_around_pivots
 from aerogrid.llm.parity_sketch import PROFILE, Sketcher
 from aerogrid.llm.rows import ROW_KEY, among, content_key, free_name, without
 from aerogrid.llm.shared_keys import shared_keys
@@ -20,6 +24,10 @@ from aerogrid.session import materialize
 # A task compares two chunks of a group, each of about this many shingles or texts at most.
 CHUNK_SHINGLES, CHUNK_TEXTS = 1 << 19, 1024
 
+# How far from a pivot its core reaches, in Jaccard distances of a link. Within half of one, texts
+# are all linked with each other, by the triangle inequality. Within one, they are in one class.
+_ALL_LINKED, _CONNECTED = Fraction(1, 2), Fraction(1)
+
 _SET = ["owner", "checksum"]
 
 
@@ -41,7 +49,7 @@ def jaccard_classes(
     linked copies, and ids may repeat or be null; a class with only null ids has a null
     ``component_id``. Other columns are ignored, whatever their names, and no rows give no rows.
     """
-    rows = _classify(docs, Sketcher(shingle_words, threshold), id_col, text_col)
+    rows = _classify(docs, Sketcher(shingle_words, threshold), id_col, text_col, _ALL_LINKED)
     return rows.select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
@@ -59,7 +67,7 @@ def drop_near_duplicates(
     The least id stays; null ids come last, and equal ones are told apart by a hash of the text.
     Of rows with the same id and text, one stays. Rows without words are in no class and all stay.
     """
-    rows = _classify(docs, Sketcher(shingle_words, threshold), id_col, text_col)
+    rows = _classify(docs, Sketcher(shingle_words, threshold), id_col, text_col, _CONNECTED)
     linked = materialize(rows.where("n_links > 0").groupBy("component", "id", ROW_KEY).count())
     precedence = F.struct(F.isnull("id"), "id", ROW_KEY, "count")
     staying = linked.groupBy("component").agg(F.min(precedence).alias("first")).select("first.*")
@@ -75,7 +83,10 @@ def drop_near_duplicates(
     return kept.union(once.drop(name))
 
 
-def _classify(docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str) -> DataFrame:
+def _classify(
+    docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str, core_reach: Fraction
+) -> DataFrame:
+    """Each row's class. Beyond :data:`_ALL_LINKED`, ``n_links`` only tells none from some."""
     texts = docs.select(
         F.col(id_col).alias("id"),
         content_key(id_col, text_col).alias(ROW_KEY),
@@ -97,15 +108,7 @@ def _classify(docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str) -
     cells = shared_keys(texts.select("text"), sketcher.cells, cell_count)
     candidates = materialize(_merge_groups(_prefix_groups(cells, sets)))
 
-    node_texts = screen(texts.select(F.col(ROW_KEY).alias("node"), "text"), candidates, ["node"])
-    contents = candidates.drop("size").join(node_texts.dropDuplicates(["node"]), "node")
-    members = candidates.select(
-        "node",
-        F.explode("groups").alias("group"),
-        F.greatest("size", F.lit(CHUNK_SHINGLES // CHUNK_TEXTS)).alias("weight"),
-        F.lit(False).alias("visitor"),
-    )
-    compared = linkage.compare_in_tiles(members, contents, sketcher.compare, CHUNK_SHINGLES)
+    compared = _compare(candidates, texts, sketcher, core_reach)
     classes = linkage.classes(sets.drop("size", "needed"), compared)
     return profiles.join(classes, _SET, "left").select(
         "id",
@@ -117,6 +120,26 @@ def _classify(docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str) -
     )
 
 
+def _compare(
+    candidates: DataFrame, texts: DataFrame, sketcher: Sketcher, core_reach: Fraction
+) -> DataFrame:
+    """Verify the ``candidates`` of each group against their texts."""
+    node_texts = texts.select(F.col(ROW_KEY).alias("node"), "text")
+
+    def contents_of(nodes: DataFrame) -> DataFrame:
+        wanted = screen(node_texts, nodes, ["node"]).dropDuplicates(["node"])
+        return candidates.drop("size").join(wanted, "node")
+
+    members = candidates.select(
+        "node",
+        "copies",
+        F.explode("groups").alias("group"),
+        F.greatest("size", F.lit(CHUNK_SHINGLES // CHUNK_TEXTS)).alias("weight"),
+    )
+    near_pivot = partial(sketcher.near_pivot, core_reach)
+    return compare_around_pivots(members, contents_of, near_pivot, sketcher.compare, CHUNK_SHINGLES)
+
+
 def _prefix_groups(cells: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``group`` of each cell that is left when a sketch gives up as many as it can spare.
 

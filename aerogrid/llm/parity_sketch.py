@@ -89,9 +89,7 @@ class Sketcher:
 
         Sketches with cells of one bit rule out most pairs; the rest are intersected exactly.
         """
-        parts = [self._sets(part["text"]) for part in slices(tile.to_batches())]
-        shingles, sizes = (np.concatenate(arrays) for arrays in zip(*parts))
-        text = np.repeat(np.arange(len(tile)), sizes)
+        shingles, sizes, text = self._tile_sets(tile)
         bits = 4 * int(self._slack(sizes.max())) + 64
         sketches = _bit_rows(len(tile), text, (shingles % bits).view(np.int64))
         sets = _shared_value_bits(len(tile), text, shingles)
@@ -109,6 +107,23 @@ class Sketcher:
             partners.append(b[self._is_close(total, total - 2 * _ones(sets[b] & sets[a]))])
         yield np.repeat(first, list(map(len, partners))), np.concatenate(partners)
 
+    def near_pivot(
+        self, reach: Fraction, tile: pa.Table, first: range, second: range
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A tile's first text paired with those within ``reach`` times the distance of a link."""
+        shingles, sizes, text = self._tile_sets(tile)
+        common = np.bincount(text[np.isin(shingles, shingles[: sizes[0]])], minlength=len(tile))
+        union = sizes + sizes[0] - common
+        radius = reach * Fraction(self._whole - self._shared, self._whole)
+        near = np.flatnonzero((union - common) * radius.denominator <= union * radius.numerator)[1:]
+        yield np.zeros_like(near), near
+
+    def _tile_sets(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The :meth:`_sets` of a whole tile, and the text that each shingle is from."""
+        parts = [self._sets(part["text"]) for part in slices(tile.to_batches())]
+        shingles, sizes = (np.concatenate(arrays) for arrays in zip(*parts))
+        return shingles, sizes, np.repeat(np.arange(len(tile)), sizes)
+
     def _is_close(self, total_size: np.ndarray, difference: np.ndarray) -> np.ndarray:
         """Whether two sets with this symmetric ``difference`` reach the threshold."""
         return self._whole * (total_size - difference) >= self._shared * (total_size + difference)

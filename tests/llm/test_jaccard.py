@@ -4,8 +4,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from aerogrid.llm import jaccard, shared_keys
+from aerogrid.llm import crowds, jaccard, linkage, shared_keys
 from aerogrid.llm.parity_sketch import Sketcher
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import (
@@ -70,20 +71,50 @@ def test_linked_sets_have_the_needed_cells_in_common(size, start, threshold):
     )
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (5, 0.8), (1, 0.5)])
-def test_clusters_chains_and_templates_equal_brute_force(spark, monkeypatch, width, threshold):
-    monkeypatch.setattr(jaccard, "CHUNK_TEXTS", 16)
-    monkeypatch.setattr(shared_keys, "BUCKET_CROWD", 6)
+def clusters_chains_and_templates():
     texts = [edited(prose(n % 25, 4 + n % 25 * 9), n % 6, n) for n in range(150)]
     texts += [edited(prose(99, 150), n % 7, n) for n in range(120)]
     texts += [prose(98, 400)[5 * n : 5 * n + 100] for n in range(50)]
     texts += [prose(97, 70) + prose(n, n % 20) for n in range(60)]
     texts += [prose(96, 200)[:n] for n in range(1, 120, 2)]
-    rows = [((number * 7919) % 1009 - 500, " ".join(text)) for number, text in enumerate(texts)]
+    return [((number * 7919) % 1009 - 500, " ".join(text)) for number, text in enumerate(texts)]
+
+
+@pytest.fixture
+def small_chunks(monkeypatch):
+    monkeypatch.setattr(jaccard, "CHUNK_TEXTS", 16)
+    monkeypatch.setattr(shared_keys, "BUCKET_CROWD", 6)
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (5, 0.8), (1, 0.5)])
+def test_clusters_chains_and_templates_equal_brute_force(spark, small_chunks, width, threshold):
+    rows = clusters_chains_and_templates()
     found = jaccard.jaccard_classes(table(spark, rows), width, threshold)
     assert_same_rows(found, brute_force(rows, width, threshold))
 
 
+def test_the_least_id_of_each_crowd_and_chain_stays(spark, small_chunks):
+    rows = clusters_chains_and_templates()
+    least_ids = {(least,) for _, _, least, _ in brute_force(rows, 5, 0.8)}
+    kept = jaccard.drop_near_duplicates(table(spark, rows))
+    assert_same_rows(kept.select("doc_id"), list(least_ids))
+
+
+def test_close_copies_are_compared_with_their_pivot_alone(spark, small_chunks, monkeypatch):
+    pairs = []
+
+    def counting_pairs(members, *others):
+        sizes = members.groupBy("group").agg(F.count_if(~F.col("visitor")), F.count("*"))
+        pairs.extend(homes * size for _, homes, size in sizes.collect())
+        return linkage.compare_in_tiles(members, *others)
+
+    monkeypatch.setattr(crowds, "compare_in_tiles", counting_pairs)
+    rows = [(n, " ".join([*prose(1, 100), f"visitor{n}"])) for n in range(1000)]
+    found = jaccard.jaccard_classes(table(spark, rows))
+    assert_same_rows(found, [(n, 97, 0, 999) for n in range(1000)])
+    assert sum(pairs) <= 10 * len(rows)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = prose(1, 103, 10**9), prose(2, 103, 10**9)
     rows = list(enumerate(map(" ".join, [first, first[:88], second, second[:87]])))
