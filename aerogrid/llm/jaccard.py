@@ -61,13 +61,18 @@ def drop_near_duplicates(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    use_pivots: bool = False,
 ) -> DataFrame:
     """One row of each class of :func:`jaccard_classes`, with all its columns unchanged.
 
     The least id stays; null ids come last, and equal ones are told apart by a hash of the text.
     Of rows with the same id and text, one stays. Rows without words are in no class and all stay.
+
+    ``use_pivots`` keeps the same rows. It spares very large groups of near copies most of their
+    comparisons, at the price of another scan and more executor memory.
     """
-    rows = _classify(docs, Sketcher(shingle_words, threshold), id_col, text_col, _CONNECTED)
+    core_reach = _CONNECTED if use_pivots else None
+    rows = _classify(docs, Sketcher(shingle_words, threshold), id_col, text_col, core_reach)
     linked = materialize(rows.where("n_links > 0").groupBy("component", "id", ROW_KEY).count())
     precedence = F.struct(F.isnull("id"), "id", ROW_KEY, "count")
     staying = linked.groupBy("component").agg(F.min(precedence).alias("first")).select("first.*")
@@ -84,7 +89,7 @@ def drop_near_duplicates(
 
 
 def _classify(
-    docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str, core_reach: Fraction
+    docs: DataFrame, sketcher: Sketcher, id_col: str, text_col: str, core_reach: Fraction | None
 ) -> DataFrame:
     """Each row's class. Beyond :data:`_ALL_LINKED`, ``n_links`` only tells none from some."""
     texts = docs.select(
@@ -121,9 +126,9 @@ def _classify(
 
 
 def _compare(
-    candidates: DataFrame, texts: DataFrame, sketcher: Sketcher, core_reach: Fraction
+    candidates: DataFrame, texts: DataFrame, sketcher: Sketcher, core_reach: Fraction | None
 ) -> DataFrame:
-    """Verify the ``candidates`` of each group against their texts."""
+    """Verify the ``candidates`` of each group against their texts; no reach means no pivots."""
     node_texts = texts.select(F.col(ROW_KEY).alias("node"), "text")
 
     def contents_of(nodes: DataFrame) -> DataFrame:
@@ -136,6 +141,9 @@ def _compare(
         F.explode("groups").alias("group"),
         F.greatest("size", F.lit(CHUNK_SHINGLES // CHUNK_TEXTS)).alias("weight"),
     )
+    if core_reach is None:
+        at_home, contents = members.withColumn("visitor", F.lit(False)), contents_of(candidates)
+        return linkage.compare_in_tiles(at_home, contents, sketcher.compare, CHUNK_SHINGLES)
     near_pivot = partial(sketcher.near_pivot, core_reach)
     return compare_around_pivots(members, contents_of, near_pivot, sketcher.compare, CHUNK_SHINGLES)
 

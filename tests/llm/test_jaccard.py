@@ -93,10 +93,11 @@ def test_clusters_chains_and_templates_equal_brute_force(spark, small_chunks, wi
     assert_same_rows(found, brute_force(rows, width, threshold))
 
 
-def test_the_least_id_of_each_crowd_and_chain_stays(spark, small_chunks):
+@pytest.mark.parametrize("use_pivots", [False, True])
+def test_the_least_id_of_each_crowd_and_chain_stays(spark, small_chunks, use_pivots):
     rows = clusters_chains_and_templates()
     least_ids = {(least,) for _, _, least, _ in brute_force(rows, 5, 0.8)}
-    kept = jaccard.drop_near_duplicates(table(spark, rows))
+    kept = jaccard.drop_near_duplicates(table(spark, rows), use_pivots=use_pivots)
     assert_same_rows(kept.select("doc_id"), list(least_ids))
 
 
