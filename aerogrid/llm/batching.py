@@ -1,6 +1,6 @@
-"""Cutting what streams through a task into portions of bounded size."""
+"""Bounding a task's memory: cutting its input into portions, and handing back what they took."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,27 @@ import pyarrow.compute as pc
 # Texts are worked on this many bytes at a time; a longer text makes a longer slice.
 SLICE_BYTES = 2 << 20
 
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing(work: BatchWork) -> BatchWork:
+    """``work``, followed by :func:`release_memory`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, both Arrow's and the C library's, which NumPy uses.
+
+    An executor keeps its Python workers between tasks, and idle ones would hold on to it.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about :data:`SLICE_BYTES` of ``text`` at most."""

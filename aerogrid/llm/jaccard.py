@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerogrid.llm import linkage
+from aerogrid.llm.batching import releasing
 from aerogrid.llm.crowds import compare_around_pivots
 from aerogrid.llm.parity_sketch import PROFILE, Sketcher
 from aerogrid.llm.rows import ROW_KEY, among, content_key, free_name, without
@@ -98,7 +99,7 @@ def _classify(
         utf8(text_col).alias("text"),
     )
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(PROFILE)])
-    profiles = materialize(texts.mapInArrow(sketcher.profiles, schema))
+    profiles = materialize(texts.mapInArrow(releasing(sketcher.profiles), schema))
     # Rows with the same set become one node, named after one of them.
     sets = materialize(
         profiles.where("size > 0")

@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerogrid.llm.batching import release_memory
 from aerogrid.llm.rows import free_name
 
 UNDETERMINED = "und"
@@ -102,6 +103,8 @@ def identify_language(
                 for best in found
             ]
             yield pa.array(verdicts, _VERDICT)
+        del classifier
+        release_memory()
 
     # Without the mark, a filter on the verdict would have every text compressed twice.
     verdict = classify.asNondeterministic()(F.col(text_col).cast("binary"))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerogrid.llm.batching import releasing
 from aerogrid.operators.components import connected_components, merge_labels
 from aerogrid.operators.joins import hint_by_size
 from aerogrid.session import materialize, shuffle_width
@@ -59,7 +60,8 @@ def compare_in_tiles(
         .repartition(shuffle_width(members.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "chunk", "node")
     )
-    return tiles.mapInArrow(partial(_link_tiles, compare), "node binary, root binary, links bigint")
+    link = releasing(partial(_link_tiles, compare))
+    return tiles.mapInArrow(link, "node binary, root binary, links bigint")
 
 
 def classes(nodes: DataFrame, compared: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from aerogrid.llm.batching import slices
+from aerogrid.llm.batching import releasing, slices
 from aerogrid.llm.rows import ROW_KEY, attach, attach_few, content_key, free_name
 from aerogrid.llm.secret_candidates import COMMON_WORDS, WORTH_SEARCHING, features, find_candidates
 from aerogrid.session import materialize
@@ -152,7 +152,7 @@ def _judge(
         F.make_valid_utf8(text_col).alias("text"),
         F.col(path_col).cast("string").alias("path"),
     )
-    candidates = texts.mapInArrow(propose, from_arrow_schema(_CANDIDATES))
+    candidates = texts.mapInArrow(releasing(propose), from_arrow_schema(_CANDIDATES))
     scored = model.forest.transform(candidates.withColumn("features", array_to_vector("measures")))
     probability = F.round(vector_to_array(F.col("probability"))[1], 4).alias("probability")
     judged = scored.groupBy(ROW_KEY).agg(

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerogrid.llm.batching import groups_of, slices
+from aerogrid.llm.batching import groups_of, releasing, slices
 from aerogrid.session import shuffle_width
 
 # The entries that one bucket is meant to hold; a task keeps one bucket in memory.
@@ -49,12 +49,12 @@ def shared_keys(
     buckets = width * max(1, math.ceil(expected_entries / (width * BUCKET_ENTRIES)))
     # A retried task must see the same crowds as its first attempt, and so the same slices.
     repeatable = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    deal = partial(_deal, entries, buckets, key_type)
+    deal, search = releasing(partial(_deal, entries, buckets, key_type)), releasing(_search_bucket)
     return (
         repeatable.mapInArrow(deal, f"bucket int, settled boolean, {arrays}")
         .repartitionById(width, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_search_bucket, f"owner bigint, key {key}, crowded boolean, least bigint")
+        .applyInArrow(search, f"owner bigint, key {key}, crowded boolean, least bigint")
     )
 
 
