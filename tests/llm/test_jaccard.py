@@ -20,6 +20,7 @@ from tests.llm.corpus import (
 )
 
 TEXT, LONG = " ".join(prose(1, 60)), prose(2, 120_000)
+CROWD = [(n, " ".join([*prose(1, 100), f"visitor{n}"])) for n in range(1000)]
 ODD_ROWS = [
     (1, None),
     (2, None),
@@ -93,15 +94,16 @@ def test_clusters_chains_and_templates_equal_brute_force(spark, small_chunks, wi
     assert_same_rows(found, brute_force(rows, width, threshold))
 
 
-@pytest.mark.parametrize("use_pivots", [False, True])
-def test_the_least_id_of_each_crowd_and_chain_stays(spark, small_chunks, use_pivots):
+def test_the_least_id_of_each_crowd_and_chain_stays(spark, small_chunks):
     rows = clusters_chains_and_templates()
     least_ids = {(least,) for _, _, least, _ in brute_force(rows, 5, 0.8)}
-    kept = jaccard.drop_near_duplicates(table(spark, rows), use_pivots=use_pivots)
+    kept = jaccard.drop_near_duplicates(table(spark, rows))
     assert_same_rows(kept.select("doc_id"), list(least_ids))
 
 
-def test_close_copies_are_compared_with_their_pivot_alone(spark, small_chunks, monkeypatch):
+@pytest.fixture
+def pairs(small_chunks, monkeypatch):
+    """For each group that is compared in tiles, the most pairs that this can take."""
     pairs = []
 
     def counting_pairs(members, *others):
@@ -110,10 +112,18 @@ def test_close_copies_are_compared_with_their_pivot_alone(spark, small_chunks, m
         return linkage.compare_in_tiles(members, *others)
 
     monkeypatch.setattr(crowds, "compare_in_tiles", counting_pairs)
-    rows = [(n, " ".join([*prose(1, 100), f"visitor{n}"])) for n in range(1000)]
-    found = jaccard.jaccard_classes(table(spark, rows))
+    return pairs
+
+
+def test_close_copies_are_compared_with_their_pivot_alone(spark, pairs):
+    found = jaccard.jaccard_classes(table(spark, CROWD))
     assert_same_rows(found, [(n, 97, 0, 999) for n in range(1000)])
-    assert sum(pairs) <= 10 * len(rows)
+    assert sum(pairs) <= 10 * len(CROWD)
+
+
+def test_removing_a_crowd_takes_linear_work(spark, pairs):
+    assert_same_rows(jaccard.drop_near_duplicates(table(spark, CROWD)), CROWD[:1])
+    assert 0 < sum(pairs) <= 10 * len(CROWD)
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
