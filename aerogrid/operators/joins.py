@@ -201,10 +201,19 @@ class Audience:
 
 
 def look_up(
-    rows: DataFrame, index: DataFrame, on: Sequence[str], identity: str, index_rows: int
+    rows: DataFrame,
+    index: DataFrame,
+    on: Sequence[str],
+    identity: str,
+    index_rows: int = 0,
+    chosen_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join ``rows`` to an ``index`` that has one row per key and at most ``index_rows``."""
-    if fits_broadcast(index, index_rows):
+    """Left join ``rows`` to an ``index`` that has one row per key.
+
+    ``index_rows`` is the most rows it can have, if that is known. An index that is costly to
+    compute can name the rows it was ``chosen_from``, whose size is measured in place of its own.
+    """
+    if fits_broadcast(index if chosen_from is None else chosen_from, index_rows):
         return rows.join(F.broadcast(index), list(on), "left")
     return Audience(rows, on, identity).join(index, "left")
 

@@ -73,8 +73,8 @@ def _with_winner(
 ) -> DataFrame:
     """``searches`` with ``columns`` of the city that answers to their ``search_text``, if any."""
     index = name_index(cities).select("search_text", *columns)
-    most_spellings = 2 * cities.count()
-    return look_up(searches, index, ["search_text"], identity, most_spellings)
+    unranked = spellings(cities).select("search_text", *columns)
+    return look_up(searches, index, ["search_text"], identity, chosen_from=unranked)
 
 
 def frequent_searches(requests: DataFrame, share: float = 0.0015) -> DataFrame:
