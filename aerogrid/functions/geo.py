@@ -46,6 +46,11 @@ def from_micro_degrees(micro: Column) -> Column:
     return (micro.cast("decimal(9,0)") * F.lit(Decimal("0.000001"))).cast(COORDINATE)
 
 
+def point_number(lat_micro: Column, lon_micro: Column) -> Column:
+    """A point in millionths of a degree as one number, which sorts by latitude, then longitude."""
+    return F.shiftleft(lat_micro.cast("bigint"), 32) + lon_micro.cast("bigint")
+
+
 def in_box(lat: Column, lon: Column, box: Box, edge_type: str = "double") -> Column:
     """Whether a position lies in ``box``. False, never null, for a null or NaN coordinate.
 

@@ -14,12 +14,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerogrid.functions.clock import hours, instant, valid_time
+from aerogrid.functions.geo import point_number
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import clip_floor
 from aerogrid.operators.snapshots import MICRO_POINT, decimal_point, usable
-from aerogrid.session import local_table, materialize
+from aerogrid.session import local_table, materialize, tasks_for
 
-TARGET = ["valid_utc", *MICRO_POINT, "constituent_type"]
+# The targets along one parallel. They are shuffled together, since neighbours compress well.
+_STRIP = ["valid_utc", "constituent_type", "lat_micro"]
+
+# ``point`` is both coordinates in one number. Coming first, it settles most of a sort by itself.
+TARGET = ["point", *_STRIP]
+
+# One row in so many is counted to plan the shuffle. Results never depend on that count.
+_ROWS_PER_SAMPLE = 1_000
+_CROWDED_ROWS = 100_000
 
 # The last lead hour of a run's second day.
 _LAST_LEAD = 47
@@ -36,16 +45,39 @@ def newest_first() -> WindowSpec:
 
 
 def run_values(rows: DataFrame) -> DataFrame:
-    """From usable rows, one ``value`` per target and run: its latest delivery's greatest."""
-    deliveries = (
-        rows.groupBy(*MICRO_POINT, "constituent_type", "start_date", "forecast_time", "run_id")
-        .agg(F.max("constituent_value").alias("value"))
-        .withColumn("valid_utc", valid_time())
+    """From usable rows, one ``value`` per target and run: its latest delivery's greatest.
+
+    The rows are shuffled and sorted once, which also serves any :func:`newest_first` window.
+    """
+    lead = F.col("forecast_time")
+    deliveries = rows.select(
+        *(*MICRO_POINT, "constituent_type", "forecast_time", "run_id"),
+        valid_time().alias("valid_utc"),
+        F.col("constituent_value").alias("value"),
     )
-    latest_first = Window.partitionBy(*TARGET).orderBy("forecast_time", F.desc("run_id"))
-    superseded = F.lag("forecast_time").over(latest_first).eqNullSafe(F.col("forecast_time"))
-    marked = deliveries.withColumn("superseded", superseded)
-    return marked.where(~F.col("superseded")).drop("superseded")
+    gathered = _in_strips(deliveries).withColumn("point", point_number(*map(F.col, MICRO_POINT)))
+    best_first = Window.partitionBy(*TARGET).orderBy(lead, F.desc("run_id"), F.desc("value"))
+    marked = gathered.withColumn("superseded", F.lag(lead).over(best_first).eqNullSafe(lead))
+    kept = marked.where(~F.col("superseded")).drop("superseded")
+    return kept.withColumn("start_date", F.col("valid_utc") - hours(lead))
+
+
+def _in_strips(deliveries: DataFrame) -> DataFrame:
+    """Deal whole strips to enough tasks that each can sort its share in memory.
+
+    Nearly all cells come once, so an aggregate over all of them would spill and save nothing.
+    Repeats are collapsed beforehand only in strips so crowded that they would hold up a task.
+    """
+    strip, size = F.xxhash64(*_STRIP), F.col("count") * _ROWS_PER_SAMPLE
+    census = deliveries.sample(1 / _ROWS_PER_SAMPLE, seed=0).groupBy(strip.alias("strip")).count()
+    row_count, crowded = census.agg(
+        F.zeroifnull(F.sum(size)), F.collect_list(F.when(size >= _CROWDED_ROWS, F.col("strip")))
+    ).first()
+    if crowded:
+        cells = deliveries.where(strip.isin(crowded)).groupBy(*deliveries.drop("value").columns)
+        collapsed = cells.agg(F.max("value").alias("value"))
+        deliveries = deliveries.where(~strip.isin(crowded)).unionByName(collapsed)
+    return deliveries.repartition(tasks_for(deliveries.sparkSession, row_count), *_STRIP)
 
 
 def revisions(snapshots: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task sorts this many forecast rows in about 250 MB of memory.
+ROWS_PER_TASK = 2_000_000
+
 # Results never depend on these; they only make jobs faster or tidier.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,6 +85,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The fewest tasks, equally many per core, that average under :data:`ROWS_PER_TASK` rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (row_count // (cores * ROWS_PER_TASK) + 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session sends to every executor for a join; negative for none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

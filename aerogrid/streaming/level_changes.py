@@ -16,12 +16,14 @@ from aerogrid.streaming.runner import start
 # What is remembered of a run. The run before it has the same columns, marked ``previous``.
 _RUN = ("start_date", "forecast_time", "run_id", "value")
 
+# The tasks that pair the runs are sized by their rows, so each writes its own share of a day.
 LAST_TWO_RUNS = Layout(
     """valid_utc timestamp_ntz, lat_micro int, lon_micro int, constituent_type string,
     start_date timestamp_ntz, forecast_time int, run_id string, value double,
     previous_start_date timestamp_ntz, previous_forecast_time int, previous_run_id string,
     previous_value double""",
     part_by="date(valid_utc)",
+    arrive_in_parts=True,
 )
 
 CHANGES = Layout(
