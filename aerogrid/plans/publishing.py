@@ -41,9 +41,15 @@ def write_documents(
     now: datetime,
     species: Catalog = STANDARD_SPECIES,
     endpoint: str = PANELS,
+    compression: str | None = None,
 ) -> None:
-    """Write the response to every request to ``endpoint`` into a new ``folder``, as JSON lines."""
-    documents(requests, cities, forecast, species, now, endpoint).write.text(folder)
+    """Write the response to every request to ``endpoint`` into a new ``folder``, as JSON lines.
+
+    Requests that share a clock are written one after the other, each with all of its series. A
+    ``compression`` such as ``gzip`` therefore shrinks the answers to a long log many times over.
+    """
+    answers = documents(requests, cities, forecast, species, now, endpoint)
+    answers.write.text(folder, compression=compression)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_documents(
     spark: SparkSession, data_dir: str, now: datetime, endpoint: str
 ) -> DataFrame:
-    folder = work_folder(spark, "documents")
+    folder, species = work_folder(spark, "documents"), read_species(spark, data_dir)
     tables = read_tables(spark, data_dir, *_REQUEST_TABLES)
-    publishing.write_documents(*tables, folder, now, read_species(spark, data_dir), endpoint)
+    publishing.write_documents(*tables, folder, now, species, endpoint, compression="gzip")
     return responses.document_summaries(publishing.read_documents(spark, folder), endpoint)

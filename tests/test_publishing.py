@@ -1,3 +1,4 @@
+import gzip
 import json
 from pathlib import Path
 from xml.etree import ElementTree
@@ -5,6 +6,7 @@ from xml.etree import ElementTree
 import pytest
 
 from aerogrid.plans import publishing
+from aerogrid.queries import serving
 from tests.builders import NOW, city, live_row, request, table
 
 ODD_NAME = 'A <b>&"}\\\n%s'
@@ -54,6 +56,20 @@ def test_the_combined_chart_gets_plain_traces(spark, cities, forecast, tmp_path)
     assert birch["values"] == [2.0] * 19 + [2000.0]
 
 
+@pytest.mark.parametrize("query", [serving.forecast_documents, serving.chart_documents])
+def test_a_whole_log_is_answered_in_a_fraction_of_the_space(
+    spark, sample_dir, tmp_path, monkeypatch, query
+):
+    monkeypatch.setattr(serving, "work_folder", lambda *_: str(tmp_path / "out"))
+    counts = {row.request_id: row.point_count or 0 for row in query(spark, sample_dir).collect()}
+    stored = b"".join(path.read_bytes() for path in tmp_path.glob("out/part-*"))
+    lines = gzip.decompress(stored).splitlines()
+    assert len(lines) == len(counts) and 5 * len(stored) < sum(map(len, lines))
+    for document in map(json.loads, lines):
+        series = document.get("panels", document.get("traces", []))
+        assert sum(len(one["values"]) for one in series) == counts[document["request_id"]]
+
+
 def test_every_place_gets_a_well_formed_page(spark, cities, forecast, tmp_path):
     locations = table(spark, "named_locations", [{"name": "../Pier", "lat": 60.05, "lon": 20.05}])
     listing = publishing.publish_pages(cities, locations, forecast, str(tmp_path), NOW)
