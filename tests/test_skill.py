@@ -66,3 +66,17 @@ def test_a_larger_archive_is_sorted_by_more_tasks(spark, monkeypatch):
     tasks = skill.run_values(usable(archive)).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 200_000 and max(sizes) < 7_500
+
+
+def test_revisions_shuffle_the_archive_once(spark, monkeypatch):
+    plans = []
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return session.materialize(rows)
+
+    monkeypatch.setattr(skill, "materialize", noting)
+    rows = two_runs(5.0, 11.0, lon=-1.05) + two_runs(5.0, 3.0, lon=1.05)
+    revisions = skill.revisions(table(spark, "forecast_snapshots", rows))
+    assert rows_of(revisions) == [(START, "Betula", DAY_BEFORE, 2, 2.0, 4.0, 6.0, 1)]
+    assert sum(map(shuffles_of_cells, plans)) == 1
