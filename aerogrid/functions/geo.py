@@ -1,7 +1,5 @@
 """Coordinates, boxes and distances on a spherical Earth."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,8 +40,11 @@ def micro_degrees(degrees: Column) -> Column:
 
 
 def from_micro_degrees(micro: Column) -> Column:
-    """The coordinate that a whole number of millionths of a degree stands for."""
-    return (micro.cast("decimal(9,0)") * F.lit(Decimal("0.000001"))).cast(COORDINATE)
+    """The coordinate that a whole number of millionths of a degree stands for.
+
+    So many microseconds are that decimal in seconds, exactly and far cheaper than by a product.
+    """
+    return (F.expr("INTERVAL '0.000001' SECOND") * micro).cast(COORDINATE)
 
 
 def point_number(lat_micro: Column, lon_micro: Column) -> Column:

@@ -1,11 +1,14 @@
 """How each stored table is arranged, chosen for the way it is read."""
 
 from aerogrid import schemas
-from aerogrid.schemas import COORDINATE, GRID_POINT, SERIES
+from aerogrid.schemas import COORDINATE, GRID_POINT
 from aerogrid.sources.parquet import Layout
 
-# Read by grid point. The further keys let one crowded point span several files.
-SERVED_FORECAST = Layout(schemas.LIVE_FORECAST, cluster_by=(*SERIES, "forecast_time"))
+# Latitude, then longitude, as a single number, which Spark sorts without comparing rows.
+_POINT_ORDER = "shiftleft(bigint(rint(latitude * 1e6)), 32) + bigint(rint(longitude * 1e6))"
+
+# Read by grid point.
+SERVED_FORECAST = Layout(schemas.LIVE_FORECAST, cluster_by=(_POINT_ORDER,))
 
 # Sorted for lookups by country and grid point; ids are found through bloom filters.
 CITIES = Layout(

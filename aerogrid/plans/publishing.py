@@ -22,7 +22,8 @@ def publish_location_report(
 ) -> PublishedTable:
     """Replace the report at ``target`` by the raw series of the named locations."""
     table = PublishedTable(forecast.sparkSession, target, layouts.LOCATION_REPORT)
-    table.replace(location_series(locations, forecast))
+    # The series come from tasks of the session's full width, which would each write a tiny file.
+    table.replace(location_series(locations, forecast).hint("rebalance"))
     return table
 
 

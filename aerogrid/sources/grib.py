@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aerogrid.functions.geo import MICRO_PER_DEGREE
 from aerogrid.functions.species import Catalog
-from aerogrid.session import shuffle_width
+from aerogrid.session import shuffle_width, tasks_for
 from aerogrid.sources.files import open_file
 
 # The columns that say which values a message holds: a species and hour on a grid.
@@ -59,6 +59,9 @@ _NO_BITMAP = 255
 
 _MESSAGES_PER_BATCH = 2048
 
+# Starting a Python task costs more than reading a file's headers, so each reads several files.
+_READERS_PER_CORE = 2
+
 # Small messages that follow each other go to one task until they have this many points.
 _POINTS_PER_PORTION = 50_000
 
@@ -77,8 +80,9 @@ def index_messages(files: DataFrame, per_file: int | None = None) -> DataFrame:
     Reading stops at the first message that is cut off or unreadable. Every file also gets one
     row with only its own columns, so that a file without messages is seen too.
     """
-    listed = files.select("path", "file_name", "byte_count")
-    return listed.repartition(shuffle_width(files.sparkSession), "path").mapInArrow(
+    spark, listed = files.sparkSession, files.select("path", "file_name", "byte_count")
+    readers = min(shuffle_width(spark), _READERS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return listed.repartition(readers, "path").mapInArrow(
         partial(_index, per_file), from_arrow_schema(_MESSAGES, prefer_timestamp_ntz=True)
     )
 
@@ -99,8 +103,9 @@ def file_status(messages: DataFrame) -> DataFrame:
 
 def bands_of(messages: DataFrame) -> DataFrame:
     """The messages cut into bands, and dealt to tasks by their points rather than their bytes."""
-    points = messages.agg(F.sum("point_count")).first()[0] or 0
-    task_count = min(points // _POINTS_PER_PORTION + 1, shuffle_width(messages.sparkSession))
+    spark, points = messages.sparkSession, messages.agg(F.sum("point_count")).first()[0] or 0
+    most_tasks = min(tasks_for(spark, points), shuffle_width(spark))
+    task_count = min(points // _POINTS_PER_PORTION + 1, most_tasks)
     first_point = F.col("band").cast("bigint") * BAND_POINTS
     portion = F.floor((F.col("points_before") + F.col("first_point")) / _POINTS_PER_PORTION)
     return (

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +20,9 @@ class Layout:
     """The columns of a table and how its rows are arranged in files, in place of indexes.
 
     Rows that share the value of the SQL expression ``part_by`` get a folder of their own. They
-    are shuffled together first, unless the rows are known to ``arrive_in_parts``. Sorting by
-    ``cluster_by`` gives each file and page a narrow range of those columns, and ``bloom_filters``
-    let equality lookups on other columns skip row groups.
+    are shuffled together first, unless the rows are known to ``arrive_in_parts``. Sorting by the
+    expressions ``cluster_by`` gives each file and page a narrow range of them, and
+    ``bloom_filters`` let equality lookups on other columns skip row groups.
     """
 
     schema: str
@@ -36,7 +36,7 @@ class Layout:
         return StructType.fromDDL(self.schema).names
 
 
-def sort_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sort_evenly(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """``rows`` in ascending order across partitions, with a very common key split over several.
 
     Rows with equal keys are told apart by the partition they came from, which unlike a random
@@ -51,7 +51,7 @@ def write_arranged(rows: DataFrame, path: str, layout: Layout) -> None:
     partitions = {PART: F.expr(layout.part_by)} if layout.part_by else {}
     rows = rows.withColumns(partitions).select(*layout.columns, *partitions)
     if layout.cluster_by:
-        rows = sort_evenly(rows, [*partitions, *layout.cluster_by])
+        rows = sort_evenly(rows, [*partitions, *map(F.expr, layout.cluster_by)])
     elif partitions and not layout.arrive_in_parts:
         # Splits a large part between tasks and saves a small one from many tiny files.
         rows = rows.hint("rebalance", PART)

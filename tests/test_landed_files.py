@@ -2,12 +2,15 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from aerogrid.defaults import ReleaseGate
-from aerogrid.plans import ingest, landed, layouts
+from aerogrid.plans import ingest, landed, layouts, loading
+from aerogrid.sources import grib
+from aerogrid.sources.files import list_files
 from aerogrid.sources.published import PublishedTable
-from tests.builders import NOW, grib_message, table
+from tests.builders import NOW, degrees, grib_message, snapshot_row, table
 from tests.compare import rows_of
 from tests.faults import Stop, stopping_at_swap
 
@@ -91,3 +94,27 @@ def test_the_daily_chain_goes_on_after_bad_days_and_a_stop(spark, tmp_path, land
         str(tmp_path / "landing"), locations, str(tmp_path), date(2026, 4, 1), gate=ANY_SIZE
     )
     assert again.published and served() == [1, 2]
+
+
+def test_a_wide_session_starts_no_more_readers_than_the_files_need(spark, tmp_path, land):
+    land("run", grib_message([[1] * 250] * 200) * 20)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 64)
+    messages = grib.index_messages(list_files(wide, str(tmp_path / "landing")))
+    cores = spark.sparkContext.defaultParallelism
+    assert messages.rdd.getNumPartitions() <= 2 * cores
+    bands = grib.bands_of(messages)
+    assert bands.rdd.getNumPartitions() == cores
+    assert rows_of(bands.groupBy().sum("size")) == [(1_000_000,)]
+
+
+def test_the_served_table_is_in_order_of_its_points_by_a_single_key(spark, tmp_path):
+    edges = (-999.999999, -60.15, -0.000001, 0.0, 0.000001, 0.000002, 60.15, 999.999999)
+    points = [(lat, lon) for lat in edges for lon in edges]
+    snapshot = table(spark, "forecast_snapshots", (snapshot_row(*point) for point in points[::-1]))
+    assert loading.load_snapshot(snapshot, str(tmp_path), NOW, ANY_SIZE).published
+    files = sorted(tmp_path.glob("data-*/*.parquet"))
+    rows = (row for path in files for row in pq.read_table(path).to_pylist())
+    stored = [(row["latitude"], row["longitude"]) for row in rows]
+    assert stored == [(degrees(lat), degrees(lon)) for lat, lon in points]
+    assert len(layouts.SERVED_FORECAST.cluster_by) == 1

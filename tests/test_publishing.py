@@ -70,6 +70,12 @@ def test_a_whole_log_is_answered_in_a_fraction_of_the_space(
         assert sum(len(one["values"]) for one in series) == counts[document["request_id"]]
 
 
+def test_a_small_report_is_one_file(spark, forecast, tmp_path):
+    locations = table(spark, "named_locations", [{"name": "Pier", "lat": 60.05, "lon": 20.05}])
+    report = publishing.publish_location_report(locations, forecast, str(tmp_path)).read()
+    assert (report.count(), len(report.inputFiles())) == (22, 1)
+
+
 def test_every_place_gets_a_well_formed_page(spark, cities, forecast, tmp_path):
     locations = table(spark, "named_locations", [{"name": "../Pier", "lat": 60.05, "lon": 20.05}])
     listing = publishing.publish_pages(cities, locations, forecast, str(tmp_path), NOW)
