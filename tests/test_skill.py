@@ -1,5 +1,6 @@
 """Comparing runs: results worked out by hand, and how often the archive's rows are moved."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrameWriter
@@ -12,8 +13,8 @@ from aerogrid.sources.published import PublishedTable
 from aerogrid.sources.tables import TABLES
 from aerogrid.streaming import level_changes
 from aerogrid.streaming.runner import watch_parquet
-from tests.builders import START, degrees, snapshot_row, table, write_table
-from tests.compare import plan_of, rows_of
+from tests.builders import NOW, START, degrees, snapshot_row, table, write_table
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 DAY_BEFORE = datetime(2026, 3, 26)
 
@@ -80,3 +81,11 @@ def test_revisions_shuffle_the_archive_once(spark, monkeypatch):
     revisions = skill.revisions(table(spark, "forecast_snapshots", rows))
     assert rows_of(revisions) == [(START, "Betula", DAY_BEFORE, 2, 2.0, 4.0, 6.0, 1)]
     assert sum(map(shuffles_of_cells, plans)) == 1
+
+
+def test_corrections_shuffle_the_archive_once(spark):
+    rows = [row for x in (1, 2, 3) for row in two_runs(math.exp(x), math.exp(2 * x + 1), lon=x)]
+    fits = skill.lead_corrections(table(spark, "forecast_snapshots", rows), test_from=NOW)
+    plan = plan_of(fits)
+    assert_same_rows(fits, [("Betula", 1, 3, 0, 1.0, 2.0, None, None)])
+    assert shuffles_of_cells(plan) == 1
