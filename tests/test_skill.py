@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aerogrid import session
+from aerogrid.functions.species import STANDARD_SPECIES
 from aerogrid.operators import skill
 from aerogrid.operators.snapshots import usable
 from aerogrid.sources.published import PublishedTable
@@ -89,3 +90,11 @@ def test_corrections_shuffle_the_archive_once(spark):
     plan = plan_of(fits)
     assert_same_rows(fits, [("Betula", 1, 3, 0, 1.0, 2.0, None, None)])
     assert shuffles_of_cells(plan) == 1
+
+
+def test_lead_errors_shuffle_the_archive_once(spark):
+    rows = two_runs(104.0, 97.0, lon=-1.05) + two_runs(150.0, 151.0, lon=1.05)
+    errors = skill.lead_errors(table(spark, "forecast_snapshots", rows), STANDARD_SPECIES)
+    plan = plan_of(errors)
+    assert rows_of(errors) == [("Betula", 24, 2, 3.0, 4.0, 5.0, 1, 0, 1)]
+    assert shuffles_of_cells(plan) == 1
