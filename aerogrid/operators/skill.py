@@ -50,10 +50,11 @@ def run_values(rows: DataFrame) -> DataFrame:
     The rows are shuffled and sorted once, which also serves any :func:`newest_first` window.
     """
     lead = F.col("forecast_time")
+    # The columns that differ between neighbouring rows compress best side by side.
     deliveries = rows.select(
-        *(*MICRO_POINT, "constituent_type", "forecast_time", "run_id"),
-        valid_time().alias("valid_utc"),
         F.col("constituent_value").alias("value"),
+        *("lon_micro", "lat_micro", "constituent_type", "forecast_time", "run_id"),
+        valid_time().alias("valid_utc"),
     )
     gathered = _in_strips(deliveries).withColumn("point", point_number(*map(F.col, MICRO_POINT)))
     best_first = Window.partitionBy(*TARGET).orderBy(lead, F.desc("run_id"), F.desc("value"))
@@ -66,20 +67,28 @@ def _in_strips(deliveries: DataFrame) -> DataFrame:
     """Deal whole strips to enough tasks that each can sort its share in memory.
 
     Nearly all cells come once, so an aggregate over all of them would spill and save nothing.
-    Repeats are collapsed beforehand only in strips so crowded that they would hold up a task.
+    Repeats are collapsed beforehand only in strips so crowded that they would hold up a task, and
+    at points with very many of them, however thinly those are spread over the hours.
     """
-    strip, size = F.xxhash64(*_STRIP), F.col("count") * _ROWS_PER_SAMPLE
-    census = deliveries.sample(1 / _ROWS_PER_SAMPLE, seed=0).groupBy(strip.alias("strip")).count()
-    row_count, crowded = census.agg(
-        F.zeroifnull(F.sum(size)), F.collect_list(F.when(size >= _CROWDED_ROWS, F.col("strip")))
-    ).first()
-    if crowded:
-        cells = deliveries.where(strip.isin(crowded)).groupBy(*deliveries.drop("value").columns)
-        collapsed = cells.agg(F.max("value").alias("value"))
-        deliveries = deliveries.where(~strip.isin(crowded)).unionByName(collapsed)
+    cell = deliveries.drop("value").columns
+    strip, point = F.xxhash64(*_STRIP), F.xxhash64(*MICRO_POINT)
+    census = deliveries.sample(1 / _ROWS_PER_SAMPLE, seed=0).groupBy(*cell).count()
+    rows, repeats = _tally(census, strip, F.col("count")), _tally(census, point, F.col("count") - 1)
+    (row_count, strips), (_, points) = rows.union(repeats).collect()
+    if strips or points:
+        crowded = strip.isin(strips) | point.isin(points)
+        collapsed = deliveries.where(crowded).groupBy(*cell).agg(F.max("value").alias("value"))
+        deliveries = deliveries.where(~crowded).unionByName(collapsed)
     return deliveries.repartition(tasks_for(deliveries.sparkSession, row_count), *_STRIP)
 
 
+def _tally(census: DataFrame, key: Column, sampled: Column) -> DataFrame:
+    """One row: how many rows the ``sampled`` ones stand for, and the keys that they crowd."""
+    sizes = census.groupBy(key.alias("key")).agg((F.sum(sampled) * _ROWS_PER_SAMPLE).alias("size"))
+    crowded = F.when(F.col("size") >= _CROWDED_ROWS, F.col("key"))
+    return sizes.agg(F.zeroifnull(F.sum("size")), F.collect_list(crowded))
+
+
 def revisions(snapshots: DataFrame) -> DataFrame:
     """How much each run changed the values of the run just before it, per species."""
     change = F.col("change")

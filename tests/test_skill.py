@@ -1,6 +1,8 @@
 """Comparing runs: results worked out by hand, and how often the archive's rows are moved."""
 
 import math
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrameWriter
@@ -33,6 +35,21 @@ def shuffles_of_cells(plan):
     return sum(") Exchange" in step and "lon_micro" in step for step in plan.split("\n\n"))
 
 
+@contextmanager
+def counting_shuffles(spark):
+    """The ``records`` and ``bytes`` that the block's jobs shuffle, filled in when it ends."""
+    context, written = spark.sparkContext, Counter()
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield written
+    engine.listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        metrics = engine.statusStore().lastStageAttempt(stage)
+        written.update(records=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+
+
 def test_level_changes_shuffle_a_batch_once(spark, tmp_path, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
@@ -98,3 +115,15 @@ def test_lead_errors_shuffle_the_archive_once(spark):
     plan = plan_of(errors)
     assert rows_of(errors) == [("Betula", 24, 2, 3.0, 4.0, 5.0, 1, 0, 1)]
     assert shuffles_of_cells(plan) == 1
+
+
+def test_repeats_of_a_point_are_not_shuffled_even_if_no_hour_is_crowded(spark):
+    older = [snapshot_row(lead=24 + hour, start=DAY_BEFORE, run_id="a") for hour in range(20)]
+    newer = [snapshot_row(lead=hour, run_id="b") for hour in range(20)]
+    cells = table(spark, "forecast_snapshots", older + newer)
+    copies = spark.range(10_000).crossJoin(F.broadcast(cells))
+    archive = copies.withColumn("constituent_value", F.col("id") - F.col("forecast_time") / 8)
+    with counting_shuffles(spark) as shuffled:
+        revisions = rows_of(skill.revisions(archive))
+    assert revisions == [(START, "Betula", DAY_BEFORE, 20, 3.0, 3.0, 3.0, 20)]
+    assert 40 <= shuffled["records"] < 2_000
