@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerogrid.functions.clock import hours, instant, valid_time
 from aerogrid.functions.geo import point_number
 from aerogrid.functions.species import Catalog
-from aerogrid.functions.values import clip_floor
+from aerogrid.functions.values import CHART_FLOOR, clip_floor
 from aerogrid.operators.snapshots import MICRO_POINT, decimal_point, usable
 from aerogrid.session import local_table, materialize, tasks_for
 
@@ -117,10 +117,17 @@ def revisions(snapshots: DataFrame) -> DataFrame:
     return totals.join(consecutive, consecutive.columns, "left_semi").select(*totals.columns)
 
 
-def verified_forecasts(snapshots: DataFrame) -> DataFrame:
-    """Each ``value`` a day or more ahead with its ``truth``: the shortest forecast under a day."""
+def verified_forecasts(snapshots: DataFrame, floor: float | None = None) -> DataFrame:
+    """Each ``value`` a day or more ahead with its ``truth``: the shortest forecast under a day.
+
+    Both are raised to ``floor``, if given. Done before the shuffle, that chooses the same values
+    and lets the many small ones compress.
+    """
     lead = F.col("forecast_time")
-    values = run_values(usable(snapshots.where(lead >= 0)))
+    rows = usable(snapshots.where(lead >= 0))
+    if floor is not None:
+        rows = rows.withColumn("constituent_value", clip_floor(F.col("constituent_value"), floor))
+    values = run_values(rows)
     truth = F.first(F.when(lead < 24, F.col("value"))).over(newest_first())
     return values.withColumn("truth", truth).where((lead >= 24) & F.isnotnull("truth"))
 
@@ -153,8 +160,8 @@ def lead_corrections(snapshots: DataFrame, test_from: datetime) -> DataFrame:
     the moments of the test pairs, so fitting and testing share one pass.
     """
     x, y = F.col("x"), F.col("y")
-    pairs = verified_forecasts(snapshots).withColumns(
-        {"x": F.log(clip_floor(F.col("value"))), "y": F.log(clip_floor(F.col("truth")))}
+    pairs = verified_forecasts(snapshots, CHART_FLOOR).withColumns(
+        {"x": F.log("value"), "y": F.log("truth")}
     )
     trains = F.col("valid_utc") < instant(test_from)
     train_x, test_x, test_y = F.when(trains, x), F.when(~trains, x), F.when(~trains, y)

@@ -127,3 +127,18 @@ def test_repeats_of_a_point_are_not_shuffled_even_if_no_hour_is_crowded(spark):
         revisions = rows_of(skill.revisions(archive))
     assert revisions == [(START, "Betula", DAY_BEFORE, 20, 3.0, 3.0, 3.0, 20)]
     assert 40 <= shuffled["records"] < 2_000
+
+
+def test_corrections_do_not_shuffle_the_digits_of_values_below_the_floor(spark):
+    def shuffled_bytes(small):
+        older = snapshot_row(lead=24, start=DAY_BEFORE, run_id="a")
+        cells = table(spark, "forecast_snapshots", [older, snapshot_row(run_id="b")])
+        points = spark.range(5_000).crossJoin(F.broadcast(cells))
+        value = F.when(F.col("id") == 0, math.e).when(F.col("id") == 1, -math.inf).otherwise(small)
+        archive = points.withColumns({"lon": F.col("id") / 100, "constituent_value": value})
+        with counting_shuffles(spark) as shuffled:
+            fits = skill.lead_corrections(archive, test_from=NOW)
+            assert_same_rows(fits, [("Betula", 1, 4_999, 0, 0.0, 1.0, None, None)])
+        return shuffled["bytes"]
+
+    assert shuffled_bytes(F.sin(F.hash("id", "run_id"))) < 1.1 * shuffled_bytes(F.lit(1.0))
