@@ -124,7 +124,7 @@ def verified_forecasts(snapshots: DataFrame, floor: float | None = None) -> Data
     and lets the many small ones compress.
     """
     lead = F.col("forecast_time")
-    rows = usable(snapshots.where(lead >= 0))
+    rows = usable(_verifiable(snapshots.where(lead >= 0)))
     if floor is not None:
         rows = rows.withColumn("constituent_value", clip_floor(F.col("constituent_value"), floor))
     values = run_values(rows)
@@ -132,6 +132,19 @@ def verified_forecasts(snapshots: DataFrame, floor: float | None = None) -> Data
     return values.withColumn("truth", truth).where((lead >= 24) & F.isnotnull("truth"))
 
 
+def _verifiable(snapshots: DataFrame) -> DataFrame:
+    """Leave out the dates that no run's first 24 hours reach, since they cannot have a truth.
+
+    Those are the days after the newest run, and any day whose run is missing.
+    """
+    start = F.col("start_date")
+    first, last, day = (
+        F.unix_date(time.cast("date")) for time in (start, start + hours(23), valid_time())
+    )
+    runs = snapshots.select(start).dropna().distinct().select(first, last).collect()
+    return snapshots.where(day.isin(sorted({one for run in runs for one in run})) | start.isNull())
+
+
 def lead_errors(snapshots: DataFrame, species: Catalog) -> DataFrame:
     """Per listed species and lead hour: bias, mean errors, and how well High was foreseen."""
     code = F.col("constituent_type")

@@ -142,3 +142,21 @@ def test_corrections_do_not_shuffle_the_digits_of_values_below_the_floor(spark):
         return shuffled["bytes"]
 
     assert shuffled_bytes(F.sin(F.hash("id", "run_id"))) < 1.1 * shuffled_bytes(F.lit(1.0))
+
+
+def test_lead_errors_do_not_shuffle_hours_without_a_truth(spark):
+    ahead = table(spark, "forecast_snapshots", [snapshot_row(lead=48, run_id="c")])
+    points = spark.range(5_000).crossJoin(F.broadcast(ahead)).withColumn("lon", F.col("id") / 100)
+    verified = table(spark, "forecast_snapshots", two_runs(104.0, 97.0, lon=1.05))
+    archive = verified.unionByName(points.drop("id"))
+    with counting_shuffles(spark) as shuffled:
+        errors = rows_of(skill.lead_errors(archive, STANDARD_SPECIES))
+    assert errors == [("Betula", 24, 1, 7.0, 7.0, 7.0, 0, 0, 1)]
+    assert 5 <= shuffled["records"] < 100
+
+
+def test_a_run_at_noon_gives_the_truth_for_the_next_morning(spark):
+    older = snapshot_row(value=5.0, lead=47, start=DAY_BEFORE.replace(hour=12), run_id="a")
+    newer = snapshot_row(value=3.0, lead=23, start=START.replace(hour=12), run_id="b")
+    errors = skill.lead_errors(table(spark, "forecast_snapshots", [older, newer]), STANDARD_SPECIES)
+    assert rows_of(errors) == [("Betula", 47, 1, 2.0, 2.0, 2.0, 0, 0, 0)]
