@@ -2,9 +2,10 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ def shuffles_of_cells(plan):
     return sum(") Exchange" in step and "lon_micro" in step for step in plan.split("\n\n"))
 
 
+def recorded_stages(context, job):
+    """A job's stages. A long session forgets skipped ones early, but none that ran may be lost."""
+    store, stages = context._jsc.sc().statusStore(), []
+    for stage in context.statusTracker().getJobInfo(job).stageIds:
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage))
+    completed = sum(stage.status().name() == "COMPLETE" for stage in stages)
+    assert completed >= store.job(job).numCompletedStages()
+    return stages
+
+
 @contextmanager
 def counting_shuffles(spark):
     """The ``records`` and ``bytes`` that the block's jobs shuffle, filled in when it ends."""
@@ -45,8 +57,8 @@ def counting_shuffles(spark):
     yield written
     engine.listenerBus().waitUntilEmpty()
     jobs = set(tracker.getJobIdsForGroup()) - earlier
-    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        metrics = engine.statusStore().lastStageAttempt(stage)
+    stages = {stage.stageId(): stage for job in jobs for stage in recorded_stages(context, job)}
+    for metrics in stages.values():
         written.update(records=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
 
 
