interpolate_city_forecast: share grid points between nearby cities

Symptom: The query shuffled 612 MB to process 27 MB of cities and forecast.
Evidence: A point's values were copied for every set of four points that uses it (193 MB), then expanded to hours and shuffled again to meet the cities (302 MB).
Fix: Nearby cities form a block that gets one copy of each point it needs. The cities join the block where it was gathered, and days become hours only after that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1718 -> 1417 s, shuffle 6.89 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 642 -> 642 MB; at 6 GB of input CPU 6150 -> 4871 s, shuffle 40.60 -> 10.44 GB, spill 0.00 -> 0.06 GB, read 1.63 -> 1.63 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 1107 -> 973 MB; with hot keys, at 1 GB of input CPU 1872 -> 1492 s, shuffle 6.89 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -1,16 +1,20 @@
 """Forecasts at a city's own coordinates, blended from the grid points around it.
 
-Neighbouring cities draw on the same set of points and differ only in their weights. The values
-are therefore put side by side once per set, and no row of the result is ever shuffled.
+Neighbouring cities draw on much the same points, so they are worked on in blocks, and a block gets
+one copy of each point that it needs. Values travel as arrays of one day, and become rows of one
+hour only after the last shuffle.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerogrid.functions.clock import hours
+from aerogrid.functions.geo import micro_degrees, point_number
 from aerogrid.operators.forecast import timed_values
 from aerogrid.operators.geocoding import at_grid_point
-from aerogrid.operators.joins import Audience, look_up, spread
+from aerogrid.operators.joins import MIN_SLICE_ROWS, Audience, look_up, spread
 from aerogrid.operators.nearest import nearest_points
 from aerogrid.operators.series import charted, ordered_points
 from aerogrid.schemas import GRID_POINT, POINT, SERIES
@@ -19,6 +23,11 @@ from aerogrid.session import materialize, shuffle_width
 # A city on a grid point is weighted as if it were this far away.
 _LEAST_DISTANCE_KM = 0.001
 
+# Bounds a block's points on any grid, and leaves salting to cities that crowd around one spot.
+_CITIES_PER_BLOCK = MIN_SLICE_ROWS // 2
+
+_BLOCK_DAY = ["block", "constituent_type", "day"]
+
 
 def interpolate(cities: DataFrame, forecast: DataFrame, source_count: int = 4) -> DataFrame:
     """Each city's charted values as the inverse-square weighted mean of its nearest grid points.
@@ -26,12 +35,13 @@ def interpolate(cities: DataFrame, forecast: DataFrame, source_count: int = 4) -
     A point that lacks an hour is left out of that hour's mean.
     """
     weighted, members = _source_sets(cities, forecast, source_count)
-    values = _side_by_side(members, forecast, source_count)
+    audience = Audience(weighted, ["block"], "geoname_id")
+    # Broadcast cities meet a block's days anywhere. Shuffled ones go to where the block is.
+    days = _side_by_side(members, forecast, _BLOCK_DAY if audience.is_small else audience.on)
     terms = [(F.get("weights", slot), F.col(f"value_{slot}")) for slot in range(source_count)]
     total = sum(F.zeroifnull(weight * value) for weight, value in terms)
     weights = sum(F.when(value.isNotNull(), weight).otherwise(0.0) for weight, value in terms)
-    blended = Audience(weighted, ["source_set"], "geoname_id").multiply(values)
-    return blended.select(
+    return _source_hours(audience.multiply(days), source_count).select(
         "geoname_id",
         "constituent_type",
         "valid_utc",
@@ -41,7 +51,7 @@ def interpolate(cities: DataFrame, forecast: DataFrame, source_count: int = 4) -
 
 
 def _source_sets(cities: DataFrame, forecast: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """Cities with their ``source_set`` and ``weights``, and the point in each ``slot`` of a set."""
+    """Cities with their ``block``, ``points`` and ``weights``, and the points of each block."""
     places = spread(cities.select("geoname_id", *POINT), ["geoname_id"])
     weight = F.greatest("distance_km", F.lit(_LEAST_DISTANCE_KM)) ** -2
     in_order = ordered_points("point", "weight")
@@ -51,41 +61,54 @@ def _source_sets(cities: DataFrame, forecast: DataFrame, count: int) -> tuple[Da
         .groupBy("geoname_id")
         .agg(in_order["point"].alias("points"), in_order["weight"].alias("weights"))
     )
-    sets = materialize(sources.groupBy("points").agg(F.min("geoname_id").alias("source_set")))
-    slotted = sets.select("source_set", F.posexplode("points").alias("slot", "point"))
+    sets = materialize(_in_blocks(sources))
+    placed = look_up(sources, sets, ["points"], "geoname_id", sets.count())
+    numbers = F.transform("points", lambda point: _number(*(point[name] for name in GRID_POINT)))
     return (
-        look_up(sources, sets, ["points"], "geoname_id", sets.count()).drop("points"),
-        at_grid_point(slotted.select("*", "point.*"), "source_set", "slot"),
+        placed.withColumn("points", numbers),
+        at_grid_point(sets.select("block", F.inline("points")), "block").distinct(),
     )
 
 
-def _side_by_side(members: DataFrame, forecast: DataFrame, count: int) -> DataFrame:
-    """Per set, species and ``valid_utc`` with any value, the value of the point in each slot.
+def _in_blocks(sources: DataFrame) -> DataFrame:
+    """The ``block`` of each set of ``points``: a square degree, or a strip of a populous one."""
+    sets = sources.groupBy("points").agg(F.count("geoname_id").alias("cities")).where("cities > 0")
+    square = [F.floor(F.col("points")[0][name]) for name in GRID_POINT]
+    cities_so_far = F.sum("cities").over(Window.partitionBy(*square).orderBy("points"))
+    strip = F.floor(cities_so_far / _CITIES_PER_BLOCK)
+    return sets.select("points", F.xxhash64(*square, strip).alias("block"))
 
-    Values travel as arrays of one day, which makes the shuffles a twenty-fourth as many rows.
-    """
+
+def _side_by_side(members: DataFrame, forecast: DataFrame, dealt_by: Sequence[str]) -> DataFrame:
+    """Per block, species and day, the day's ``times`` and the values for them ``by_point``."""
     hour, value = F.col("hour"), F.col("value")
-    audience = Audience(members, POINT, "source_set")
+    audience = Audience(members, POINT, "block")
     days = (
         charted(timed_values(audience.wanted(forecast)))
         .withColumn("hour", F.hour("valid_utc"))
         .groupBy(*SERIES, (F.col("valid_utc") - hours(hour)).alias("day"))
         .agg(F.array(*(F.max(F.when(hour == at, value)) for at in range(24))).alias("values"))
     )
-    set_day = ["source_set", "constituent_type", "day"]
-    gathered = (
+    return (
         audience.join(days)
-        .repartition(shuffle_width(forecast.sparkSession), *set_day)
-        .groupBy(*set_day)
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "values"))).alias("by_slot"))
+        .withColumn("point", _number(*map(F.col, POINT)))
+        .repartition(shuffle_width(forecast.sparkSession), *dealt_by)
+        .groupBy(*_BLOCK_DAY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("point", "values"))).alias("by_point"))
+        .withColumn("times", F.array(*(F.col("day") + hours(at) for at in range(24))))
     )
+
+
+def _source_hours(city_days: DataFrame, count: int) -> DataFrame:
+    """Per city, species and ``valid_utc`` with any value, the value of each of its points."""
     names = [f"value_{slot}" for slot in range(count)]
-    times = F.array(*(F.col("day") + hours(at) for at in range(24)))
-    slots = (F.try_element_at("by_slot", F.lit(at)).alias(name) for at, name in enumerate(names))
-    return (
-        gathered.select(*set_day, *slots)
-        .select("*", F.posexplode(times).alias("hour", "valid_utc"))
-        .withColumns({name: F.col(name)[hour] for name in names})
-        .dropna(how="all", subset=names)
-        .drop("day", "hour")
+    own_days = (
+        F.coalesce(F.try_element_at("by_point", F.get("points", slot)), F.array()).alias(name)
+        for slot, name in enumerate(names)
     )
+    by_hour = F.inline(F.arrays_zip(F.col("times").alias("valid_utc"), *own_days))
+    return city_days.select("*", by_hour).dropna(how="all", subset=names)
+
+
+def _number(latitude: Column, longitude: Column) -> Column:
+    return point_number(micro_degrees(latitude), micro_degrees(longitude))
