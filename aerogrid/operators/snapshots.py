compact_snapshots: sort a bounded share of one snapshot per task

Symptom: A task's memory grew with the archive, so compacting a large one spilled to disk.
Evidence: Nearly every cell comes once, so the hash tables on both sides of the shuffle held 13.9 of 15.5 million rows, up to 151 and 218 MB a task. A second shuffle then only took the rows to their folders.
Fix: Count each snapshot's rows and deal them once to as many tasks as they need. Each task sorts its share and writes one file. Only cells with very many copies are still aggregated before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1097 -> 909 s, shuffle 4.52 -> 1.66 GB, spill 1.64 -> 0.00 GB, read 2.05 -> 2.50 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 4886 -> 4189 s, shuffle 27.36 -> 10.02 GB, spill 9.34 -> 0.00 GB, read 12.71 -> 14.89 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 968 -> 876 s, shuffle 4.52 -> 1.66 GB, spill 1.64 -> 0.00 GB, read 2.05 -> 2.50 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -6,7 +6,7 @@ millionths of a degree and turned back into decimals only in results.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerogrid.defaults import FORECAST_AREA, LEAD_HOURS, Box
@@ -15,6 +15,7 @@ from aerogrid.functions.geo import MICRO_PER_DEGREE, from_micro_degrees, micro_d
 from aerogrid.functions.species import Catalog
 from aerogrid.functions.values import is_finite
 from aerogrid.operators import lattice
+from aerogrid.operators.dealing import TASK, deal_by_part
 from aerogrid.operators.forecast import combine_batches, filter_box
 from aerogrid.operators.joins import Audience, hint_by_size
 from aerogrid.operators.quality import first_broken, has_long_species, has_storable_point
@@ -97,12 +98,24 @@ def unusable_rows(snapshots: DataFrame) -> DataFrame:
 def compact(snapshots: DataFrame) -> DataFrame:
     """One row per cell of each snapshot, with its greatest value and its number of ``copies``.
 
-    The rows keep the archive's columns, so they can be loaded and analysed like any others.
+    The rows keep the archive's columns, so they can be loaded and analysed like any others. Each
+    partition holds cells of one snapshot only.
     """
+    cell, value = [*FIELD, *MICRO_POINT], "constituent_value"
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*cell).agg(F.max(value).alias(value), F.count("*").alias("copies"))
+
+    rows = usable(snapshots.where(~has_long_species())).select(*cell, value)
+    # The window's sort also serves the writer. An aggregate would hold two hash tables besides.
+    greatest_first = Window.partitionBy(*cell, TASK).orderBy(F.desc(value))
+    whole = greatest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position, copies = F.row_number().over(greatest_first), F.sum("copies").over(whole)
     cells = (
-        usable(snapshots.where(~has_long_species()))
-        .groupBy(*FIELD, *MICRO_POINT)
-        .agg(F.max("constituent_value").alias("constituent_value"), F.count("*").alias("copies"))
+        deal_by_part(rows.withColumn("copies", F.lit(1)), F.col("run_id"), cell, collapse)
+        .withColumns({"position": position, "copies": copies})
+        .where(F.col("position") == 1)
+        .drop("position", TASK)
     )
     rounded = {name: F.col(micro) / MICRO_PER_DEGREE for name, micro in zip(RAW_POINT, MICRO_POINT)}
     return cells.withColumns(rounded).drop(*MICRO_POINT)

@@ -29,7 +29,10 @@ SNAPSHOT_SIZES = Layout(
     "run_id string, row_count bigint, file_count bigint, total_mib double, mean_kib double"
 )
 
-COMPACT_SNAPSHOTS = Layout(f"{schemas.FORECAST_SNAPSHOTS}, copies bigint", part_by="run_id")
+# The shuffle that gathers the copies of a cell already gives each task a single snapshot.
+COMPACT_SNAPSHOTS = Layout(
+    f"{schemas.FORECAST_SNAPSHOTS}, copies bigint", part_by="run_id", arrive_in_parts=True
+)
 
 # A run covers five days, so merging one rewrites five folders and leaves the past alone.
 HISTORY = Layout(
