merge_forecast_history: sort a bounded share of one day per task

Symptom: A task's memory grew with the rows it scanned, so merging a large archive spilled to disk.
Evidence: Each scan task sorted all its rows, up to 117 MB, to drop losers before the shuffle, yet 15.0 of 17.4 million rows went on. They were sorted again, then shuffled and sorted once more to reach their folders.
Fix: Count each day's rows and deal them once to as many tasks as they need. Each task sorts its share once, keeps the freshest values and writes one file. Only cells with very many copies are collapsed before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1276 -> 1070 s, shuffle 4.21 -> 1.90 GB, spill 0.16 -> 0.00 GB, read 1.93 -> 2.54 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 671 -> 84 MB; at 6 GB of input CPU 5275 -> 4226 s, shuffle 26.78 -> 11.36 GB, spill 2.33 -> 1.02 GB, read 11.74 -> 14.98 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 906 -> 1040 MB; with hot keys, at 1 GB of input CPU 1078 -> 1433 s, shuffle 4.21 -> 1.90 GB, spill 0.16 -> 0.00 GB, read 1.93 -> 2.54 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 84 MB.

@@ -32,7 +32,7 @@ def deal_by_part(
 
     The keys must determine the part. Rows that differ only in the last key travel together, since
     neighbours compress well. Where they are so many that they would hold up a task, they first go
-    through ``collapse``, which must leave one row per key, and are then spread by the whole key.
+    through ``collapse``, which must leave few rows per key, and are then spread by the whole key.
     """
     strip = F.xxhash64(*keys[:-1])
     bucket = F.xxhash64(part, F.pmod(strip, F.lit(_BUCKETS_PER_PART)))

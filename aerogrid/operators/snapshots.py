@@ -133,17 +133,32 @@ def as_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def freshest(history: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def freshest(
+    history: DataFrame, stored: DataFrame | None = None, part: str | None = None
+) -> DataFrame:
     """For each series and hour, the newest run's latest delivery's greatest value.
 
     The winner depends on the rows alone, so snapshots can be merged in any order and repeatedly.
     Rows that are already ``stored`` compete too, but give way to new ones of the same delivery.
+    If a column names the ``part`` of a table that each hour belongs to, every partition of the
+    result holds a bounded share of one part, ready to be written.
     """
     rows = history.withColumn("is_new", F.lit(True))
     if stored is not None:
         rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
     order = [F.desc(name) for name in ("start_date", "run_id", "is_new", "constituent_value")]
-    return first_per_key(rows, ["valid_utc", *SERIES], order).drop("is_new")
+    if part is None:
+        return first_per_key(rows, ["valid_utc", *SERIES], order).drop("is_new")
+
+    keys, value = ["valid_utc", "constituent_type", *POINT], "constituent_value"
+    cell = ["start_date", "run_id", "is_new", part, *keys]
+
+    def collapse(crowd: DataFrame) -> DataFrame:
+        return crowd.groupBy(*cell).agg(F.max(value).alias(value))
+
+    dealt = deal_by_part(rows.select(*cell, value), F.col(part), keys, collapse)
+    # With the part first, the writer needs no sort of its own.
+    return first_per_key(dealt, [part, *keys, TASK], order).drop("is_new", TASK)
 
 
 def fill_holes(snapshots: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def update_history(
     size = min(MAX_SNAPSHOTS_PER_MERGE, math.ceil(len(backlog) / 2))
     for increment in batched(backlog, max(size, 1)):
         merged |= {run_id: versions[run_id] for run_id in increment}
-        incoming = as_history(snapshots.where(F.col("run_id").isin(*increment)))
-        rows = freshest(incoming, stored=history.read_overlapping(incoming))
+        incoming = _with_day(as_history(snapshots.where(F.col("run_id").isin(*increment))))
+        stored = _with_day(history.read_overlapping(incoming))
+        rows = freshest(incoming, stored, part=layouts.HISTORY.part_by)
         history.replace_parts(rows, notes={"versions": merged})
     return history
 
@@ -70,6 +71,10 @@ def snapshot_versions(archive: PublishedTable) -> dict[str, str]:
     return {run_id: " ".join(folders) for run_id, folders in archive.current().parts.items()}
 
 
+def _with_day(history: DataFrame) -> DataFrame:
+    return history.withColumn(layouts.HISTORY.part_by, F.col("valid_utc").cast("date"))
+
+
 def _checksums(snapshots: DataFrame) -> dict[str, str]:
     checksum = F.sum(F.xxhash64(*snapshots.columns).cast("decimal(38, 0)")).cast("string")
     return dict(snapshots.groupBy("run_id").agg(checksum).collect())

@@ -35,10 +35,12 @@ COMPACT_SNAPSHOTS = Layout(
 )
 
 # A run covers five days, so merging one rewrites five folders and leaves the past alone.
+# The merge adds ``valid_day``, which is not stored, and already gives each task a single day.
 HISTORY = Layout(
     f"""latitude {COORDINATE}, longitude {COORDINATE}, constituent_type string,
     valid_utc timestamp_ntz, constituent_value double, start_date timestamp_ntz, run_id string""",
-    part_by="date(valid_utc)",
+    part_by="valid_day",
+    arrive_in_parts=True,
 )
 
 MESSAGES = Layout(schemas.GRID_MESSAGES)

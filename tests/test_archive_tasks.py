@@ -2,7 +2,9 @@
 
 import math
 from contextlib import contextmanager
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,9 +12,11 @@ from pyspark.sql import functions as F
 from aerogrid.operators import dealing, snapshots
 from aerogrid.plans import archive, ingest, layouts
 from aerogrid.sources.parquet import PART
-from tests.builders import snapshot_row, table
+from tests.builders import START, snapshot_row, table
 from tests.compare import assert_same_rows, plan_of, rows_of
 
+DAY_BEFORE = START - timedelta(days=1)
+
 
 @pytest.fixture
 def small_tasks(monkeypatch):
@@ -99,3 +103,40 @@ def test_compaction_keeps_null_and_empty_keys_apart(spark, either_task_size, tmp
     assert_same_rows(compacted.read(), cells)
     rejects = ingest.rejects_of(compacted, layouts.REJECTED_ROWS).read()
     assert rows_of(rejects, "reason") == [("bad_coordinate",), ("missing_value",)]
+
+
+def test_each_increment_of_the_history_is_shuffled_and_sorted_once(spark, tmp_path):
+    rows = grid(8, run_id="a", start=DAY_BEFORE, lead=24) + grid(4, run_id="b")
+    with plans_written_in_parts() as plans:
+        history = archive.update_history(archive_of(spark, rows), str(tmp_path))
+    assert [(steps(plan, "Exchange"), steps(plan, "Sort")) for plan in plans] == [(1, 1), (1, 1)]
+    assert rows_of(history.read(), "run_id") == [("a",)] * 4 + [("b",)] * 4
+
+
+def test_a_larger_day_is_merged_by_more_tasks(spark, small_tasks, tmp_path):
+    rows = archive_of(spark, grid(400) + grid(10_000, lead=24))
+    history = archive.update_history(rows, str(tmp_path))
+    assert sorted(history.current().parts) == ["2026-03-27", "2026-03-28"]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == 10_400 and max(sizes) < 750 and len(sizes) == 21
+
+
+def test_copies_of_a_crowded_hour_collapse_before_they_meet(spark, small_tasks, tmp_path):
+    copies = [snapshot_row(value=float(n)) for n in range(3_000)]
+    older = snapshot_row(value=9_999.0, start=DAY_BEFORE, lead=24)
+    with plans_written_in_parts() as plans:
+        history = archive.update_history(archive_of(spark, [*copies, older]), str(tmp_path))
+    assert "partial_max" in plans[0]
+    assert rows_of(history.read(), "constituent_value", "start_date") == [(2_999.0, START)]
+
+
+def test_the_history_keeps_null_and_empty_keys_apart(spark, either_task_size, tmp_path):
+    odd = [{}, {"code": None}, {"code": ""}, {"lead": None}, {"start": None}]
+    rows = [snapshot_row(value=n, run_id="b", **key) for key in odd for n in (1.0, 2.0, 2.0)]
+    rows += [snapshot_row(value=9.0, run_id="a", **key) for key in odd]
+    rows += [snapshot_row(value=math.nan, run_id="c"), snapshot_row(lat=None, run_id="c")]
+    history = archive.update_history(archive_of(spark, rows), str(tmp_path)).read()
+    hours = [("Betula", START), (None, START), ("", START), ("Betula", None)]
+    assert_same_rows(
+        history.drop("latitude", "longitude"), [(*hour, 2.0, START, "b") for hour in hours]
+    )
