interpolate_city_forecast: search fewer regions for nearest points

Symptom: Finding each city's four grid points still took 41 of the query's 148 MB of shuffle, and its largest task.
Evidence: The index knew the grid only as regions 400 km wide, so 50,000 cities made 371,000 visits to regions and produced 7.7 million candidate pairs.
Fix: An exact search indexes each region in parts about 100 km wide, which rules out most regions around a city. There are fewer than 80,000 parts for any grid. Every exact nearest-point search uses this; the approximate one keeps its index.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1718 -> 1417 s, shuffle 6.89 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 642 -> 642 MB; at 6 GB of input CPU 6150 -> 4871 s, shuffle 40.60 -> 10.44 GB, spill 0.00 -> 0.06 GB, read 1.63 -> 1.63 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 1107 -> 973 MB; with hot keys, at 1 GB of input CPU 1872 -> 1492 s, shuffle 6.89 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -33,6 +33,10 @@ from aerogrid.session import materialize, shuffle_width
 # than 5,000 of them, which bounds their index for any grid.
 _REGIONS_PER_RADIUS = 16
 
+# An exact search indexes their parts, about 100 km wide and fewer than 80,000 for any grid. A part
+# vouches for much closer points than a whole region does, which rules out most regions around it.
+_PARTS_PER_RADIUS = 4 * _REGIONS_PER_RADIUS
+
 _LOCATIONS_PER_BLOCK = 64
 
 
@@ -66,10 +70,8 @@ def nearest_points(
     places, the poles and the date line need no special case.
     """
     points = distinct_points(forecast).toDF(*GRID_POINT)
-    x, y, z = (F.floor((F.col(axis) + 1) * _REGIONS_PER_RADIUS) for axis in AXES)
-    region = F.shiftleft(x, 2 * AXIS_BITS) + F.shiftleft(y, AXIS_BITS) + z
     located = points.withColumns(unit_vector(*map(F.col, GRID_POINT)))
-    grid = materialize(located.withColumn("region", region))
+    grid = materialize(located.withColumn("region", _cube(_REGIONS_PER_RADIUS)))
 
     def pair_up(visitors: pa.Table, members: pa.Table) -> pa.Table:
         place, point = candidate_points(_vectors(members), _vectors(visitors), count)
@@ -92,30 +94,38 @@ def nearest_points(
     return top_per_key(candidates, [key], ["rounded_km", *GRID_POINT], count).drop("rounded_km")
 
 
+def _cube(per_radius: int) -> Column:
+    """The id of the cube that holds a row's unit vector."""
+    x, y, z = (F.floor((F.col(axis) + 1) * per_radius) for axis in AXES)
+    return F.shiftleft(x, 2 * AXIS_BITS) + F.shiftleft(y, AXIS_BITS) + z
+
+
 def _vectors(rows: pa.Table, prefix: str = "") -> np.ndarray:
     return np.column_stack([rows[prefix + axis].to_numpy() for axis in AXES])
 
 
 def _regions_to_search(grid: DataFrame, count: int, tolerance: Tolerance) -> Column:
     """The array of the regions that can hold the nearest points of a place."""
-    boxes = grid.groupBy("region").agg(
+    cell = _cube(_PARTS_PER_RADIUS if tolerance == EXACT else _REGIONS_PER_RADIUS)
+    boxes = grid.groupBy("region", cell.alias("cell")).agg(
         F.count("*").alias("count"),
         *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
-    summary = boxes.toArrow()
+    summary = boxes.toArrow().sort_by("cell")
     if not summary.num_rows:
         return F.array().cast("array<bigint>")
-    regions, counts = summary["region"].to_numpy(), summary["count"].to_numpy()
-    index = build_index(regions, counts, _vectors(summary, "low_"), _vectors(summary, "high_"))
+    regions, cells, counts = (summary[name].to_numpy() for name in ("region", "cell", "count"))
+    index = build_index(cells, counts, _vectors(summary, "low_"), _vectors(summary, "high_"))
     stretch, slack = tolerance.factor, tolerance.extra_km / EARTH_RADIUS_KM
 
     @F.arrow_udf("array<bigint>")
     def search(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
         offsets, ids = candidate_cells(index, np.column_stack([x, y, z]), count, stretch, slack)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        found = regions[np.searchsorted(cells, ids)]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), found)
 
-    return search(*AXES)
+    return F.array_distinct(search(*AXES))
 
 
 def pair_distances(locations: DataFrame, forecast: DataFrame) -> DataFrame:

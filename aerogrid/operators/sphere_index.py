@@ -104,7 +104,8 @@ def _descend(
         to_centre, radius = _arc(places[place] - level["centre"][node]), level["radius"][node]
         closest, farthest = to_centre - radius, np.minimum(farthest[origin], to_centre + radius)
 
-        assured = np.where(level["count"][node] >= wanted, farthest, np.pi)
+        # The extra entry serves places without a position, which have no pairs left.
+        assured = np.append(np.where(level["count"][node] >= wanted, farthest, np.pi), np.pi)
         reach = np.minimum(reach, np.minimum.reduceat(assured, np.searchsorted(place, everyone)))
         limit = reach[place] + _MARGIN
         keep = (closest * stretch + slack <= limit) | (farthest <= limit)

@@ -61,6 +61,28 @@ def test_approximate_points_keep_their_promise(spark, either_size):
         assert distance <= 1.05 * min(distance_km(where, point) for point in grid) + 1
 
 
+def test_a_place_inside_the_grid_is_sent_to_few_regions(spark, monkeypatch):
+    grid = [(50 + north / 5, east / 5) for north in range(75) for east in range(100)]
+    positions = [(53.03 + north, 4.07 + east) for north in range(10) for east in range(10)]
+    visits, audience = [], nearest.Audience
+
+    def counting(rows, *rest):
+        visits.append(rows.count())
+        return audience(rows, *rest)
+
+    monkeypatch.setattr(nearest, "Audience", counting)
+    places, forecast = frames(spark, grid, positions)
+    assert nearest.nearest_points(places, "geonameid", forecast, 4).count() == 400
+    assert sum(visits) < 4 * len(positions)
+
+
+def test_a_place_without_a_position_gets_no_point(spark):
+    grid = [(0.55, 0.55), (3.05, 3.05)]
+    places, forecast = frames(spark, grid, [(None, 1.0), (3.0, 3.0), (None, None)])
+    found = nearest.nearest_points(places.coalesce(1), "geonameid", forecast)
+    assert rows_of(found, "geonameid", "grid_latitude") == [(1, degrees(3.05))]
+
+
 def test_a_point_with_a_third_of_the_places_is_shared_by_tasks(spark, monkeypatch):
     grid, positions = scattered_world()
     crowd = [grid[0]] * (len(positions) // 2)
